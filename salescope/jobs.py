@@ -1,0 +1,53 @@
+"""Runnable jobs: each takes a session and the base location of the raw tables.
+
+A job reads the raw tables it needs, applies the library's DataFrame
+functions and returns the result lazily (jobs whose work includes writing
+tables return a DataFrame over what they wrote).  Parameters keep the
+defaults of the analyses they run.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from salescope.plans import models as M
+from salescope.session import new_run_folder
+from salescope.sources.tables import SalesTables, load_sales_sources as _load_sources
+
+
+def load_sales_sources(spark: SparkSession, base: str) -> DataFrame:
+    """Row count and schema check of the six raw tables."""
+    return _load_sources(spark, base)
+
+
+# ------------------------------------------------------------------ models
+
+
+def stage_sales_orders(spark: SparkSession, base: str) -> DataFrame:
+    t = SalesTables(spark, base)
+    folder = new_run_folder(spark, "stage_sales_orders")
+    return M.write_and_read(M.stage_sales_orders(t.sales_orders), f"{folder}/stg_sales_orders")
+
+
+def stage_reps(spark: SparkSession, base: str) -> DataFrame:
+    t = SalesTables(spark, base)
+    folder = new_run_folder(spark, "stage_reps")
+    return M.write_and_read(M.stage_reps(t.reps), f"{folder}/stg_reps")
+
+
+def stage_products(spark: SparkSession, base: str) -> DataFrame:
+    t = SalesTables(spark, base)
+    folder = new_run_folder(spark, "stage_products")
+    return M.write_and_read(M.stage_products(t.products), f"{folder}/stg_products")
+
+
+def build_fct_sales(spark: SparkSession, base: str) -> DataFrame:
+    t = SalesTables(spark, base)
+    folder = new_run_folder(spark, "build_fct_sales")
+    return M.build_models(spark, t.sales_orders, t.reps, t.products, folder, with_mart=False).fct_sales
+
+
+def build_rep_performance_mart(spark: SparkSession, base: str) -> DataFrame:
+    t = SalesTables(spark, base)
+    folder = new_run_folder(spark, "build_rep_performance_mart")
+    return M.build_models(spark, t.sales_orders, t.reps, t.products, folder).mart_rep_performance
