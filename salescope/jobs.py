@@ -10,7 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salescope.operators.versions import current_orders
+from salescope.plans import customer_analyses as CA
 from salescope.plans import models as M
+from salescope.plans import product_analyses as PA
+from salescope.plans import rep_analyses as RA
+from salescope.plans import trend_analyses as TA
 from salescope.session import new_run_folder
 from salescope.sources.tables import SalesTables, load_sales_sources as _load_sources
 
@@ -51,3 +56,179 @@ def build_rep_performance_mart(spark: SparkSession, base: str) -> DataFrame:
     t = SalesTables(spark, base)
     folder = new_run_folder(spark, "build_rep_performance_mart")
     return M.build_models(spark, t.sales_orders, t.reps, t.products, folder).mart_rep_performance
+
+
+# ------------------------------------------------------------------ analyses
+
+
+
+def _cur(t: SalesTables) -> DataFrame:
+    return current_orders(t.sales_orders)
+
+
+def order_detail(spark: SparkSession, base: str) -> DataFrame:
+    t = SalesTables(spark, base)
+    return CA.order_detail(_cur(t), t.reps, t.customers, t.products)
+
+
+def tier_orders_by_rep(spark: SparkSession, base: str) -> DataFrame:
+    t = SalesTables(spark, base)
+    return RA.tier_orders_by_rep(_cur(t), t.customers, t.reps)
+
+
+def rep_order_value(spark: SparkSession, base: str) -> DataFrame:
+    t = SalesTables(spark, base)
+    return RA.rep_order_value(t.reps, _cur(t))
+
+
+def rep_region_summary(spark: SparkSession, base: str) -> DataFrame:
+    t = SalesTables(spark, base)
+    return RA.rep_region_summary(t.reps, _cur(t))
+
+
+def cancellation_by_region(spark: SparkSession, base: str) -> DataFrame:
+    return TA.cancellation_by_region(_cur(SalesTables(spark, base)))
+
+
+def reps_above_revenue(spark: SparkSession, base: str) -> DataFrame:
+    t = SalesTables(spark, base)
+    return RA.reps_above_revenue(_cur(t), t.reps)
+
+
+def rep_vs_company(spark: SparkSession, base: str) -> DataFrame:
+    t = SalesTables(spark, base)
+    return RA.rep_vs_company(_cur(t), t.reps)
+
+
+def rep_region_rank(spark: SparkSession, base: str) -> DataFrame:
+    t = SalesTables(spark, base)
+    return RA.rep_region_rank(_cur(t), t.reps)
+
+
+def product_category_share(spark: SparkSession, base: str) -> DataFrame:
+    t = SalesTables(spark, base)
+    return PA.product_category_share(t.products, _cur(t))
+
+
+def monthly_completed_revenue(spark: SparkSession, base: str) -> DataFrame:
+    return TA.monthly_completed_revenue(_cur(SalesTables(spark, base)))
+
+
+def monthly_growth(spark: SparkSession, base: str) -> DataFrame:
+    return TA.monthly_growth(_cur(SalesTables(spark, base)))
+
+
+def growth_months_by_year(spark: SparkSession, base: str) -> DataFrame:
+    return TA.growth_months_by_year(_cur(SalesTables(spark, base)))
+
+
+def top_customers_by_region(spark: SparkSession, base: str) -> DataFrame:
+    t = SalesTables(spark, base)
+    return CA.top_customers_by_region(_cur(t), t.customers)
+
+
+def rep_performance(spark: SparkSession, base: str) -> DataFrame:
+    t = SalesTables(spark, base)
+    return RA.rep_performance(_cur(t), t.reps)
+
+
+def product_mix(spark: SparkSession, base: str) -> DataFrame:
+    t = SalesTables(spark, base)
+    return PA.product_mix(_cur(t), t.products)
+
+
+def reps_above_average_order(spark: SparkSession, base: str) -> DataFrame:
+    t = SalesTables(spark, base)
+    return RA.reps_above_average_order(_cur(t), t.reps)
+
+
+def best_month_by_region(spark: SparkSession, base: str) -> DataFrame:
+    return TA.best_month_by_region(_cur(SalesTables(spark, base)))
+
+
+def frequent_customers(spark: SparkSession, base: str) -> DataFrame:
+    t = SalesTables(spark, base)
+    return CA.frequent_customers(_cur(t), t.customers)
+
+
+def tier_summary(spark: SparkSession, base: str) -> DataFrame:
+    t = SalesTables(spark, base)
+    return CA.tier_summary(_cur(t), t.customers)
+
+
+def supplier_performance(spark: SparkSession, base: str) -> DataFrame:
+    t = SalesTables(spark, base)
+    return PA.supplier_performance(_cur(t), t.products, t.suppliers)
+
+
+def executive_summary(spark: SparkSession, base: str) -> DataFrame:
+    t = SalesTables(spark, base)
+    return RA.executive_summary(_cur(t), t.reps)
+
+
+def rep_monthly_growth(spark: SparkSession, base: str) -> DataFrame:
+    t = SalesTables(spark, base)
+    return RA.rep_monthly_growth(_cur(t), t.reps)
+
+
+def quota_pacing(spark: SparkSession, base: str) -> DataFrame:
+    t = SalesTables(spark, base)
+    return RA.quota_pacing(_cur(t), t.reps)
+
+
+def quota_attainment(spark: SparkSession, base: str) -> DataFrame:
+    t = SalesTables(spark, base)
+    return RA.quota_attainment(_cur(t), t.reps)
+
+
+def customer_quartiles(spark: SparkSession, base: str) -> DataFrame:
+    t = SalesTables(spark, base)
+    return CA.customer_quartiles(_cur(t), t.customers)
+
+
+def completed_orders_between(spark: SparkSession, base: str) -> DataFrame:
+    t = SalesTables(spark, base)
+    return TA.completed_orders_between(_cur(t), t.reps, t.products)
+
+
+def customers_without_orders(spark: SparkSession, base: str) -> DataFrame:
+    t = SalesTables(spark, base)
+    return CA.customers_without_orders(t.customers, _cur(t))
+
+
+def product_best_month(spark: SparkSession, base: str) -> DataFrame:
+    t = SalesTables(spark, base)
+    return PA.product_best_month(_cur(t), t.products)
+
+
+def revenue_drop_alerts(spark: SparkSession, base: str) -> DataFrame:
+    t = SalesTables(spark, base)
+    return RA.revenue_drop_alerts(_cur(t), t.reps)
+
+
+def top_customers_by_rep(spark: SparkSession, base: str) -> DataFrame:
+    t = SalesTables(spark, base)
+    return RA.top_customers_by_rep(_cur(t), t.reps, t.customers)
+
+
+def region_moving_average(spark: SparkSession, base: str) -> DataFrame:
+    return TA.region_moving_average(_cur(SalesTables(spark, base)))
+
+
+def supplier_risk(spark: SparkSession, base: str) -> DataFrame:
+    t = SalesTables(spark, base)
+    return PA.supplier_risk(_cur(t), t.products, t.suppliers)
+
+
+def customer_loyalty(spark: SparkSession, base: str) -> DataFrame:
+    t = SalesTables(spark, base)
+    return CA.customer_loyalty(_cur(t), t.customers)
+
+
+def rep_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    t = SalesTables(spark, base)
+    return RA.rep_scorecard(_cur(t), t.reps)
+
+
+def second_highest_salary(spark: SparkSession, base: str) -> DataFrame:
+    return RA.second_highest_salary(SalesTables(spark, base).reps)

@@ -1,6 +1,10 @@
 """Which reference SQL checks which job."""
 
 from salescope.plans import models as M
+from salescope.plans import rep_analyses as RA
+from salescope.plans import customer_analyses as CA
+from salescope.plans import product_analyses as PA
+from salescope.plans import trend_analyses as TA
 
 ORACLES = {
     "stage_sales_orders": M.STAGE_SALES_ORDERS_SQL,
@@ -8,4 +12,39 @@ ORACLES = {
     "stage_products": M.STAGE_PRODUCTS_SQL,
     "build_fct_sales": M.FCT_SALES_SQL,
     "build_rep_performance_mart": M.REP_PERFORMANCE_MART_SQL,
+    "order_detail": CA.ORDER_DETAIL_SQL,
+    "tier_orders_by_rep": RA.TIER_ORDERS_BY_REP_SQL,
+    "rep_order_value": RA.REP_ORDER_VALUE_SQL,
+    "rep_region_summary": RA.REP_REGION_SUMMARY_SQL,
+    "cancellation_by_region": TA.CANCELLATION_BY_REGION_SQL,
+    "reps_above_revenue": RA.REPS_ABOVE_REVENUE_SQL,
+    "rep_vs_company": RA.REP_VS_COMPANY_SQL,
+    "rep_region_rank": RA.REP_REGION_RANK_SQL,
+    "product_category_share": PA.PRODUCT_CATEGORY_SHARE_SQL,
+    "monthly_completed_revenue": TA.MONTHLY_COMPLETED_REVENUE_SQL,
+    "monthly_growth": TA.MONTHLY_GROWTH_SQL,
+    "growth_months_by_year": TA.GROWTH_MONTHS_BY_YEAR_SQL,
+    "top_customers_by_region": CA.TOP_CUSTOMERS_BY_REGION_SQL,
+    "rep_performance": RA.REP_PERFORMANCE_SQL,
+    "product_mix": PA.PRODUCT_MIX_SQL,
+    "reps_above_average_order": RA.REPS_ABOVE_AVERAGE_ORDER_SQL,
+    "best_month_by_region": TA.BEST_MONTH_BY_REGION_SQL,
+    "frequent_customers": CA.FREQUENT_CUSTOMERS_SQL,
+    "tier_summary": CA.TIER_SUMMARY_SQL,
+    "supplier_performance": PA.SUPPLIER_PERFORMANCE_SQL,
+    "executive_summary": RA.EXECUTIVE_SUMMARY_SQL,
+    "rep_monthly_growth": RA.REP_MONTHLY_GROWTH_SQL,
+    "quota_pacing": RA.QUOTA_PACING_SQL,
+    "quota_attainment": RA.QUOTA_ATTAINMENT_SQL,
+    "customer_quartiles": CA.CUSTOMER_QUARTILES_SQL,
+    "completed_orders_between": TA.COMPLETED_ORDERS_BETWEEN_SQL,
+    "customers_without_orders": CA.CUSTOMERS_WITHOUT_ORDERS_SQL,
+    "product_best_month": PA.PRODUCT_BEST_MONTH_SQL,
+    "revenue_drop_alerts": RA.REVENUE_DROP_ALERTS_SQL,
+    "top_customers_by_rep": RA.TOP_CUSTOMERS_BY_REP_SQL,
+    "region_moving_average": TA.REGION_MOVING_AVERAGE_SQL,
+    "supplier_risk": PA.SUPPLIER_RISK_SQL,
+    "customer_loyalty": CA.CUSTOMER_LOYALTY_SQL,
+    "rep_scorecard": RA.REP_SCORECARD_SQL,
+    "second_highest_salary": RA.SECOND_HIGHEST_SALARY_SQL,
 }
