@@ -8,17 +8,29 @@ defaults of the analyses they run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from salescope import schemas
+from salescope.functions import sqltext as S
+from salescope.operators import cleaning as CL
+from salescope.operators import profiling as PR
 
 from salescope.operators.versions import current_orders
 from salescope.plans import customer_analyses as CA
+from salescope.plans import checks as CK
 from salescope.plans import models as M
 from salescope.plans import product_analyses as PA
 from salescope.plans import rep_analyses as RA
 from salescope.plans import trend_analyses as TA
 from salescope.session import new_run_folder
+from salescope.sources.sinks import write_and_report, write_parquet
 from salescope.sources.tables import SalesTables, load_sales_sources as _load_sources
 
+log = logging.getLogger("salescope")
+
 
 def load_sales_sources(spark: SparkSession, base: str) -> DataFrame:
     """Row count and schema check of the six raw tables."""
@@ -232,3 +244,360 @@ def rep_scorecard(spark: SparkSession, base: str) -> DataFrame:
 
 def second_highest_salary(spark: SparkSession, base: str) -> DataFrame:
     return RA.second_highest_salary(SalesTables(spark, base).reps)
+
+
+# ------------------------------------------------------------------ data tests
+
+
+def unique_check(spark: SparkSession, base: str) -> DataFrame:
+    return CK.unique(SalesTables(spark, base).products, "product_name")
+
+
+def not_null_check(spark: SparkSession, base: str) -> DataFrame:
+    return CK.not_null(SalesTables(spark, base).sales_orders, "order_id")
+
+
+def accepted_values_check(spark: SparkSession, base: str) -> DataFrame:
+    return CK.accepted_values(SalesTables(spark, base).sales_orders, "status", ["Completed", "Pending", "Cancelled"])
+
+
+def relationships_check(spark: SparkSession, base: str) -> DataFrame:
+    t = SalesTables(spark, base)
+    return CK.relationships(t.sales_orders, "customer_id", t.customers, "customer_id")
+
+
+def run_model_tests(spark: SparkSession, base: str) -> DataFrame:
+    t = SalesTables(spark, base)
+    folder = new_run_folder(spark, "run_model_tests")
+    models = M.build_models(spark, t.sales_orders, t.reps, t.products, folder)
+    return CK.run_checks(spark, {"fct_sales": models.fct_sales, "mart_rep_performance": models.mart_rep_performance})
+
+
+def validate_order_feed(spark: SparkSession, base: str) -> DataFrame:
+    t = SalesTables(spark, base)
+    folder = new_run_folder(spark, "validate_order_feed")
+    _, quarantined = CK.split_order_feed(t.sales_orders, t.reps, folder)
+    return quarantined
+
+
+# ------------------------------------------------------------------ cleaning
+
+DISTRIBUTOR_TEXT_COLUMNS = ["customer_name", "sales_rep", "product", "ship_status"]
+ORDER_FILLS = {"revenue": 0, "region": "Unknown", "days_to_ship": 0, "coupon": "none"}
+
+
+def clean_column_names(spark: SparkSession, base: str) -> DataFrame:
+    return CL.column_name_map(SalesTables(spark, base).distributor_orders)
+
+
+def clean_text_column(spark: SparkSession, base: str) -> DataFrame:
+    d = SalesTables(spark, base).distributor_orders
+    return d.select("order_ref", CL.clean_text("customer_name").alias("customer_name"))
+
+
+def fix_currency_column(spark: SparkSession, base: str) -> DataFrame:
+    d = SalesTables(spark, base).distributor_orders
+    return d.select("order_ref", CL.parse_currency("net_total").alias("net_total"))
+
+
+def fix_percentage_column(spark: SparkSession, base: str) -> DataFrame:
+    d = SalesTables(spark, base).distributor_orders
+    return d.select("order_ref", CL.parse_percentage("discount").alias("discount"))
+
+
+def fix_date_column(spark: SparkSession, base: str) -> DataFrame:
+    d = SalesTables(spark, base).distributor_orders.select("order_ref", "order_date")
+    obs = Observation("unparsed_order_date")
+    parsed = CL.fix_date_column(d, "order_date", "%d/%m/%Y", obs)
+    out, _ = write_and_report(parsed, f"{new_run_folder(spark, 'fix_date_column')}/parsed", {"order_date": obs}, "fix_date_column")
+    return out
+
+
+def extract_date_parts(spark: SparkSession, base: str) -> DataFrame:
+    o = SalesTables(spark, base).sales_orders.select("order_id", "order_date")
+    return CL.extract_date_parts(o, "order_date")
+
+
+def fill_nulls(spark: SparkSession, base: str) -> DataFrame:
+    return CL.fill_nulls(SalesTables(spark, base).sales_orders, ORDER_FILLS)
+
+
+def drop_nulls_in(spark: SparkSession, base: str) -> DataFrame:
+    obs = Observation("required")
+    kept = CL.drop_nulls_in(SalesTables(spark, base).sales_orders, ["order_id", "order_date"], obs)
+    out, _ = write_and_report(kept, f"{new_run_folder(spark, 'drop_nulls_in')}/kept", {"required": obs}, "drop_nulls_in")
+    return out
+
+
+def remove_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    obs = Observation("dedup")
+    kept = CL.remove_duplicates(SalesTables(spark, base).sales_orders, ["order_id"], "last", "loaded_at", obs)
+    out = write_parquet(kept, f"{new_run_folder(spark, 'remove_duplicates')}/kept")
+    log.info("remove_duplicates removed %s rows", obs.get["rows_in"] - out.count())
+    return out
+
+
+def _flag_outliers(spark: SparkSession, base: str, method: str) -> DataFrame:
+    o = SalesTables(spark, base).sales_orders.select("order_id", "loaded_at", "revenue")
+    obs = Observation(f"outliers_{method}")
+    flagged = CL.flag_outliers(o, "revenue", method, 1.5, obs)
+    out, counts = write_and_report(flagged, f"{new_run_folder(spark, 'flag_outliers_' + method)}/flagged", {"outliers": obs}, "flag_outliers")
+    c = counts["outliers"]
+    log.info("%s outliers: %s of %s rows (%.2f%%)", method, c["outliers"], c["rows"], 100.0 * c["outliers"] / max(c["rows"], 1))
+    return out
+
+
+def flag_outliers_iqr(spark: SparkSession, base: str) -> DataFrame:
+    return _flag_outliers(spark, base, "iqr")
+
+
+def flag_outliers_zscore(spark: SparkSession, base: str) -> DataFrame:
+    return _flag_outliers(spark, base, "zscore")
+
+
+DISTRIBUTOR_PIPELINE = {
+    "clean_column_names": True,
+    "text_columns": DISTRIBUTOR_TEXT_COLUMNS,
+    "currency_cols": ["net_total"],
+    "pct_cols": ["discount"],
+    "date_cols": {"order_date": "%d/%m/%Y"},
+    "date_parts_col": "order_date",
+    "required_cols": ["order_ref", "order_date"],
+    "dedup_key": "all",
+}
+
+
+def clean_distributor_orders(spark: SparkSession, base: str) -> DataFrame:
+    observations: dict[str, Observation] = {}
+    cleaned = CL.run_clean_pipeline(SalesTables(spark, base).distributor_orders, DISTRIBUTOR_PIPELINE, observations)
+    out, counts = write_and_report(
+        cleaned, f"{new_run_folder(spark, 'clean_distributor_orders')}/cleaned", observations, "clean_distributor_orders"
+    )
+    log.info("duplicates removed: %s", counts["dedup"]["rows_in"] - out.count())
+    return out
+
+
+# ------------------------------------------------------------------ profiling
+
+
+def explore_sales_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Column profile of the order feed, with duplicate, date, amount and join checks written beside it."""
+    t = SalesTables(spark, base)
+    o = t.sales_orders
+    folder = new_run_folder(spark, "explore_sales_orders")
+    joined = o.join(t.reps.select("rep_id", "rep_name", "annual_quota"), "rep_id", "left").join(
+        t.products.select("product_id", "product_name", "category"), "product_id", "left"
+    )
+    side = {
+        "duplicates": PR.duplicate_count(o),
+        "date_range": PR.date_range(o, "order_date"),
+        "amount_sanity": PR.amount_sanity(o, "revenue"),
+        "join_audit": PR.join_audit(o, joined),
+    }
+    for name, df in side.items():
+        written = write_parquet(df, f"{folder}/{name}")
+        log.info("explore_sales_orders %s: %s", name, [r.asDict() for r in written.collect()])
+    return write_parquet(PR.column_profile(o), f"{folder}/profile")
+
+
+def missing_values(spark: SparkSession, base: str) -> DataFrame:
+    return PR.missing_values(SalesTables(spark, base).distributor_orders)
+
+
+def duplicate_count(spark: SparkSession, base: str) -> DataFrame:
+    return PR.duplicate_count(SalesTables(spark, base).sales_orders)
+
+
+def numeric_summary(spark: SparkSession, base: str) -> DataFrame:
+    return PR.numeric_summary(SalesTables(spark, base).sales_orders, schemas.ORDER_NUMERIC_COLUMNS)
+
+
+def categorical_summary(spark: SparkSession, base: str) -> DataFrame:
+    return PR.categorical_summary(SalesTables(spark, base).sales_orders, ["order_id", "status", "region"])
+
+
+def value_counts(spark: SparkSession, base: str) -> DataFrame:
+    return PR.value_counts(SalesTables(spark, base).sales_orders, "status")
+
+
+CARDINALITY_COLUMNS = ["order_id", "customer_id", "rep_id", "product_id", "status", "region", "order_date"]
+
+
+def cardinality(spark: SparkSession, base: str) -> DataFrame:
+    return PR.cardinality(SalesTables(spark, base).sales_orders, CARDINALITY_COLUMNS)
+
+
+def date_range(spark: SparkSession, base: str) -> DataFrame:
+    return PR.date_range(SalesTables(spark, base).sales_orders, "order_date")
+
+
+def amount_sanity(spark: SparkSession, base: str) -> DataFrame:
+    return PR.amount_sanity(SalesTables(spark, base).sales_orders, "revenue")
+
+
+def join_audit(spark: SparkSession, base: str) -> DataFrame:
+    t = SalesTables(spark, base)
+    o = t.sales_orders
+    joined = o.join(t.reps.select("rep_id", "rep_name", "annual_quota"), "rep_id", "left").join(
+        t.products.select("product_id", "product_name", "category"), "product_id", "left"
+    )
+    return PR.join_audit(o, joined)
+
+
+# ------------------------------------------------------------------ reference SQL of the jobs above
+
+_WS = r"[\s\x{0B}\x{85}\p{Z}]"
+
+
+def _union(parts: list[str]) -> str:
+    return "\nUNION ALL\n".join(parts)
+
+
+CLEAN_TEXT_COLUMN_SQL = f"""
+SELECT order_ref, trim(regexp_replace(customer_name, '{_WS}+', ' ', 'g'), ' ') AS customer_name
+FROM distributor_orders"""
+
+_CURRENCY_TEXT = "regexp_replace(net_total, '[^0-9.\\-]', '', 'g')"
+FIX_CURRENCY_COLUMN_SQL = f"""
+SELECT order_ref, CASE WHEN regexp_full_match({_CURRENCY_TEXT}, '-?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+                       THEN CAST({_CURRENCY_TEXT} AS DOUBLE) END AS net_total
+FROM distributor_orders"""
+
+_PCT_TEXT = f"regexp_replace(replace(discount, '%', ''), '^{_WS}+|{_WS}+$', '', 'g')"
+FIX_PERCENTAGE_COLUMN_SQL = f"""
+SELECT order_ref, CASE WHEN regexp_full_match({_PCT_TEXT}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+                       THEN CAST({_PCT_TEXT} AS DOUBLE) / 100.0 END AS discount
+FROM distributor_orders"""
+
+
+def _dmy_sql(col: str) -> str:
+    parts = f"string_split({col}, '/')"
+    return (
+        f"CASE WHEN regexp_full_match({col}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN "
+        f"TRY_CAST(printf('%s-%02d-%02d', {parts}[3], CAST({parts}[2] AS INTEGER), CAST({parts}[1] AS INTEGER)) AS DATE) END"
+    )
+
+
+FIX_DATE_COLUMN_SQL = f"SELECT order_ref, {_dmy_sql('order_date')} AS order_date FROM distributor_orders"
+
+
+def _date_parts_sql(d: str) -> str:
+    return (
+        f"CAST(year({d}) AS INTEGER) AS year, CAST(month({d}) AS INTEGER) AS month, strftime({d}, '%b %Y') AS month_name, "
+        f"CAST(day({d}) AS INTEGER) AS day, strftime({d}, '%A') AS weekday, CAST(quarter({d}) AS INTEGER) AS quarter, "
+        f"strftime({d}, '%Y-%m') AS period"
+    )
+
+
+EXTRACT_DATE_PARTS_SQL = f"SELECT order_id, order_date, {_date_parts_sql('order_date')} FROM sales_orders"
+
+FILL_NULLS_SQL = """
+SELECT * REPLACE (coalesce(revenue, 0) AS revenue, coalesce(region, 'Unknown') AS region,
+                  coalesce(days_to_ship, 0) AS days_to_ship)
+FROM sales_orders"""
+
+DROP_NULLS_IN_SQL = "SELECT * FROM sales_orders WHERE order_id IS NOT NULL AND order_date IS NOT NULL"
+
+REMOVE_DUPLICATES_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY loaded_at DESC) AS rn FROM sales_orders
+) WHERE rn = 1"""
+
+FLAG_OUTLIERS_IQR_SQL = """
+WITH q AS (SELECT quantile_cont(CAST(revenue AS DOUBLE), 0.25) AS q1, quantile_cont(CAST(revenue AS DOUBLE), 0.75) AS q3
+           FROM sales_orders)
+SELECT order_id, loaded_at, revenue,
+       coalesce(revenue < q1 - 1.5 * (q3 - q1) OR revenue > q3 + 1.5 * (q3 - q1), false) AS revenue_is_outlier
+FROM sales_orders CROSS JOIN q"""
+
+FLAG_OUTLIERS_ZSCORE_SQL = """
+WITH s AS (SELECT avg(CAST(revenue AS DOUBLE)) AS m, stddev_samp(CAST(revenue AS DOUBLE)) AS sd FROM sales_orders)
+SELECT order_id, loaded_at, revenue,
+       coalesce(abs(CAST(revenue AS DOUBLE) - m) / nullif(sd, 0) > 1.5, false) AS revenue_is_outlier
+FROM sales_orders CROSS JOIN s"""
+
+_DIST_CLEAN = f"""
+WITH c AS (
+    SELECT order_ref, {_dmy_sql('order_date')} AS order_date,
+           trim(regexp_replace(customer_name, '{_WS}+', ' ', 'g'), ' ') AS customer_name,
+           trim(regexp_replace(sales_rep, '{_WS}+', ' ', 'g'), ' ') AS sales_rep,
+           trim(regexp_replace(product, '{_WS}+', ' ', 'g'), ' ') AS product,
+           qty,
+           CASE WHEN regexp_full_match({_CURRENCY_TEXT}, '-?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+                THEN CAST({_CURRENCY_TEXT} AS DOUBLE) END AS net_total,
+           CASE WHEN regexp_full_match({_PCT_TEXT}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+                THEN CAST({_PCT_TEXT} AS DOUBLE) / 100.0 END AS discount,
+           trim(regexp_replace(ship_status, '{_WS}+', ' ', 'g'), ' ') AS ship_status,
+           comments
+    FROM distributor_orders
+)
+SELECT DISTINCT *, {_date_parts_sql('order_date')} FROM c WHERE order_ref IS NOT NULL AND order_date IS NOT NULL"""
+
+CLEAN_DISTRIBUTOR_ORDERS_SQL = _DIST_CLEAN
+
+_ORDER_COLS = schemas.ORDER_COLUMNS
+_ORDER_TYPES = {f.name: f.dataType.simpleString() for f in schemas.SALES_ORDERS.fields}
+
+EXPLORE_SALES_ORDERS_SQL = _union(
+    [
+        f"""SELECT '{c}' AS column_name, '{_ORDER_TYPES[c]}' AS data_type, count(*) FILTER (WHERE "{c}" IS NULL) AS missing,
+       {S.pct(f'count(*) FILTER (WHERE "{c}" IS NULL)', 'count(*)', 2)} AS missing_pct,
+       count(DISTINCT "{c}") AS distinct_values FROM sales_orders"""
+        for c in _ORDER_COLS
+    ]
+)
+
+MISSING_VALUES_SQL = "SELECT * FROM (\n" + _union(
+    [
+        f"""SELECT '{c}' AS column_name, count(*) FILTER (WHERE "{c}" IS NULL) AS missing,
+       {S.pct(f'count(*) FILTER (WHERE "{c}" IS NULL)', 'count(*)', 2)} AS missing_pct FROM distributor_orders"""
+        for c in schemas.DISTRIBUTOR_ORDERS.fieldNames()
+    ]
+) + "\n) WHERE missing > 0"
+
+DUPLICATE_COUNT_SQL = """
+SELECT (SELECT count(*) FROM sales_orders) - (SELECT count(*) FROM (SELECT DISTINCT * FROM sales_orders)) AS duplicates"""
+
+NUMERIC_SUMMARY_SQL = _union(
+    [
+        f"""SELECT '{c}' AS column_name, count("{c}") AS count,
+       {S.half_up_double(f'sum("{c}")', f'count("{c}")', 2)} AS mean,
+       round(stddev_samp(CAST("{c}" AS DOUBLE)), 2) AS std, CAST(min("{c}") AS DOUBLE) AS min,
+       round(quantile_cont(CAST("{c}" AS DOUBLE), 0.25), 2) AS p25,
+       round(quantile_cont(CAST("{c}" AS DOUBLE), 0.5), 2) AS p50,
+       round(quantile_cont(CAST("{c}" AS DOUBLE), 0.75), 2) AS p75, CAST(max("{c}") AS DOUBLE) AS max
+FROM sales_orders"""
+        for c in schemas.ORDER_NUMERIC_COLUMNS
+    ]
+)
+
+CATEGORICAL_SUMMARY_SQL = "SELECT * FROM (\n" + _union(
+    [
+        f"""SELECT '{c}' AS column_name,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, "{c}" COLLATE C ASC) AS INTEGER) AS rank,
+       "{c}" AS value, count(*) AS count, count(*) OVER () AS distinct_values
+FROM sales_orders WHERE "{c}" IS NOT NULL GROUP BY "{c}\""""
+        for c in ("order_id", "status", "region")
+    ]
+) + "\n) WHERE rank <= 5"
+
+VALUE_COUNTS_SQL = f"""
+SELECT status, count(*) AS count, {S.pct('count(*)', 'sum(count(*)) OVER ()', 1)} AS pct
+FROM sales_orders WHERE status IS NOT NULL GROUP BY status"""
+
+CARDINALITY_SQL = _union(
+    [f"""SELECT '{c}' AS column_name, count(DISTINCT "{c}") AS distinct_values FROM sales_orders""" for c in CARDINALITY_COLUMNS]
+)
+
+DATE_RANGE_SQL = "SELECT min(order_date) AS first_date, max(order_date) AS last_date FROM sales_orders"
+
+AMOUNT_SANITY_SQL = """
+SELECT count(*) FILTER (WHERE revenue < 0) AS negative_rows, count(*) FILTER (WHERE revenue = 0) AS zero_rows,
+       CAST(coalesce(sum(revenue), 0) AS DECIMAL(22,2)) AS total_revenue
+FROM sales_orders"""
+
+JOIN_AUDIT_SQL = """
+SELECT (SELECT count(*) FROM sales_orders) AS rows_before,
+       (SELECT count(*) FROM sales_orders o LEFT JOIN reps r ON o.rep_id = r.rep_id
+        LEFT JOIN products p ON o.product_id = p.product_id) AS rows_after,
+       ['rep_name', 'annual_quota', 'product_name', 'category'] AS added_columns"""

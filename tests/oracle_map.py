@@ -1,5 +1,7 @@
 """Which reference SQL checks which job."""
 
+from salescope import jobs as J
+from salescope.plans import checks as CK
 from salescope.plans import models as M
 from salescope.plans import rep_analyses as RA
 from salescope.plans import customer_analyses as CA
@@ -47,4 +49,30 @@ ORACLES = {
     "customer_loyalty": CA.CUSTOMER_LOYALTY_SQL,
     "rep_scorecard": RA.REP_SCORECARD_SQL,
     "second_highest_salary": RA.SECOND_HIGHEST_SALARY_SQL,
+    "unique_check": CK.UNIQUE_PRODUCT_NAME_SQL,
+    "not_null_check": CK.NULL_ORDER_ID_SQL,
+    "accepted_values_check": CK.RAW_STATUS_VALUES_SQL,
+    "relationships_check": CK.ORPHAN_CUSTOMER_IDS_SQL,
+    "validate_order_feed": CK.VALIDATE_ORDER_FEED_SQL,
+    "clean_text_column": J.CLEAN_TEXT_COLUMN_SQL,
+    "fix_currency_column": J.FIX_CURRENCY_COLUMN_SQL,
+    "fix_percentage_column": J.FIX_PERCENTAGE_COLUMN_SQL,
+    "fix_date_column": J.FIX_DATE_COLUMN_SQL,
+    "extract_date_parts": J.EXTRACT_DATE_PARTS_SQL,
+    "fill_nulls": J.FILL_NULLS_SQL,
+    "drop_nulls_in": J.DROP_NULLS_IN_SQL,
+    "remove_duplicates": J.REMOVE_DUPLICATES_SQL,
+    "flag_outliers_iqr": J.FLAG_OUTLIERS_IQR_SQL,
+    "flag_outliers_zscore": J.FLAG_OUTLIERS_ZSCORE_SQL,
+    "clean_distributor_orders": J.CLEAN_DISTRIBUTOR_ORDERS_SQL,
+    "explore_sales_orders": J.EXPLORE_SALES_ORDERS_SQL,
+    "missing_values": J.MISSING_VALUES_SQL,
+    "duplicate_count": J.DUPLICATE_COUNT_SQL,
+    "numeric_summary": J.NUMERIC_SUMMARY_SQL,
+    "categorical_summary": J.CATEGORICAL_SUMMARY_SQL,
+    "value_counts": J.VALUE_COUNTS_SQL,
+    "cardinality": J.CARDINALITY_SQL,
+    "date_range": J.DATE_RANGE_SQL,
+    "amount_sanity": J.AMOUNT_SANITY_SQL,
+    "join_audit": J.JOIN_AUDIT_SQL,
 }
