@@ -20,9 +20,11 @@ from salescope.operators import profiling as PR
 
 from salescope.operators.versions import current_orders
 from salescope.plans import customer_analyses as CA
+from salescope.plans import charts as CH
 from salescope.plans import checks as CK
 from salescope.plans import models as M
 from salescope.plans import product_analyses as PA
+from salescope.plans import reports as RP
 from salescope.plans import rep_analyses as RA
 from salescope.plans import trend_analyses as TA
 from salescope.session import new_run_folder
@@ -444,6 +446,113 @@ def join_audit(spark: SparkSession, base: str) -> DataFrame:
     return PR.join_audit(o, joined)
 
 
+# ------------------------------------------------------------------ reports
+
+
+def enrich_orders(spark: SparkSession, base: str) -> DataFrame:
+    t = SalesTables(spark, base)
+    return RP.enrich_orders(_cur(t), t.reps, t.products)
+
+
+def company_kpis(spark: SparkSession, base: str) -> DataFrame:
+    return RP.company_kpis(_cur(SalesTables(spark, base)))
+
+
+def rep_summary(spark: SparkSession, base: str) -> DataFrame:
+    t = SalesTables(spark, base)
+    return RP.rep_summary(_cur(t), t.reps)
+
+
+def product_summary(spark: SparkSession, base: str) -> DataFrame:
+    t = SalesTables(spark, base)
+    return RP.product_summary(_cur(t), t.products)
+
+
+def rep_overview(spark: SparkSession, base: str) -> DataFrame:
+    t = SalesTables(spark, base)
+    return RP.rep_overview(_cur(t), t.reps)
+
+
+def monthly_trend(spark: SparkSession, base: str) -> DataFrame:
+    return RP.monthly_trend(_cur(SalesTables(spark, base)))
+
+
+def group_summary(spark: SparkSession, base: str) -> DataFrame:
+    cur = _cur(SalesTables(spark, base))
+    return RP.group_summary(cur, [F.year("order_date").alias("year"), "region"], "revenue", "order_id")
+
+
+def revenue_concentration(spark: SparkSession, base: str) -> DataFrame:
+    t = SalesTables(spark, base)
+    return RP.revenue_concentration(_cur(t), t.products)
+
+
+def weekly_sales_report(spark: SparkSession, base: str) -> DataFrame:
+    t = SalesTables(spark, base)
+    folder = new_run_folder(spark, "weekly_sales_report")
+    target, summary = RP.sales_report(_cur(t), t.reps, t.products, folder)
+    log.info("weekly sales report written to %s", target)
+    return summary
+
+
+def generic_report(spark: SparkSession, base: str) -> DataFrame:
+    folder = new_run_folder(spark, "generic_report")
+    target, summary = RP.generic_report(_cur(SalesTables(spark, base)), folder, year=2024)
+    log.info("report written to %s", target)
+    return summary
+
+
+def dashboard_tables(spark: SparkSession, base: str) -> DataFrame:
+    t = SalesTables(spark, base)
+    fct = M.fct_sales(M.stage_sales_orders(t.sales_orders), M.stage_reps(t.reps), M.stage_products(t.products))
+    return RP.dashboard_tables(fct)
+
+
+# ------------------------------------------------------------------ chart data
+
+
+def bar_data(spark: SparkSession, base: str) -> DataFrame:
+    t = SalesTables(spark, base)
+    return CH.bar_data(_cur(t), t.products)
+
+
+def line_data(spark: SparkSession, base: str) -> DataFrame:
+    return CH.line_data(_cur(SalesTables(spark, base)))
+
+
+def scatter_trend(spark: SparkSession, base: str) -> DataFrame:
+    return CH.scatter_trend(_cur(SalesTables(spark, base)))
+
+
+def histogram_data(spark: SparkSession, base: str) -> DataFrame:
+    return CH.histogram_data(_cur(SalesTables(spark, base)))
+
+
+def pivot_matrix(spark: SparkSession, base: str) -> DataFrame:
+    return CH.pivot_matrix(_cur(SalesTables(spark, base)))
+
+
+def correlation_matrix(spark: SparkSession, base: str) -> DataFrame:
+    return CH.correlation_matrix(_cur(SalesTables(spark, base)))
+
+
+def box_stats(spark: SparkSession, base: str) -> DataFrame:
+    t = SalesTables(spark, base)
+    return CH.box_stats(_cur(t), t.products)
+
+
+def approx_outlier_fences(spark: SparkSession, base: str) -> DataFrame:
+    return CH.approx_outlier_fences(SalesTables(spark, base).sales_orders)
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, base: str) -> DataFrame:
+    return CH.approx_distinct_by_month(_cur(SalesTables(spark, base)))
+
+
+def approx_median_order_by_region(spark: SparkSession, base: str) -> DataFrame:
+    return CH.approx_median_by_group(_cur(SalesTables(spark, base)))
+
+
 # ------------------------------------------------------------------ reference SQL of the jobs above
 
 _WS = r"[\s\x{0B}\x{85}\p{Z}]"
@@ -601,3 +710,5 @@ SELECT (SELECT count(*) FROM sales_orders) AS rows_before,
        (SELECT count(*) FROM sales_orders o LEFT JOIN reps r ON o.rep_id = r.rep_id
         LEFT JOIN products p ON o.product_id = p.product_id) AS rows_after,
        ['rep_name', 'annual_quota', 'product_name', 'category'] AS added_columns"""
+
+DASHBOARD_TABLES_SQL = S.with_current(RP.dashboard_tables_sql(M.FCT_BODY_SQL))

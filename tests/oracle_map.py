@@ -1,7 +1,9 @@
 """Which reference SQL checks which job."""
 
 from salescope import jobs as J
+from salescope.plans import charts as CH
 from salescope.plans import checks as CK
+from salescope.plans import reports as RP
 from salescope.plans import models as M
 from salescope.plans import rep_analyses as RA
 from salescope.plans import customer_analyses as CA
@@ -75,4 +77,21 @@ ORACLES = {
     "date_range": J.DATE_RANGE_SQL,
     "amount_sanity": J.AMOUNT_SANITY_SQL,
     "join_audit": J.JOIN_AUDIT_SQL,
+    "enrich_orders": RP.ENRICH_ORDERS_SQL,
+    "company_kpis": RP.COMPANY_KPIS_SQL,
+    "rep_summary": RP.REP_SUMMARY_SQL,
+    "product_summary": RP.PRODUCT_SUMMARY_SQL,
+    "rep_overview": RP.REP_OVERVIEW_SQL,
+    "monthly_trend": RP.MONTHLY_TREND_SQL,
+    "group_summary": RP.GROUP_SUMMARY_SQL,
+    "revenue_concentration": RP.REVENUE_CONCENTRATION_SQL,
+    "weekly_sales_report": RP.WEEKLY_SALES_REPORT_SQL,
+    "generic_report": RP.GENERIC_REPORT_SQL,
+    "bar_data": CH.BAR_DATA_SQL,
+    "line_data": CH.LINE_DATA_SQL,
+    "scatter_trend": CH.SCATTER_TREND_SQL,
+    "histogram_data": CH.HISTOGRAM_DATA_SQL,
+    "pivot_matrix": CH.PIVOT_MATRIX_SQL,
+    "box_stats": CH.BOX_STATS_SQL,
+    "dashboard_tables": J.DASHBOARD_TABLES_SQL,
 }
