@@ -29,6 +29,11 @@ from salescope.plans import rep_analyses as RA
 from salescope.plans import trend_analyses as TA
 from salescope.session import new_run_folder
 from salescope.sources.sinks import write_and_report, write_parquet
+from salescope.sources.sql import run_sql
+from salescope.sources.tables import table_path
+from salescope.streaming import order_streams as ST
+from salescope.streaming import storage
+from salescope.streaming.upsert import KeyedLatestTable, feed_batches_by_year
 from salescope.sources.tables import SalesTables, load_sales_sources as _load_sources
 
 log = logging.getLogger("salescope")
@@ -553,6 +558,53 @@ def approx_median_order_by_region(spark: SparkSession, base: str) -> DataFrame:
     return CH.approx_median_by_group(_cur(SalesTables(spark, base)))
 
 
+# ------------------------------------------------------------------ incremental loads and streams
+
+
+def upsert_current_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Merge the order feed, one loaded_at year at a time, into a persistent current-orders table."""
+    t = SalesTables(spark, base)
+    table = KeyedLatestTable(spark, new_run_folder(spark, "upsert_current_orders"), schemas.SALES_ORDERS)
+    return table.merge_all(feed_batches_by_year(t.sales_orders))
+
+
+def _order_feed(spark: SparkSession, base: str) -> DataFrame:
+    path = storage.stream_source_path(spark, table_path(base, "sales_orders"))
+    return ST.order_feed_stream(spark, path)
+
+
+def stream_fct_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Run the fact-table stream over every feed file present, then read its sink."""
+    t = SalesTables(spark, base)
+    folder = new_run_folder(spark, "stream_fct_sales")
+    query = ST.start_fct_sales_stream(_order_feed(spark, base), t.reps, t.products, f"{folder}/sink", f"{folder}/checkpoint")
+    query.awaitTermination()
+    return ST.read_fct_sales_sink(spark, f"{folder}/sink")
+
+
+def stream_monthly_completed_revenue(spark: SparkSession, base: str) -> DataFrame:
+    """Run the monthly completed revenue stream over every feed file present, then read its table."""
+    folder = new_run_folder(spark, "stream_monthly_completed_revenue")
+    query = ST.start_monthly_completed_stream(_order_feed(spark, base), f"{folder}/sink", f"{folder}/checkpoint")
+    query.awaitTermination()
+    return ST.read_monthly_completed(spark, f"{folder}/sink")
+
+
+# ------------------------------------------------------------------ ad-hoc SQL
+
+REVENUE_BY_REGION_AND_YEAR = """
+SELECT o.region, year(o.order_date) AS order_year, count(*) AS order_rows, sum(o.revenue) AS revenue,
+       count(DISTINCT o.customer_id) AS customers
+FROM sales_orders o
+WHERE o.order_date IS NOT NULL
+GROUP BY o.region, year(o.order_date)"""
+
+
+def run_sql_query(spark: SparkSession, base: str) -> DataFrame:
+    """Caller SQL over the registered tables; here revenue per order region and year."""
+    return run_sql(spark, base, REVENUE_BY_REGION_AND_YEAR)
+
+
 # ------------------------------------------------------------------ reference SQL of the jobs above
 
 _WS = r"[\s\x{0B}\x{85}\p{Z}]"
@@ -712,3 +764,10 @@ SELECT (SELECT count(*) FROM sales_orders) AS rows_before,
        ['rep_name', 'annual_quota', 'product_name', 'category'] AS added_columns"""
 
 DASHBOARD_TABLES_SQL = S.with_current(RP.dashboard_tables_sql(M.FCT_BODY_SQL))
+
+STREAM_FCT_SALES_SQL = M.FCT_SALES_SQL
+UPSERT_CURRENT_ORDERS_SQL = S.with_current("SELECT * FROM current_orders")
+
+STREAM_MONTHLY_COMPLETED_REVENUE_SQL = S.with_current(f"""
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, CAST(sum(revenue) AS DECIMAL(22,2)) AS completed_revenue
+FROM current_orders WHERE {S.status_key()} = 'COMPLETED' AND order_date IS NOT NULL GROUP BY 1""")

@@ -1,0 +1,105 @@
+"""A persistent current-orders table maintained by keyed merges.
+
+Each merge keeps, per key, the row with the greatest version column
+(``loaded_at``).  That rule is idempotent and order-insensitive, so applying
+a batch twice, or replaying batches after a restart, cannot change the
+result.  On top of that, applied batch ids are recorded, and a batch already
+recorded is skipped without reading it.
+
+Layout under the table root:
+
+* ``snapshots/<seq>-<token>/`` — complete copies of the table, one per merge;
+* ``progress/batch=<id>/`` — one row per applied batch naming its snapshot.
+
+A merge writes its snapshot first and its progress row last, so a crash in
+between leaves an unreferenced snapshot and the batch is simply applied
+again.  The merge itself is one shuffle on the key over (current ∪ batch).
+Old snapshots are kept; removing them is left to the table's owner.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from salescope.operators.versions import latest_per_key
+from salescope.streaming import storage
+
+
+class KeyedLatestTable:
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: str = "order_id", version: str = "loaded_at"):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.key = key
+        self.version = version
+
+    # ------------------------------------------------------------ progress
+
+    def _progress(self) -> list[tuple[str, int, str]]:
+        names = [n for n in storage.child_names(self.spark, f"{self.root}/progress") if n.startswith("batch=")]
+        done = [n for n in names if storage.committed(self.spark, f"{self.root}/progress/{n}")]
+        if not done:
+            return []
+        rows = self.spark.read.parquet(*[f"{self.root}/progress/{n}" for n in done]).collect()
+        return [(r["batch_id"], r["seq"], r["snapshot"]) for r in rows]
+
+    def applied_batches(self) -> set[str]:
+        return {b for b, _, _ in self._progress()}
+
+    def _latest_snapshot(self) -> tuple[int, str | None]:
+        progress = self._progress()
+        if not progress:
+            return 0, None
+        _, seq, snap = max(progress, key=lambda r: r[1])
+        return seq, snap
+
+    # ------------------------------------------------------------ reads and merges
+
+    def current(self) -> DataFrame:
+        """The table as of the last recorded merge (empty before the first)."""
+        _, snap = self._latest_snapshot()
+        if snap is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/snapshots/{snap}")
+
+    def merge(self, batch: DataFrame, batch_id: str) -> DataFrame:
+        """Apply one batch; a batch id already recorded changes nothing."""
+        if batch_id in self.applied_batches():
+            return self.current()
+        seq, _ = self._latest_snapshot()
+        incoming = batch.select(*self.schema.fieldNames()).where(F.col(self.key).isNotNull())
+        merged = latest_per_key(self.current().unionByName(incoming), [self.key], self.version)
+        snap = f"{seq + 1:09d}-{uuid.uuid4().hex[:8]}"
+        merged.write.mode("errorifexists").parquet(f"{self.root}/snapshots/{snap}")
+        record = self.spark.createDataFrame([(batch_id, seq + 1, snap)], "batch_id string, seq int, snapshot string")
+        record.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/progress/batch={batch_id}")
+        return self.current()
+
+    def merge_all(self, batches: Iterable[tuple[str, DataFrame]]) -> DataFrame:
+        for batch_id, df in batches:
+            self.merge(df, batch_id)
+        return self.current()
+
+
+def feed_batches_by_year(feed: DataFrame, column: str = "loaded_at") -> list[tuple[str, DataFrame]]:
+    """Split a feed into loaded_at-ordered batches, one per calendar year of ``column``.
+
+    Only the first and last year reach the driver; each batch is a range
+    filter that reaches the Parquet scan.
+    """
+    import datetime as _dt
+
+    bounds = feed.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
+    if bounds is None or bounds["lo"] is None:
+        return []
+    out = []
+    for year in range(bounds["lo"].year, bounds["hi"].year + 1):
+        lo = _dt.datetime(year, 1, 1)
+        hi = _dt.datetime(year + 1, 1, 1)
+        out.append((f"{year}", feed.where((F.col(column) >= F.lit(lo)) & (F.col(column) < F.lit(hi)))))
+    return out

@@ -94,4 +94,8 @@ ORACLES = {
     "pivot_matrix": CH.PIVOT_MATRIX_SQL,
     "box_stats": CH.BOX_STATS_SQL,
     "dashboard_tables": J.DASHBOARD_TABLES_SQL,
+    "stream_fct_sales": J.STREAM_FCT_SALES_SQL,
+    "upsert_current_orders": J.UPSERT_CURRENT_ORDERS_SQL,
+    "stream_monthly_completed_revenue": J.STREAM_MONTHLY_COMPLETED_REVENUE_SQL,
+    "run_model_tests": CK.MODEL_TESTS_SQL,
 }
