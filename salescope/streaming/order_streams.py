@@ -98,24 +98,40 @@ _STATE_SCHEMA = "ts long, month date, counted boolean, cents long, priced boolea
 
 
 def _contribution_deltas(key, frames, state):
-    """For one order: retract its previous contribution and add the newest version's."""
-    batch = pd.concat(list(frames), ignore_index=True)
-    newest = batch.loc[batch["ts"].idxmax()]
-    out = []
+    """For one order: retract its previous contribution and add the newest version's.
+
+    Kept to plain scalar work per order (no concatenation or indexing of
+    frames), since it runs once per changed order.
+    """
+    best, newest = None, None
+    for pdf in frames:
+        ts = pdf["ts"].to_numpy()
+        i = int(ts.argmax())
+        if best is None or ts[i] > best:
+            best, newest = int(ts[i]), (pdf["month"].iat[i], bool(pdf["counted"].iat[i]), pdf["cents"].iat[i])
+    if newest is None:
+        return
+    month, counted, cents = newest
+    cents = None if pd.isna(cents) else int(cents)
+    month = None if month is None or pd.isna(month) else month
+    months, d_cents, d_priced, d_orders = [], [], [], []
     if state.exists:
         old_ts, old_month, old_counted, old_cents, old_priced = state.get
-        if int(newest["ts"]) <= int(old_ts):
+        if best <= int(old_ts):
             return
         if old_counted:
-            out.append((old_month, -(old_cents or 0), -int(bool(old_priced)), -1))
-    counted = bool(newest["counted"])
-    cents = None if pd.isna(newest["cents"]) else int(newest["cents"])
-    month = None if pd.isna(newest["month"]) else newest["month"]
+            months.append(old_month)
+            d_cents.append(-(old_cents or 0))
+            d_priced.append(-int(bool(old_priced)))
+            d_orders.append(-1)
     if counted:
-        out.append((month, cents or 0, int(cents is not None), 1))
-    state.update((int(newest["ts"]), month, counted, cents, cents is not None))
-    if out:
-        yield pd.DataFrame(out, columns=["month", "d_cents", "d_priced", "d_orders"])
+        months.append(month)
+        d_cents.append(cents or 0)
+        d_priced.append(int(cents is not None))
+        d_orders.append(1)
+    state.update((best, month, counted, cents, cents is not None))
+    if months:
+        yield pd.DataFrame({"month": months, "d_cents": d_cents, "d_priced": d_priced, "d_orders": d_orders})
 
 
 def monthly_completed_deltas(feed: DataFrame) -> DataFrame:
