@@ -7,10 +7,13 @@ integer arithmetic on values scaled to cents.
 from __future__ import annotations
 
 
-def half_up(num: str, den: str, places: int) -> str:
-    """SQL for ``num / den`` rounded half-up, as a HUGEINT scaled by 10**places."""
-    n = f"CAST(({num}) * 100 AS HUGEINT)"
-    d = f"CAST(({den}) * 100 AS HUGEINT)"
+def half_up(num: str, den: str, places: int, scale: int = 2) -> str:
+    """SQL for ``num / den`` rounded half-up, as a HUGEINT scaled by 10**places.
+
+    Inputs may carry up to ``scale`` decimal places.
+    """
+    n = f"CAST(({num}) * {10**scale} AS HUGEINT)"
+    d = f"CAST(({den}) * {10**scale} AS HUGEINT)"
     f = 10**places
     return (
         f"(CASE WHEN {d} = 0 THEN NULL ELSE sign({n}) * sign({d}) * "
@@ -22,9 +25,9 @@ def half_up_double(num: str, den: str, places: int) -> str:
     return f"(CAST({half_up(num, den, places)} AS DOUBLE) / {10**places})"
 
 
-def half_up_decimal(num: str, den: str, places: int, dtype: str = "DECIMAL(22,2)") -> str:
-    scale = "1" if places == 0 else "0." + "0" * (places - 1) + "1"
-    return f"CAST(CAST({half_up(num, den, places)} AS DECIMAL(38,0)) * {scale} AS {dtype})"
+def half_up_decimal(num: str, den: str, places: int, dtype: str = "DECIMAL(22,2)", scale: int = 2) -> str:
+    unit = "1" if places == 0 else "0." + "0" * (places - 1) + "1"
+    return f"CAST(CAST({half_up(num, den, places, scale)} AS DECIMAL(38,0)) * {unit} AS {dtype})"
 
 
 def pct(num: str, den: str, places: int) -> str:

@@ -20,6 +20,7 @@ from salescope.operators import profiling as PR
 
 from salescope.operators.versions import current_orders
 from salescope.plans import customer_analyses as CA
+from salescope.plans import feed_analyses as FA
 from salescope.plans import charts as CH
 from salescope.plans import checks as CK
 from salescope.plans import models as M
@@ -605,6 +606,21 @@ def run_sql_query(spark: SparkSession, base: str) -> DataFrame:
     return run_sql(spark, base, REVENUE_BY_REGION_AND_YEAR)
 
 
+# ------------------------------------------------------------------ feed watching
+
+
+def feed_arrival_lag(spark: SparkSession, base: str) -> DataFrame:
+    return FA.feed_arrival_lag(SalesTables(spark, base).sales_orders)
+
+
+def order_status_transitions(spark: SparkSession, base: str) -> DataFrame:
+    return FA.order_status_transitions(SalesTables(spark, base).sales_orders)
+
+
+def distributor_sales_by_month(spark: SparkSession, base: str) -> DataFrame:
+    return FA.distributor_sales_by_month(SalesTables(spark, base).distributor_orders)
+
+
 # ------------------------------------------------------------------ reference SQL of the jobs above
 
 _WS = r"[\s\x{0B}\x{85}\p{Z}]"
@@ -771,3 +787,10 @@ UPSERT_CURRENT_ORDERS_SQL = S.with_current("SELECT * FROM current_orders")
 STREAM_MONTHLY_COMPLETED_REVENUE_SQL = S.with_current(f"""
 SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, CAST(sum(revenue) AS DECIMAL(22,2)) AS completed_revenue
 FROM current_orders WHERE {S.status_key()} = 'COMPLETED' AND order_date IS NOT NULL GROUP BY 1""")
+
+DISTRIBUTOR_SALES_BY_MONTH_SQL = f"""
+WITH c AS ({_DIST_CLEAN})
+SELECT strftime(order_date, '%Y-%m') AS period, ship_status, count(*) AS rows, count(DISTINCT order_ref) AS order_refs,
+       CAST(round(sum(CAST(net_total AS DECIMAL(38,6))), 2) AS DECIMAL(38,2)) AS net_total,
+       CAST({S.half_up_decimal('sum(CAST(discount AS DECIMAL(38,8)))', 'count(discount)', 4, 'DECIMAL(20,4)', scale=8)} AS DECIMAL(20,4)) AS avg_discount
+FROM c GROUP BY 1, 2"""

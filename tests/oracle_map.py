@@ -7,6 +7,7 @@ from salescope.plans import reports as RP
 from salescope.plans import models as M
 from salescope.plans import rep_analyses as RA
 from salescope.plans import customer_analyses as CA
+from salescope.plans import feed_analyses as FA
 from salescope.plans import product_analyses as PA
 from salescope.plans import trend_analyses as TA
 
@@ -98,4 +99,7 @@ ORACLES = {
     "upsert_current_orders": J.UPSERT_CURRENT_ORDERS_SQL,
     "stream_monthly_completed_revenue": J.STREAM_MONTHLY_COMPLETED_REVENUE_SQL,
     "run_model_tests": CK.MODEL_TESTS_SQL,
+    "feed_arrival_lag": FA.FEED_ARRIVAL_LAG_SQL,
+    "order_status_transitions": FA.ORDER_STATUS_TRANSITIONS_SQL,
+    "distributor_sales_by_month": J.DISTRIBUTOR_SALES_BY_MONTH_SQL,
 }
