@@ -10,11 +10,13 @@ replaces the earlier one and a replayed batch repeats nothing.
 
 ``start_monthly_completed_stream`` maintains monthly completed revenue.  It
 needs retractions (an order completed later moves from nothing to its month;
-a completed order later cancelled leaves it), so a keyed stateful operator
-remembers each order's current contribution and emits (−old, +new) deltas.
-Each micro-batch folds its deltas into a new version of the small monthly
-table, named by batch id; a batch whose version already exists is skipped,
-which makes a replay after a restart exactly-once.
+a completed order later cancelled leaves it).  The state store keeps, per
+order, the versions seen so far, each tagged with the micro-batch that
+brought it; for the orders a micro-batch changed, the newest version before
+the batch is retracted and the newest version after it added, all with
+built-in array functions.  Each micro-batch folds its deltas into a new
+version of the small monthly table, named by batch id; a batch whose version
+already exists is skipped, which makes a replay after a restart exactly-once.
 
 No watermark is used: late rows must never be dropped, so the per-order
 state lives as long as the table does (use the RocksDB state store provider
@@ -23,11 +25,9 @@ for large feeds).
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from salescope import schemas
 from salescope.functions import columns as C
@@ -93,90 +93,97 @@ def read_fct_sales_sink(spark: SparkSession, sink: str) -> DataFrame:
 
 # --------------------------------------------------------------- monthly completed revenue
 
-_DELTA_SCHEMA = "month date, d_cents long, d_priced long, d_orders long"
-_STATE_SCHEMA = "ts long, month date, counted boolean, cents long, priced boolean"
 
+def order_version_lists(feed: DataFrame) -> DataFrame:
+    """Streaming aggregate: every version seen of each order, tagged with its micro-batch.
 
-def _contribution_deltas(key, frames, state):
-    """For one order: retract its previous contribution and add the newest version's.
-
-    Kept to plain scalar work per order (no concatenation or indexing of
-    frames), since it runs once per changed order.
+    In a streaming query ``current_timestamp()`` is the micro-batch's
+    timestamp, so ``arrived`` tells which versions came in which micro-batch.
+    Each version carries only what monthly completed revenue needs.
     """
-    best, newest = None, None
-    for pdf in frames:
-        ts = pdf["ts"].to_numpy()
-        i = int(ts.argmax())
-        if best is None or ts[i] > best:
-            best, newest = int(ts[i]), (pdf["month"].iat[i], bool(pdf["counted"].iat[i]), pdf["cents"].iat[i])
-    if newest is None:
-        return
-    month, counted, cents = newest
-    cents = None if pd.isna(cents) else int(cents)
-    month = None if month is None or pd.isna(month) else month
-    months, d_cents, d_priced, d_orders = [], [], [], []
-    if state.exists:
-        old_ts, old_month, old_counted, old_cents, old_priced = state.get
-        if best <= int(old_ts):
-            return
-        if old_counted:
-            months.append(old_month)
-            d_cents.append(-(old_cents or 0))
-            d_priced.append(-int(bool(old_priced)))
-            d_orders.append(-1)
-    if counted:
-        months.append(month)
-        d_cents.append(cents or 0)
-        d_priced.append(int(cents is not None))
-        d_orders.append(1)
-    state.update((best, month, counted, cents, cents is not None))
-    if months:
-        yield pd.DataFrame({"month": months, "d_cents": d_cents, "d_priced": d_priced, "d_orders": d_orders})
-
-
-def monthly_completed_deltas(feed: DataFrame) -> DataFrame:
-    """Streaming (month, revenue delta in cents, priced-order delta, order delta) rows."""
     completed = C.is_status("status", C.COMPLETED) & F.col("order_date").isNotNull()
-    keyed = feed.where(F.col("order_id").isNotNull()).select(
-        "order_id",
+    version = F.struct(
         F.unix_micros("loaded_at").alias("ts"),
+        F.unix_micros(F.current_timestamp()).alias("arrived"),
         C.month_start("order_date").alias("month"),
         completed.alias("counted"),
         (F.col("revenue") * 100).cast("long").alias("cents"),
     )
-    return keyed.groupBy("order_id").applyInPandasWithState(
-        _contribution_deltas, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    tagged = feed.where(F.col("order_id").isNotNull()).select("order_id", version.alias("_version"))
+    return tagged.groupBy("order_id").agg(F.collect_list("_version").alias("versions"))
+
 
+def contribution_deltas(changed: DataFrame, batch_arrival: int) -> DataFrame:
+    """(month, cents, priced, orders) deltas of the orders a micro-batch changed.
+
+    The newest version overall replaces the newest version seen before this
+    micro-batch: its contribution is retracted and the new one added.  A
+    version older than what was already seen changes nothing.
+    """
+    new = F.array_max("versions")
+    old = F.array_max(F.filter("versions", lambda v: v["arrived"] != F.lit(batch_arrival)))
+    moved = old.isNull() | (new["ts"] > old["ts"])
+
+    def part(v, sign):
+        return F.struct(
+            v["month"].alias("month"),
+            (F.coalesce(v["cents"], F.lit(0)) * sign).alias("d_cents"),
+            (v["cents"].isNotNull().cast("long") * sign).alias("d_priced"),
+            F.lit(sign).cast("long").alias("d_orders"),
+        )
 
-def _latest_version_folder(spark: SparkSession, sink: str) -> str | None:
-    done = [n for n in storage.child_names(spark, sink) if n.startswith("v=") and storage.committed(spark, f"{sink}/{n}")]
-    return f"{sink}/{done[-1]}" if done else None
+    retract = F.when(moved & old.isNotNull() & old["counted"], part(old, -1))
+    add = F.when(moved & new["counted"], part(new, 1))
+    return changed.select(F.explode(F.array(retract, add)).alias("d")).where(F.col("d").isNotNull()).select("d.*")
+
+
+def _committed_versions(spark: SparkSession, sink: str) -> list[tuple[int, int, str]]:
+    """(batch id, batch arrival, folder name) of every committed monthly table version."""
+    out = []
+    for name in storage.child_names(spark, sink):
+        if name.startswith("v=") and storage.committed(spark, f"{sink}/{name}"):
+            batch, arrival = name[2:].split("-t=")
+            out.append((int(batch), int(arrival), name))
+    return sorted(out)
 
 
 def start_monthly_completed_stream(
     feed: DataFrame, sink: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Start the stream that keeps versions of the monthly completed revenue table in ``sink``."""
+    """Start the stream that keeps versions of the monthly completed revenue table in ``sink``.
+
+    Each micro-batch writes ``v=<batch id>-t=<batch arrival>``: the previous
+    version plus this batch's deltas.  The folder names record which
+    arrivals are already counted, so this batch's own arrival is the one value
+    not yet recorded; a replayed batch whose version exists is skipped.
+    """
     spark = feed.sparkSession
 
-    def fold_batch(deltas: DataFrame, batch_id: int) -> None:
-        target = f"{sink}/v={batch_id:012d}"
-        if storage.committed(spark, target):
+    def fold_batch(changed: DataFrame, batch_id: int) -> None:
+        versions = _committed_versions(spark, sink)
+        if any(b == batch_id for b, _, _ in versions):
+            return
+        seen = {a for _, a, _ in versions}
+        arrivals = {r[0] for r in changed.select(F.explode(F.col("versions.arrived"))).distinct().collect()}
+        new = arrivals - seen
+        if not arrivals:
             return
-        previous = _latest_version_folder(spark, sink)
-        batch = deltas.groupBy("month").agg(
+        if len(new) != 1:
+            raise RuntimeError(f"micro-batch {batch_id}: cannot tell its arrival among {sorted(new)}")
+        arrival = new.pop()
+        deltas = contribution_deltas(changed, arrival).groupBy("month").agg(
             F.sum("d_cents").alias("cents"), F.sum("d_priced").alias("priced"), F.sum("d_orders").alias("orders")
         )
-        if previous is not None:
-            batch = spark.read.parquet(previous).unionByName(batch).groupBy("month").agg(
+        if versions:
+            previous = spark.read.parquet(f"{sink}/{versions[-1][2]}")
+            deltas = previous.unionByName(deltas).groupBy("month").agg(
                 F.sum("cents").alias("cents"), F.sum("priced").alias("priced"), F.sum("orders").alias("orders")
             )
-        batch.coalesce(1).write.mode("errorifexists").parquet(target)
+        deltas.coalesce(1).write.mode("errorifexists").parquet(f"{sink}/v={batch_id:012d}-t={arrival}")
 
     writer = (
-        monthly_completed_deltas(feed)
-        .writeStream.outputMode("append")
+        order_version_lists(feed)
+        .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(fold_batch)
     )
@@ -186,9 +193,9 @@ def start_monthly_completed_stream(
 
 def read_monthly_completed(spark: SparkSession, sink: str) -> DataFrame:
     """Months with at least one completed current order and their completed revenue."""
-    latest = _latest_version_folder(spark, sink)
-    if latest is None:
+    versions = _committed_versions(spark, sink)
+    if not versions:
         return spark.createDataFrame([], "month date, completed_revenue decimal(22,2)")
-    table = spark.read.parquet(latest).where(F.col("orders") > 0)
+    table = spark.read.parquet(f"{sink}/{versions[-1][2]}").where(F.col("orders") > 0)
     revenue = F.when(F.col("priced") > 0, (F.col("cents").cast("decimal(24,0)") / 100).cast(C.MONEY_TOTAL))
     return table.select("month", revenue.cast(C.MONEY_TOTAL).alias("completed_revenue")).orderBy("month")
