@@ -83,7 +83,7 @@ def build_rep_performance_mart(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _cur(t: SalesTables) -> DataFrame:
-    return current_orders(t.sales_orders)
+    return t.current_orders
 
 
 def order_detail(spark: SparkSession, base: str) -> DataFrame:

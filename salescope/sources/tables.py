@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salescope import schemas
+from salescope.operators.versions import current_orders
 
 
 def table_path(base: str, name: str) -> str:
@@ -25,8 +26,18 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.RAW_TABLES[name]).parquet(table_path(base, name))
 
 
+CURRENT_ORDERS_CONF = "spark.salescope.currentOrdersPath"
+
+
 class SalesTables:
-    """Lazy handles on the raw tables under one base location."""
+    """Lazy handles on the raw tables under one base location.
+
+    ``current_orders`` is the current version of every order.  When the
+    session names a maintained current-orders table in
+    ``spark.salescope.currentOrdersPath`` (the root of a ``KeyedLatestTable``
+    kept up to date by the upsert job), it is read from there instead of
+    being derived from the whole feed again.
+    """
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
@@ -59,6 +70,15 @@ class SalesTables:
     def distributor_orders(self) -> DataFrame:
         return self.read("distributor_orders")
 
+    @cached_property
+    def current_orders(self) -> DataFrame:
+        path = self.spark.conf.get(CURRENT_ORDERS_CONF, None)
+        if path:
+            from salescope.streaming.upsert import KeyedLatestTable
+
+            return KeyedLatestTable(self.spark, path, schemas.SALES_ORDERS).current()
+        return current_orders(self.sales_orders)
+
 
 def schema_matches(actual: StructType, declared: StructType) -> bool:
     """True when every declared column is present with its type and nothing else is.

@@ -11,6 +11,9 @@ Layout under the table root:
 * ``snapshots/<seq>-<token>/`` — complete copies of the table, one per merge;
 * ``progress/batch=<id>/`` — one row per applied batch naming its snapshot.
 
+Snapshot files are sorted by ``order_date`` within each file, so readers'
+date-range filters skip most row groups.
+
 A merge writes its snapshot first and its progress row last, so a crash in
 between leaves an unreferenced snapshot and the batch is simply applied
 again.  The merge itself is one shuffle on the key over (current ∪ batch).
@@ -31,12 +34,21 @@ from salescope.streaming import storage
 
 
 class KeyedLatestTable:
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: str = "order_id", version: str = "loaded_at"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType,
+        key: str = "order_id",
+        version: str = "loaded_at",
+        cluster_by: str | None = "order_date",
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.key = key
         self.version = version
+        self.cluster_by = cluster_by if cluster_by in schema.fieldNames() else None
 
     # ------------------------------------------------------------ progress
 
@@ -74,6 +86,9 @@ class KeyedLatestTable:
         seq, _ = self._latest_snapshot()
         incoming = batch.select(*self.schema.fieldNames()).where(F.col(self.key).isNotNull())
         merged = latest_per_key(self.current().unionByName(incoming), [self.key], self.version)
+        if self.cluster_by:
+            # Sorted files keep tight min/max statistics, so date ranges skip row groups.
+            merged = merged.sortWithinPartitions(self.cluster_by)
         snap = f"{seq + 1:09d}-{uuid.uuid4().hex[:8]}"
         merged.write.mode("errorifexists").parquet(f"{self.root}/snapshots/{snap}")
         record = self.spark.createDataFrame([(batch_id, seq + 1, snap)], "batch_id string, seq int, snapshot string")

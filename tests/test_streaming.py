@@ -93,3 +93,20 @@ def test_upsert_is_idempotent_and_survives_restart(spark, scratch):
     # Re-merging an old batch under a new id cannot bring back an older version.
     restarted.merge(spark.createDataFrame(FILE_1, schemas.SALES_ORDERS), "b1-again")
     assert not diff_rows([tuple(r) for r in restarted.current().collect()], want)
+
+
+def test_jobs_read_a_maintained_current_orders_table(spark, data_root, scratch):
+    from salescope import jobs
+    from salescope.sources.tables import CURRENT_ORDERS_CONF, SalesTables
+    from salescope.streaming.upsert import feed_batches_by_year
+
+    base = str(data_root / "sf0.001")
+    table = KeyedLatestTable(spark, f"{scratch}/current", schemas.SALES_ORDERS)
+    table.merge_all(feed_batches_by_year(SalesTables(spark, base).sales_orders))
+    derived = [tuple(r) for r in jobs.rep_scorecard(spark, base).collect()]
+    spark.conf.set(CURRENT_ORDERS_CONF, f"{scratch}/current")
+    try:
+        maintained = [tuple(r) for r in jobs.rep_scorecard(spark, base).collect()]
+    finally:
+        spark.conf.unset(CURRENT_ORDERS_CONF)
+    assert derived and not diff_rows(derived, maintained)
