@@ -604,11 +604,29 @@ FROM y LEFT JOIN b ON y.rep_name = b.rep_name LEFT JOIN t ON y.rep_name = t.rep_
 # --------------------------------------------------------------- second_highest_salary
 
 
+def second_highest(df: DataFrame, col: str, distinct: bool = True, alias: str | None = None) -> DataFrame:
+    """One row holding the second-highest value of ``col`` (NULLs ignored).
+
+    ``distinct=True``: the greatest value strictly below the maximum, NULL
+    with fewer than two distinct values (a tied maximum counts once), from a
+    one-row maximum broadcast back.  ``distinct=False``: the value in second
+    position of the descending order, so a tied maximum is returned; this is
+    a global top-2 (``TakeOrderedAndProject``), not a full sort.
+    """
+    name = alias or f"second_highest_{col}"
+    values = df.where(F.col(col).isNotNull())
+    if distinct:
+        top = values.agg(F.max(col).alias("_max"))
+        below = values.crossJoin(F.broadcast(top)).where(F.col(col) < F.col("_max"))
+        return below.agg(F.max(col).alias(name))
+    second = values.select(F.col(col).alias(name)).orderBy(F.col(name).desc()).offset(1).limit(1)
+    one = df.sparkSession.range(1)
+    return one.join(second, how="left").select(name)
+
+
 def second_highest_salary(reps: DataFrame) -> DataFrame:
     """Greatest base salary strictly below the maximum; NULL with fewer than two distinct values."""
-    top = reps.agg(F.max("base_salary").alias("_max"))
-    below = reps.crossJoin(F.broadcast(top)).where(F.col("base_salary") < F.col("_max"))
-    return below.agg(F.max("base_salary").alias("second_highest_salary"))
+    return second_highest(reps, "base_salary", distinct=True, alias="second_highest_salary")
 
 
 SECOND_HIGHEST_SALARY_SQL = """

@@ -112,3 +112,12 @@ def test_customer_quartiles_match_brute_force(t):
     rows = CA.customer_quartiles(t["orders"], t["customers"], buckets=2).collect()
     ranked = sorted(rows, key=lambda r: (-(r.total_spend or 0), r.name))
     assert [r.quartile for r in ranked] == [1, 1, 2]
+
+
+def test_second_highest_distinct_and_by_position(spark):
+    df = spark.createDataFrame([(5,), (5,), (3,), (None,)], "v int")
+    assert RA.second_highest(df, "v").first()[0] == 3
+    assert RA.second_highest(df, "v", distinct=False).first()[0] == 5
+    single = spark.createDataFrame([(5,), (5,)], "v int")
+    assert RA.second_highest(single, "v").first()[0] is None
+    assert RA.second_highest(single.where("v > 9"), "v", distinct=False).first()[0] is None
