@@ -116,12 +116,11 @@ def categorical_summary(df: DataFrame, cols: Sequence[str] | None = None, k: int
     cols = list(cols) if cols else [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
     long = df.select(*cols).unpivot([], cols, "column_name", "value").where(F.col("value").isNotNull())
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
-    w_all = Window.partitionBy("column_name")
-    w_rank = w_all.orderBy(F.col("count").desc(), F.col("value").asc())
-    ranked = counts.withColumn("distinct_values", F.count(F.lit(1)).over(w_all)).withColumn(
-        "rank", F.row_number().over(w_rank)
-    )
-    return ranked.where(F.col("rank") <= k).select(
+    # One row per column: a size bound known before running.
+    distinct = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
+    w_rank = Window.partitionBy("column_name").orderBy(F.col("count").desc(), F.col("value").asc())
+    top = counts.withColumn("rank", F.row_number().over(w_rank)).where(F.col("rank") <= k)
+    return top.join(F.broadcast(distinct), "column_name").select(
         "column_name", F.col("rank").cast("int"), "value", "count", "distinct_values"
     )
 
@@ -129,8 +128,13 @@ def categorical_summary(df: DataFrame, cols: Sequence[str] | None = None, k: int
 def value_counts(df: DataFrame, col: str) -> DataFrame:
     """Count and percent (1 place) of each distinct non-null value, descending."""
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("count"))
-    total = F.sum("count").over(Window.partitionBy())
-    return counts.withColumn("pct", C.rate_pct(F.col("count"), total, 1)).orderBy(F.col("count").desc())
+    # One row: a proven size bound for the broadcast.
+    total = counts.agg(F.sum("count").alias("_total"))
+    return (
+        counts.crossJoin(F.broadcast(total))
+        .select(col, "count", C.rate_pct(F.col("count"), F.col("_total"), 1).alias("pct"))
+        .orderBy(F.col("count").desc())
+    )
 
 
 def cardinality(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -44,9 +44,16 @@ def latest_per_key(
 
 
 def unique_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows whose key occurs exactly once (``keep=False``)."""
-    w = Window.partitionBy(*keys)
-    return df.withColumn(_RN, F.count(F.lit(1)).over(w)).where(F.col(_RN) == 1).drop(_RN)
+    """Rows whose key occurs exactly once (``keep=False``).
+
+    A grouped count with one kept row per key: partial aggregation collapses
+    a hot key before the shuffle, unlike a window over all of its rows.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    kept = F.first(F.struct(*rest)) if rest else F.lit(None)
+    grouped = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(_RN), kept.alias("_row"))
+    cols = [F.col(k) for k in keys] + [F.col(f"_row.{c}").alias(c) for c in rest]
+    return grouped.where(F.col(_RN) == 1).select(*cols).select(*df.columns)
 
 
 def current_orders(orders: DataFrame) -> DataFrame:

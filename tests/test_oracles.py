@@ -17,5 +17,5 @@ def test_job_matches_reference_sql(spark, data_root, dataset, name):
     base = data_root / dataset
     got = [tuple(r) for r in getattr(jobs, name)(spark, str(base)).collect()]
     want = duck_over(base).execute(ORACLES[name]).fetchall()
-    problems = diff_rows(got, want, rel=1e-9)
+    problems = diff_rows(got, want)
     assert not problems, "\n".join(problems)
