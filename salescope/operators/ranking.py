@@ -56,7 +56,11 @@ def positions(df: DataFrame, order: Sequence[Column], partitions: int | None = N
 
     checkpoint_dir(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_parts, *order).withColumn("_pid", F.spark_partition_id())
+    # A per-row tie-breaker spreads many equal sort values over several range
+    # partitions instead of one; any order among equal values is a valid order.
+    tied = df.withColumn("_tie", F.monotonically_increasing_id())
+    full_order = [*order, F.col("_tie").asc()]
+    ranged = tied.repartitionByRange(n_parts, *full_order).withColumn("_pid", F.spark_partition_id())
     ranged = ranged.checkpoint(eager=True)
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
@@ -64,11 +68,11 @@ def positions(df: DataFrame, order: Sequence[Column], partitions: int | None = N
         (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"),
     )
     # At most one row per range partition: a size bound known before running.
-    within = F.row_number().over(Window.partitionBy("_pid").orderBy(*order)) - 1
+    within = F.row_number().over(Window.partitionBy("_pid").orderBy(*full_order)) - 1
     return (
         ranged.join(F.broadcast(offsets), "_pid")
         .withColumn("_pos", F.col("_offset") + within)
-        .drop("_pid", "_offset")
+        .drop("_pid", "_offset", "_tie")
     )
 
 

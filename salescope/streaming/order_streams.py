@@ -99,7 +99,8 @@ def order_version_lists(feed: DataFrame) -> DataFrame:
 
     In a streaming query ``current_timestamp()`` is the micro-batch's
     timestamp, so ``arrived`` tells which versions came in which micro-batch.
-    Each version carries only what monthly completed revenue needs.
+    Each version carries only what monthly completed revenue needs; exact
+    copies arriving in one micro-batch are kept once.
     """
     completed = C.is_status("status", C.COMPLETED) & F.col("order_date").isNotNull()
     version = F.struct(
@@ -110,7 +111,7 @@ def order_version_lists(feed: DataFrame) -> DataFrame:
         (F.col("revenue") * 100).cast("long").alias("cents"),
     )
     tagged = feed.where(F.col("order_id").isNotNull()).select("order_id", version.alias("_version"))
-    return tagged.groupBy("order_id").agg(F.collect_list("_version").alias("versions"))
+    return tagged.groupBy("order_id").agg(F.collect_set("_version").alias("versions"))
 
 
 def contribution_deltas(changed: DataFrame, batch_arrival: int) -> DataFrame:
