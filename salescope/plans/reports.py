@@ -340,17 +340,25 @@ def sales_report(
     run_at = run_at or _dt.datetime.now()
     target = f"{folder.rstrip('/')}/{report_folder_name(report_name, run_at)}"
     spark = orders.sparkSession
-    raw_path = f"{target}/{sheet_folder_name('Raw Data')}"
-    enrich_orders(orders, reps, products).write.mode("errorifexists").parquet(raw_path)
-    raw = spark.read.parquet(raw_path)
-    tables = {
-        "Executive Summary": kpi_table(raw),
-        "Rep Performance": rep_summary(raw.drop("rep_name", "annual_quota"), reps, year),
-        "Product Performance": product_summary(raw.drop("product_name", "category"), products),
-        "Monthly Trend": monthly_trend(raw),
-    }
-    for sheet, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{target}/{sheet_folder_name(sheet)}")
+    # Reps and products are fixed lists: kept in memory for the run so each
+    # is scanned once; the orders are scanned once, by the Raw Data write.
+    reps = reps.select("rep_id", "rep_name", "annual_quota").cache()
+    products = products.select("product_id", "product_name", "category").cache()
+    try:
+        raw_path = f"{target}/{sheet_folder_name('Raw Data')}"
+        enrich_orders(orders, reps, products).write.mode("errorifexists").parquet(raw_path)
+        raw = spark.read.parquet(raw_path)
+        tables = {
+            "Executive Summary": kpi_table(raw),
+            "Rep Performance": rep_summary(raw.drop("rep_name", "annual_quota"), reps, year),
+            "Product Performance": product_summary(raw.drop("product_name", "category"), products),
+            "Monthly Trend": monthly_trend(raw),
+        }
+        for sheet, df in tables.items():
+            df.write.mode("errorifexists").parquet(f"{target}/{sheet_folder_name(sheet)}")
+    finally:
+        reps.unpersist()
+        products.unpersist()
     return target, spark.read.parquet(f"{target}/{sheet_folder_name('Executive Summary')}")
 
 
