@@ -6,18 +6,21 @@ a batch twice, or replaying batches after a restart, cannot change the
 result.  On top of that, applied batch ids are recorded, and a batch already
 recorded is skipped without reading it.
 
-Layout under the table root:
-
-* ``snapshots/<seq>-<token>/`` — complete copies of the table, one per merge;
-* ``progress/batch=<id>/`` — one row per applied batch naming its snapshot.
-
-Snapshot files are sorted by ``order_date`` within each file, so readers'
-date-range filters skip most row groups.
-
-A merge writes its snapshot first and its progress row last, so a crash in
-between leaves an unreferenced snapshot and the batch is simply applied
-again.  The merge itself is one shuffle on the key over (current ∪ batch).
-Old snapshots are kept; removing them is left to the table's owner.
+The table is merge-on-read, so a merge costs the size of its batch, not of
+the table:
+
+* ``base/<seq>-<token>/`` — a compacted copy, one row per key, sorted by
+  ``order_date`` within each file so date ranges skip row groups;
+* ``deltas/<seq>-<token>/`` — the rows of each applied batch;
+* ``progress/<seq>-<kind>-<batch id in hex>-<token>/`` — one per commit; the
+  name says what was committed, the one-row file inside marks it complete.
+
+Reading takes the latest row per key over the newest base and the deltas
+committed after it (one shuffle on the key; none when there are no deltas).
+Every ``compact_every`` deltas, and on request, the deltas are folded into a
+new base.  Data folders are written before their progress row, so a crash in
+between leaves an unreferenced folder and the batch is simply applied again.
+Superseded folders are kept; removing them is left to the table's owner.
 """
 
 from __future__ import annotations
@@ -32,6 +35,8 @@ from pyspark.sql.types import StructType
 from salescope.operators.versions import latest_per_key
 from salescope.streaming import storage
 
+_PROGRESS_SCHEMA = "seq int, batch_id string, kind string, token string"
+
 
 class KeyedLatestTable:
     def __init__(
@@ -42,6 +47,7 @@ class KeyedLatestTable:
         key: str = "order_id",
         version: str = "loaded_at",
         cluster_by: str | None = "order_date",
+        compact_every: int = 8,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -49,56 +55,99 @@ class KeyedLatestTable:
         self.key = key
         self.version = version
         self.cluster_by = cluster_by if cluster_by in schema.fieldNames() else None
+        self.compact_every = compact_every
 
     # ------------------------------------------------------------ progress
 
-    def _progress(self) -> list[tuple[str, int, str]]:
-        names = [n for n in storage.child_names(self.spark, f"{self.root}/progress") if n.startswith("batch=")]
-        done = [n for n in names if storage.committed(self.spark, f"{self.root}/progress/{n}")]
-        if not done:
-            return []
-        rows = self.spark.read.parquet(*[f"{self.root}/progress/{n}" for n in done]).collect()
-        return [(r["batch_id"], r["seq"], r["snapshot"]) for r in rows]
+    def _progress(self) -> list[tuple[int, str, str, str]]:
+        """Committed (seq, batch id, kind, folder) entries, in commit order.
+
+        The entry is encoded in the progress folder's name, so listing the
+        folder is enough; a folder without its _SUCCESS marker never committed.
+        """
+        folder = f"{self.root}/progress"
+        out = []
+        for name in storage.child_names(self.spark, folder):
+            parts = name.split("-")
+            if len(parts) != 4 or not storage.committed(self.spark, f"{folder}/{name}"):
+                continue
+            seq, kind, batch_hex, token = parts
+            data = f"{'deltas' if kind == 'delta' else 'base'}/{seq}-{token}"
+            out.append((int(seq), bytes.fromhex(batch_hex).decode(), kind, data))
+        return sorted(out)
+
+    def _commit(self, seq: int, batch_id: str, kind: str, token: str) -> None:
+        name = f"{seq:09d}-{kind}-{batch_id.encode().hex()}-{token}"
+        row = self.spark.createDataFrame([(seq, batch_id, kind, token)], _PROGRESS_SCHEMA)
+        row.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/progress/{name}")
 
     def applied_batches(self) -> set[str]:
-        return {b for b, _, _ in self._progress()}
+        return {b for _, b, kind, _ in self._progress() if kind == "delta"}
 
-    def _latest_snapshot(self) -> tuple[int, str | None]:
+    def _layout(self) -> tuple[int, str | None, list[str]]:
+        """(last seq, newest base folder, delta folders committed after it)."""
         progress = self._progress()
-        if not progress:
-            return 0, None
-        _, seq, snap = max(progress, key=lambda r: r[1])
-        return seq, snap
+        last = progress[-1][0] if progress else 0
+        base, base_seq = None, 0
+        for seq, _, kind, folder in progress:
+            if kind == "base":
+                base, base_seq = folder, seq
+        deltas = [folder for seq, _, kind, folder in progress if kind == "delta" and seq > base_seq]
+        return last, base, deltas
+
+    # ------------------------------------------------------------ reads, merges, compaction
 
-    # ------------------------------------------------------------ reads and merges
+    def _read(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/{folder}")
 
     def current(self) -> DataFrame:
-        """The table as of the last recorded merge (empty before the first)."""
-        _, snap = self._latest_snapshot()
-        if snap is None:
+        """One row per key: the latest version applied so far (empty before the first batch)."""
+        _, base, deltas = self._layout()
+        parts = ([self._read(base)] if base else []) + [self._read(d) for d in deltas]
+        if not parts:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/snapshots/{snap}")
+        if not deltas:
+            return parts[0]
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        return latest_per_key(union, [self.key], self.version)
 
     def merge(self, batch: DataFrame, batch_id: str) -> DataFrame:
-        """Apply one batch; a batch id already recorded changes nothing."""
+        """Apply one batch; a batch id already recorded changes nothing.
+
+        Returns the table after the merge (lazily; reading it costs nothing
+        until used).
+        """
         if batch_id in self.applied_batches():
             return self.current()
-        seq, _ = self._latest_snapshot()
+        last, _, deltas = self._layout()
         incoming = batch.select(*self.schema.fieldNames()).where(F.col(self.key).isNotNull())
-        merged = latest_per_key(self.current().unionByName(incoming), [self.key], self.version)
+        token = uuid.uuid4().hex[:8]
+        incoming.write.mode("errorifexists").parquet(f"{self.root}/deltas/{last + 1:09d}-{token}")
+        self._commit(last + 1, batch_id, "delta", token)
+        if len(deltas) + 1 >= self.compact_every:
+            self.compact()
+        return self.current()
+
+    def compact(self) -> DataFrame:
+        """Fold the deltas into a new base (one shuffle on the key); no-op without deltas."""
+        last, _, deltas = self._layout()
+        if not deltas:
+            return self.current()
+        merged = self.current()
         if self.cluster_by:
             # Sorted files keep tight min/max statistics, so date ranges skip row groups.
             merged = merged.sortWithinPartitions(self.cluster_by)
-        snap = f"{seq + 1:09d}-{uuid.uuid4().hex[:8]}"
-        merged.write.mode("errorifexists").parquet(f"{self.root}/snapshots/{snap}")
-        record = self.spark.createDataFrame([(batch_id, seq + 1, snap)], "batch_id string, seq int, snapshot string")
-        record.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/progress/batch={batch_id}")
+        token = uuid.uuid4().hex[:8]
+        merged.write.mode("errorifexists").parquet(f"{self.root}/base/{last + 1:09d}-{token}")
+        self._commit(last + 1, "", "base", token)
         return self.current()
 
-    def merge_all(self, batches: Iterable[tuple[str, DataFrame]]) -> DataFrame:
+    def merge_all(self, batches: Iterable[tuple[str, DataFrame]], compact: bool = True) -> DataFrame:
         for batch_id, df in batches:
             self.merge(df, batch_id)
-        return self.current()
+        return self.compact() if compact else self.current()
 
 
 def feed_batches_by_year(feed: DataFrame, column: str = "loaded_at") -> list[tuple[str, DataFrame]]:

@@ -110,3 +110,15 @@ def test_jobs_read_a_maintained_current_orders_table(spark, data_root, scratch):
     finally:
         spark.conf.unset(CURRENT_ORDERS_CONF)
     assert derived and not diff_rows(derived, maintained)
+
+
+def test_upsert_compacts_without_changing_the_result(spark, scratch):
+    rows = FILE_1 + FILE_2 + FILE_3
+    table = KeyedLatestTable(spark, f"{scratch}/current", schemas.SALES_ORDERS, compact_every=2)
+    for i, r in enumerate(rows):
+        table.merge(spark.createDataFrame([r], schemas.SALES_ORDERS), f"row{i}")
+    want = [tuple(r) for r in current_orders(spark.createDataFrame(rows, schemas.SALES_ORDERS)).collect()]
+    assert not diff_rows([tuple(r) for r in table.current().collect()], want)
+    compacted = table.compact()
+    assert not diff_rows([tuple(r) for r in compacted.collect()], want)
+    assert "Exchange" not in compacted._jdf.queryExecution().executedPlan().toString()
