@@ -580,7 +580,7 @@ def stream_fct_sales(spark: SparkSession, base: str) -> DataFrame:
     folder = new_run_folder(spark, "stream_fct_sales")
     query = ST.start_fct_sales_stream(_order_feed(spark, base), t.reps, t.products, f"{folder}/sink", f"{folder}/checkpoint")
     query.awaitTermination()
-    return ST.read_fct_sales_sink(spark, f"{folder}/sink")
+    return ST.read_fct_sales_sink(spark, f"{folder}/sink", t.reps, t.products)
 
 
 def stream_monthly_completed_revenue(spark: SparkSession, base: str) -> DataFrame:

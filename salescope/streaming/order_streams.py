@@ -4,9 +4,9 @@
 aggregation keyed by order_id keeps the latest version of every order in the
 state store (``max_by`` on ``loaded_at``) and, in update mode, emits only the
 orders a micro-batch changed.  Each micro-batch is staged, joined to the
-fixed rep and product lookups and appended to the sink under its batch id;
-readers take the latest row per order, so a late row or a newer version
-replaces the earlier one and a replayed batch repeats nothing.
+fixed rep and product lookups and merged into a keyed latest-row table under
+its batch id, so a late row or a newer version replaces the earlier one and a
+replayed batch repeats nothing.
 
 ``start_monthly_completed_stream`` maintains monthly completed revenue.  It
 needs retractions (an order completed later moves from nothing to its month;
@@ -34,6 +34,7 @@ from salescope.functions import columns as C
 from salescope.operators.versions import latest_per_key
 from salescope.plans import models as M
 from salescope.streaming import storage
+from salescope.streaming.upsert import KeyedLatestTable
 
 
 def order_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -58,6 +59,14 @@ def latest_versions(feed: DataFrame) -> DataFrame:
 # --------------------------------------------------------------- fact table
 
 
+def fct_sales_sink(spark: SparkSession, sink: str, reps: DataFrame, products: DataFrame) -> KeyedLatestTable:
+    """The fact stream's sink: fact rows plus ``loaded_at``, latest per order."""
+    empty = spark.createDataFrame([], schemas.SALES_ORDERS)
+    staged = M.staged_order_rows(empty, keep=("loaded_at",))
+    schema = M.fct_sales(staged, M.stage_reps(reps), M.stage_products(products), keep=("loaded_at",)).schema
+    return KeyedLatestTable(spark, sink, schema)
+
+
 def start_fct_sales_stream(
     feed: DataFrame,
     reps: DataFrame,
@@ -66,14 +75,21 @@ def start_fct_sales_stream(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream that keeps ``sink`` holding fact rows of the latest order versions."""
+    """Start the stream that keeps ``sink`` holding fact rows of the latest order versions.
+
+    Each micro-batch is merged into a ``KeyedLatestTable`` under its batch id,
+    so a batch replayed after a restart is recognised and skipped, and the
+    sink compacts itself as batches accumulate.
+    """
+    spark = feed.sparkSession
     stg_reps = M.stage_reps(reps)
     stg_products = M.stage_products(products)
+    table = fct_sales_sink(spark, sink, reps, products)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         staged = M.staged_order_rows(batch, keep=("loaded_at",))
         rows = M.fct_sales(staged, stg_reps, stg_products, keep=("loaded_at",))
-        rows.write.mode("append").parquet(f"{sink}/batch_id={batch_id}")
+        table.merge(rows, str(batch_id))
 
     writer = (
         latest_versions(feed)
@@ -85,10 +101,9 @@ def start_fct_sales_stream(
     return writer.start()
 
 
-def read_fct_sales_sink(spark: SparkSession, sink: str) -> DataFrame:
-    """Current fact rows: the latest-loaded row per order across all batches."""
-    rows = spark.read.parquet(sink)
-    return latest_per_key(rows, ["order_id"], "loaded_at").select(*M.FCT_COLUMNS)
+def read_fct_sales_sink(spark: SparkSession, sink: str, reps: DataFrame, products: DataFrame) -> DataFrame:
+    """Current fact rows: the latest-loaded row per order."""
+    return fct_sales_sink(spark, sink, reps, products).current().select(*M.FCT_COLUMNS)
 
 
 # --------------------------------------------------------------- monthly completed revenue

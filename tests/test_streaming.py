@@ -51,7 +51,7 @@ def test_fct_stream_resumes_and_replaces_versions(spark, scratch):
     write_file(spark, feed_dir, "f3", FILE_3)
     run()
     run()  # nothing new: nothing changes
-    got = [tuple(r) for r in ST.read_fct_sales_sink(spark, f"{out}/sink").collect()]
+    got = [tuple(r) for r in ST.read_fct_sales_sink(spark, f"{out}/sink", reps, products).collect()]
     everything = spark.createDataFrame(FILE_1 + FILE_2 + FILE_3, schemas.SALES_ORDERS)
     want = [tuple(r) for r in M.fct_sales(M.stage_sales_orders(everything), M.stage_reps(reps), M.stage_products(products)).collect()]
     assert not diff_rows(got, want)
