@@ -89,3 +89,13 @@ def test_run_sql_query_reads_the_tables(spark, base):
         "SELECT region, year(order_date), count(*) FROM sales_orders WHERE order_date IS NOT NULL GROUP BY ALL"
     ).fetchall()
     assert got == {(a, b): c for a, b, c in want}
+
+
+def test_database_settings_keep_the_password_out_of_text():
+    from salescope.sources.jdbc import DatabaseConfig
+
+    # Made-up connection settings for the test.
+    cfg = DatabaseConfig("db.example", 5432, "sales", "analyst", "not-a-real-secret")
+    assert cfg.url == "jdbc:postgresql://db.example:5432/sales"
+    assert "not-a-real-secret" not in repr(cfg)
+    assert cfg.options()["password"] == "not-a-real-secret"
