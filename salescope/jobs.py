@@ -29,7 +29,7 @@ from salescope.plans import reports as RP
 from salescope.plans import rep_analyses as RA
 from salescope.plans import trend_analyses as TA
 from salescope.session import new_run_folder
-from salescope.sources.sinks import write_and_report, write_parquet
+from salescope.sources.sinks import write_and_report, write_counts, write_parquet
 from salescope.sources.sql import run_sql
 from salescope.sources.tables import table_path
 from salescope.streaming import order_streams as ST
@@ -340,8 +340,10 @@ def drop_nulls_in(spark: SparkSession, base: str) -> DataFrame:
 def remove_duplicates(spark: SparkSession, base: str) -> DataFrame:
     obs = Observation("dedup")
     kept = CL.remove_duplicates(SalesTables(spark, base).sales_orders, ["order_id"], "last", "loaded_at", obs)
-    out = write_parquet(kept, f"{new_run_folder(spark, 'remove_duplicates')}/kept")
-    log.info("remove_duplicates removed %s rows", obs.get["rows_in"] - out.count())
+    folder = new_run_folder(spark, "remove_duplicates")
+    out = write_parquet(kept, f"{folder}/kept")
+    rows_in, rows_out = obs.get["rows_in"], out.count()
+    write_counts(out, f"{folder}/kept_report", {"dedup": {"rows_in": rows_in, "removed": rows_in - rows_out}}, "remove_duplicates")
     return out
 
 
@@ -378,10 +380,11 @@ DISTRIBUTOR_PIPELINE = {
 def clean_distributor_orders(spark: SparkSession, base: str) -> DataFrame:
     observations: dict[str, Observation] = {}
     cleaned = CL.run_clean_pipeline(SalesTables(spark, base).distributor_orders, DISTRIBUTOR_PIPELINE, observations)
-    out, counts = write_and_report(
-        cleaned, f"{new_run_folder(spark, 'clean_distributor_orders')}/cleaned", observations, "clean_distributor_orders"
-    )
-    log.info("duplicates removed: %s", counts["dedup"]["rows_in"] - out.count())
+    folder = new_run_folder(spark, "clean_distributor_orders")
+    out = write_parquet(cleaned, f"{folder}/cleaned")
+    counts = {name: dict(obs.get) for name, obs in observations.items()}
+    counts["dedup"]["removed"] = counts["dedup"]["rows_in"] - out.count()
+    write_counts(out, f"{folder}/cleaned_report", counts, "clean_distributor_orders")
     return out
 
 

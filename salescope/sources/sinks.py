@@ -23,14 +23,26 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def write_counts(df_session_source: DataFrame, path: str, counts: Mapping[str, Mapping[str, object]], label: str) -> None:
+    """Log counts and keep them as a small (step, metric, value) table at ``path``."""
+    rows = [(step, metric, int(value)) for step, values in counts.items() for metric, value in values.items()]
+    for step, metric, value in rows:
+        log.info("%s %s %s: %s", label, step, metric, value)
+    spark = df_session_source.sparkSession
+    spark.createDataFrame(rows, "step string, metric string, value long").coalesce(1).write.mode(
+        "errorifexists"
+    ).parquet(path)
+
+
 def write_and_report(
-    df: DataFrame, path: str, observations: Mapping[str, Observation], label: str
+    df: DataFrame, path: str, observations: Mapping[str, Observation], label: str,
+    extra: Mapping[str, Mapping[str, object]] | None = None,
 ) -> tuple[DataFrame, dict[str, dict]]:
-    """Write ``df``, then log and return the observed counts."""
+    """Write ``df``, then log the observed counts and write them to ``<path>_report``."""
     out = write_parquet(df, path)
     counts = {name: dict(obs.get) for name, obs in observations.items()}
-    for name, values in counts.items():
-        log.info("%s %s: %s", label, name, values)
+    counts.update({k: dict(v) for k, v in (extra or {}).items()})
+    write_counts(df, f"{path.rstrip('/')}_report", counts, label)
     return out, counts
 
 

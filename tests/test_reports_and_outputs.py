@@ -49,3 +49,17 @@ def test_dashboard_slicer_flags(spark, data_root):
     assert cards.where("year_all AND year IS NOT NULL").count() == 0
     per_year = cards.where("NOT year_all AND region_all AND status_all").agg(F.sum("orders")).first()[0]
     assert per_year == fct.count()
+
+
+def test_cleaning_run_keeps_its_counts(spark, data_root):
+    from salescope import jobs
+    from salescope.operators import cleaning as CL
+
+    out = jobs.clean_distributor_orders(spark, str(data_root / "sf0.001"))
+    folder = out.inputFiles()[0].rsplit("/cleaned/", 1)[0]
+    report = {(r.step, r.metric): r.value for r in spark.read.parquet(f"{folder}/cleaned_report").collect()}
+    raw = spark.read.parquet(str(data_root / "sf0.001" / "distributor_orders.parquet"))
+    missing = raw.where(F.col("order_ref").isNull() | CL.parse_date("order_date", "%d/%m/%Y").isNull()).count()
+    assert report[("required", "dropped")] == missing
+    assert report[("dedup", "rows_in")] == raw.count() - missing
+    assert report[("dedup", "rows_in")] - report[("dedup", "removed")] == out.count()
