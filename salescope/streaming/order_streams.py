@@ -31,7 +31,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salescope import schemas
 from salescope.functions import columns as C
-from salescope.operators.versions import latest_per_key
 from salescope.plans import models as M
 from salescope.streaming import storage
 from salescope.streaming.upsert import KeyedLatestTable

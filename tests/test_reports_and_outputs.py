@@ -5,7 +5,6 @@ import os
 
 from pyspark.sql import functions as F
 
-from salescope.operators.versions import current_orders
 from salescope.plans import checks, models as M, reports as RP
 from salescope.sources.tables import SalesTables
 
