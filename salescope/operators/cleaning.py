@@ -206,20 +206,26 @@ def remove_duplicates(
 
 
 def flag_outliers(
-    df: DataFrame, col: str, method: str = "iqr", threshold: float = 1.5, observation: Observation | None = None
+    df: DataFrame,
+    col: str,
+    method: str = "iqr",
+    threshold: float = 1.5,
+    observation: Observation | None = None,
+    exact: bool = True,
 ) -> DataFrame:
     """Add ``<col>_is_outlier``: outside the IQR fences, or |z| above ``threshold``.
 
     The fences or the mean and standard deviation form a one-row table
     broadcast to every row.  NULL values are never outliers; a zero or
-    undefined standard deviation flags nothing.
+    undefined standard deviation flags nothing.  ``exact=False`` takes the
+    quartiles from sketches.
     """
-    from salescope.operators.quantiles import quantile_columns
+    from salescope.operators.quantiles import quantiles_of
 
     flag_col = f"{col}_is_outlier"
     v = F.col(col)
     if method == "iqr":
-        q = quantile_columns(df, col, {"_q1": 0.25, "_q3": 0.75})
+        q = quantiles_of(df, col, {"_q1": 0.25, "_q3": 0.75}, exact=exact)
         stats = q.select(
             (F.col("_q1") - threshold * (F.col("_q3") - F.col("_q1"))).alias("_lo"),
             (F.col("_q3") + threshold * (F.col("_q3") - F.col("_q1"))).alias("_hi"),

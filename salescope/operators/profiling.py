@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from salescope.functions import columns as C
-from salescope.operators.quantiles import quantile_columns
+from salescope.operators.quantiles import quantiles_of
 
 
 def _long(wide: DataFrame, names: Sequence[str], value: str, prefix: str) -> DataFrame:
@@ -72,11 +72,13 @@ def duplicate_count(df: DataFrame) -> DataFrame:
     return groups.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("duplicates"))
 
 
-def numeric_summary(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+def numeric_summary(df: DataFrame, cols: Sequence[str] | None = None, exact: bool = True) -> DataFrame:
     """count, mean, std, min, p25, p50, p75, max per numeric column, 2 places half-up.
 
-    Values are unpivoted into one long column so moments and exact quartiles
-    for all columns come from one aggregation and one ranking pass.
+    Values are unpivoted into one long column so moments and quartiles for
+    all columns come from one aggregation and one ranking pass.  Quartiles
+    are exact by default; ``exact=False`` takes them from sketches (one
+    aggregation, no sort), for columns with very many distinct values.
     """
     cols = list(cols) if cols else [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
     long = df.select(*[F.col(c).cast("decimal(38,2)").alias(c) for c in cols]).unpivot(
@@ -89,7 +91,7 @@ def numeric_summary(df: DataFrame, cols: Sequence[str] | None = None) -> DataFra
         F.round(F.min("v"), 2).cast("double").alias("min"),
         F.round(F.max("v"), 2).cast("double").alias("max"),
     )
-    quarts = quantile_columns(long, "v", {"p25": 0.25, "p50": 0.5, "p75": 0.75}, ["column_name"]).drop("n")
+    quarts = quantiles_of(long, "v", {"p25": 0.25, "p50": 0.5, "p75": 0.75}, ["column_name"], exact).drop("n")
     order = F.array_position(F.array(*[F.lit(c) for c in cols]), F.col("column_name"))
     return (
         moments.join(quarts, "column_name", "left")

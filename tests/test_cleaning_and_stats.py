@@ -143,3 +143,18 @@ def test_scatter_trend_line(spark):
     assert (r.n_points, r.slope, r.intercept) == (3, 2.0, 1.0)
     flat = spark.createDataFrame([(1, 3.0), (1, 5.0)], "units int, revenue double")
     assert CH.scatter_trend(flat).first().slope is None
+
+
+def test_sketch_quartiles_stay_within_their_rank_error(spark):
+    from salescope.operators.profiling import numeric_summary
+
+    rows = [(float(i % 997),) for i in range(20_000)]
+    df = spark.createDataFrame(rows, "v double")
+    exact = numeric_summary(df, ["v"]).first()
+    approx = numeric_summary(df, ["v"], exact=False).first()
+    vals = np.sort(np.array([r[0] for r in rows]))
+    for name, p in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75)):
+        lo, hi = np.searchsorted(vals, approx[name], "left"), np.searchsorted(vals, approx[name], "right")
+        tolerance = len(vals) / 10_000 + 1
+        assert lo - tolerance <= p * len(vals) <= hi + tolerance
+        assert abs(approx[name] - exact[name]) <= 1.0
