@@ -645,7 +645,7 @@ FROM distributor_orders"""
 
 _PCT_TEXT = f"regexp_replace(replace(discount, '%', ''), '^{_WS}+|{_WS}+$', '', 'g')"
 FIX_PERCENTAGE_COLUMN_SQL = f"""
-SELECT order_ref, CASE WHEN regexp_full_match({_PCT_TEXT}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+SELECT order_ref, CASE WHEN regexp_full_match({_PCT_TEXT}, '[+-]?[0-9]+(\\.[0-9]+)?')
                        THEN CAST({_PCT_TEXT} AS DOUBLE) / 100.0 END AS discount
 FROM distributor_orders"""
 
@@ -705,7 +705,7 @@ WITH c AS (
            qty,
            CASE WHEN regexp_full_match({_CURRENCY_TEXT}, '-?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
                 THEN CAST({_CURRENCY_TEXT} AS DOUBLE) END AS net_total,
-           CASE WHEN regexp_full_match({_PCT_TEXT}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+           CASE WHEN regexp_full_match({_PCT_TEXT}, '[+-]?[0-9]+(\\.[0-9]+)?')
                 THEN CAST({_PCT_TEXT} AS DOUBLE) / 100.0 END AS discount,
            trim(regexp_replace(ship_status, '{_WS}+', ' ', 'g'), ' ') AS ship_status,
            comments

@@ -22,7 +22,7 @@ from salescope.operators.versions import latest_per_key, unique_per_key
 log = logging.getLogger(__name__)
 
 _NUMBER = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_SIGNED_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 
 # --------------------------------------------------------------- column names
@@ -69,10 +69,13 @@ def parse_currency(c: str | Column) -> Column:
 
 
 def parse_percentage(c: str | Column) -> Column:
-    """Remove '%', strip, read a plain decimal number and divide by 100 (no clamping)."""
+    """Remove '%', strip, read a plain decimal number (sign, digits, optional fraction) and divide by 100.
+
+    No clamping: '150 %' is 1.5.
+    """
     raw = F.col(c) if isinstance(c, str) else c
     text = F.regexp_replace(F.regexp_replace(raw, "%", ""), r"(?U)^\s+|\s+$", "")
-    return F.when(text.rlike(_SIGNED_NUMBER), text.try_cast("double") / F.lit(100.0))
+    return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast("double") / F.lit(100.0))
 
 
 # strftime directives that have a strict Spark equivalent.

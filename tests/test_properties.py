@@ -43,7 +43,7 @@ def percentage_rule(text):
     if text is None:
         return None
     core = text.replace("%", "").strip(" \t\n ")
-    return float(core) / 100 if re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", core) else None
+    return float(core) / 100 if re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", core) else None
 
 
 def text_rule(text):
