@@ -29,7 +29,7 @@ from salescope.plans import reports as RP
 from salescope.plans import rep_analyses as RA
 from salescope.plans import trend_analyses as TA
 from salescope.session import new_run_folder
-from salescope.sources.sinks import write_and_report, write_counts, write_parquet
+from salescope.sources.sinks import observed, write_and_report, write_counts, write_parquet
 from salescope.sources.sql import run_sql
 from salescope.sources.tables import table_path
 from salescope.streaming import order_streams as ST
@@ -342,7 +342,9 @@ def remove_duplicates(spark: SparkSession, base: str) -> DataFrame:
     kept = CL.remove_duplicates(SalesTables(spark, base).sales_orders, ["order_id"], "last", "loaded_at", obs)
     folder = new_run_folder(spark, "remove_duplicates")
     out = write_parquet(kept, f"{folder}/kept")
-    rows_in, rows_out = obs.get["rows_in"], out.count()
+    seen = observed(obs)
+    rows_in = seen["rows_in"] if seen else SalesTables(spark, base).sales_orders.count()
+    rows_out = out.count()
     write_counts(out, f"{folder}/kept_report", {"dedup": {"rows_in": rows_in, "removed": rows_in - rows_out}}, "remove_duplicates")
     return out
 
@@ -379,10 +381,23 @@ DISTRIBUTOR_PIPELINE = {
 
 def clean_distributor_orders(spark: SparkSession, base: str) -> DataFrame:
     observations: dict[str, Observation] = {}
-    cleaned = CL.run_clean_pipeline(SalesTables(spark, base).distributor_orders, DISTRIBUTOR_PIPELINE, observations)
+    export = SalesTables(spark, base).distributor_orders
+    cleaned = CL.run_clean_pipeline(export, DISTRIBUTOR_PIPELINE, observations)
     folder = new_run_folder(spark, "clean_distributor_orders")
     out = write_parquet(cleaned, f"{folder}/cleaned")
-    counts = {name: dict(obs.get) for name, obs in observations.items()}
+    counts = {name: observed(obs) for name, obs in observations.items()}
+    if any(v is None for v in counts.values()):
+        parsed = CL.parse_date("order_date", DISTRIBUTOR_PIPELINE["date_cols"]["order_date"])
+        row = export.agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(parsed.isNull()).alias("unparsed"),
+            F.count_if(F.col("order_ref").isNull() | parsed.isNull()).alias("dropped"),
+        ).first()
+        counts = {
+            "unparsed_order_date": {"unparsed": row["unparsed"]},
+            "required": {"dropped": row["dropped"]},
+            "dedup": {"rows_in": row["rows"] - row["dropped"]},
+        }
     counts["dedup"]["removed"] = counts["dedup"]["rows_in"] - out.count()
     write_counts(out, f"{folder}/cleaned_report", counts, "clean_distributor_orders")
     return out

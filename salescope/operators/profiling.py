@@ -72,26 +72,33 @@ def duplicate_count(df: DataFrame) -> DataFrame:
     return groups.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("duplicates"))
 
 
-def numeric_summary(df: DataFrame, cols: Sequence[str] | None = None, exact: bool = True) -> DataFrame:
+def numeric_summary(df: DataFrame, cols: Sequence[str] | None = None, exact_quartiles: bool = True) -> DataFrame:
     """count, mean, std, min, p25, p50, p75, max per numeric column, 2 places half-up.
 
     Values are unpivoted into one long column so moments and quartiles for
     all columns come from one aggregation and one ranking pass.  Quartiles
-    are exact by default; ``exact=False`` takes them from sketches (one
+    are exact by default; ``exact_quartiles=False`` takes them from sketches (one
     aggregation, no sort), for columns with very many distinct values.
     """
     cols = list(cols) if cols else [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
-    long = df.select(*[F.col(c).cast("decimal(38,2)").alias(c) for c in cols]).unpivot(
-        [], cols, "column_name", "v"
-    )
-    moments = long.groupBy("column_name").agg(
-        F.count("v").alias("count"),
-        C.ratio_half_up(F.sum("v"), F.count("v"), 2).cast("double").alias("mean"),
-        F.round(F.stddev_samp(F.col("v").cast("double")), 2).alias("std"),
-        F.round(F.min("v"), 2).cast("double").alias("min"),
-        F.round(F.max("v"), 2).cast("double").alias("max"),
+    exact = df.select(*[F.col(c).cast("decimal(38,2)").alias(c) for c in cols])
+    long = exact.unpivot([], cols, "column_name", "v")
+    # One global aggregate keeps a row per column even when there are no rows.
+    wide = exact.agg(
+        *[
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.count(c).alias("count"),
+                C.ratio_half_up(F.sum(c), F.count(c), 2).cast("double").alias("mean"),
+                F.round(F.stddev_samp(F.col(c).cast("double")), 2).alias("std"),
+                F.round(F.min(c), 2).cast("double").alias("min"),
+                F.round(F.max(c), 2).cast("double").alias("max"),
+            ).alias(f"_m{i}")
+            for i, c in enumerate(cols)
+        ]
     )
-    quarts = quantiles_of(long, "v", {"p25": 0.25, "p50": 0.5, "p75": 0.75}, ["column_name"], exact).drop("n")
+    moments = wide.select(F.inline(F.array(*[F.col(f"_m{i}") for i in range(len(cols))])))
+    quarts = quantiles_of(long, "v", {"p25": 0.25, "p50": 0.5, "p75": 0.75}, ["column_name"], exact_quartiles).drop("n")
     order = F.array_position(F.array(*[F.lit(c) for c in cols]), F.col("column_name"))
     return (
         moments.join(quarts, "column_name", "left")

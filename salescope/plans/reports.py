@@ -71,9 +71,9 @@ def company_kpis(orders: DataFrame) -> DataFrame:
         C.money_sum("revenue").alias("total_revenue"),
         F.sum(F.when(_completed(), F.col("revenue"))).cast(C.MONEY_TOTAL).alias("completed_revenue"),
         n.alias("total_orders"),
-        (F.count_if(_completed()).cast("double") * 100 / n).alias("completion_rate_pct"),
-        (F.count_if(_cancelled()).cast("double") * 100 / n).alias("cancellation_rate_pct"),
-        (F.sum("revenue").cast("double") / F.count("revenue")).alias("avg_order_value"),
+        F.try_divide(F.count_if(_completed()).cast("double") * 100, n).alias("completion_rate_pct"),
+        F.try_divide(F.count_if(_cancelled()).cast("double") * 100, n).alias("cancellation_rate_pct"),
+        F.try_divide(F.sum("revenue").cast("double"), F.count("revenue")).alias("avg_order_value"),
     )
 
 
@@ -81,9 +81,9 @@ COMPANY_KPIS_SQL = S.with_current(f"""
 SELECT CAST(sum(revenue) AS DECIMAL(22,2)) AS total_revenue,
        CAST(sum(revenue) FILTER (WHERE {S.status_key()} = 'COMPLETED') AS DECIMAL(22,2)) AS completed_revenue,
        count(*) AS total_orders,
-       CAST(count(*) FILTER (WHERE {S.status_key()} = 'COMPLETED') AS DOUBLE) * 100 / count(*) AS completion_rate_pct,
-       CAST(count(*) FILTER (WHERE {S.status_key()} = 'CANCELLED') AS DOUBLE) * 100 / count(*) AS cancellation_rate_pct,
-       CAST(sum(revenue) AS DOUBLE) / count(revenue) AS avg_order_value
+       CAST(count(*) FILTER (WHERE {S.status_key()} = 'COMPLETED') AS DOUBLE) * 100 / nullif(count(*), 0) AS completion_rate_pct,
+       CAST(count(*) FILTER (WHERE {S.status_key()} = 'CANCELLED') AS DOUBLE) * 100 / nullif(count(*), 0) AS cancellation_rate_pct,
+       CAST(sum(revenue) AS DOUBLE) / nullif(count(revenue), 0) AS avg_order_value
 FROM current_orders""")
 
 
@@ -446,4 +446,4 @@ SELECT order_year AS year, region, status,
        {S.pct("count(*) FILTER (WHERE status = 'COMPLETED')", 'count(*)', 1)} AS completion_rate_pct,
        {S.pct("count(*) FILTER (WHERE status = 'CANCELLED')", 'count(*)', 1)} AS cancellation_rate_pct,
        {S.mean('revenue')} AS avg_order_value
-FROM fct GROUP BY CUBE (order_year, region, status)"""
+FROM fct GROUP BY CUBE (order_year, region, status) HAVING count(*) > 0"""

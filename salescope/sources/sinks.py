@@ -12,6 +12,7 @@ import logging
 import re
 from collections.abc import Mapping
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation
 
 log = logging.getLogger("salescope")
@@ -34,13 +35,26 @@ def write_counts(df_session_source: DataFrame, path: str, counts: Mapping[str, M
     ).parquet(path)
 
 
+def observed(obs: Observation) -> dict | None:
+    """The observation's values, or None when Spark did not deliver them.
+
+    With adaptive execution, metrics observed below a shuffle whose output
+    turns out empty can be dropped with the pruned plan; callers then count
+    explicitly.
+    """
+    try:
+        return dict(obs.get)
+    except Py4JJavaError:
+        return None
+
+
 def write_and_report(
     df: DataFrame, path: str, observations: Mapping[str, Observation], label: str,
     extra: Mapping[str, Mapping[str, object]] | None = None,
 ) -> tuple[DataFrame, dict[str, dict]]:
     """Write ``df``, then log the observed counts and write them to ``<path>_report``."""
     out = write_parquet(df, path)
-    counts = {name: dict(obs.get) for name, obs in observations.items()}
+    counts = {name: observed(obs) or {} for name, obs in observations.items()}
     counts.update({k: dict(v) for k, v in (extra or {}).items()})
     write_counts(df, f"{path.rstrip('/')}_report", counts, label)
     return out, counts

@@ -151,10 +151,24 @@ def test_sketch_quartiles_stay_within_their_rank_error(spark):
     rows = [(float(i % 997),) for i in range(20_000)]
     df = spark.createDataFrame(rows, "v double")
     exact = numeric_summary(df, ["v"]).first()
-    approx = numeric_summary(df, ["v"], exact=False).first()
+    approx = numeric_summary(df, ["v"], exact_quartiles=False).first()
     vals = np.sort(np.array([r[0] for r in rows]))
     for name, p in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75)):
         lo, hi = np.searchsorted(vals, approx[name], "left"), np.searchsorted(vals, approx[name], "right")
         tolerance = len(vals) / 10_000 + 1
         assert lo - tolerance <= p * len(vals) <= hi + tolerance
         assert abs(approx[name] - exact[name]) <= 1.0
+
+
+def test_chart_operators_on_empty_single_and_constant_input(spark):
+    empty = spark.createDataFrame([], "order_id string, units int, revenue double")
+    assert CH.histogram_data(empty).count() == 0
+    r = CH.scatter_trend(empty).first()
+    assert (r.n_points, r.slope, r.intercept) == (0, None, None)
+    one = spark.createDataFrame([("1", 2, 5.0)], "order_id string, units int, revenue double")
+    h = CH.histogram_data(one, bins=3).collect()
+    assert [x["count"] for x in h] == [0, 1, 0] and (h[0].bin_start, h[-1].bin_end) == (4.5, 5.5)
+    assert CH.scatter_trend(one).first().slope is None
+    same = spark.createDataFrame([("1", 2, 5.0), ("2", 3, 5.0)], "order_id string, units int, revenue double")
+    assert [x["count"] for x in CH.histogram_data(same, bins=2).collect()] == [0, 2]
+    assert CH.scatter_trend(same).first().slope == 0.0
