@@ -18,16 +18,18 @@ from salescope.operators import cleaning as CL
 
 def feed_arrival_lag(orders: DataFrame, late_days: int = 30) -> DataFrame:
     """Per load month: rows loaded, rows arriving ``late_days`` or more after their order date,
-    their percent (2 places) and the longest delay in days.
+    their percent (2 places) and the longest delay in days.  Load days are UTC days.
 
     Every stored row counts, repeats included; rows without an order date
     count as loaded but never as late.
     """
-    delay = F.datediff(F.to_date("loaded_at"), F.col("order_date"))
+    # The UTC day of the load, whatever the session time zone.
+    load_day = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int"))
+    delay = F.datediff(load_day, F.col("order_date"))
     n = F.count(F.lit(1))
     late = F.count_if(delay >= late_days)
     return (
-        orders.groupBy(C.month_start(F.to_date("loaded_at")).alias("load_month"))
+        orders.groupBy(C.month_start(load_day).alias("load_month"))
         .agg(
             n.alias("rows"),
             late.alias("late_rows"),

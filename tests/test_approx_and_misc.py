@@ -99,3 +99,14 @@ def test_database_settings_keep_the_password_out_of_text():
     assert cfg.url == "jdbc:postgresql://db.example:5432/sales"
     assert "not-a-real-secret" not in repr(cfg)
     assert cfg.options()["password"] == "not-a-real-secret"
+
+
+def test_feed_lag_does_not_depend_on_the_session_time_zone(spark, base):
+    utc = [tuple(r) for r in jobs.feed_arrival_lag(spark, base).collect()]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Mexico_City")
+    try:
+        local = [tuple(r) for r in jobs.feed_arrival_lag(spark, base).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == local
