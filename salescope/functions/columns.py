@@ -40,17 +40,13 @@ def is_status(status: str | Column, value: str) -> Column:
     return F.coalesce(status_key(status) == F.lit(value), F.lit(False))
 
 
-def count_status(status: str | Column, value: str) -> Column:
-    """Aggregate: number of rows whose normalised status is ``value``."""
-    return F.count_if(is_status(status, value))
-
-
 def ratio_half_up(num: Column, den: Column, places: int) -> Column:
     """``num / den`` rounded half-up to ``places``; NULL when ``den`` is 0 or NULL.
 
-    Both sides must be exact (integers or decimals with at most 2 places).
+    Both sides must be exact (integers or decimals); the quotient keeps 16
+    places before rounding, and divisors up to 10**36 are accepted.
     """
-    q = F.try_divide(num.cast("decimal(38,18)"), den.cast("decimal(20,2)"))
+    q = F.try_divide(num.cast("decimal(38,18)"), den.cast("decimal(38,2)"))
     return F.round(q, places)
 
 
