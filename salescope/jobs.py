@@ -49,30 +49,35 @@ def load_sales_sources(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stage_sales_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Write the staged orders: current version per order, staged status, profit ratio, calendar columns."""
     t = SalesTables(spark, base)
     folder = new_run_folder(spark, "stage_sales_orders")
     return M.write_and_read(M.stage_sales_orders(t.sales_orders), f"{folder}/stg_sales_orders")
 
 
 def stage_reps(spark: SparkSession, base: str) -> DataFrame:
+    """Write the staged reps: names, region and manager stripped of outer spaces."""
     t = SalesTables(spark, base)
     folder = new_run_folder(spark, "stage_reps")
     return M.write_and_read(M.stage_reps(t.reps), f"{folder}/stg_reps")
 
 
 def stage_products(spark: SparkSession, base: str) -> DataFrame:
+    """Write the staged products, inactive ones included, with trimmed name and category."""
     t = SalesTables(spark, base)
     folder = new_run_folder(spark, "stage_products")
     return M.write_and_read(M.stage_products(t.products), f"{folder}/stg_products")
 
 
 def build_fct_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Build staging and the sales fact table, publish them as views, return the fact table."""
     t = SalesTables(spark, base)
     folder = new_run_folder(spark, "build_fct_sales")
     return M.build_models(spark, t.sales_orders, t.reps, t.products, folder, with_mart=False).fct_sales
 
 
 def build_rep_performance_mart(spark: SparkSession, base: str) -> DataFrame:
+    """Build staging, fact and the rep performance mart, publish them, return the mart."""
     t = SalesTables(spark, base)
     folder = new_run_folder(spark, "build_rep_performance_mart")
     return M.build_models(spark, t.sales_orders, t.reps, t.products, folder).mart_rep_performance
@@ -87,170 +92,205 @@ def _cur(t: SalesTables) -> DataFrame:
 
 
 def order_detail(spark: SparkSession, base: str) -> DataFrame:
+    """Every current order with its rep, product, customer tier and name, units and quota."""
     t = SalesTables(spark, base)
     return CA.order_detail(_cur(t), t.reps, t.customers, t.products)
 
 
 def tier_orders_by_rep(spark: SparkSession, base: str) -> DataFrame:
+    """Orders per rep name placed by VIP customers."""
     t = SalesTables(spark, base)
     return RA.tier_orders_by_rep(_cur(t), t.customers, t.reps)
 
 
 def rep_order_value(spark: SparkSession, base: str) -> DataFrame:
+    """From the rep list: orders and mean order value per rep name (a rep without orders counts one row)."""
     t = SalesTables(spark, base)
     return RA.rep_order_value(t.reps, _cur(t))
 
 
 def rep_region_summary(spark: SparkSession, base: str) -> DataFrame:
+    """From the rep list: orders, mean and total revenue per rep name and order region."""
     t = SalesTables(spark, base)
     return RA.rep_region_summary(t.reps, _cur(t))
 
 
 def cancellation_by_region(spark: SparkSession, base: str) -> DataFrame:
+    """Percent of orders cancelled per order region."""
     return TA.cancellation_by_region(_cur(SalesTables(spark, base)))
 
 
 def reps_above_revenue(spark: SparkSession, base: str) -> DataFrame:
+    """Rep names whose all-time revenue exceeds 18,000,000."""
     t = SalesTables(spark, base)
     return RA.reps_above_revenue(_cur(t), t.reps)
 
 
 def rep_vs_company(spark: SparkSession, base: str) -> DataFrame:
+    """Each rep's revenue and cancellation rate against the mean of all rep totals."""
     t = SalesTables(spark, base)
     return RA.rep_vs_company(_cur(t), t.reps)
 
 
 def rep_region_rank(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue rank of every (rep name, order region) pair."""
     t = SalesTables(spark, base)
     return RA.rep_region_rank(_cur(t), t.reps)
 
 
 def product_category_share(spark: SparkSession, base: str) -> DataFrame:
+    """From the product list: revenue, rank within the category and share of it per product."""
     t = SalesTables(spark, base)
     return PA.product_category_share(t.products, _cur(t))
 
 
 def monthly_completed_revenue(spark: SparkSession, base: str) -> DataFrame:
+    """Completed revenue per calendar month."""
     return TA.monthly_completed_revenue(_cur(SalesTables(spark, base)))
 
 
 def monthly_growth(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly completed revenue against the previous month, with growth percent and flag."""
     return TA.monthly_growth(_cur(SalesTables(spark, base)))
 
 
 def growth_months_by_year(spark: SparkSession, base: str) -> DataFrame:
+    """How many months of each growth flag fell in each year."""
     return TA.growth_months_by_year(_cur(SalesTables(spark, base)))
 
 
 def top_customers_by_region(spark: SparkSession, base: str) -> DataFrame:
+    """Top three customers by completed revenue in each customer region, ties kept."""
     t = SalesTables(spark, base)
     return CA.top_customers_by_region(_cur(t), t.customers)
 
 
 def rep_performance(spark: SparkSession, base: str) -> DataFrame:
+    """Per rep name: orders, revenue, completed revenue, cancellation rate, mean order and rank."""
     t = SalesTables(spark, base)
     return RA.rep_performance(_cur(t), t.reps)
 
 
 def product_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Per category: revenue, products sold, best seller and share of company revenue."""
     t = SalesTables(spark, base)
     return PA.product_mix(_cur(t), t.products)
 
 
 def reps_above_average_order(spark: SparkSession, base: str) -> DataFrame:
+    """Rep names whose mean order beats the company's mean order."""
     t = SalesTables(spark, base)
     return RA.reps_above_average_order(_cur(t), t.reps)
 
 
 def best_month_by_region(spark: SparkSession, base: str) -> DataFrame:
+    """The best 2024 month of each order region, ties kept."""
     return TA.best_month_by_region(_cur(SalesTables(spark, base)))
 
 
 def frequent_customers(spark: SparkSession, base: str) -> DataFrame:
+    """Customer groups with more than three orders averaging at least 10,000."""
     t = SalesTables(spark, base)
     return CA.frequent_customers(_cur(t), t.customers)
 
 
 def tier_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per customer tier: ordering customers, revenue, mean order and cancellation rate."""
     t = SalesTables(spark, base)
     return CA.tier_summary(_cur(t), t.customers)
 
 
 def supplier_performance(spark: SparkSession, base: str) -> DataFrame:
+    """Per supplier: products ordered, revenue, shipping days and cancellation rate."""
     t = SalesTables(spark, base)
     return PA.supplier_performance(_cur(t), t.products, t.suppliers)
 
 
 def executive_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per year: revenue, completed revenue, cancellation rate, best rep and region, growth."""
     t = SalesTables(spark, base)
     return RA.executive_summary(_cur(t), t.reps)
 
 
 def rep_monthly_growth(spark: SparkSession, base: str) -> DataFrame:
+    """Per rep name and month: revenue against the rep's previous month, growth and flag."""
     t = SalesTables(spark, base)
     return RA.rep_monthly_growth(_cur(t), t.reps)
 
 
 def quota_pacing(spark: SparkSession, base: str) -> DataFrame:
+    """2024 completed revenue per rep and month, running total, share of quota and pacing status."""
     t = SalesTables(spark, base)
     return RA.quota_pacing(_cur(t), t.reps)
 
 
 def quota_attainment(spark: SparkSession, base: str) -> DataFrame:
+    """2024 completed revenue per rep and its share of the annual quota."""
     t = SalesTables(spark, base)
     return RA.quota_attainment(_cur(t), t.reps)
 
 
 def customer_quartiles(spark: SparkSession, base: str) -> DataFrame:
+    """Customers split into four equal-count spend buckets with each bucket's revenue share."""
     t = SalesTables(spark, base)
     return CA.customer_quartiles(_cur(t), t.customers)
 
 
 def completed_orders_between(spark: SparkSession, base: str) -> DataFrame:
+    """Completed orders of the second half of 2023 with rep and product."""
     t = SalesTables(spark, base)
     return TA.completed_orders_between(_cur(t), t.reps, t.products)
 
 
 def customers_without_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Customers no current order refers to."""
     t = SalesTables(spark, base)
     return CA.customers_without_orders(t.customers, _cur(t))
 
 
 def product_best_month(spark: SparkSession, base: str) -> DataFrame:
+    """Per product name: orders, all-time revenue and its single best month."""
     t = SalesTables(spark, base)
     return PA.product_best_month(_cur(t), t.products)
 
 
 def revenue_drop_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """2023 monthly revenue per rep against the previous month, flagging drops beyond 20 %."""
     t = SalesTables(spark, base)
     return RA.revenue_drop_alerts(_cur(t), t.reps)
 
 
 def top_customers_by_rep(spark: SparkSession, base: str) -> DataFrame:
+    """Each rep's top three customers by completed revenue, ties kept."""
     t = SalesTables(spark, base)
     return RA.top_customers_by_rep(_cur(t), t.reps, t.customers)
 
 
 def region_moving_average(spark: SparkSession, base: str) -> DataFrame:
+    """2024 monthly revenue per order region against its three-month moving average."""
     return TA.region_moving_average(_cur(SalesTables(spark, base)))
 
 
 def supplier_risk(spark: SparkSession, base: str) -> DataFrame:
+    """Per product and supplier: cancellation rate against the company's, flagged high risk or OK."""
     t = SalesTables(spark, base)
     return PA.supplier_risk(_cur(t), t.products, t.suppliers)
 
 
 def customer_loyalty(spark: SparkSession, base: str) -> DataFrame:
+    """The twenty biggest customers with activity span, active months and loyalty label."""
     t = SalesTables(spark, base)
     return CA.customer_loyalty(_cur(t), t.customers)
 
 
 def rep_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    """The 2024 rep scorecard: totals, rates, best month, second-half trend, attainment, rank, grade."""
     t = SalesTables(spark, base)
     return RA.rep_scorecard(_cur(t), t.reps)
 
 
 def second_highest_salary(spark: SparkSession, base: str) -> DataFrame:
+    """The second-highest distinct base salary among reps."""
     return RA.second_highest_salary(SalesTables(spark, base).reps)
 
 
@@ -258,23 +298,28 @@ def second_highest_salary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def unique_check(spark: SparkSession, base: str) -> DataFrame:
+    """Data test: product names used by more than one product."""
     return CK.unique(SalesTables(spark, base).products, "product_name")
 
 
 def not_null_check(spark: SparkSession, base: str) -> DataFrame:
+    """Data test: order feed rows without an order id."""
     return CK.not_null(SalesTables(spark, base).sales_orders, "order_id")
 
 
 def accepted_values_check(spark: SparkSession, base: str) -> DataFrame:
+    """Data test: raw status values outside Completed, Pending and Cancelled."""
     return CK.accepted_values(SalesTables(spark, base).sales_orders, "status", ["Completed", "Pending", "Cancelled"])
 
 
 def relationships_check(spark: SparkSession, base: str) -> DataFrame:
+    """Data test: customer ids in the order feed that no customer has."""
     t = SalesTables(spark, base)
     return CK.relationships(t.sales_orders, "customer_id", t.customers, "customer_id")
 
 
 def run_model_tests(spark: SparkSession, base: str) -> DataFrame:
+    """Build the models and run the nine declared data tests on the fact table and the mart."""
     t = SalesTables(spark, base)
     folder = new_run_folder(spark, "run_model_tests")
     models = M.build_models(spark, t.sales_orders, t.reps, t.products, folder)
@@ -282,6 +327,7 @@ def run_model_tests(spark: SparkSession, base: str) -> DataFrame:
 
 
 def validate_order_feed(spark: SparkSession, base: str) -> DataFrame:
+    """Split the feed into accepted and quarantined rows; return the quarantined ones with a reason."""
     t = SalesTables(spark, base)
     folder = new_run_folder(spark, "validate_order_feed")
     _, quarantined = CK.split_order_feed(t.sales_orders, t.reps, folder)
@@ -295,25 +341,30 @@ ORDER_FILLS = {"revenue": 0, "region": "Unknown", "days_to_ship": 0, "coupon": "
 
 
 def clean_column_names(spark: SparkSession, base: str) -> DataFrame:
+    """Standard lower-case names for the distributor export's columns."""
     return CL.column_name_map(SalesTables(spark, base).distributor_orders)
 
 
 def clean_text_column(spark: SparkSession, base: str) -> DataFrame:
+    """Customer names of the distributor export with white space normalised."""
     d = SalesTables(spark, base).distributor_orders
     return d.select("order_ref", CL.clean_text("customer_name").alias("customer_name"))
 
 
 def fix_currency_column(spark: SparkSession, base: str) -> DataFrame:
+    """Net totals of the distributor export parsed from money text."""
     d = SalesTables(spark, base).distributor_orders
     return d.select("order_ref", CL.parse_currency("net_total").alias("net_total"))
 
 
 def fix_percentage_column(spark: SparkSession, base: str) -> DataFrame:
+    """Discounts of the distributor export parsed from percent text."""
     d = SalesTables(spark, base).distributor_orders
     return d.select("order_ref", CL.parse_percentage("discount").alias("discount"))
 
 
 def fix_date_column(spark: SparkSession, base: str) -> DataFrame:
+    """Order dates of the distributor export parsed as day/month/year; counts the failures."""
     d = SalesTables(spark, base).distributor_orders.select("order_ref", "order_date")
     obs = Observation("unparsed_order_date")
     parsed = CL.fix_date_column(d, "order_date", "%d/%m/%Y", obs)
@@ -322,15 +373,18 @@ def fix_date_column(spark: SparkSession, base: str) -> DataFrame:
 
 
 def extract_date_parts(spark: SparkSession, base: str) -> DataFrame:
+    """Calendar parts (year, month, names, quarter, period) of every order date."""
     o = SalesTables(spark, base).sales_orders.select("order_id", "order_date")
     return CL.extract_date_parts(o, "order_date")
 
 
 def fill_nulls(spark: SparkSession, base: str) -> DataFrame:
+    """The order feed with chosen missing values replaced by constants."""
     return CL.fill_nulls(SalesTables(spark, base).sales_orders, ORDER_FILLS)
 
 
 def drop_nulls_in(spark: SparkSession, base: str) -> DataFrame:
+    """The order feed without rows missing an order id or date; counts the dropped rows."""
     obs = Observation("required")
     kept = CL.drop_nulls_in(SalesTables(spark, base).sales_orders, ["order_id", "order_date"], obs)
     out, _ = write_and_report(kept, f"{new_run_folder(spark, 'drop_nulls_in')}/kept", {"required": obs}, "drop_nulls_in")
@@ -338,6 +392,7 @@ def drop_nulls_in(spark: SparkSession, base: str) -> DataFrame:
 
 
 def remove_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """One row per order id, the last loaded; counts the removed rows."""
     obs = Observation("dedup")
     kept = CL.remove_duplicates(SalesTables(spark, base).sales_orders, ["order_id"], "last", "loaded_at", obs)
     folder = new_run_folder(spark, "remove_duplicates")
@@ -360,10 +415,12 @@ def _flag_outliers(spark: SparkSession, base: str, method: str) -> DataFrame:
 
 
 def flag_outliers_iqr(spark: SparkSession, base: str) -> DataFrame:
+    """Order rows flagged outside the interquartile revenue fences; counts them."""
     return _flag_outliers(spark, base, "iqr")
 
 
 def flag_outliers_zscore(spark: SparkSession, base: str) -> DataFrame:
+    """Order rows flagged by revenue z-score above 1.5; counts them."""
     return _flag_outliers(spark, base, "zscore")
 
 
@@ -380,6 +437,7 @@ DISTRIBUTOR_PIPELINE = {
 
 
 def clean_distributor_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Full cleaning run over the distributor export, written with its counts."""
     observations: dict[str, Observation] = {}
     export = SalesTables(spark, base).distributor_orders
     cleaned = CL.run_clean_pipeline(export, DISTRIBUTOR_PIPELINE, observations)
@@ -427,22 +485,27 @@ def explore_sales_orders(spark: SparkSession, base: str) -> DataFrame:
 
 
 def missing_values(spark: SparkSession, base: str) -> DataFrame:
+    """Missing count and percent per column of the distributor export."""
     return PR.missing_values(SalesTables(spark, base).distributor_orders)
 
 
 def duplicate_count(spark: SparkSession, base: str) -> DataFrame:
+    """Rows of the order feed that repeat an earlier row exactly."""
     return PR.duplicate_count(SalesTables(spark, base).sales_orders)
 
 
 def numeric_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Count, mean, deviation, extremes and exact quartiles of each numeric order column."""
     return PR.numeric_summary(SalesTables(spark, base).sales_orders, schemas.ORDER_NUMERIC_COLUMNS)
 
 
 def categorical_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct count and five commonest values of each text order column."""
     return PR.categorical_summary(SalesTables(spark, base).sales_orders, ["order_id", "status", "region"])
 
 
 def value_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Count and share of each stored status value."""
     return PR.value_counts(SalesTables(spark, base).sales_orders, "status")
 
 
@@ -450,18 +513,22 @@ CARDINALITY_COLUMNS = ["order_id", "customer_id", "rep_id", "product_id", "statu
 
 
 def cardinality(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct value counts of chosen order columns."""
     return PR.cardinality(SalesTables(spark, base).sales_orders, CARDINALITY_COLUMNS)
 
 
 def date_range(spark: SparkSession, base: str) -> DataFrame:
+    """Earliest and latest order date."""
     return PR.date_range(SalesTables(spark, base).sales_orders, "order_date")
 
 
 def amount_sanity(spark: SparkSession, base: str) -> DataFrame:
+    """Negative and zero revenue rows and total revenue of the feed."""
     return PR.amount_sanity(SalesTables(spark, base).sales_orders, "revenue")
 
 
 def join_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Order feed row counts before and after attaching reps and products."""
     t = SalesTables(spark, base)
     o = t.sales_orders
     joined = o.join(t.reps.select("rep_id", "rep_name", "annual_quota"), "rep_id", "left").join(
@@ -474,44 +541,53 @@ def join_audit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def enrich_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Current orders with year, month, rep, quota, product and category (the report's raw data)."""
     t = SalesTables(spark, base)
     return RP.enrich_orders(_cur(t), t.reps, t.products)
 
 
 def company_kpis(spark: SparkSession, base: str) -> DataFrame:
+    """Company totals over all years: revenue, completed revenue, orders, rates, mean order."""
     return RP.company_kpis(_cur(SalesTables(spark, base)))
 
 
 def rep_summary(spark: SparkSession, base: str) -> DataFrame:
+    """2024 revenue, orders, cancellation rate, mean order and quota attainment per rep name."""
     t = SalesTables(spark, base)
     return RP.rep_summary(_cur(t), t.reps)
 
 
 def product_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue, orders and mean order revenue per product name and category."""
     t = SalesTables(spark, base)
     return RP.product_summary(_cur(t), t.products)
 
 
 def rep_overview(spark: SparkSession, base: str) -> DataFrame:
+    """All-years revenue, orders, mean order and cancellation rate per rep name."""
     t = SalesTables(spark, base)
     return RP.rep_overview(_cur(t), t.reps)
 
 
 def monthly_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue and orders per calendar month with a 'yyyy-MM' label."""
     return RP.monthly_trend(_cur(SalesTables(spark, base)))
 
 
 def group_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue total, order count and mean per order year and region."""
     cur = _cur(SalesTables(spark, base))
     return RP.group_summary(cur, [F.year("order_date").alias("year"), "region"], "revenue", "order_id")
 
 
 def revenue_concentration(spark: SparkSession, base: str) -> DataFrame:
+    """Share of company revenue held by the top two product names."""
     t = SalesTables(spark, base)
     return RP.revenue_concentration(_cur(t), t.products)
 
 
 def weekly_sales_report(spark: SparkSession, base: str) -> DataFrame:
+    """Write the five-sheet weekly report to a dated folder; return its KPI sheet."""
     t = SalesTables(spark, base)
     folder = new_run_folder(spark, "weekly_sales_report")
     target, summary = RP.sales_report(_cur(t), t.reps, t.products, folder)
@@ -520,6 +596,7 @@ def weekly_sales_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def generic_report(spark: SparkSession, base: str) -> DataFrame:
+    """Write the 2024 report template (KPIs, summary by region, raw rows); return the summary."""
     folder = new_run_folder(spark, "generic_report")
     target, summary = RP.generic_report(_cur(SalesTables(spark, base)), folder, year=2024)
     log.info("report written to %s", target)
@@ -527,6 +604,7 @@ def generic_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dashboard_tables(spark: SparkSession, base: str) -> DataFrame:
+    """KPI cards for every combination of year, region and status slicers."""
     t = SalesTables(spark, base)
     fct = M.fct_sales(M.stage_sales_orders(t.sales_orders), M.stage_reps(t.reps), M.stage_products(t.products))
     return RP.dashboard_tables(fct)
@@ -536,44 +614,54 @@ def dashboard_tables(spark: SparkSession, base: str) -> DataFrame:
 
 
 def bar_data(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue per category with a dollar label, for a bar chart."""
     t = SalesTables(spark, base)
     return CH.bar_data(_cur(t), t.products)
 
 
 def line_data(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly revenue and order count as two series, for a line chart."""
     return CH.line_data(_cur(SalesTables(spark, base)))
 
 
 def scatter_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Least-squares line of revenue on units, for a scatter chart."""
     return CH.scatter_trend(_cur(SalesTables(spark, base)))
 
 
 def histogram_data(spark: SparkSession, base: str) -> DataFrame:
+    """Thirty equal-width revenue bins with mean and median, for a histogram."""
     return CH.histogram_data(_cur(SalesTables(spark, base)))
 
 
 def pivot_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue in millions by region and year, for a heatmap."""
     return CH.pivot_matrix(_cur(SalesTables(spark, base)))
 
 
 def correlation_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """Pairwise correlations of the numeric order columns, for a heatmap."""
     return CH.correlation_matrix(_cur(SalesTables(spark, base)))
 
 
 def box_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue quartiles, whiskers and outliers per category, for a box plot."""
     t = SalesTables(spark, base)
     return CH.box_stats(_cur(t), t.products)
 
 
 def approx_outlier_fences(spark: SparkSession, base: str) -> DataFrame:
+    """Outlier fences from approximate revenue quartiles, with the exact count outside."""
     return CH.approx_outlier_fences(SalesTables(spark, base).sales_orders)
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate distinct ordering customers per month."""
     return CH.approx_distinct_by_month(_cur(SalesTables(spark, base)))
 
 
 def approx_median_order_by_region(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median order revenue per order region."""
     return CH.approx_median_by_group(_cur(SalesTables(spark, base)))
 
 
@@ -628,14 +716,17 @@ def run_sql_query(spark: SparkSession, base: str) -> DataFrame:
 
 
 def feed_arrival_lag(spark: SparkSession, base: str) -> DataFrame:
+    """Per load month: rows arriving 30+ days after their order date."""
     return FA.feed_arrival_lag(SalesTables(spark, base).sales_orders)
 
 
 def order_status_transitions(spark: SparkSession, base: str) -> DataFrame:
+    """How orders moved from their first loaded status to their current one."""
     return FA.order_status_transitions(SalesTables(spark, base).sales_orders)
 
 
 def distributor_sales_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """The cleaned distributor export summed per month and ship status."""
     return FA.distributor_sales_by_month(SalesTables(spark, base).distributor_orders)
 
 
