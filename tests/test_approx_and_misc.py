@@ -110,3 +110,11 @@ def test_feed_lag_does_not_depend_on_the_session_time_zone(spark, base):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert utc == local
+
+
+def test_command_line_lists_every_job_with_its_purpose(capsys):
+    from salescope.__main__ import job_names, main
+
+    assert main(["--list"]) == 0
+    lines = capsys.readouterr().out.strip().splitlines()
+    assert len(lines) == len(job_names()) and all(len(line.split(None, 1)) == 2 for line in lines)
