@@ -118,3 +118,25 @@ def test_command_line_lists_every_job_with_its_purpose(capsys):
     assert main(["--list"]) == 0
     lines = capsys.readouterr().out.strip().splitlines()
     assert len(lines) == len(job_names()) and all(len(line.split(None, 1)) == 2 for line in lines)
+
+
+def test_source_check_flags_a_changed_table_and_still_counts_it(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from salescope import schemas
+    from salescope.sources.tables import load_sales_sources
+
+    for name, schema in schemas.RAW_TABLES.items():
+        df = spark.createDataFrame([], schema)
+        if name == "reps":
+            # Made-up change for the test: quota stored as text, plus an extra column.
+            df = spark.createDataFrame([(1, "x")], "rep_id bigint, rep_name string").select(
+                "rep_id", "rep_name", *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields[2:4]],
+                F.lit("1000").alias("annual_quota"),
+                *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields[5:]],
+                F.lit(1).alias("extra"),
+            )
+        df.write.parquet(str(tmp_path / f"{name}.parquet"))
+    rows = {r.table_name: (r.row_count, r.schema_ok) for r in load_sales_sources(spark, str(tmp_path)).collect()}
+    assert rows["reps"] == (1, False)
+    assert rows["sales_orders"] == (0, True)
