@@ -616,12 +616,12 @@ def dashboard_tables(spark: SparkSession, base: str) -> DataFrame:
 def bar_data(spark: SparkSession, base: str) -> DataFrame:
     """Revenue per category with a dollar label, for a bar chart."""
     t = SalesTables(spark, base)
-    return CH.bar_data(_cur(t), t.products)
+    return CH.category_revenue_bars(_cur(t), t.products)
 
 
 def line_data(spark: SparkSession, base: str) -> DataFrame:
     """Monthly revenue and order count as two series, for a line chart."""
-    return CH.line_data(_cur(SalesTables(spark, base)))
+    return CH.monthly_revenue_lines(_cur(SalesTables(spark, base)))
 
 
 def scatter_trend(spark: SparkSession, base: str) -> DataFrame:
@@ -636,7 +636,7 @@ def histogram_data(spark: SparkSession, base: str) -> DataFrame:
 
 def pivot_matrix(spark: SparkSession, base: str) -> DataFrame:
     """Revenue in millions by region and year, for a heatmap."""
-    return CH.pivot_matrix(_cur(SalesTables(spark, base)))
+    return CH.region_year_heatmap(_cur(SalesTables(spark, base)))
 
 
 def correlation_matrix(spark: SparkSession, base: str) -> DataFrame:
@@ -647,7 +647,7 @@ def correlation_matrix(spark: SparkSession, base: str) -> DataFrame:
 def box_stats(spark: SparkSession, base: str) -> DataFrame:
     """Revenue quartiles, whiskers and outliers per category, for a box plot."""
     t = SalesTables(spark, base)
-    return CH.box_stats(_cur(t), t.products)
+    return CH.category_revenue_boxes(_cur(t), t.products)
 
 
 def approx_outlier_fences(spark: SparkSession, base: str) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import DateType, NumericType, StringType, TimestampType, TimestampNTZType
 
 from salescope.functions import columns as C
 from salescope.operators.quantiles import quantiles_of
@@ -172,3 +172,41 @@ def join_audit(before: DataFrame, after: DataFrame) -> DataFrame:
     b = before.agg(F.count(F.lit(1)).alias("rows_before"))
     a = after.agg(F.count(F.lit(1)).alias("rows_after"))
     return b.crossJoin(a).withColumn("added_columns", F.array(*[F.lit(c) for c in added]))
+
+
+def profile(df: DataFrame, name: str = "DataFrame", k: int = 5) -> dict[str, DataFrame]:
+    """A table's whole profile as named result tables, all lazy.
+
+    ``overview`` (rows and columns), ``columns`` (type, missing, distinct),
+    ``missing`` (only columns with NULLs), ``duplicates``, ``numeric`` and
+    ``categorical`` summaries, and ``dates`` (earliest and latest value of
+    every date or timestamp column).
+    """
+    date_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, (DateType, TimestampType, TimestampNTZType))]
+    numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
+    text = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    tables = {
+        "overview": df.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table"), "rows", F.lit(len(df.columns)).alias("columns")
+        ),
+        "columns": column_profile(df),
+        "missing": missing_values(df),
+        "duplicates": duplicate_count(df),
+    }
+    if numeric:
+        tables["numeric"] = numeric_summary(df, numeric)
+    if text:
+        tables["categorical"] = categorical_summary(df, text, k)
+    if date_cols:
+        wide = df.agg(
+            *[
+                F.struct(
+                    F.lit(c).alias("column_name"),
+                    F.min(c).cast("string").alias("first"),
+                    F.max(c).cast("string").alias("last"),
+                ).alias(f"_d{i}")
+                for i, c in enumerate(date_cols)
+            ]
+        )
+        tables["dates"] = wide.select(F.inline(F.array(*[F.col(f"_d{i}") for i in range(len(date_cols))])))
+    return tables

@@ -131,9 +131,8 @@ def test_histogram_bins_and_box_stats(spark):
     h = CH.histogram_data(orders, bins=5).collect()
     assert [r["count"] for r in h] == [2, 1, 0, 0, 1]
     assert (h[0].mean, h[0].median) == (3.25, 1.5)
-    cats = spark.createDataFrame([(1, "c")], "product_id bigint, category string")
-    vals = spark.createDataFrame([(1, float(v)) for v in [1, 2, 3, 4, 5, 100]], "product_id bigint, revenue double")
-    b = CH.box_stats(vals, cats).first()
+    vals = spark.createDataFrame([("c", float(v)) for v in [1, 2, 3, 4, 5, 100]], "category string, revenue double")
+    b = CH.box_stats(vals, "category", "revenue").first()
     assert (b.median, b.whisker_low, b.whisker_high, b.n_outliers) == (3.5, 1.0, 5.0, 1)
 
 
@@ -172,3 +171,17 @@ def test_chart_operators_on_empty_single_and_constant_input(spark):
     same = spark.createDataFrame([("1", 2, 5.0), ("2", 3, 5.0)], "order_id string, units int, revenue double")
     assert [x["count"] for x in CH.histogram_data(same, bins=2).collect()] == [0, 2]
     assert CH.scatter_trend(same).first().slope == 0.0
+
+
+def test_profile_returns_named_tables(spark):
+    from salescope.operators.profiling import profile
+
+    # Made-up rows for the test: one repeated row, NULLs and a date column.
+    rows = [("a", 1, dt.date(2024, 1, 2)), ("a", 1, dt.date(2024, 1, 2)), (None, 3, None), ("b", None, dt.date(2023, 5, 6))]
+    tables = profile(spark.createDataFrame(rows, "s string, n int, d date"), name="sample")
+    assert set(tables) == {"overview", "columns", "missing", "duplicates", "numeric", "categorical", "dates"}
+    assert tuple(tables["overview"].first()) == ("sample", 4, 3)
+    assert tables["duplicates"].first().duplicates == 1
+    assert {r.column_name: r.missing for r in tables["missing"].collect()} == {"s": 1, "n": 1, "d": 1}
+    assert tuple(tables["dates"].first()) == ("d", "2023-05-06", "2024-01-02")
+    assert tables["numeric"].first()["count"] == 3
