@@ -45,3 +45,11 @@ def stream_source_path(spark: SparkSession, path: str) -> str:
         return path
     head, last = path.rstrip("/").rsplit("/", 1)
     return f"{head}/[{last[0]}]{last[1:]}"
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """Bytes stored under ``path`` (0 when it does not exist)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return 0
+    return int(fs.getContentSummary(p).getLength())

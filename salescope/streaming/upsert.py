@@ -17,8 +17,9 @@ the table:
 
 Reading takes the latest row per key over the newest base and the deltas
 committed after it (one shuffle on the key; none when there are no deltas).
-Every ``compact_every`` deltas, and on request, the deltas are folded into a
-new base.  Data folders are written before their progress row, so a crash in
+The deltas are folded into a new base on request, after ``compact_every``
+deltas before the first base, and afterwards when they reach a fraction of
+the base's size (or too many accumulate).  Data folders are written before their progress row, so a crash in
 between leaves an unreferenced folder and the batch is simply applied again.
 Superseded folders are kept; removing them is left to the table's owner.
 """
@@ -48,6 +49,8 @@ class KeyedLatestTable:
         version: str = "loaded_at",
         cluster_by: str | None = "order_date",
         compact_every: int = 8,
+        compact_ratio: float = 0.2,
+        max_deltas: int = 64,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -56,6 +59,8 @@ class KeyedLatestTable:
         self.version = version
         self.cluster_by = cluster_by if cluster_by in schema.fieldNames() else None
         self.compact_every = compact_every
+        self.compact_ratio = compact_ratio
+        self.max_deltas = max_deltas
 
     # ------------------------------------------------------------ progress
 
@@ -126,10 +131,22 @@ class KeyedLatestTable:
         token = uuid.uuid4().hex[:8]
         incoming.write.mode("errorifexists").parquet(f"{self.root}/deltas/{last + 1:09d}-{token}")
         self._commit(last + 1, batch_id, "delta", token)
-        if len(deltas) + 1 >= self.compact_every:
+        if self._should_compact():
             self.compact()
         return self.current()
 
+    def _should_compact(self) -> bool:
+        """Before a first base: after ``compact_every`` deltas.  Afterwards: when the deltas
+        reach ``compact_ratio`` of the base's size or number ``max_deltas``, so the table is
+        rewritten a bounded number of times per doubling of its size."""
+        _, base, deltas = self._layout()
+        if base is None:
+            return len(deltas) >= self.compact_every
+        if len(deltas) >= self.max_deltas:
+            return True
+        delta_bytes = sum(storage.size_of(self.spark, f"{self.root}/{d}") for d in deltas)
+        return delta_bytes >= self.compact_ratio * storage.size_of(self.spark, f"{self.root}/{base}")
+
     def compact(self) -> DataFrame:
         """Fold the deltas into a new base (one shuffle on the key); no-op without deltas."""
         last, _, deltas = self._layout()

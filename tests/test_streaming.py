@@ -122,3 +122,14 @@ def test_upsert_compacts_without_changing_the_result(spark, scratch):
     compacted = table.compact()
     assert not diff_rows([tuple(r) for r in compacted.collect()], want)
     assert "Exchange" not in compacted._jdf.queryExecution().executedPlan().toString()
+
+
+def test_small_deltas_wait_for_compaction_until_they_matter(spark, scratch):
+    big = [row(f"O{i}", "2024-03-01", "Completed", str(i % 997), i) for i in range(20_000)]
+    table = KeyedLatestTable(spark, f"{scratch}/current", schemas.SALES_ORDERS, compact_every=1, compact_ratio=0.5)
+    table.merge(spark.createDataFrame(big, schemas.SALES_ORDERS), "bulk")
+    assert table._layout()[2] == []  # the first batch became the base
+    table.merge(spark.createDataFrame([row("O1", "2024-03-01", "Cancelled", "10", 999)], schemas.SALES_ORDERS), "fix")
+    assert len(table._layout()[2]) == 1  # a one-row correction stays a delta
+    current = {r.order_id: r.status for r in table.current().collect()}
+    assert len(current) == 20_000 and current["O1"] == "Cancelled"
