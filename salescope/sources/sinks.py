@@ -18,6 +18,12 @@ from pyspark.sql import DataFrame, Observation
 log = logging.getLogger("salescope")
 
 
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose ``df`` to SQL under ``name`` for this session and return it."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to a new Parquet folder and return a DataFrame over the files."""
     df.write.mode("errorifexists").parquet(path)

@@ -80,6 +80,26 @@ class SalesTables:
         return current_orders(self.sales_orders)
 
 
+class CatalogTables(SalesTables):
+    """The same handles over tables registered in a catalog (``spark.table``).
+
+    ``database`` qualifies the names (``None`` for the current database or
+    temp views).  Each table is checked against its declared schema when it
+    is first used; a mismatch raises instead of reading a different layout.
+    """
+
+    def __init__(self, spark: SparkSession, database: str | None = None):
+        super().__init__(spark, database or "")
+        self.database = database
+
+    def read(self, name: str) -> DataFrame:
+        df = self.spark.table(f"{self.database}.{name}" if self.database else name)
+        declared = schemas.RAW_TABLES[name]
+        if not schema_matches(df.schema, declared):
+            raise ValueError(f"table {name} does not have its declared columns and types")
+        return df.select(*declared.fieldNames())
+
+
 def schema_matches(actual: StructType, declared: StructType) -> bool:
     """True when every declared column is present with its type and nothing else is.
 

@@ -62,3 +62,22 @@ def test_cleaning_run_keeps_its_counts(spark, data_root):
     assert report[("required", "dropped")] == missing
     assert report[("dedup", "rows_in")] == raw.count() - missing
     assert report[("dedup", "rows_in")] - report[("dedup", "removed")] == out.count()
+
+
+def test_catalog_tables_give_the_same_answers(spark, data_root):
+    import pytest
+
+    from salescope.plans import rep_analyses as RA
+    from salescope.sources.sinks import publish_view
+    from salescope.sources.tables import CatalogTables
+
+    files = SalesTables(spark, str(data_root / "sf0.001"))
+    for name in ("sales_orders", "reps"):
+        publish_view(files.read(name), name)
+    catalog = CatalogTables(spark)
+    a = RA.rep_performance(files.current_orders, files.reps).collect()
+    b = RA.rep_performance(catalog.current_orders, catalog.reps).collect()
+    assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
+    publish_view(files.reps.withColumnRenamed("annual_quota", "quota"), "reps")
+    with pytest.raises(ValueError):
+        CatalogTables(spark).reps
