@@ -20,7 +20,7 @@ from salescope.session import local_session
 def job_names() -> list[str]:
     names = []
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
-        if name.startswith("_") or fn.__module__ != jobs.__name__:
+        if name.startswith("_") or not fn.__module__.startswith(jobs.__name__ + "."):
             continue
         params = list(inspect.signature(fn).parameters)
         if params == ["spark", "base"]:

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from salescope import jobs
+from salescope.sources.tables import SalesTables
 
 from conftest import duck_over
 
@@ -29,7 +30,7 @@ def test_approx_outlier_fences_rank_tolerance_and_exact_count(spark, base):
 def test_approx_distinct_customers_within_five_percent(spark, data_root, dataset):
     base = str(data_root / dataset)
     got = {r.month: r.customers for r in jobs.approx_distinct_customers_by_month(spark, base).collect()}
-    cur = jobs._cur(jobs.SalesTables(spark, base))
+    cur = SalesTables(spark, base).current_orders
     from pyspark.sql import functions as F
     from salescope.functions.columns import month_start
     exact = {r.month: r.c for r in cur.where(F.col("order_date").isNotNull()).groupBy(month_start("order_date").alias("month")).agg(F.count_distinct("customer_id").alias("c")).collect()}
@@ -42,7 +43,7 @@ def test_approx_distinct_customers_within_five_percent(spark, data_root, dataset
 
 
 def test_approx_median_rank_tolerance(spark, base):
-    cur = jobs._cur(jobs.SalesTables(spark, base))
+    cur = SalesTables(spark, base).current_orders
     groups = {}
     for r in cur.where("revenue IS NOT NULL").select("region", "revenue").collect():
         groups.setdefault(r.region, []).append(float(r.revenue))
@@ -56,7 +57,7 @@ def test_approx_median_rank_tolerance(spark, base):
 
 
 def test_correlation_matrix_against_numpy(spark, base):
-    cur = jobs._cur(jobs.SalesTables(spark, base))
+    cur = SalesTables(spark, base).current_orders
     cols = ["units", "unit_price", "revenue", "cost", "profit", "days_to_ship"]
     data = [[None if v is None else float(v) for v in r] for r in cur.select(*cols).collect()]
     got = {(r.col_a, r.col_b): r.r for r in jobs.correlation_matrix(spark, base).collect()}

@@ -29,7 +29,7 @@ def base(data_root):
 
 
 @pytest.mark.parametrize("name", sorted(n for n in dir(jobs) if callable(getattr(jobs, n)) and not n.startswith("_")
-                                        and getattr(getattr(jobs, n), "__module__", "") == "salescope.jobs"
+                                        and getattr(getattr(jobs, n), "__module__", "").startswith("salescope.jobs.")
                                         and n not in WRITING_JOBS and n not in {"SalesTables"}))
 def test_batch_jobs_run_without_python_operators(spark, base, name):
     fn = getattr(jobs, name)
