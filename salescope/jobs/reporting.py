@@ -67,7 +67,7 @@ def group_summary(spark: SparkSession, base: str) -> DataFrame:
 def revenue_concentration(spark: SparkSession, base: str) -> DataFrame:
     """Share of company revenue held by the top two product names."""
     t = SalesTables(spark, base)
-    return RP.revenue_concentration(_cur(t), t.products)
+    return RP.product_revenue_concentration(_cur(t), t.products)
 
 
 def weekly_sales_report(spark: SparkSession, base: str) -> DataFrame:

@@ -134,16 +134,20 @@ def categorical_summary(df: DataFrame, cols: Sequence[str] | None = None, k: int
     )
 
 
-def value_counts(df: DataFrame, col: str) -> DataFrame:
-    """Count and percent (1 place) of each distinct non-null value, descending."""
+def value_counts(df: DataFrame, col: str, k: int | None = None) -> DataFrame:
+    """Count and percent (1 place) of each distinct non-null value, descending.
+
+    With ``k`` only the k commonest values are kept (ties by value); the
+    percent is still of all non-null rows.
+    """
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("count"))
     # One row: a proven size bound for the broadcast.
     total = counts.agg(F.sum("count").alias("_total"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .select(col, "count", C.rate_pct(F.col("count"), F.col("_total"), 1).alias("pct"))
-        .orderBy(F.col("count").desc())
+    out = counts.crossJoin(F.broadcast(total)).select(
+        col, "count", C.rate_pct(F.col("count"), F.col("_total"), 1).alias("pct")
     )
+    ordered = out.orderBy(F.col("count").desc(), F.col(col).asc())
+    return ordered.limit(k) if k is not None else ordered
 
 
 def cardinality(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -281,27 +281,37 @@ SELECT CAST(year(order_date) AS INTEGER) AS year, region,
 FROM current_orders WHERE order_date IS NOT NULL AND region IS NOT NULL GROUP BY 1, 2""")
 
 
-def revenue_concentration(orders: DataFrame, products: DataFrame, k: int = 2) -> DataFrame:
-    """Share of company revenue held by the top k product names."""
-    company = orders.agg(F.sum("revenue").alias("_company"))
-    per_name = (
-        with_product(orders, products, "product_name")
-        .where(F.col("product_name").isNotNull())
-        .groupBy("product_name")
-        .agg(F.sum("revenue").cast(C.MONEY_TOTAL).alias("revenue"))
+def revenue_concentration(df: DataFrame, by: str, amount: str = "revenue", k: int = 2) -> DataFrame:
+    """Share of the total ``amount`` held by the top ``k`` non-null values of ``by``.
+
+    Rows: position (1..k), the value, its total, its share and the cumulative
+    share, both percents at 1 place half-up from unrounded values.  The
+    total covers every row, NULL ``by`` included.  Only the top k rows are
+    ever sorted (a bounded top-k, not a full sort).
+    """
+    company = df.agg(F.sum(amount).alias("_company"))
+    per_value = (
+        df.where(F.col(by).isNotNull())
+        .groupBy(by)
+        .agg(F.sum(amount).cast(C.MONEY_TOTAL).alias(amount))
     )
-    top = per_name.orderBy(F.col("revenue").desc_nulls_last(), F.col("product_name").asc()).limit(k)
-    w = Window.orderBy(F.col("revenue").desc_nulls_last(), F.col("product_name").asc())
-    cum = F.sum("revenue").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    top = per_value.orderBy(F.col(amount).desc_nulls_last(), F.col(by).asc()).limit(k)
+    w = Window.orderBy(F.col(amount).desc_nulls_last(), F.col(by).asc())
+    cum = F.sum(amount).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return top.crossJoin(F.broadcast(company)).select(
         F.row_number().over(w).cast("int").alias("position"),
-        "product_name",
-        "revenue",
-        C.pct_half_up(F.col("revenue"), F.col("_company"), 1).alias("share_pct"),
+        by,
+        amount,
+        C.pct_half_up(F.col(amount), F.col("_company"), 1).alias("share_pct"),
         C.pct_half_up(cum, F.col("_company"), 1).alias("cumulative_share_pct"),
     )
 
 
+def product_revenue_concentration(orders: DataFrame, products: DataFrame, k: int = 2) -> DataFrame:
+    """Share of company revenue held by the top ``k`` product names."""
+    return revenue_concentration(with_product(orders, products, "product_name"), "product_name", "revenue", k)
+
+
 REVENUE_CONCENTRATION_SQL = S.with_current(f"""
 WITH c AS (SELECT sum(revenue) AS company FROM current_orders),
 n AS (

@@ -185,3 +185,19 @@ def test_profile_returns_named_tables(spark):
     assert {r.column_name: r.missing for r in tables["missing"].collect()} == {"s": 1, "n": 1, "d": 1}
     assert tuple(tables["dates"].first()) == ("d", "2023-05-06", "2024-01-02")
     assert tables["numeric"].first()["count"] == 3
+
+
+def test_value_counts_top_k_keeps_percent_of_all(spark):
+    from salescope.operators.profiling import value_counts
+
+    df = one_col(spark, ["a", "a", "b", "c", "c", "c", None])
+    rows = [tuple(r) for r in value_counts(df, "v", k=2).collect()]
+    assert rows == [("c", 3, 50.0), ("a", 2, 33.3)]
+
+
+def test_concentration_of_any_column(spark):
+    from salescope.plans.reports import revenue_concentration
+
+    df = spark.createDataFrame([("x", 50), ("y", 30), ("z", 20), (None, 100)], "k string, amount int")
+    rows = [tuple(r) for r in revenue_concentration(df, "k", "amount", k=2).collect()]
+    assert [(r[0], r[1], r[3], r[4]) for r in rows] == [(1, "x", 25.0, 25.0), (2, "y", 15.0, 40.0)]
