@@ -377,15 +377,29 @@ MISSING_VALUES_SQL = "SELECT * FROM (\n" + _union(
 DUPLICATE_COUNT_SQL = """
 SELECT (SELECT count(*) FROM sales_orders) - (SELECT count(*) FROM (SELECT DISTINCT * FROM sales_orders)) AS duplicates"""
 
+def _quartile_sql(c: str, p: float) -> str:
+    """Exact interpolated quantile of column ``c``, rounded half-up to cents (decimal arithmetic)."""
+    row_pos = f"(CAST({p} AS DECIMAL(12,10)) * (n - 1))"
+    pos = f"(CAST({p} AS DECIMAL(12,10)) * (max(n) - 1))"
+    lo = f"max(x) FILTER (WHERE i = floor({row_pos}))"
+    hi = f"max(x) FILTER (WHERE i = ceil({row_pos}))"
+    return f"CAST(round(CAST({lo} + ({pos} - floor({pos})) * ({hi} - {lo}) AS DECIMAL(38,10)), 2) AS DOUBLE)"
+
+
 NUMERIC_SUMMARY_SQL = _union(
     [
-        f"""SELECT '{c}' AS column_name, count("{c}") AS count,
-       {S.half_up_double(f'sum("{c}")', f'count("{c}")', 2)} AS mean,
-       round(stddev_samp(CAST("{c}" AS DOUBLE)), 2) AS std, CAST(min("{c}") AS DOUBLE) AS min,
-       round(quantile_cont(CAST("{c}" AS DOUBLE), 0.25), 2) AS p25,
-       round(quantile_cont(CAST("{c}" AS DOUBLE), 0.5), 2) AS p50,
-       round(quantile_cont(CAST("{c}" AS DOUBLE), 0.75), 2) AS p75, CAST(max("{c}") AS DOUBLE) AS max
-FROM sales_orders"""
+        f"""SELECT '{c}' AS column_name, count(x) AS count,
+       {S.half_up_double('sum(x)', 'count(x)', 2)} AS mean,
+       round(stddev_samp(CAST(x AS DOUBLE)), 2) AS std, CAST(min(x) AS DOUBLE) AS min,
+       {_quartile_sql(c, 0.25)} AS p25, {_quartile_sql(c, 0.5)} AS p50, {_quartile_sql(c, 0.75)} AS p75,
+       CAST(max(x) AS DOUBLE) AS max
+FROM (
+    SELECT CAST("{c}" AS DECIMAL(38,2)) AS x,
+           row_number() OVER (ORDER BY "{c}") - 1 AS i,
+           count("{c}") OVER () AS n
+    FROM sales_orders WHERE "{c}" IS NOT NULL
+    UNION ALL SELECT NULL, NULL, 0 WHERE NOT EXISTS (SELECT 1 FROM sales_orders WHERE "{c}" IS NOT NULL)
+)"""
         for c in schemas.ORDER_NUMERIC_COLUMNS
     ]
 )

@@ -108,7 +108,7 @@ def numeric_summary(df: DataFrame, cols: Sequence[str] | None = None, exact_quar
             "mean",
             "std",
             "min",
-            *[F.round(F.col(p), 2).alias(p) for p in ("p25", "p50", "p75")],
+            *[F.round(F.col(p), 2).cast("double").alias(p) for p in ("p25", "p50", "p75")],
             "max",
         )
         .orderBy(order)

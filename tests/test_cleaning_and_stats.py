@@ -201,3 +201,15 @@ def test_concentration_of_any_column(spark):
     df = spark.createDataFrame([("x", 50), ("y", 30), ("z", 20), (None, 100)], "k string, amount int")
     rows = [tuple(r) for r in revenue_concentration(df, "k", "amount", k=2).collect()]
     assert [(r[0], r[1], r[3], r[4]) for r in rows] == [(1, "x", 25.0, 25.0), (2, "y", 15.0, 40.0)]
+
+
+def test_decimal_quartiles_are_interpolated_exactly_before_rounding(spark):
+    from decimal import Decimal
+
+    from salescope.operators.profiling import numeric_summary
+
+    df = spark.createDataFrame([(Decimal("11404.23"),), (Decimal("11404.24"),), (Decimal("-0.01"),), (Decimal("-0.02"),)], "v decimal(12,2)")
+    r = numeric_summary(df.where("v > 0"), ["v"]).first()
+    assert r.p50 == 11404.24  # 11404.235 rounds half-up
+    r = numeric_summary(df.where("v < 0"), ["v"]).first()
+    assert r.p50 == -0.02  # -0.015 rounds half away from zero
