@@ -44,6 +44,13 @@ def order_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
+def _with_trigger(writer, available_now: bool, every: str | None):
+    """Process what is there and stop (``available_now``), or run every ``every`` (e.g. '1 minute')."""
+    if available_now:
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=every) if every else writer
+
+
 def latest_versions(feed: DataFrame) -> DataFrame:
     """Streaming aggregate: the latest-loaded row of every non-null order_id."""
     cols = schemas.ORDER_COLUMNS
@@ -73,6 +80,7 @@ def start_fct_sales_stream(
     sink: str,
     checkpoint: str,
     available_now: bool = True,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Start the stream that keeps ``sink`` holding fact rows of the latest order versions.
 
@@ -96,7 +104,7 @@ def start_fct_sales_stream(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write_batch)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer
+    writer = _with_trigger(writer, available_now, every)
     return writer.start()
 
 
@@ -163,7 +171,7 @@ def _committed_versions(spark: SparkSession, sink: str) -> list[tuple[int, int,
 
 
 def start_monthly_completed_stream(
-    feed: DataFrame, sink: str, checkpoint: str, available_now: bool = True
+    feed: DataFrame, sink: str, checkpoint: str, available_now: bool = True, every: str | None = None
 ) -> StreamingQuery:
     """Start the stream that keeps versions of the monthly completed revenue table in ``sink``.
 
@@ -202,7 +210,7 @@ def start_monthly_completed_stream(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(fold_batch)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer
+    writer = _with_trigger(writer, available_now, every)
     return writer.start()
 
 

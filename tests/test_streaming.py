@@ -133,3 +133,19 @@ def test_small_deltas_wait_for_compaction_until_they_matter(spark, scratch):
     assert len(table._layout()[2]) == 1  # a one-row correction stays a delta
     current = {r.order_id: r.status for r in table.current().collect()}
     assert len(current) == 20_000 and current["O1"] == "Cancelled"
+
+
+def test_monthly_stream_in_continuous_mode(spark, scratch):
+    feed_dir, out = f"{scratch}/feed", f"{scratch}/out"
+    write_file(spark, feed_dir, "f1", FILE_1 + FILE_2)
+    query = ST.start_monthly_completed_stream(
+        ST.order_feed_stream(spark, f"{feed_dir}/*"), f"{out}/sink", f"{out}/ck", available_now=False, every="1 second"
+    )
+    try:
+        query.processAllAvailable()
+        write_file(spark, feed_dir, "f3", FILE_3)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = [tuple(r) for r in ST.read_monthly_completed(spark, f"{out}/sink").collect()]
+    assert got == [(dt.date(2023, 11, 1), Decimal("70.00")), (dt.date(2024, 1, 1), Decimal("100.00")), (dt.date(2024, 2, 1), Decimal("30.00"))]
