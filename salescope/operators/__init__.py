@@ -1,0 +1 @@
+"""Reusable DataFrame operators: versions, lookups, ranking, quantiles, cleaning, profiling."""

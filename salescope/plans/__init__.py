@@ -1,0 +1 @@
+"""Models, data tests, analyses, reports and chart data as DataFrame functions."""

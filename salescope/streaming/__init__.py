@@ -1,0 +1 @@
+"""Incremental loads and Structured Streaming jobs over the order feed."""
