@@ -47,20 +47,24 @@ def top_n_per_group(
 def positions(df: DataFrame, order: Sequence[Column], partitions: int | None = None) -> DataFrame:
     """Add ``_pos``, the 0-based position of each row in a total order.
 
-    The rows are range-partitioned by the order and materialised with a
-    checkpoint, so each partition's row count is fixed; each row's position is
+    The rows are range-partitioned by the order (``partitions`` of them, or
+    ``spark.sql.shuffle.partitions`` merged by adaptive execution) and
+    materialised with a checkpoint, so each partition's row count is fixed; each row's position is
     its partition's offset (a prefix sum over at most ``partitions`` counts)
     plus its rank inside the partition.  No step holds more than one range
     partition, unlike a window without PARTITION BY.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # A per-row tie-breaker spreads many equal sort values over several range
     # partitions instead of one; any order among equal values is a valid order.
     tied = df.withColumn("_tie", F.monotonically_increasing_id())
     full_order = [*order, F.col("_tie").asc()]
-    ranged = tied.repartitionByRange(n_parts, *full_order).withColumn("_pid", F.spark_partition_id())
+    # Without an explicit count, adaptive execution may merge adjacent range
+    # partitions of small inputs; merged neighbours stay in order.
+    ranged = (
+        tied.repartitionByRange(partitions, *full_order) if partitions else tied.repartitionByRange(*full_order)
+    ).withColumn("_pid", F.spark_partition_id())
     ranged = ranged.checkpoint(eager=True)
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
