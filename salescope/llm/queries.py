@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salescope.llm import mixing
+from salescope.llm import mixing, ngram_join
 
 
 def read(spark: SparkSession, base: str, table: str) -> DataFrame:
@@ -15,3 +15,8 @@ def mix_documents(spark: SparkSession, base: str) -> DataFrame:
     """Copies of every document so that sources weigh 5, 2, 1 in turn, no document above 3 copies."""
     return mixing.mix_sources(read(spark, base, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken", "copies", "source")
+
+
+def link_similar_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Components of documents whose sets of five-word shingles have a Jaccard similarity of 0.8 or more."""
+    return ngram_join.link_documents(read(spark, base, "documents"))
