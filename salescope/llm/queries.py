@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salescope.llm import mixing, ngram_join
+from salescope.llm import html_text, mixing, ngram_join
 
 
 def read(spark: SparkSession, base: str, table: str) -> DataFrame:
@@ -20,3 +20,8 @@ def mix_documents(spark: SparkSession, base: str) -> DataFrame:
 def link_similar_documents(spark: SparkSession, base: str) -> DataFrame:
     """Components of documents whose sets of five-word shingles have a Jaccard similarity of 0.8 or more."""
     return ngram_join.link_documents(read(spark, base, "documents"))
+
+
+def extract_page_text(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of every web page, without menus, adverts, footers and other surroundings."""
+    return html_text.extract_text(read(spark, base, "pages"))
