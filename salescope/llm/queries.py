@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salescope.llm import html_text, mixing, ngram_join
+from salescope.llm import html_text, mixing, ngram_join, toxicity
 
 
 def read(spark: SparkSession, base: str, table: str) -> DataFrame:
@@ -25,3 +26,17 @@ def link_similar_documents(spark: SparkSession, base: str) -> DataFrame:
 def extract_page_text(spark: SparkSession, base: str) -> DataFrame:
     """The main text of every web page, without menus, adverts, footers and other surroundings."""
     return html_text.extract_text(read(spark, base, "pages"))
+
+
+def remainder(column: str, n: int) -> Column:
+    """crc32 of the column as text, modulo n: a fixed split of the rows."""
+    return F.crc32(F.col(column).cast("string").cast("binary")) % n
+
+
+def score_document_toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity of every document, learned from labels outside a held-out fifth."""
+    docs = read(spark, base, "documents")
+    labels = read(spark, base, "labels").where(remainder("doc_id", 5) != 0)
+    return toxicity.score_toxicity(docs, toxicity.train(docs, labels)).select(
+        "doc_id", F.coalesce(remainder("doc_id", 5) == 0, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")

@@ -18,6 +18,9 @@ SPAN = 1 << 18
 SHINGLE_BITS = 50
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Bytes between words when punctuation counts as space too.
+PUNCTUATION = _SPACE.copy()
+PUNCTUATION[[i for i in range(33, 127) if not chr(i).isalnum()]] = True
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -58,14 +61,18 @@ def slices(batch: pa.RecordBatch, text: str = "text", limit: int = 1 << 23) -> I
             yield batch.slice(a, b - a)
 
 
-def hash_words(texts: pa.Array) -> Words:
-    """Hash every word of every text; a null text has no words."""
+def hash_words(texts: pa.Array, space: np.ndarray = _SPACE, leading: int | None = None) -> Words:
+    """Hash every word of every text; a null text has no words.
+
+    `space` marks the bytes that separate words; with `leading`, only that many first bytes of
+    each word are hashed.
+    """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     raw = texts.buffers()[2]
     data = np.frombuffer(raw, np.uint8)[offsets[0] : offsets[-1]] if raw else np.zeros(0, np.uint8)
     bounds = offsets - offsets[0]
-    inside = ~_SPACE[data]
+    inside = ~space[data]
     before = np.zeros(len(data) + 1, bool)
     before[1:] = inside
     before[bounds] = False
@@ -74,6 +81,8 @@ def hash_words(texts: pa.Array) -> Words:
     after[:-1] = inside
     after[bounds] = False
     ends = np.flatnonzero(inside & ~after[1:]) + 1
+    if leading:
+        ends = np.minimum(ends, starts + leading)
     hashes = np.empty(len(starts), np.uint64)
     up, down = _powers(_BASE, SPAN), _powers(pow(_BASE, -1, 1 << 64), SPAN)
     at = 0
