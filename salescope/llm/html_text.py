@@ -200,7 +200,7 @@ def _slot(feature: str) -> int:
 
 
 def learn_weights(pages: DataFrame, training_pages: int = TRAINING_PAGES) -> np.ndarray:
-    """Log-odds of block features for main text, from the clear blocks of up to `training_pages` pages."""
+    """Log-odds of block features for main text, from the clear blocks of about `training_pages` pages."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, FEATURES), np.int64)
@@ -213,9 +213,10 @@ def learn_weights(pages: DataFrame, training_pages: int = TRAINING_PAGES) -> np.
         side, slot = np.nonzero(total)
         yield pa.RecordBatch.from_pydict({"side": side, "slot": slot, "n": total[side, slot]})
 
-    chosen = pages.where("html is not null").select("html", F.xxhash64("page_id", "url").alias("h")).orderBy("h").limit(training_pages)
+    share = training_pages / max(1, pages.count())
+    chosen = pages.where("html is not null").where(F.pmod(F.xxhash64("page_id", "url"), F.lit(1_000_000)) < share * 1_000_000)
     counts = np.ones((2, FEATURES))
-    parts = chosen.select("html").repartition(8).mapInArrow(count, "side long, slot long, n long")
+    parts = chosen.select("html").mapInArrow(count, "side long, slot long, n long")
     for row in parts.groupBy("side", "slot").agg(F.sum("n").alias("n")).collect():
         counts[row.side, row.slot] += row.n
     odds = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
@@ -234,7 +235,7 @@ def extract_text(pages: DataFrame, training_pages: int = TRAINING_PAGES) -> Data
     `pages` has `page_id, url, html`; other columns are ignored.  Each block is one paragraph,
     heading or list item with single spaces; blocks are joined by an empty line in page order.  A
     null or empty page, or one without main text, gives an empty text.  Repeated rows stay.  The
-    block classifier is fitted on at most `training_pages` pages, chosen by a hash.
+    block classifier is fitted on about `training_pages` pages (all, if there are fewer), chosen by a hash.
     """
     weights = learn_weights(pages, training_pages)
     schema = pages.select("page_id", "url").schema
