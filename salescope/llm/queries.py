@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.llm import html_text, mixing, ngram_join, toxicity
+from salescope.llm import html_text, mixing, ngram_join, secrets, toxicity
 
 
 def read(spark: SparkSession, base: str, table: str) -> DataFrame:
@@ -40,3 +40,8 @@ def score_document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     return toxicity.score_toxicity(docs, toxicity.train(docs, labels)).select(
         "doc_id", F.coalesce(remainder("doc_id", 5) == 0, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")
+
+
+def find_secrets(spark: SparkSession, base: str) -> DataFrame:
+    """Secrets in all documents after a random forest has removed the false positives."""
+    return secrets.scan_secrets(read(spark, base, "documents"))
