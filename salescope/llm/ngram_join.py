@@ -8,6 +8,7 @@ orders before the whole sets are compared.
 Documents with the same set are one node from the start.  Inside a large group of near copies all
 pairs would be candidates; there, every node first meets only a few random neighbours per shared
 token.  Whole lists are compared afterwards, but only between nodes that are not connected yet.
+Small signatures of the sets, which can only overrate a pair, spare most sets from being moved.
 """
 
 from __future__ import annotations
@@ -27,6 +28,10 @@ from salescope.session import checkpoint_dir
 BINS = 1 << 20
 CHUNK = 1 << 14
 ORDERS = 3
+PARTNERS = 4
+LIST_BLOCK = 256
+SHORT_LIST = 32
+BROADCAST_ROWS = 100_000
 
 
 def token_counts(docs: DataFrame, length: int) -> np.ndarray:
@@ -96,7 +101,7 @@ def _describe(docs: DataFrame, length: int, percent: int, logs: np.ndarray) -> D
                 for a, b in zip(sets.first, sets.first[1:]):
                     own = sets.hashes[a:b]
                     prints.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest() if b > a else None)
-                    bits = 1 << max(6, int(b - a).bit_length())
+                    bits = 1 << max(6, int(b - a).bit_length() + 1)
                     marks.append(np.packbits(signature(own, bits), bitorder="little").tobytes())
                 offsets = np.concatenate([[0], np.cumsum(wanted)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -109,24 +114,90 @@ def _describe(docs: DataFrame, length: int, percent: int, logs: np.ndarray) -> D
         describe, f"doc_id {id_type}, key struct<a:bigint,b:int>, size long, print binary, marks binary, prefix array<long>")
 
 
-def _similar_marks(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose signatures leave room for the wanted similarity: `a, b`."""
+def _near_marks(
+    sizes_a: np.ndarray, marks_a: list[bytes], sizes_b: np.ndarray, marks_b: list[bytes], percent: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Index pairs whose signatures leave room for the wanted similarity, with the ranges that differ."""
+    length_a, length_b = np.array([len(m) for m in marks_a]), np.array([len(m) for m in marks_b])
+    for n in np.unique(length_a):
+        for m in np.unique(length_b):
+            if max(n, m) > 2 * min(n, m):
+                continue
+            i, j = np.flatnonzero(length_a == n), np.flatnonzero(length_b == m)
+            x = np.frombuffer(b"".join(marks_a[k] for k in i), np.uint64).reshape(len(i), -1)
+            y = np.frombuffer(b"".join(marks_b[k] for k in j), np.uint64).reshape(len(j), -1)
+            width = min(x.shape[1], y.shape[1])
+            x, y = (np.bitwise_xor.reduce(z.reshape(len(z), -1, width), axis=1) for z in (x, y))
+            for k, row in zip(i, x):
+                apart = np.bitwise_count(y ^ row).sum(axis=1, dtype=np.int64)
+                total = sizes_a[k] + sizes_b[j]
+                fits = 100 * np.minimum(sizes_a[k], sizes_b[j]) >= percent * np.maximum(sizes_a[k], sizes_b[j])
+                near = np.flatnonzero(fits & (100 * (total - apart) >= percent * (total + apart)))
+                if len(near):
+                    yield np.full(len(near), k), j[near], apart[near]
+
+
+def _near(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs with close signatures: `a, b, apart`."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y, n, m in zip(*(batch.column(c).to_pylist() for c in ("marks_a", "marks_b", "size_a", "size_b"))):
-                x, y = sorted((x, y), key=len)
-                x, y = np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)
-                folded = np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0)
-                apart = int(np.bitwise_count(x ^ folded).sum())
-                keep.append(100 * (n + m - apart) >= percent * (n + m + apart))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            rows = zip(*(batch.column(c).to_pylist() for c in ("marks_a", "marks_b", "size_a", "size_b")))
+            apart = [next((int(d[0]) for _, _, d in _near_marks(np.array([n]), [x], np.array([m]), [y], percent)), None)
+                     for x, y, n, m in rows]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("a"), batch.column("b"), pa.array(apart, pa.int64())], ["a", "b", "apart"])
 
     own = nodes.select("node", "size", "marks")
     for side in "ab":
         pairs = pairs.join(own.toDF(side, f"size_{side}", f"marks_{side}"), side)
-    return pairs.mapInArrow(check, "a long, b long")
+    return pairs.mapInArrow(check, "a long, b long, apart long").where("apart is not null")
+
+
+def _best_partners(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Of the given pairs, each node's few with the closest signatures: `a, b`."""
+    place = F.row_number().over(Window.partitionBy("me").orderBy("apart", "other"))
+    return (
+        _near(pairs, nodes, percent).select("a", "b", "apart", F.explode(F.array("a", "b")).alias("me"))
+        .withColumn("other", F.col("a") + F.col("b") - F.col("me"))
+        .withColumn("place", place).where(f"place <= {PARTNERS}").select("a", "b").distinct()
+    )
+
+
+def _pairs_across(listed: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """All pairs of nodes that share a token, belong to different parts and have close signatures.
+
+    `listed` has `token, node, size, part, n` (the length of the token's list).  Short lists are
+    joined with themselves.  Long ones are cut into blocks and compared block by block, so no task
+    holds a list and only close pairs are made.
+    """
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for left, right in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()):
+                x, y = ([np.array([r[c] for r in z]) for c in ("node", "part", "size")] for z in (left, right))
+                for i, j, _ in _near_marks(x[2], [r["marks"] for r in left], y[2], [r["marks"] for r in right], percent):
+                    keep = x[1][i] != y[1][j]
+                    a, b = x[0][i][keep], y[0][j][keep]
+                    yield pa.RecordBatch.from_pydict({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    marks = nodes.select("node", "marks")
+    short = listed.where(f"n <= {SHORT_LIST}").select("token", "node", "part", "size")
+    fits = f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)"
+    few = (
+        short.toDF("token", "a", "part_a", "size_a").join(short.toDF("token", "b", "part_b", "size_b"), "token")
+        .where("a < b and part_a <> part_b").where(fits).select("a", "b").distinct()
+    )
+    blocks = (
+        listed.where(f"n > {SHORT_LIST}").join(marks, "node")
+        .withColumn("block", F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / LIST_BLOCK)))
+        .groupBy("token", "block").agg(F.collect_list(F.struct("node", "part", "size", "marks")).alias("rows"))
+    )
+    many = (
+        blocks.toDF("token", "i", "x").join(blocks.toDF("token", "j", "y"), "token").where("i <= j")
+        .select("x", "y").mapInArrow(check, "a long, b long")
+    )
+    return _near(few, nodes, percent).select("a", "b").unionByName(many).distinct()
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, length: int, percent: int, logs: np.ndarray) -> DataFrame:
@@ -154,8 +225,11 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, length: int,
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["u", "v"]).filter(pa.array(keep, pa.bool_()))
 
-    pairs = _similar_marks(pairs, nodes, percent).checkpoint()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "key"), "node")
+    pairs = pairs.checkpoint()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = nodes.select("node", "key").join(wanted, "node").checkpoint()
+    if wanted.count() <= BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
     own = (
         docs.select(text_key(), "text").join(wanted, "key").groupBy("node").agg(F.first("text").alias("text"))
         .mapInArrow(sets, "node long, tokens array<long>")
@@ -190,23 +264,19 @@ def link_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
         .where("near is not null or more is not null").drop("more").checkpoint()
     )
 
-    def pairs(found: DataFrame) -> DataFrame:
-        return found.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-    met = pairs(shared.select(F.col("node").alias("a"), F.explode(F.array("near", "far")).alias("b")).where("b is not null"))
-    links = _verified(met, nodes, docs, length, percent, logs).checkpoint()
+    met = (
+        shared.select(F.col("node").alias("a"), F.explode(F.array("near", "far")).alias("b")).where("a <> b")
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    )
+    links = _verified(_best_partners(met, nodes, percent), nodes, docs, length, percent, logs).checkpoint()
     joined = components(links).toDF("node", "part")
     listed = shared.select("token", "node", "size").join(joined, "node", "left").withColumn("part", F.coalesce("part", "node"))
-    mixed = listed.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high")
-    listed = listed.join(mixed.select("token"), "token").checkpoint()
-    parts = listed.select("token", "part").distinct()
-    apart = (
-        parts.toDF("token", "part_a").join(parts.toDF("token", "part_b"), "token").where("part_a < part_b")
-        .join(listed.toDF("token", "a", "size_a", "part_a"), ["token", "part_a"])
-        .join(listed.toDF("token", "b", "size_b", "part_b"), ["token", "part_b"])
-        .where(f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)")
+    mixed = (
+        listed.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("part").alias("n"))
+        .where("low <> high").select("token", "n")
     )
-    links = links.unionByName(_verified(pairs(apart.select("a", "b")), nodes, docs, length, percent, logs))
+    apart = _pairs_across(listed.join(mixed, "token"), nodes, percent)
+    links = links.unionByName(_verified(apart, nodes, docs, length, percent, logs))
     joined = components(links).toDF("node", "part")
     named = classes.join(joined, "node", "left").withColumn("part", F.coalesce("part", "node"))
     smallest = named.groupBy("part").agg(F.min("first_id").alias("component_id"))
