@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.llm import html_text, mixing, ngram_join, secrets, toxicity
+from salescope.llm import (
+    html_text, mixing, ngram_join, resampling, secrets, sentencepiece_text, toxicity,
+)
 
 
 def read(spark: SparkSession, base: str, table: str) -> DataFrame:
@@ -45,3 +49,14 @@ def score_document_toxicity(spark: SparkSession, base: str) -> DataFrame:
 def find_secrets(spark: SparkSession, base: str) -> DataFrame:
     """Secrets in all documents after a random forest has removed the false positives."""
     return secrets.scan_secrets(read(spark, base, "documents"))
+
+
+def encode_document_pieces(spark: SparkSession, base: str) -> DataFrame:
+    """Piece ids of every document, with the model file in the folder that TOKENIZER_DIR names."""
+    pieces = sentencepiece_text.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return sentencepiece_text.encode_documents(read(spark, base, "documents"), pieces)
+
+
+def resample_quality_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Documents drawn by how much they resemble those labelled as good."""
+    return resampling.resample(read(spark, base, "documents"), read(spark, base, "labels"))
