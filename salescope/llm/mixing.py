@@ -164,3 +164,30 @@ def mix_sources(
         "d.doc_id", "source", "d.size", "source_size", "target",
         F.coalesce(copies, F.lit(0)).cast("int").alias("copies"), taken.alias("taken"),
     )
+
+
+def take_mix(
+    docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeats: int = 3, seed: int = 0
+) -> DataFrame:
+    """The documents that `mix_sources` takes, as often as it takes them, with all their columns.
+
+    The one document that a source takes in part comes with its leading words.
+    """
+    same = ["doc_id", "source", "_size"]
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    own = docs.withColumn("_size", size).withColumn(
+        "_nth", F.row_number().over(Window.partitionBy(*same).orderBy(F.xxhash64("text"))))
+    takes = mix_sources(docs, weights, max_repeats, seed).where("taken > 0").select(
+        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_words"), "copies", "taken")
+    takes = takes.withColumn("_take", F.row_number().over(Window.partitionBy("_id", "_source", "_words").orderBy("taken")))
+    # A cut falls behind a word, so the pieces are words with the space before them.
+    lead = F.array_join(F.slice(F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"), 1, F.col("_part").cast("int")), "")
+    copies = F.when(F.col("copies") > 0, F.array_repeat(F.lit(0).cast("long"), F.col("copies"))).otherwise(F.array().cast("array<bigint>"))
+    rest = F.col("taken") - F.col("copies") * F.col("_size")
+    parts = F.concat(copies, F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<bigint>")))
+    return (
+        own.join(takes, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
+                 & (F.col("_size") == F.col("_words")) & (F.col("_nth") == F.col("_take")))
+        .withColumn("_part", F.explode(parts))
+        .withColumn("text", F.when(F.col("_part") > 0, lead).otherwise(F.col("text"))).select(docs.columns)
+    )

@@ -240,16 +240,8 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, length: int,
     )
 
 
-def link_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
-    """Group the documents whose sets of `length`-word shingles are similar.
-
-    Two documents link when their sets' Jaccard similarity is at least `percent` / 100, computed
-    in whole numbers; words are compared in lower case (A-Z only).  `docs` has `doc_id, text`;
-    other columns are ignored.  Returns one row per input row: `doc_id, n_shingles, component_id`,
-    the smallest doc_id that links reach.  A text shorter than a shingle is one shingle.  Null and
-    blank texts have none and link with nothing.  Rows that repeat a doc_id stay rows of their own;
-    a null doc_id is never a component's smallest unless it is alone.
-    """
+def _grouped(docs: DataFrame, length: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """One row per document with the `print` of its set, and the connected `part` of every print."""
     checkpoint_dir(docs.sparkSession)
     logs = token_counts(docs, length)
     rows = _describe(docs, length, percent, logs).withColumn("row", F.monotonically_increasing_id()).checkpoint()
@@ -279,8 +271,40 @@ def link_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     links = links.unionByName(_verified(apart, nodes, docs, length, percent, logs))
     joined = components(links).toDF("node", "part")
     named = classes.join(joined, "node", "left").withColumn("part", F.coalesce("part", "node"))
+    return rows, named
+
+
+def link_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
+    """Group the documents whose sets of `length`-word shingles are similar.
+
+    Two documents link when their sets' Jaccard similarity is at least `percent` / 100, computed
+    in whole numbers; words are compared in lower case (A-Z only).  `docs` has `doc_id, text`;
+    other columns are ignored.  Returns one row per input row: `doc_id, n_shingles, component_id`,
+    the smallest doc_id that links reach.  A text shorter than a shingle is one shingle.  Null and
+    blank texts have none and link with nothing.  Rows that repeat a doc_id stay rows of their own;
+    a null doc_id is never a component's smallest unless it is alone.
+    """
+    rows, named = _grouped(docs, length, percent)
     smallest = named.groupBy("part").agg(F.min("first_id").alias("component_id"))
     return (
         rows.join(named.join(smallest, "part").select("print", "component_id"), "print", "left")
         .select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
     )
+
+
+def keep_one_of_each(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
+    """The documents with the smallest doc_id of their group of similar ones, with all their columns.
+
+    Groups are those of `link_documents`.  Of rows that repeat an id and text one stays; a null
+    doc_id is kept only where no member of its group has one.  Documents without words all stay.
+    """
+    rows, named = _grouped(docs, length, percent)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first")
+    chosen = rows.join(named, "print").groupBy("part").agg(first).select(
+        F.col("first.doc_id").alias("_id"), F.col("first.key").alias("_key"))
+    wordy = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    kept = (
+        docs.where(wordy).withColumn("_key", text_key()).join(chosen, "_key").where(F.col("doc_id").eqNullSafe(F.col("_id")))
+        .dropDuplicates(["_key", "_id"]).select(docs.columns)
+    )
+    return kept.unionByName(docs.where(~wordy))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.llm import (
-    html_text, mixing, ngram_join, resampling, secrets, sentencepiece_text, toxicity,
+    html_text, mixing, neighbours, ngram_join, resampling, secrets, sentencepiece_text, toxicity, vector_dedup,
 )
 
 
@@ -60,3 +60,13 @@ def encode_document_pieces(spark: SparkSession, base: str) -> DataFrame:
 def resample_quality_documents(spark: SparkSession, base: str) -> DataFrame:
     """Documents drawn by how much they resemble those labelled as good."""
     return resampling.resample(read(spark, base, "documents"), read(spark, base, "labels"))
+
+
+def search_nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The ten nearest vectors of every embedding whose id is divisible by 100."""
+    return neighbours.nearest(read(spark, base, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def link_similar_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Components of embeddings of one label with a cosine of 0.98 or more."""
+    return vector_dedup.link_vectors(read(spark, base, "embeddings"))

@@ -40,16 +40,16 @@ NUMBERS = ["length", "changes", "digits", "upper", "covered", "set_to", "key_for
 
 
 def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
-    """Candidate strings with their surroundings: `doc_id, nth, value, before, after, path`.
+    """Candidate strings with their surroundings: `doc_id, text_key, nth, value, before, after, path`.
 
-    `nth` counts the candidates of a document from 0.
+    `nth` counts the candidates of a document from 0; `text_key` is a hash of its text.
     """
     return (
-        docs.select("doc_id", F.col(path).cast("string").alias("path"), F.split("text", CANDIDATE, -1).alias("around"),
+        docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.col(path).cast("string").alias("path"), F.split("text", CANDIDATE, -1).alias("around"),
                     F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("values"))
         .where(F.size("values") > 0)
-        .select("doc_id", "path", "around", F.posexplode("values").alias("nth", "value"))
-        .select("doc_id", "nth", "value", "path", F.expr(f"right(around[nth], {CONTEXT})").alias("before"),
+        .select("doc_id", "text_key", "path", "around", F.posexplode("values").alias("nth", "value"))
+        .select("doc_id", "text_key", "nth", "value", "path", F.expr(f"right(around[nth], {CONTEXT})").alias("before"),
                 F.expr(f"left(around[nth + 1], {CONTEXT})").alias("after"))
     )
 
@@ -113,7 +113,7 @@ def train(labelled: DataFrame, findings: int = TRAINING_FINDINGS) -> PipelineMod
 
 
 def scan_secrets(docs: DataFrame, path: str = "source", labelled: DataFrame | None = None) -> DataFrame:
-    """Secrets found in the documents: `doc_id, nth, value, before, after, path, probability`.
+    """Secrets found in the documents: `doc_id, text_key, nth, value, before, after, path, probability`.
 
     `docs` has `doc_id, text` and the column named by `path`; other columns are ignored.
     `labelled` has `value, before, after, path, label`; without it, candidates of the same documents
@@ -128,17 +128,14 @@ def scan_secrets(docs: DataFrame, path: str = "source", labelled: DataFrame | No
         scored = model.transform(found).withColumn("probability", vector_to_array("probability")[1])
     else:
         scored = found.withColumn("probability", F.coalesce("label", F.lit(0.5)))
-    return scored.where("probability >= 0.5").select("doc_id", "nth", "value", "before", "after", "path", "probability")
+    return scored.where("probability >= 0.5").select(
+        "doc_id", "text_key", "nth", "value", "before", "after", "path", "probability")
 
 
 def redact(docs: DataFrame, mark: str = "<secret>", path: str = "source") -> DataFrame:
     """The documents with every secret in their texts replaced by `mark`; all columns and rows stay."""
-    key = F.xxhash64("doc_id", path)
-    secrets = (
-        scan_secrets(docs, path).groupBy(F.xxhash64("doc_id", "path").alias("_key"))
-        .agg(F.collect_set("value").alias("_secrets"))
-    )
+    secrets = scan_secrets(docs, path).groupBy(F.col("text_key").alias("_key")).agg(F.collect_set("value").alias("_secrets"))
     longest_first = F.array_sort("_secrets", lambda a, b: F.length(b) - F.length(a))
     text = F.aggregate(longest_first, F.col("text"), lambda t, s: F.replace(t, s, F.lit(mark)))
-    marked = docs.withColumn("_key", key).join(secrets, "_key", "left")
+    marked = docs.withColumn("_key", F.xxhash64("text")).join(secrets, "_key", "left")
     return marked.withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(text)).select(docs.columns)

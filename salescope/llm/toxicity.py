@@ -172,6 +172,20 @@ def train(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENT
     return _calibrate(samples.where(fourth), Model(found, counts, base, 1.0, 0.0, start))
 
 
+def _judge(texts: pa.Array, model: Model) -> tuple[list[float], list[list[dict]]]:
+    """Each text's probability, and its segments beyond chance."""
+    words = word_scores(texts, model)
+    scores, passages = [], []
+    for a, b in zip(words.first, words.first[1:]):
+        segments = maximal_segments(words.hashes[a:b])
+        best, together = _features(segments, b - a, model.scale, model.offset)
+        scores.append(float(1 / (1 + np.exp(-np.dot(model.coefficients, (1.0, best, together))))))
+        chance = model.offset + np.log(max(b - a, 1))
+        passages.append([{"first_word": s, "last_word": e - 1, "score": v}
+                         for s, e, v in segments if model.scale * v > chance])
+    return scores, passages
+
+
 def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     """Probability that each document is toxic, with its toxic passages.
 
@@ -182,22 +196,26 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct([("first_word", pa.int64()), ("last_word", pa.int64()), ("score", pa.float64())]))
         for batch in batches:
             for part in slices(batch):
-                words = word_scores(part.column("text"), model)
-                scores, passages = [], []
-                for a, b in zip(words.first, words.first[1:]):
-                    segments = maximal_segments(words.hashes[a:b])
-                    best, together = _features(segments, b - a, model.scale, model.offset)
-                    scores.append(1 / (1 + np.exp(-np.dot(model.coefficients, (1.0, best, together)))))
-                    chance = model.offset + np.log(max(b - a, 1))
-                    passages.append([{"first_word": s, "last_word": e - 1, "score": v}
-                                     for s, e, v in segments if model.scale * v > chance])
-                kind = pa.struct([("first_word", pa.int64()), ("last_word", pa.int64()), ("score", pa.float64())])
+                scores, passages = _judge(part.column("text"), model)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(scores, pa.float64()), pa.array(passages, pa.list_(kind))],
+                    [part.column("doc_id"), pa.array(scores, pa.float64()), pa.array(passages, kind)],
                     ["doc_id", "score", "passages"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
         score, f"doc_id {id_type}, score double, passages array<struct<first_word:long,last_word:long,score:double>>")
+
+
+def drop_toxic(docs: DataFrame, model: Model, threshold: float = 0.5) -> DataFrame:
+    """The documents whose probability of being toxic is below the threshold, with all their columns."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                scores, _ = _judge(part.column("text"), model)
+                yield part.filter(pa.array([s < threshold for s in scores], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
