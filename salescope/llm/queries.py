@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.llm import (
-    html_text, mixing, neighbours, ngram_join, resampling, secrets, sentencepiece_text, toxicity, vector_dedup,
+    html_text, language_model, mixing, neighbours, ngram_join, resampling, secrets, sentencepiece_text, toxicity, vector_dedup,
 )
 
 
@@ -70,3 +70,10 @@ def search_nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
 def link_similar_vectors(spark: SparkSession, base: str) -> DataFrame:
     """Components of embeddings of one label with a cosine of 0.98 or more."""
     return vector_dedup.link_vectors(read(spark, base, "embeddings"))
+
+
+def score_document_language(spark: SparkSession, base: str) -> DataFrame:
+    """Log10 probability of every document, by a language model learned outside a held-out seventh."""
+    held_out = F.coalesce(remainder("doc_id", 7) == 2, F.lit(False))
+    scored = language_model.score_texts(read(spark, base, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -61,12 +61,17 @@ def slices(batch: pa.RecordBatch, text: str = "text", limit: int = 1 << 23) -> I
             yield batch.slice(a, b - a)
 
 
-def hash_words(texts: pa.Array, space: np.ndarray = _SPACE, leading: int | None = None) -> Words:
-    """Hash every word of every text; a null text has no words.
+class Spans(NamedTuple):
+    """Where words lie in the bytes of all texts; text i has those from `first[i]` up to `first[i + 1]`."""
 
-    `space` marks the bytes that separate words; with `leading`, only that many first bytes of
-    each word are hashed.
-    """
+    data: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    first: np.ndarray
+
+
+def word_spans(texts: pa.Array, space: np.ndarray = _SPACE) -> Spans:
+    """Find every word of every text; a null text has no words, `space` marks the bytes between words."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     raw = texts.buffers()[2]
@@ -81,8 +86,19 @@ def hash_words(texts: pa.Array, space: np.ndarray = _SPACE, leading: int | None
     after[:-1] = inside
     after[bounds] = False
     ends = np.flatnonzero(inside & ~after[1:]) + 1
+    return Spans(data, starts, ends, np.searchsorted(starts, bounds))
+
+
+def hash_words(texts: pa.Array, space: np.ndarray = _SPACE, leading: int | None = None) -> Words:
+    """Hash every word of every text; with `leading`, only that many first bytes of each word."""
+    spans = word_spans(texts, space)
     if leading:
-        ends = np.minimum(ends, starts + leading)
+        spans = spans._replace(ends=np.minimum(spans.ends, spans.starts + leading))
+    return hash_spans(spans)
+
+
+def hash_spans(spans: Spans) -> Words:
+    data, starts, ends, first = spans
     hashes = np.empty(len(starts), np.uint64)
     up, down = _powers(_BASE, SPAN), _powers(pow(_BASE, -1, 1 << 64), SPAN)
     at = 0
@@ -98,7 +114,7 @@ def hash_words(texts: pa.Array, space: np.ndarray = _SPACE, leading: int | None
             a, b = starts[at:stop] - low, ends[at:stop] - low
             hashes[at:stop] = (sums[b] - sums[a]) * down[a]
         at = stop
-    return Words(mix(hashes), np.searchsorted(starts, bounds))
+    return Words(mix(hashes), first)
 
 
 def _long_word(data: np.ndarray) -> np.uint64:
