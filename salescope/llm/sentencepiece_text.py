@@ -1,7 +1,7 @@
 """Encode and decode documents with a SentencePiece piece table, word by word in a lattice.
 
-No piece crosses the start of a word or a line, so every distinct word is encoded once for the
-whole corpus.  Its substrings up to the longest piece are exploded and joined to the piece table;
+No piece mixes letters with other characters or crosses a line break or the space before a word, so
+every distinct word is encoded once for the whole corpus.  Its substrings up to the longest piece are exploded and joined to the piece table;
 the matches, grouped by word, are the edges of its lattice.  A fold over the edges then finds the
 path.  The tables read here hold merge ranks rather than probabilities (BPE), so each step of the
 fold joins the two neighbouring pieces with the best-ranked result, which gives the ids of the
@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
-WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
+# Runs of letters and runs of other characters, each with the spaces before it, and line breaks.
+WORD = re.compile(f"{SPACE}*[^\\W\\d_¹²³]+|{SPACE}*(?:(?![{SPACE}\n])[\\W\\d_¹²³])+|{SPACE}+|\n")
 BATCH_BYTES = 32 << 20
 # The fold's work grows with the square of a word; the library encodes longer ones in the batch.
 LONGEST_WORD = 60
@@ -36,7 +37,12 @@ aggregate(sequence(1, greatest(1, size(joins))), shiftleft(1L, length(word) + 1)
     array_min(filter(joins, e -> (cuts & e.ends) = e.ends and bit_count(cuts & e.inside) = 1)).inside, 0L))
 """
 _IDS = """
-flatten(transform(array_sort(filter(edges, e -> (cuts & e.ends) = e.ends and (cuts & e.inside) = 0)), e -> e.id))
+flatten(transform(
+  array_sort(transform(filter(edges, e -> (cuts & e.ends) = e.ends and (cuts & e.inside) = 0),
+                       e -> struct(e.first as first, e.id as id))),
+  e -> if(e.id is not null, array(e.id),
+          transform(sequence(1, length(hex(substring(word, e.first + 1, 1))), 2),
+                    i -> int(conv(substring(hex(substring(word, e.first + 1, 1)), i, 2), 16, 10)) + {first_byte}))))
 """
 
 
@@ -49,11 +55,15 @@ class Pieces(NamedTuple):
 
 
 def read_pieces(path: str) -> Pieces:
-    """Read a SentencePiece model file of the BPE kind with byte fallback."""
+    """Read a SentencePiece model file of the BPE kind with byte fallback, without text normalisation."""
     with open(path, "rb") as file:
         model = file.read()
     processor = SentencePieceProcessor(model_proto=model)
-    return Pieces(model, [processor.id_to_piece(i) for i in range(len(processor))], processor.piece_to_id("<0x00>"))
+    pieces = [processor.id_to_piece(i) for i in range(len(processor))]
+    text = [p for i, p in enumerate(pieces) if not (processor.is_byte(i) or processor.is_control(i) or processor.is_unknown(i))]
+    if crossing := [p for p in text if len(WORD.findall(p)) != 1]:
+        raise ValueError(f"pieces that cross words: {crossing[:5]}")
+    return Pieces(model, pieces, processor.piece_to_id("<0x00>"))
 
 
 def piece_table(spark: SparkSession, pieces: Pieces) -> DataFrame:
@@ -66,23 +76,23 @@ def piece_table(spark: SparkSession, pieces: Pieces) -> DataFrame:
 
 def encode_words(words: DataFrame, table: DataFrame, longest: int, first_byte: int) -> DataFrame:
     """Piece ids of distinct words: `word, ids`.  Characters without a piece become their UTF-8 bytes."""
-    spans = F.expr(
-        "flatten(transform(sequence(0, length(word) - 1), a -> "
-        f"transform(sequence(a + 1, least(a + {longest}, length(word))), b -> struct(a as first, b as last))))")
-    parts = words.select("word", F.explode(spans).alias("span")).select(
-        "word", "span.*", F.expr("substring(word, span.first + 1, span.last - span.first)").alias("piece"))
+    last = F.sequence(F.col("first") + 1, F.least(F.col("first") + longest, F.length("word")))
+    parts = (
+        words.select("word", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("first"))
+        .select("word", "first", F.explode(last).alias("last"))
+        .withColumn("piece", F.expr("substring(word, first + 1, last - first)"))
+    )
     single = F.col("last") - F.col("first") == 1
-    octets = F.expr(f"transform(sequence(1, length(hex(piece)), 2), i -> int(conv(substring(hex(piece), i, 2), 16, 10)) + {first_byte})")
     ends = F.expr("shiftleft(1L, first) | shiftleft(1L, last)").alias("ends")
     inside = F.expr("shiftleft(1L, last) - shiftleft(1L, first + 1)").alias("inside")
     found = parts.join(F.broadcast(table), "piece", "left").where(F.col("id").isNotNull() | single)
-    edge = F.struct("first", ends, inside, F.when(F.col("id").isNull(), octets).otherwise(F.array("id")).alias("id"))
+    edge = F.struct("rank", "first", ends, inside, "id")
     return (
-        found.groupBy("word")
-        .agg(F.collect_list(edge).alias("edges"),
-             F.collect_list(F.when(~single, F.struct("rank", "first", ends, inside))).alias("joins"))
+        found.withColumn("rank", F.when(~single, F.col("rank")))
+        .groupBy("word").agg(F.collect_list(edge).alias("edges"))
+        .withColumn("joins", F.filter("edges", lambda e: e.rank.isNotNull()))
         .select("edges", "word", F.expr(_PATH).alias("cuts"))
-        .select("word", F.expr(_IDS).alias("ids"))
+        .select("word", F.expr(_IDS.format(first_byte=first_byte)).alias("ids"))
     )
 
 
@@ -115,12 +125,16 @@ def encode_documents(docs: DataFrame, pieces: Pieces) -> DataFrame:
         processor = SentencePieceProcessor(model_proto=model)
         found = []
         for text in table["text"]:
-            parts = []
-            for word in _split(text.as_py()):
-                at = place.get(word)
+            words = _split(text.as_py())
+            at = np.fromiter((place.get(w, -1) for w in words), np.int64, len(words))
+            if (at >= 0).all():
+                length = first[at + 1] - first[at]
+                found.append(flat[np.repeat(first[at] - np.cumsum(length) + length, length) + np.arange(length.sum())])
+            else:
                 # A line break in front keeps the library from adding a space of its own.
-                parts.append(flat[first[at] : first[at + 1]] if at is not None else np.array(processor.encode("\n" + word)[2:], np.int32))
-            found.append(np.concatenate(parts) if parts else np.zeros(0, np.int32))
+                found.append(np.concatenate([
+                    flat[first[i] : first[i + 1]] if i >= 0 else np.array(processor.encode("\n" + w)[2:], np.int32)
+                    for i, w in zip(at, words)]))
         offsets = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
         values = np.concatenate([np.zeros(0, np.int32), *found]).astype(np.int32)
         return pa.table({"doc_id": table["doc_id"], "n_pieces": pa.array(np.diff(offsets).astype(np.int64)),
