@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from salescope.llm.textops import Spans, hash_spans, slices, word_spans
 from salescope.session import checkpoint_dir
 
-BATCH_BYTES = 32 << 20
+BATCH_BYTES = 24 << 20
 END = np.uint64(0x5851F42D4C957F2D)
 GROUPS = 16
 DISCOUNT = 0.7
@@ -126,9 +126,15 @@ def _count_letters(docs: DataFrame) -> np.ndarray:
     return counts.reshape(256 * GROUPS, 256)
 
 
-def _tokens(table: pa.Table) -> tuple[np.ndarray, np.ndarray, Spans]:
+def _parts(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The table in runs of rows with little text, so that working arrays stay small."""
+    for batch in table.to_batches():
+        yield from slices(batch)
+
+
+def _tokens(table: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, Spans]:
     """Hashes of all words, with an end after each text; the text of each; where the words lie."""
-    spans = word_spans(table["text"].combine_chunks())
+    spans = word_spans(table["text"])
     words = hash_spans(spans)
     hashes = np.insert(words.hashes, words.first[1:], END)
     return hashes, np.repeat(np.arange(len(table)), np.diff(words.first) + 1), spans
@@ -153,16 +159,21 @@ def score_texts(docs: DataFrame, learn: Column, seed: int = 0) -> DataFrame:
                           F.pmod(F.xxhash64("doc_id", "text"), F.lit(total // BATCH_BYTES + 1)).alias("batch"))
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
-        hashes, owners, spans = _tokens(table)
-        learned = table["learn"].to_numpy()[owners]
-        distinct, place = np.unique(hashes, return_inverse=True)
-        own, first = np.unique(hash_spans(spans).hashes, return_index=True)
-        cells, word = _letters(spans, first)
-        spelling = np.full(len(distinct), log_letters[0])
-        spelling[np.searchsorted(distinct, own)] = np.bincount(word, log_letters[cells], len(first))
+        found = []
+        for part in _parts(table):
+            hashes, owners, spans = _tokens(part)
+            learned = part["learn"].to_numpy(zero_copy_only=False)[owners]
+            distinct, place = np.unique(hashes, return_inverse=True)
+            own, first = np.unique(hash_spans(spans).hashes, return_index=True)
+            cells, word = _letters(spans, first)
+            spelling = np.full(len(distinct), log_letters[0], np.float64)
+            spelling[np.searchsorted(distinct, own)] = np.bincount(word, log_letters[cells], len(first))
+            found.append((distinct, np.bincount(place, learned, len(distinct)), spelling))
+        words, n, spelling = (np.concatenate(x) for x in zip(*found))
+        distinct, first, place = np.unique(words, return_index=True, return_inverse=True)
         return pa.table({
             "batch": np.full(len(distinct), key[0].as_py(), np.int64), "word": distinct.view(np.int64),
-            "n": np.bincount(place, learned, len(distinct)).astype(np.int64), "spelling": spelling.astype(np.float64)})
+            "n": np.bincount(place, n, len(distinct)).astype(np.int64), "spelling": spelling[first]})
 
     def sit(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
@@ -189,12 +200,16 @@ def score_texts(docs: DataFrame, learn: Column, seed: int = 0) -> DataFrame:
     answers = seated.select("word", "n", known.alias("chance"), F.explode("batches").alias("batch"))
 
     def score(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
-        hashes, owners, _ = _tokens(table)
         words = answers["word"].to_numpy().view(np.uint64)
         order = np.argsort(words)
-        place = order[np.searchsorted(words, hashes, sorter=order)]
-        n = answers["n"].to_numpy()[place]
-        chance = np.where(n > 0, answers["chance"].to_numpy()[place], unknown)
+        counts, chances = answers["n"].to_numpy()[order], answers["chance"].to_numpy()[order]
+        return pa.Table.from_batches([_score(part, words[order], counts, chances) for part in _parts(table)])
+
+    def _score(table: pa.RecordBatch, words: np.ndarray, counts: np.ndarray, chances: np.ndarray) -> pa.RecordBatch:
+        hashes, owners, _ = _tokens(table)
+        place = np.searchsorted(words, hashes)
+        n = counts[place]
+        chance = np.where(n > 0, chances[place], unknown)
         place = np.where(n > 0, place, len(words))
         first = np.searchsorted(owners, np.arange(len(table)))
         # Earlier tokens of the text, those of them that are the same word, and its distinct words so far.
@@ -211,7 +226,7 @@ def score_texts(docs: DataFrame, learn: Column, seed: int = 0) -> DataFrame:
         chance = (own + (DOCUMENT_STRENGTH + DOCUMENT_DISCOUNT * distinct) * chance) / (DOCUMENT_STRENGTH + earlier)
         base = np.log10((n + 1) / (tokens + distinct_words + 1))
         add = lambda values: np.bincount(owners, values, len(table))
-        return pa.table({
+        return pa.RecordBatch.from_pydict({
             "doc_id": table["doc_id"], "n_tokens": add(None).astype(np.int64), "n_known": add(n > 0).astype(np.int64),
             "train_tokens": np.full(len(table), tokens, np.int64), "base_score": add(base), "score": add(np.log10(chance))})
 

@@ -21,6 +21,7 @@ from salescope.session import checkpoint_dir
 BUCKETS = 1 << 16
 LENGTHS = (1, 2)
 PRIOR = 4 * BUCKETS
+TARGET_DOCUMENTS = 20_000
 BINS = 1000
 FEW = 10_000
 
@@ -107,11 +108,13 @@ def largest(rows: DataFrame, column: str, k: int) -> DataFrame:
             return rows.where(value > high).unionByName(edge)
 
 
-def resample(docs: DataFrame, labels: DataFrame, share: float | None = None) -> DataFrame:
+def resample(
+    docs: DataFrame, labels: DataFrame, share: float | None = None, target_documents: int = TARGET_DOCUMENTS
+) -> DataFrame:
     """Draw documents like the good ones: `doc_id, log_weight, key`, the largest keys.
 
-    `docs` has `doc_id, text`; `labels` has `doc_id, quality`, and documents labelled 1 are the
-    target.  `share` of the documents are drawn; by default the share of labels that are 1.  The
+    `docs` has `doc_id, text`; `labels` has `doc_id, quality`, and up to `target_documents` of the
+    documents labelled 1, chosen by a hash, are the target.  `share` of the documents are drawn; by default the share of labels that are 1.  The
     raw model and all weights use every document.  Null and empty texts have weight 1.  The noise
     is a hash of id and text, so the same rows give the same draw.  Without labels of 1 nothing
     tells documents apart, and the draw is uniform.
@@ -120,7 +123,8 @@ def resample(docs: DataFrame, labels: DataFrame, share: float | None = None) ->
     judged = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     if share is None:
         share = judged.agg(F.avg("quality")).first()[0] or 1.0
-    good = docs.select("doc_id", "text").join(judged.where("quality = 1").select("doc_id"), "doc_id")
+    chosen = judged.where("quality = 1").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(target_documents)
+    good = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     target, raw = count_grams(good), count_grams(docs)
     scored = weigh(docs, target if target.any() else raw, raw)
     scored = scored.select("doc_id", "log_weight", (F.col("log_weight") + F.col("noise")).alias("key")).checkpoint()

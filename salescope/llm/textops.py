@@ -51,7 +51,7 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def slices(batch: pa.RecordBatch, text: str = "text", limit: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, text: str = "text", limit: int = 1 << 21) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows with about `limit` bytes of text (a longer text stands alone)."""
     sizes = np.asarray(pc.binary_length(batch.column(text)).fill_null(0)).astype(np.int64)
     run = (np.cumsum(sizes) - sizes) // limit * len(sizes) + np.arange(len(sizes)) // 16384
