@@ -9,7 +9,7 @@ from salescope.functions import sqltext as S
 from salescope.jobs.quality import _DIST_CLEAN
 from salescope.plans import feed_analyses as FA
 from salescope.plans import models as M
-from salescope.session import new_run_folder
+from salescope.session import lasting_folder
 from salescope.sources.tables import SalesTables, table_path
 from salescope.streaming import order_streams as ST
 from salescope.streaming import storage
@@ -22,7 +22,7 @@ from salescope.streaming.upsert import KeyedLatestTable, feed_batches_by_year
 def upsert_current_orders(spark: SparkSession, base: str) -> DataFrame:
     """Merge the order feed, one loaded_at year at a time, into a persistent current-orders table."""
     t = SalesTables(spark, base)
-    table = KeyedLatestTable(spark, new_run_folder(spark, "upsert_current_orders"), schemas.SALES_ORDERS)
+    table = KeyedLatestTable(spark, lasting_folder(spark, "upsert_current_orders", base), schemas.SALES_ORDERS)
     return table.merge_all(feed_batches_by_year(t.sales_orders))
 
 
@@ -34,7 +34,7 @@ def _order_feed(spark: SparkSession, base: str) -> DataFrame:
 def stream_fct_sales(spark: SparkSession, base: str) -> DataFrame:
     """Run the fact-table stream over every feed file present, then read its sink."""
     t = SalesTables(spark, base)
-    folder = new_run_folder(spark, "stream_fct_sales")
+    folder = lasting_folder(spark, "stream_fct_sales", base)
     query = ST.start_fct_sales_stream(_order_feed(spark, base), t.reps, t.products, f"{folder}/sink", f"{folder}/checkpoint")
     query.awaitTermination()
     return ST.read_fct_sales_sink(spark, f"{folder}/sink", t.reps, t.products)
@@ -42,7 +42,7 @@ def stream_fct_sales(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_monthly_completed_revenue(spark: SparkSession, base: str) -> DataFrame:
     """Run the monthly completed revenue stream over every feed file present, then read its table."""
-    folder = new_run_folder(spark, "stream_monthly_completed_revenue")
+    folder = lasting_folder(spark, "stream_monthly_completed_revenue", base)
     query = ST.start_monthly_completed_stream(_order_feed(spark, base), f"{folder}/sink", f"{folder}/checkpoint")
     query.awaitTermination()
     return ST.read_monthly_completed(spark, f"{folder}/sink")

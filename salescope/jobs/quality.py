@@ -15,7 +15,7 @@ from salescope.plans import checks as CK
 from salescope.plans import models as M
 from salescope.session import new_run_folder
 from salescope.sources.sinks import observed, write_and_report, write_counts, write_parquet
-from salescope.sources.tables import SalesTables
+from salescope.sources.tables import SalesTables, read_stored
 
 log = logging.getLogger("salescope")
 
@@ -68,7 +68,7 @@ ORDER_FILLS = {"revenue": 0, "region": "Unknown", "days_to_ship": 0, "coupon": "
 
 def clean_column_names(spark: SparkSession, base: str) -> DataFrame:
     """Standard lower-case names for the distributor export's columns."""
-    return CL.column_name_map(SalesTables(spark, base).distributor_orders)
+    return CL.column_name_map(read_stored(spark, base, "distributor_orders"))
 
 
 def clean_text_column(spark: SparkSession, base: str) -> DataFrame:

@@ -265,7 +265,7 @@ def run_clean_pipeline(df: DataFrame, config: Mapping[str, Any], observations: d
     """Apply the configured steps in fixed order; later steps use the cleaned names.
 
     Keys: clean_column_names (bool), text_columns, currency_cols, pct_cols,
-    date_cols (column → strftime format or None), date_parts_col, fill_nulls,
+    date_cols (column → strftime format or None, or a list of columns), date_parts_col, fill_nulls,
     required_cols, dedup_key (a list of key columns, or "all" for whole-row
     dedup) with dedup_keep and dedup_order_by.  ``observations`` receives the
     counting steps' observations by name.
@@ -282,7 +282,8 @@ def run_clean_pipeline(df: DataFrame, config: Mapping[str, Any], observations: d
         df = fix_currency_columns(df, config["currency_cols"])
     if config.get("pct_cols"):
         df = fix_percentage_columns(df, config["pct_cols"])
-    for col, fmt in (config.get("date_cols") or {}).items():
+    dates = config.get("date_cols") or {}
+    for col, fmt in (dates if isinstance(dates, Mapping) else dict.fromkeys(dates)).items():
         obs[f"unparsed_{col}"] = Observation(f"unparsed_{col}")
         df = fix_date_column(df, col, fmt, obs[f"unparsed_{col}"])
     if config.get("date_parts_col"):

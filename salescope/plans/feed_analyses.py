@@ -124,9 +124,9 @@ def distributor_sales_by_month(export: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_distinct("order_ref").alias("order_refs"),
-            F.round(F.sum(F.col("net_total").cast("decimal(38,6)")), 2).cast("decimal(38,2)").alias("net_total"),
+            F.round(F.sum(F.col("net_total").try_cast("decimal(38,6)")), 2).cast("decimal(38,2)").alias("net_total"),
             C.ratio_half_up(
-                F.sum(F.col("discount").cast("decimal(38,8)")), F.count("discount"), 4
+                F.sum(F.col("discount").try_cast("decimal(38,8)")), F.count("discount"), 4
             ).cast("decimal(20,4)").alias("avg_discount"),
         )
         .orderBy("period", "ship_status")

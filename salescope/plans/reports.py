@@ -397,7 +397,8 @@ def generic_report(
     raw_path = f"{target}/{sheet_folder_name('Raw Data')}"
     picked.write.mode("errorifexists").parquet(raw_path)
     raw = spark.read.parquet(raw_path)
-    kpis = kpi_table(raw.withColumnRenamed(amount, "revenue").withColumnRenamed(status, "status"), completed=False)
+    others = [c for c in raw.columns if c not in {"revenue", "status"}]
+    kpis = kpi_table(raw.select(*others, F.col(amount).alias("revenue"), F.col(status).alias("status")), completed=False)
     kpis.write.mode("errorifexists").parquet(f"{target}/{sheet_folder_name('Executive Summary')}")
     summary_path = f"{target}/{sheet_folder_name('Summary')}"
     group_summary(raw, [category], amount, id_col).write.mode("errorifexists").parquet(summary_path)

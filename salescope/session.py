@@ -9,6 +9,7 @@ master is local (tests, laptops).
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import tempfile
 import uuid
 
@@ -72,6 +73,11 @@ def output_root(spark: SparkSession) -> str:
     return checkpoint_dir(spark).rstrip("/") + "/salescope-tables"
 
 
+def lasting_folder(spark: SparkSession, job_name: str, source: str) -> str:
+    """The folder where a job keeps its table and progress for one source location."""
+    return f"{output_root(spark)}/{job_name}/{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
 def new_run_folder(spark: SparkSession, job_name: str) -> str:
     """A folder no earlier run used, so writes never replace older output."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")

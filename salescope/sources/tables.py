@@ -1,8 +1,8 @@
 """Reading the raw sales tables.
 
 Each table is a Parquet file or folder named ``<name>.parquet`` under a base
-location.  Tables are read lazily with their declared schema, so Catalyst
-prunes columns and pushes filters into the scan.
+location.  Tables are read lazily by column name, so Catalyst prunes columns
+and pushes filters into the scan.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salescope import schemas
+from salescope.operators.cleaning import clean_column_names
 from salescope.operators.versions import current_orders
 
 
@@ -22,8 +23,22 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """One raw table, read with its declared schema."""
-    return spark.read.schema(schemas.RAW_TABLES[name]).parquet(table_path(base, name))
+    """One raw table with its declared columns; a column that is not stored is an error.
+
+    The distributor export comes with headers as typed, so its stored names are standardised first.
+    """
+    stored = read_stored(spark, base, name)
+    if name == "distributor_orders":
+        stored = clean_column_names(stored)
+    declared = schemas.RAW_TABLES[name].fieldNames()
+    if missing := [c for c in declared if c not in stored.columns]:
+        raise ValueError(f"table {name} lacks the columns {missing}; it has {stored.columns}")
+    return stored.select(*declared)
+
+
+def read_stored(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """One raw table exactly as stored."""
+    return spark.read.parquet(table_path(base, name))
 
 
 CURRENT_ORDERS_CONF = "spark.salescope.currentOrdersPath"

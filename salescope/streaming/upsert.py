@@ -171,15 +171,17 @@ class KeyedLatestTable:
 def feed_batches_by_year(feed: DataFrame, column: str = "loaded_at") -> list[tuple[str, DataFrame]]:
     """Split a feed into loaded_at-ordered batches, one per calendar year of ``column``.
 
-    Only the first and last year reach the driver; each batch is a range
-    filter that reaches the Parquet scan.
+    A batch is named by its year, row count and a checksum of its rows, so a year that has grown
+    since an earlier merge is a new batch.  Only those few values reach the driver; each batch is a
+    range filter that reaches the Parquet scan.
     """
-    bounds = feed.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return []
+    year = F.year(column)
+    contents = feed.where(F.col(column).isNotNull()).groupBy(year.alias("year")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.pmod(F.xxhash64(*feed.columns), F.lit(1 << 31))).alias("sum")
+    )
     out = []
-    for year in range(bounds["lo"].year, bounds["hi"].year + 1):
-        lo = _dt.datetime(year, 1, 1)
-        hi = _dt.datetime(year + 1, 1, 1)
-        out.append((f"{year}", feed.where((F.col(column) >= F.lit(lo)) & (F.col(column) < F.lit(hi)))))
+    for row in sorted(contents.collect()):
+        lo, hi = _dt.datetime(row.year, 1, 1), _dt.datetime(row.year + 1, 1, 1)
+        inside = feed.where((F.col(column) >= F.lit(lo)) & (F.col(column) < F.lit(hi)))
+        out.append((f"{row.year}-{row.n}-{row['sum']:x}", inside))
     return out

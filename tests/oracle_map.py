@@ -49,7 +49,6 @@ ORACLES = {
     "top_customers_by_rep": RA.TOP_CUSTOMERS_BY_REP_SQL,
     "region_moving_average": TA.REGION_MOVING_AVERAGE_SQL,
     "supplier_risk": PA.SUPPLIER_RISK_SQL,
-    "customer_loyalty": CA.CUSTOMER_LOYALTY_SQL,
     "rep_scorecard": RA.REP_SCORECARD_SQL,
     "second_highest_salary": RA.SECOND_HIGHEST_SALARY_SQL,
     "unique_check": CK.UNIQUE_PRODUCT_NAME_SQL,
