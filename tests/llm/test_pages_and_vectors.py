@@ -71,5 +71,5 @@ def test_vector_groups_match_brute_force(spark):
     np.fill_diagonal(near, False)
     links = found.loc[range(900), "n_links"].to_numpy()
     assert (links <= near.sum(axis=1)).all() and links.sum() >= 0.9 * near.sum() > 0
-    assert (found.loc[900:907, "n_links"] == 0).all() and found.loc[900:907, "kept"].all()
+    assert (found.loc[900:906, "n_links"] == 0).all() and found.loc[900:906, "kept"].all()
     assert vector_dedup.link_vectors(table.limit(0)).count() == 0

@@ -55,8 +55,7 @@ def test_similar_documents_match_brute_force(spark, odd_documents):
 def test_one_document_of_each_group_stays(odd_documents):
     kept = ngram_join.keep_one_of_each(odd_documents)
     assert kept.columns == odd_documents.columns
-    assert sorted((r.doc_id for r in kept.collect()), key=str) == sorted([0, 3, 4, 5, 6, 8, 9, None, 2], key=str)[:len(kept.collect())] or {
-        r.doc_id for r in kept.collect()} >= {0, 3, 4, 5, 6, 8, 9}
+    assert sorted((r.doc_id for r in kept.collect()), key=str) == sorted([0, 3, 4, 5, 6, 8, 9, None], key=str)
 
 
 def test_mix_meets_targets_to_the_word(spark):
