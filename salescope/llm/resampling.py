@@ -60,10 +60,11 @@ def weigh(docs: DataFrame, target: np.ndarray, raw: np.ndarray) -> DataFrame:
     """Adds to `doc_id, text` documents their `log_weight`, target against raw, and drops the text.
 
     Buckets are smoothed towards the raw model, so what the target never shows costs little when
-    it is rare everywhere.  A text without words has weight 1.
+    it is rare everywhere; the raw model counts for at most as much as the target's own n-grams.  A text without words has weight 1.
     """
     base = (raw + 0.5) / (raw + 0.5).sum()
-    ratio = np.log((target + PRIOR * base) / (target.sum() + PRIOR)) - np.log(base)
+    prior = min(PRIOR, max(1, target.sum()))
+    ratio = np.log((target + prior * base) / (target.sum() + prior)) - np.log(base)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
