@@ -491,7 +491,7 @@ FROM yy LEFT JOIN br ON yy.year = br.year LEFT JOIN bg ON yy.year = bg.year""")
 def rep_scorecard(orders: DataFrame, reps: DataFrame, year: int = 2024) -> DataFrame:
     """Yearly scorecard per (rep name, quota): totals, rates, best month, second-half trend, grade.
 
-    Everything derives from one pass over the year's orders: a (rep, quota)
+    Everything derives from the year's orders: a (rep, quota)
     aggregate for the totals and a (rep name, month) aggregate for best month
     and trend; both are small and are joined by rep name.
     """

@@ -3,8 +3,8 @@
 Every series is first aggregated to (group, month) rows, a size bounded by
 the number of groups times the months in the data; window functions (LAG,
 running sums, moving averages, ranks) only ever run over those aggregates.
-Year and date filters are half-open ranges on ``order_date`` so they reach
-the Parquet scan.
+Year and date filters are half-open ranges on ``order_date``; they reach the
+Parquet scan where a maintained current-orders table is read.
 """
 
 from __future__ import annotations
