@@ -7,13 +7,15 @@ path.  The tables read here hold merge ranks rather than probabilities (BPE), so
 fold joins the two neighbouring pieces with the best-ranked result, which gives the ids of the
 SentencePiece library itself.
 
-Documents are dealt into batches of bounded size; each batch asks for its distinct words and gets
-their ids back.
+Neighbouring documents are packed into chunks of bounded size, compressed; each chunk asks for its
+distinct words by number and gets their ids back.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,17 +24,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from salescope.llm.textops import slices
+
 SPACE = "▁"
 # Runs of letters and runs of other characters, each with the spaces before it, and line breaks.
 WORD = re.compile(f"{SPACE}*[^\\W\\d_¹²³]+|{SPACE}*(?:(?![{SPACE}\n])[\\W\\d_¹²³])+|{SPACE}+|\n")
-BATCH_BYTES = 8 << 20
-# The fold's work grows with the square of a word; the library encodes longer ones in the batch.
+CHUNK_BYTES = 24 << 20
+# The fold's work grows with the square of a word; the library encodes longer ones in the chunk.
 LONGEST_WORD = 60
 
 # The boundaries between a word's pieces are the bits of one number, `cuts`; an edge has the bits of
 # its ends and of the places inside.  An edge with one cut inside joins two neighbours.
 _PATH = """
-aggregate(sequence(1, greatest(1, size(joins))), shiftleft(1L, length(word) + 1) - 1, (cuts, step) ->
+aggregate(sequence(1, greatest(1, least(size(joins), length(word) - 1))), shiftleft(1L, length(word) + 1) - 1, (cuts, step) ->
   cuts & ~coalesce(
     array_min(filter(joins, e -> (cuts & e.ends) = e.ends and bit_count(cuts & e.inside) = 1)).inside, 0L))
 """
@@ -100,52 +104,82 @@ def _split(text: str | None) -> list[str]:
     return WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per chunk of documents: `chunk` (a hash of what it holds) and `docs`, compressed."""
+    for batch in batches:
+        for part in slices(batch, limit=CHUNK_BYTES):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as out:
+                out.write_batch(part)
+            docs = sink.getvalue().to_pybytes()
+            chunk = int.from_bytes(hashlib.blake2b(docs, digest_size=8).digest(), "little", signed=True)
+            yield pa.RecordBatch.from_pydict({"chunk": [chunk], "docs": [docs]})
+
+
+def _unpack(chunks: pa.Table) -> tuple[pa.ChunkedArray, list[str], list[np.ndarray]]:
+    """Document ids, the distinct words in alphabetical order, and each document as numbers of words."""
+    docs = pa.concat_tables(pa.ipc.open_stream(d.as_buffer()).read_all() for d in chunks["docs"])
+    number: dict[str, int] = {}
+    found = []
+    for text in docs["text"]:
+        words = _split(text.as_py())
+        found.append(np.fromiter((number.setdefault(w, len(number)) for w in words), np.int32, len(words)))
+    words = sorted(number)
+    place = np.empty(len(words), np.int32)
+    place[[number[w] for w in words]] = np.arange(len(words))
+    return docs["doc_id"], words, [place[x] for x in found]
+
+
 def encode_documents(docs: DataFrame, pieces: Pieces) -> DataFrame:
     """Piece ids of every document: `doc_id, n_pieces, ids`.
 
     `docs` has `doc_id, text`; other columns are ignored.  Every input row gives one row, repeated
     rows too; a null or empty text has no ids.  `decode_documents` restores the texts.
     """
+    spark = docs.sparkSession
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    batches = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(total // BATCH_BYTES + 1)).alias("batch"))
+    chunks = docs.select("doc_id", "text").mapInArrow(_pack, "chunk long, docs binary")
     model = pieces.model
 
-    def words(key: tuple, table: pa.Table) -> pa.Table:
-        distinct: set[str] = set()
-        for text in table["text"]:
-            distinct.update(_split(text.as_py()))
-        found = [w for w in distinct if len(w) <= LONGEST_WORD]
-        return pa.table({"batch": pa.array([key[0].as_py()] * len(found), pa.int64()), "word": pa.array(found, pa.string())})
+    def ask(key: tuple, rows: pa.Table) -> pa.Table:
+        _, words, _ = _unpack(rows)
+        asked = [i for i, w in enumerate(words) if len(w) <= LONGEST_WORD]
+        return pa.table({"chunk": pa.array([key[0].as_py()] * len(asked), pa.int64()), "number": pa.array(asked, pa.int32()),
+                         "word": pa.array([words[i] for i in asked], pa.string())})
 
-    def assemble(key: tuple, table: pa.Table, known: pa.Table) -> pa.Table:
-        place = {w: i for i, w in enumerate(known["word"].to_pylist())}
+    def assemble(key: tuple, rows: pa.Table, known: pa.Table) -> pa.Table:
+        doc_ids, words, texts = _unpack(rows)
         ids = known["ids"].combine_chunks()
-        first, flat = ids.offsets.to_numpy(), ids.values.to_numpy()
+        first, length = np.full(len(words), -1, np.int64), np.zeros(len(words), np.int64)
+        numbers = known["number"].to_numpy()
+        first[numbers], length[numbers] = ids.offsets.to_numpy()[:-1], np.diff(ids.offsets.to_numpy())
         processor = SentencePieceProcessor(model_proto=model)
+        flat, end = [ids.values.to_numpy()], len(ids.values)
+        for i in np.flatnonzero(first < 0):
+            # A line break in front keeps the library from adding a space of its own.
+            own = np.array(processor.encode("\n" + words[i])[2:], np.int32)
+            first[i], length[i] = end, len(own)
+            flat.append(own)
+            end += len(own)
+        flat = np.concatenate(flat)
         found = []
-        for text in table["text"]:
-            words = _split(text.as_py())
-            at = np.fromiter((place.get(w, -1) for w in words), np.int64, len(words))
-            if (at >= 0).all():
-                length = first[at + 1] - first[at]
-                found.append(flat[np.repeat(first[at] - np.cumsum(length) + length, length) + np.arange(length.sum())])
-            else:
-                # A line break in front keeps the library from adding a space of its own.
-                found.append(np.concatenate([
-                    flat[first[i] : first[i + 1]] if i >= 0 else np.array(processor.encode("\n" + w)[2:], np.int32)
-                    for i, w in zip(at, words)]))
+        for text in texts:
+            n = length[text]
+            found.append(flat[np.repeat(first[text] - np.cumsum(n) + n, n) + np.arange(n.sum())])
         offsets = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
         values = np.concatenate([np.zeros(0, np.int32), *found]).astype(np.int32)
-        return pa.table({"doc_id": table["doc_id"], "n_pieces": pa.array(np.diff(offsets).astype(np.int64)),
+        return pa.table({"doc_id": doc_ids, "n_pieces": pa.array(np.diff(offsets).astype(np.int64)),
                          "ids": pa.ListArray.from_arrays(offsets, pa.array(values))})
 
-    asked = batches.groupBy("batch").applyInArrow(words, "batch long, word string")
-    asked = asked.groupBy("word").agg(F.collect_list("batch").alias("batches"))
-    table = piece_table(docs.sparkSession, pieces)
-    encoded = encode_words(asked, table, max(map(len, pieces.pieces)), pieces.first_byte)
-    answers = asked.join(encoded, "word").select(F.explode("batches").alias("batch"), "word", "ids")
-    return batches.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(
+    # A given number of partitions stays as it is: words take little room here, their lattices much.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    asked = chunks.groupBy("chunk").applyInArrow(ask, "chunk long, number int, word string").repartition(partitions, "word")
+    # Taking every column into the grouping lets both uses of `asked` share one shuffle.
+    words = asked.groupBy("word").agg(F.min("chunk").alias("chunk"), F.min("number").alias("number")).where(
+        "chunk is not null and number is not null")
+    encoded = encode_words(words, piece_table(spark, pieces), max(map(len, pieces.pieces)), pieces.first_byte)
+    answers = asked.join(encoded, "word").select("chunk", "number", "ids")
+    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         assemble, f"doc_id {id_type}, n_pieces long, ids array<int>")
 
 
