@@ -29,7 +29,7 @@ from salescope.llm.textops import slices
 SPACE = "▁"
 # Runs of letters and runs of other characters, each with the spaces before it, and line breaks.
 WORD = re.compile(f"{SPACE}*[^\\W\\d_¹²³]+|{SPACE}*(?:(?![{SPACE}\n])[\\W\\d_¹²³])+|{SPACE}+|\n")
-CHUNK_BYTES = 24 << 20
+CHUNK_BYTES = 12 << 20
 # The fold's work grows with the square of a word; the library encodes longer ones in the chunk.
 LONGEST_WORD = 60
 
