@@ -70,6 +70,16 @@ def mean_half_up(c: str | Column, places: int = 2, dtype: str = MONEY_TOTAL) ->
     return ratio_half_up(F.sum(c), F.count(c), places).cast(dtype)
 
 
+def wide_mean(c: str | Column, places: int) -> Column:
+    """Aggregate: like ``mean_half_up`` for decimals of any size, whose sum may pass 10**20.
+
+    The whole part and the rest of the division are taken apart, so neither is rounded early.
+    """
+    total, n = F.sum(col_(c)), F.count(col_(c)).cast("decimal(20,0)")
+    rest = total % F.nullif(n, F.lit(0))
+    return F.try_divide(total - rest, n) + ratio_half_up(rest, n, places)
+
+
 def money_sum(c: str | Column) -> Column:
     return F.sum(col_(c)).cast(MONEY_TOTAL)
 

@@ -8,10 +8,13 @@ rows, so the number of scans does not grow with the number of columns.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, StringType, TimestampType, TimestampNTZType
+from pyspark.sql.types import (
+    DateType, DecimalType, DoubleType, FloatType, NumericType, StringType, TimestampNTZType, TimestampType,
+)
 
 from salescope.functions import columns as C
 from salescope.operators.quantiles import quantiles_of
@@ -75,21 +78,26 @@ def duplicate_count(df: DataFrame) -> DataFrame:
 def numeric_summary(df: DataFrame, cols: Sequence[str] | None = None, exact_quartiles: bool = True) -> DataFrame:
     """count, mean, std, min, p25, p50, p75, max per numeric column, 2 places half-up.
 
-    Values are unpivoted into one long column so moments and quartiles for
-    all columns come from one aggregation and one ranking pass.  Quartiles
-    are exact by default; ``exact_quartiles=False`` takes them from sketches (one
-    aggregation, no sort), for columns with very many distinct values.
+    Whole numbers and decimals are summed and interpolated exactly, floating-point
+    columns as doubles; only results are rounded.  NULL and NaN count as missing.
+    Quartiles are exact by default; ``exact_quartiles=False`` takes them from sketches
+    (one aggregation, no sort), for columns with very many distinct values.
     """
     cols = list(cols) if cols else [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
-    exact = df.select(*[F.col(c).cast("decimal(38,2)").alias(c) for c in cols])
-    long = exact.unpivot([], cols, "column_name", "v")
+    floating = [c for c in cols if isinstance(df.schema[c].dataType, (FloatType, DoubleType))]
+    exact = [c for c in cols if c not in floating]
+    scale = max([2, *(t.scale for c in exact if isinstance(t := df.schema[c].dataType, DecimalType))])
+    values = df.select(
+        *[F.col(c).cast(f"decimal(38,{scale})").alias(c) for c in exact],
+        *[F.when(~F.isnan(c), F.col(c).cast("double")).alias(c) for c in floating],
+    )
     # One global aggregate keeps a row per column even when there are no rows.
-    wide = exact.agg(
+    wide = values.agg(
         *[
             F.struct(
                 F.lit(c).alias("column_name"),
                 F.count(c).alias("count"),
-                C.ratio_half_up(F.sum(c), F.count(c), 2).cast("double").alias("mean"),
+                (F.round(F.avg(c), 2) if c in floating else C.wide_mean(c, 2)).cast("double").alias("mean"),
                 F.round(F.stddev_samp(F.col(c).cast("double")), 2).alias("std"),
                 F.round(F.min(c), 2).cast("double").alias("min"),
                 F.round(F.max(c), 2).cast("double").alias("max"),
@@ -98,19 +106,17 @@ def numeric_summary(df: DataFrame, cols: Sequence[str] | None = None, exact_quar
         ]
     )
     moments = wide.select(F.inline(F.array(*[F.col(f"_m{i}") for i in range(len(cols))])))
-    quarts = quantiles_of(long, "v", {"p25": 0.25, "p50": 0.5, "p75": 0.75}, ["column_name"], exact_quartiles).drop("n")
+    names = ("p25", "p50", "p75")
+    quarts = [
+        quantiles_of(values.unpivot([], part, "column_name", "v"), "v", dict(zip(names, (0.25, 0.5, 0.75))), ["column_name"], exact_quartiles)
+        .select("column_name", *[F.round(p, 2).cast("double").alias(p) for p in names])
+        for part in (exact, floating)
+        if part
+    ]
     order = F.array_position(F.array(*[F.lit(c) for c in cols]), F.col("column_name"))
     return (
-        moments.join(quarts, "column_name", "left")
-        .select(
-            "column_name",
-            "count",
-            "mean",
-            "std",
-            "min",
-            *[F.round(F.col(p), 2).cast("double").alias(p) for p in ("p25", "p50", "p75")],
-            "max",
-        )
+        moments.join(reduce(DataFrame.unionByName, quarts), "column_name", "left")
+        .select("column_name", "count", "mean", "std", "min", *names, "max")
         .orderBy(order)
     )
 

@@ -213,3 +213,26 @@ def test_decimal_quartiles_are_interpolated_exactly_before_rounding(spark):
     assert r.p50 == 11404.24  # 11404.235 rounds half-up
     r = numeric_summary(df.where("v < 0"), ["v"]).first()
     assert r.p50 == -0.02  # -0.015 rounds half away from zero
+
+
+def test_numeric_summary_of_small_doubles_wide_ids_and_nan(spark):
+    from decimal import Decimal
+
+    from salescope.operators.profiling import numeric_summary
+
+    wide = 9_000_000_000_000_000_000
+    rows = [(0.005, wide, Decimal("0.0044")), (0.0, wide + 2, Decimal("0.0050")), (float("nan"), None, None)] + [(None, wide + 1, None)] * 20
+    df = spark.createDataFrame(rows, "ratio double, id long, share decimal(10,4)")
+    got = {r.column_name: r for r in numeric_summary(df).collect()}
+    assert (got["ratio"]["count"], got["ratio"]["mean"], got["ratio"]["max"]) == (2, 0.0, 0.01)
+    assert (got["id"]["count"], got["id"]["mean"], got["id"]["p50"]) == (22, float(wide + 1), float(wide + 1))
+    assert (got["share"]["mean"], got["share"]["p50"]) == (0.0, 0.0)  # 0.0047; from cents it would be 0.01
+
+
+def test_quantiles_of_a_null_group_and_of_extreme_values(spark):
+    rows = [(None, v) for v in (-1e300, -2.0, 0.0, 1e-9, 5.0, float("inf"), float("nan"))] + [("a", -0.5), ("a", 0.5)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {(r.g, r.p): (r.n, r.value) for r in exact_quantiles(df, "v", [0.2, 0.5], ["g"]).collect()}
+    assert got[(None, 0.2)] == (6, -2.0)
+    assert got[(None, 0.5)] == (6, 5e-10)
+    assert got[("a", 0.5)] == (2, 0.0)
