@@ -54,6 +54,7 @@ from salescope.jobs.analyses import (
     supplier_risk,
     customer_loyalty,
     rep_scorecard,
+    second_by_position,
     second_highest_salary,
 )
 from salescope.jobs.quality import (
@@ -118,7 +119,9 @@ from salescope.jobs.reporting import (
     company_kpis,
     rep_summary,
     product_summary,
+    kpi_cards_by_region,
     rep_overview,
+    rep_overview_text,
     monthly_trend,
     group_summary,
     revenue_concentration,
@@ -193,6 +196,7 @@ __all__ = [
     "supplier_risk",
     "customer_loyalty",
     "rep_scorecard",
+    "second_by_position",
     "second_highest_salary",
     "log",
     "unique_check",
@@ -253,7 +257,9 @@ __all__ = [
     "company_kpis",
     "rep_summary",
     "product_summary",
+    "kpi_cards_by_region",
     "rep_overview",
+    "rep_overview_text",
     "monthly_trend",
     "group_summary",
     "revenue_concentration",

@@ -222,3 +222,8 @@ def rep_scorecard(spark: SparkSession, base: str) -> DataFrame:
 def second_highest_salary(spark: SparkSession, base: str) -> DataFrame:
     """The second-highest distinct base salary among reps."""
     return RA.second_highest_salary(SalesTables(spark, base).reps)
+
+
+def second_by_position(spark: SparkSession, base: str) -> DataFrame:
+    """The salary in second place from highest to lowest; a tied maximum is returned."""
+    return RA.value_at_position(SalesTables(spark, base).reps, "base_salary", 2, "second_highest_salary")

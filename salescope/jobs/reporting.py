@@ -53,6 +53,12 @@ def rep_overview(spark: SparkSession, base: str) -> DataFrame:
     return RP.rep_overview(_cur(t), t.reps)
 
 
+def rep_overview_text(spark: SparkSession, base: str) -> DataFrame:
+    """The rep overview as display strings for report sheets."""
+    t = SalesTables(spark, base)
+    return RP.rep_overview_text(_cur(t), t.reps)
+
+
 def monthly_trend(spark: SparkSession, base: str) -> DataFrame:
     """Revenue and orders per calendar month with a 'yyyy-MM' label."""
     return RP.monthly_trend(_cur(SalesTables(spark, base)))
@@ -94,6 +100,13 @@ def dashboard_tables(spark: SparkSession, base: str) -> DataFrame:
     return RP.dashboard_tables(fct)
 
 
+def kpi_cards_by_region(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue, completion and cancellation rates per order region and year."""
+    t = SalesTables(spark, base)
+    fct = M.fct_sales(M.stage_sales_orders(t.sales_orders), M.stage_reps(t.reps), M.stage_products(t.products))
+    return RP.kpi_cards_by_region(fct)
+
+
 # ------------------------------------------------------------------ chart data
 
 

@@ -629,6 +629,15 @@ def second_highest_salary(reps: DataFrame) -> DataFrame:
     return second_highest(reps, "base_salary", distinct=True, alias="second_highest_salary")
 
 
+def value_at_position(df: DataFrame, col: str, position: int, alias: str | None = None) -> DataFrame:
+    """The value at a 1-based position of ``col`` from highest to lowest, each as often as it occurs.
+
+    NULLs are left out; with fewer values than ``position`` there is no row.
+    """
+    values = df.where(F.col(col).isNotNull()).select(F.col(col).alias(alias or col))
+    return values.orderBy(F.desc(alias or col)).offset(position - 1).limit(1)
+
+
 SECOND_HIGHEST_SALARY_SQL = """
 SELECT max(base_salary) AS second_highest_salary FROM reps
 WHERE base_salary < (SELECT max(base_salary) FROM reps)"""

@@ -204,7 +204,7 @@ WHERE p.product_name IS NOT NULL AND p.category IS NOT NULL
 GROUP BY p.product_name, p.category""")
 
 
-def rep_overview(orders: DataFrame, reps: DataFrame) -> DataFrame:
+def rep_overview(orders: DataFrame, reps: DataFrame, rate_places: int = 2) -> DataFrame:
     """All-years revenue, orders, average order and cancellation rate per rep name."""
     named = with_rep(orders, reps, "rep_name").where(F.col("rep_name").isNotNull())
     n = F.count(F.lit(1))
@@ -214,20 +214,20 @@ def rep_overview(orders: DataFrame, reps: DataFrame) -> DataFrame:
             _sum0("revenue").alias("total_revenue"),
             n.alias("total_orders"),
             C.mean_half_up("revenue", 2).alias("avg_order"),
-            C.rate_pct(F.count_if(_cancelled()), n, 2).alias("cancel_rate"),
+            C.rate_pct(F.count_if(_cancelled()), n, rate_places).alias("cancel_rate"),
         )
         .orderBy(F.col("total_revenue").desc())
     )
 
 
-def rep_overview_text(overview: DataFrame) -> DataFrame:
-    """Display version of ``rep_overview``: money and rates as text."""
-    return overview.select(
+def rep_overview_text(orders: DataFrame, reps: DataFrame) -> DataFrame:
+    """Display version of ``rep_overview``: money as '$1,234.50', the rate as '12.3%'."""
+    return rep_overview(orders, reps, rate_places=1).select(
         "rep_name",
         FM.money_text(F.col("total_revenue")).alias("total_revenue"),
-        FM.count_text(F.col("total_orders")).alias("total_orders"),
+        "total_orders",
         FM.money_text(F.col("avg_order")).alias("avg_order"),
-        FM.percent_text(F.col("cancel_rate"), 2).alias("cancel_rate"),
+        FM.percent_text(F.col("cancel_rate"), 1).alias("cancel_rate"),
     )
 
 
@@ -416,6 +416,16 @@ GROUP BY region""")
 # --------------------------------------------------------------- dashboard
 
 
+def kpi_cards_by_region(fct: DataFrame) -> DataFrame:
+    """Revenue, completion rate and cancellation rate per order region and year, NULL counting as a value."""
+    n = F.count(F.lit(1))
+    return fct.groupBy("region", F.col("order_year").alias("year")).agg(
+        C.money_sum("revenue").alias("revenue"),
+        C.rate_pct(F.count_if(F.col("status") == C.COMPLETED), n, 1).alias("completion_rate_pct"),
+        C.rate_pct(F.count_if(F.col("status") == C.CANCELLED), n, 1).alias("cancellation_rate_pct"),
+    )
+
+
 def dashboard_tables(fct: DataFrame) -> DataFrame:
     """KPI cards for every combination of year, region and status slicers (one value or all).
 
