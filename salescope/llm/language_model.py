@@ -146,9 +146,8 @@ def score_texts(docs: DataFrame, learn: Column, seed: int = 0) -> DataFrame:
     `docs` has `doc_id, text`; other columns only serve `learn`.  A text's tokens are its words,
     A-Z in lower case, and one end; a null text has only the end.  Returns one row per input row:
     `doc_id, n_tokens, n_known` (tokens seen in training), `train_tokens, base_score` (each token
-    on its own, one added to its count) and `score`.  In both scores all words that training never
-    showed are one unknown word; its probability is what their spellings leave to new words.  With
-    no document to learn from, every token is unknown and certain.
+    on its own, one added to its count) and `score`.  For the base score all words that training never
+    showed are one unknown word; `score` gives each of them the probability of its letters.
     """
     checkpoint_dir(docs.sparkSession)
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -192,12 +191,10 @@ def score_texts(docs: DataFrame, learn: Column, seed: int = 0) -> DataFrame:
     )
     distinct_words = asked.where("n > 0").count()
     seated = asked.mapInArrow(sit, "word long, n long, spelling double, batches array<long>, tables double").checkpoint()
-    spelled_known = F.sum(F.when(F.col("n") > 0, F.exp("spelling")))
-    sums = seated.agg(F.sum("n"), F.sum("tables"), spelled_known).first()
-    tokens, all_tables, spelled_known = (x or 0 for x in sums)
-    unknown = (STRENGTH + DISCOUNT * all_tables) * max(1 - spelled_known, 1e-9) / (STRENGTH + tokens)
-    known = (F.col("n") - DISCOUNT * F.col("tables") + (STRENGTH + DISCOUNT * all_tables) * F.exp("spelling")) / (STRENGTH + tokens)
-    answers = seated.select("word", "n", known.alias("chance"), F.explode("batches").alias("batch"))
+    tokens, all_tables = (x or 0 for x in seated.agg(F.sum("n"), F.sum("tables")).first())
+    spelled = F.exp(F.greatest("spelling", F.lit(-600.0)))
+    chance = (F.col("n") - DISCOUNT * F.col("tables") + (STRENGTH + DISCOUNT * all_tables) * spelled) / (STRENGTH + tokens)
+    answers = seated.select("word", "n", chance.alias("chance"), F.explode("batches").alias("batch"))
 
     def score(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         words = answers["word"].to_numpy().view(np.uint64)
@@ -209,8 +206,7 @@ def score_texts(docs: DataFrame, learn: Column, seed: int = 0) -> DataFrame:
         hashes, owners, _ = _tokens(table)
         place = np.searchsorted(words, hashes)
         n = counts[place]
-        chance = np.where(n > 0, chances[place], unknown)
-        place = np.where(n > 0, place, len(words))
+        chance = chances[place]
         first = np.searchsorted(owners, np.arange(len(table)))
         # Earlier tokens of the text, those of them that are the same word, and its distinct words so far.
         earlier = np.arange(len(owners)) - first[owners]

@@ -110,6 +110,16 @@ def test_base_scores_and_held_out_gain(spark):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_unseen_words_are_not_repeats_of_each_other(spark):
+    draw = random.Random(4)
+    plain = [" ".join(f"word{draw.randrange(60)}" for _ in range(80)) for _ in range(120)]
+    # Made-up words, each of them once.
+    junk = [" ".join("".join(draw.choice("abcdefghijklmnop") for _ in range(9)) for _ in range(80)) for _ in range(20)]
+    docs = spark.createDataFrame([(i, text, i >= 40) for i, text in enumerate(junk + plain)], "doc_id long, text string, learn boolean")
+    found = {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("learn")).collect()}
+    assert max(found[i] for i in range(20)) < min(found[i] for i in range(20, 40)) - 80
+
+
 def test_toxicity_on_held_out_documents(spark, odd_documents):
     draw = random.Random(2)  # made-up insults
     plain = [f"word{i}" for i in range(300)]
