@@ -31,10 +31,16 @@ def _order_feed(spark: SparkSession, base: str) -> DataFrame:
     return ST.order_feed_stream(spark, path)
 
 
+def _stream_folder(spark: SparkSession, job_name: str, base: str) -> str:
+    """Where a stream keeps its sink and progress; a rewritten single file is a new source, as streams read a path once."""
+    version = storage.file_version(spark, table_path(base, "sales_orders"))
+    return lasting_folder(spark, job_name, f"{base}#{version}" if version else base)
+
+
 def stream_fct_sales(spark: SparkSession, base: str) -> DataFrame:
     """Run the fact-table stream over every feed file present, then read its sink."""
     t = SalesTables(spark, base)
-    folder = lasting_folder(spark, "stream_fct_sales", base)
+    folder = _stream_folder(spark, "stream_fct_sales", base)
     query = ST.start_fct_sales_stream(_order_feed(spark, base), t.reps, t.products, f"{folder}/sink", f"{folder}/checkpoint")
     query.awaitTermination()
     return ST.read_fct_sales_sink(spark, f"{folder}/sink", t.reps, t.products)
@@ -42,7 +48,7 @@ def stream_fct_sales(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_monthly_completed_revenue(spark: SparkSession, base: str) -> DataFrame:
     """Run the monthly completed revenue stream over every feed file present, then read its table."""
-    folder = lasting_folder(spark, "stream_monthly_completed_revenue", base)
+    folder = _stream_folder(spark, "stream_monthly_completed_revenue", base)
     query = ST.start_monthly_completed_stream(_order_feed(spark, base), f"{folder}/sink", f"{folder}/checkpoint")
     query.awaitTermination()
     return ST.read_monthly_completed(spark, f"{folder}/sink")

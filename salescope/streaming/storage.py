@@ -39,6 +39,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
 
 
+def file_version(spark: SparkSession, path: str) -> str:
+    """Modification time and length of a single file; empty for a folder, whose files come and stay."""
+    if not is_file(spark, path):
+        return ""
+    fs, p = _fs(spark, path)
+    status = fs.getFileStatus(p)
+    return f"{status.getModificationTime()}-{status.getLen()}"
+
+
 def stream_source_path(spark: SparkSession, path: str) -> str:
     """A path a file stream source accepts: folders as they are, a single file as a one-file glob."""
     if not is_file(spark, path):

@@ -1,7 +1,9 @@
 """Exports with headers as typed, missing columns, and feeds that grow between loads."""
 
 import datetime as dt
+import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,6 +40,19 @@ def test_merging_a_feed_that_has_grown_within_a_year(spark, data_root, tmp_path)
     assert sorted(map(str, merged.collect())) == sorted(map(str, SalesTables(spark, str(tmp_path)).current_orders.select(merged.columns).collect()))
 
 
+@pytest.mark.parametrize("job", [jobs.stream_fct_sales, jobs.stream_monthly_completed_revenue])
+def test_streams_read_a_rewritten_file(spark, data_root, tmp_path, job):
+    given = f"{data_root}/sf0.001"
+    for table in ("reps", "products"):
+        shutil.copy(f"{given}/{table}.parquet", tmp_path)
+    feed = pq.read_table(f"{given}/sales_orders.parquet")
+    pq.write_table(feed.slice(0, len(feed) // 2), f"{tmp_path}/sales_orders.parquet")
+    before = job(spark, str(tmp_path)).collect()
+    pq.write_table(feed, f"{tmp_path}/sales_orders.parquet")
+    after = sorted(map(str, job(spark, str(tmp_path)).collect()))
+    assert after == sorted(map(str, job(spark, given).collect())) != sorted(map(str, before))
+
+
 def test_date_columns_as_a_list(spark):
     rows = spark.createDataFrame([("2024-03-05",), ("x",)], "day string")
     assert [r.day for r in run_clean_pipeline(rows, {"date_cols": ["day"]}).collect()] == [dt.date(2024, 3, 5), None]
