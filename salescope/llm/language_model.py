@@ -1,14 +1,16 @@
 """Score texts with a hierarchical Pitman-Yor language model.
 
-Restaurants share parents at four levels.  Every document is a restaurant whose dishes are its
-words; words new to it come from the restaurant of the whole corpus; words new to that are spelled
-letter by letter, from restaurants of the last two letters, the last letter and no letter.  In
-each restaurant customers sit at tables, and every table is a customer of the parent.  How many
-tables a dish has is sampled by Gibbs sweeps; predictive probabilities are averaged over sweeps.
-
-Only the counts of letters have a fixed size.  Word counts grow with the corpus and stay
-distributed: documents are dealt into batches of bounded size, each batch sends its distinct words
-and gets their counts back.
+Restaurants share parents at five levels.  Every document is a restaurant whose dishes are its
+words; a word new to it comes from the restaurant of the word before it; a word new to that comes
+from the restaurant of the whole corpus; words new to that are spelled letter by letter, from
+restaurants of the last two letters, the last letter and no letter.  In each restaurant customers
+sit at tables, and every table is a customer of the parent.  Sweeps seat the customers of all
+levels again, given the tables that the other dishes and levels have at the time.
+
+Only the counts of letters have a fixed size.  Counts of words and word pairs grow with the corpus
+and stay distributed: documents are dealt into batches of bounded size, each batch sends its
+distinct words and pairs and gets their counts back.  A pair that all texts show only once needs
+no answer, as its one customer has one table.
 """
 
 from __future__ import annotations
@@ -17,21 +19,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salescope.llm.textops import Spans, hash_spans, slices, word_spans
-from salescope.session import checkpoint_dir
+from salescope.llm.textops import Spans, chain, hash_spans, slices, word_spans
+from salescope.session import new_run_folder
 
 BATCH_BYTES = 24 << 20
 END = np.uint64(0x5851F42D4C957F2D)
 GROUPS = 16
 DISCOUNT = 0.7
 STRENGTH = 10.0
+PAIR_STRENGTH = 1.0
 DOCUMENT_DISCOUNT = 0.9
 DOCUMENT_STRENGTH = 50.0
 SWEEPS = 8
 BURN_IN = 3
+DRAWS = SWEEPS - BURN_IN
+CORPUS_SWEEPS = 2
 
 
 def tables(customers: np.ndarray, strength: np.ndarray, discount: float, draw: np.random.Generator) -> np.ndarray:
@@ -91,36 +97,34 @@ def letter_model(counts: np.ndarray, seed: int = 0) -> np.ndarray:
     return total / (SWEEPS - BURN_IN)
 
 
-def _letters(spans: Spans, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Context-and-letter cells of the chosen words and their ends, and the word each belongs to."""
-    length = spans.ends[chosen] - spans.starts[chosen] + 1
-    word = np.repeat(np.arange(len(chosen)), length)
+def _letters(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Context-and-letter cells of spelled words and their ends, and the word each belongs to."""
+    words = words.cast(pa.large_binary())
+    offsets = np.frombuffer(words.buffers()[1], np.int64)[words.offset : words.offset + len(words) + 1]
+    data = np.frombuffer(words.buffers()[2] or b"", np.uint8)
+    length = np.diff(offsets) + 1
+    word = np.repeat(np.arange(len(words)), length)
     place = np.arange(len(word)) - np.repeat(np.cumsum(length) - length, length)
-    lower = np.arange(256)
-    lower[65:91] += 32
-    at = np.minimum(spans.starts[chosen][word] + place, max(0, len(spans.data) - 1))
-    letter = lower[spans.data[at]] if len(at) else np.zeros(0, np.int64)
-    letter[place == length[word] - 1] = 0
+    inside = place < length[word] - 1
+    letter = np.zeros(len(word), np.int64)
+    letter[inside] = data[(offsets[:-1][word] + place)[inside]]
     last = np.where(place > 0, np.roll(letter, 1), 0)
     before = np.where(place > 1, np.roll(letter, 2), 0)
     return (last * GROUPS + before % GROUPS) * 256 + letter, word
 
 
-def _count_letters(docs: DataFrame) -> np.ndarray:
-    """Letters by context in the distinct words of each slice of the texts, with one text end each."""
+def _count_letters(words: DataFrame) -> np.ndarray:
+    """Letters by context, from `letters, tables`: every table of a word spells it once."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(256 * GROUPS * 256, np.int64)
+        total = np.zeros(256 * GROUPS * 256)
         for batch in batches:
-            for part in slices(batch):
-                spans = word_spans(part.column("text"))
-                chosen = np.unique(hash_spans(spans).hashes, return_index=True)[1]
-                total += np.bincount(_letters(spans, chosen)[0], minlength=len(total))
-                total[0] += 1
+            cells, word = _letters(batch.column("letters"))
+            total += np.bincount(cells, batch.column("tables").to_numpy()[word], len(total))
         used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"cell": used, "n": total[used]})
+        yield pa.RecordBatch.from_pydict({"cell": used, "n": total[used].astype(np.int64)})
 
-    rows = docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    rows = words.select("letters", "tables").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(256 * GROUPS * 256, np.int64)
     counts[rows["cell"].to_numpy()] = rows["n"].to_numpy()
     return counts.reshape(256 * GROUPS, 256)
@@ -132,12 +136,107 @@ def _parts(table: pa.Table) -> Iterator[pa.RecordBatch]:
         yield from slices(batch)
 
 
-def _tokens(table: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, Spans]:
-    """Hashes of all words, with an end after each text; the text of each; where the words lie."""
+def _tokens(table: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, Spans]:
+    """Hashes of all words, with an end after each text; those before them; the text of each; where the words lie."""
     spans = word_spans(table["text"])
     words = hash_spans(spans)
     hashes = np.insert(words.hashes, words.first[1:], END)
-    return hashes, np.repeat(np.arange(len(table)), np.diff(words.first) + 1), spans
+    before = np.concatenate([[END], hashes[:-1]]).astype(np.uint64)
+    return hashes, before, np.repeat(np.arange(len(table)), np.diff(words.first) + 1), spans
+
+
+def _pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return chain(np.stack([before, words], 1).ravel(), 2)[::2]
+
+
+def _sum_equal(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Where each distinct key stands first, and the sums of the values of equal keys."""
+    order = np.argsort(keys, kind="stable")
+    runs = np.flatnonzero(np.concatenate([[True], keys[order][1:] != keys[order][:-1]])[: len(keys)])
+    return order[runs], *(np.add.reduceat(v[order], runs, dtype=v.dtype) if len(runs) else v for v in values)
+
+
+def _spell(spans: Spans, chosen: np.ndarray) -> list[bytes]:
+    return [spans.data[a:b].tobytes().lower() for a, b in zip(spans.starts[chosen], spans.ends[chosen])]
+
+
+def _ask_words(key: tuple, table: pa.Table) -> pa.Table:
+    """Distinct words of a batch, how often its learned texts show them, and their letters."""
+    found = []
+    for part in _parts(table):
+        hashes, _, owners, spans = _tokens(part)
+        learned = part["learn"].to_numpy(zero_copy_only=False)[owners].astype(np.int64)
+        first, n = _sum_equal(hashes, learned)
+        own = hash_spans(spans).hashes
+        chosen = np.unique(own, return_index=True)[1]
+        spelled = dict(zip(own[chosen].tolist(), _spell(spans, chosen)))
+        found.append((hashes[first], n, np.array([spelled.get(w, b"") for w in hashes[first].tolist()], object)))
+    words, n, letters = (np.concatenate(x) for x in zip(*found))
+    first, n = _sum_equal(words, n)
+    return pa.table({"batch": np.full(len(first), key[0].as_py(), np.int64), "word": words[first].view(np.int64),
+                     "n": n, "letters": pa.array(letters[first], pa.binary())})
+
+
+def _ask_pairs(key: tuple, table: pa.Table, shares: int) -> pa.Table:
+    """Distinct word pairs of a batch, packed by the share of all pairs that they belong to."""
+    found = []
+    for part in _parts(table):
+        words, before, owners, _ = _tokens(part)
+        learned = part["learn"].to_numpy(zero_copy_only=False)[owners].astype(np.int32)
+        first, n, shown = _sum_equal(_pair_keys(before, words), learned, np.ones(len(words), np.int32))
+        found.append((before[first], words[first], n, shown))
+    before, words, n, shown = (np.concatenate(x) for x in zip(*found))
+    keys = _pair_keys(before, words)
+    first, n, shown = _sum_equal(keys, n, shown)
+    share = (keys[first] % np.uint64(shares)).astype(np.int64)
+    order = np.argsort(share, kind="stable")
+    cuts = np.searchsorted(share[order], np.arange(shares + 1))
+    pack = lambda values: [values[order[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])]
+    return pa.table({"share": np.arange(shares), "batch": np.full(shares, key[0].as_py(), np.int64), "before": pack(before[first]),
+                     "word": pack(words[first]), "n": pack(n), "shown": pack(shown)})
+
+
+def _join_pairs(table: pa.Table) -> pa.Table:
+    """Learned pairs of one share that all texts show more than once, with the batches that have them."""
+    unpack = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
+    before, words = unpack("before", np.uint64), unpack("word", np.uint64)
+    batch = np.repeat(table["batch"].to_numpy(), [len(x) // 8 for x in table["word"].to_pylist()])
+    keys = _pair_keys(before, words)
+    order = np.argsort(keys, kind="stable")
+    first, n, shown = _sum_equal(keys, unpack("n", np.int32), unpack("shown", np.int32))
+    asked = np.diff(np.append(np.searchsorted(keys[order], keys[first]), len(keys)))
+    keep = (n > 0) & (shown > 1)
+    batches = batch[order][np.repeat(keep, asked)]
+    offsets = np.concatenate([[0], np.cumsum(asked[keep])]).astype(np.int32)
+    return pa.table({"before": before[first[keep]].view(np.int64), "word": words[first[keep]].view(np.int64),
+                     "n": n[keep].astype(np.int64), "batches": pa.ListArray.from_arrays(offsets, batches)})
+
+
+def _seat(rows: DataFrame, discount: float, seed: int) -> DataFrame:
+    """Add `tables`, one seating of `n` customers given `rest`, and `seats`, the tables of `DRAWS` seatings."""
+
+    def sit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, rest, words = (batch.column(c).to_numpy() for c in ("n", "rest", "word"))
+            draw = np.random.default_rng([seed, int(np.bitwise_xor.reduce(words)) & 0xFFFFFFFF])
+            drawn = [tables(n, rest, discount, draw).astype(np.int64) for _ in range(DRAWS)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(drawn[-1]), pa.array(sum(drawn))],
+                                             [*batch.schema.names, "tables", "seats"])
+
+    return rows.mapInArrow(sit, rows.select("*").schema.add("tables", "long").add("seats", "long"))
+
+
+def _spelling(words: DataFrame, log_letters: np.ndarray) -> DataFrame:
+    """Replace `letters` by `spelling`, the probability of spelling the word."""
+    kept = [c for c in words.columns if c != "letters"]
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells, word = _letters(batch.column("letters"))
+            chance = np.exp(np.maximum(np.bincount(word, log_letters[cells], batch.num_rows), -600))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(chance)], [*kept, "spelling"])
+
+    return words.mapInArrow(spell, words.select(kept).schema.add("spelling", "double"))
 
 
 def score_texts(docs: DataFrame, learn: Column, seed: int = 0) -> DataFrame:
@@ -146,67 +245,88 @@ def score_texts(docs: DataFrame, learn: Column, seed: int = 0) -> DataFrame:
     `docs` has `doc_id, text`; other columns only serve `learn`.  A text's tokens are its words,
     A-Z in lower case, and one end; a null text has only the end.  Returns one row per input row:
     `doc_id, n_tokens, n_known` (tokens seen in training), `train_tokens, base_score` (each token
-    on its own, one added to its count) and `score`.  For the base score all words that training never
-    showed are one unknown word; `score` gives each of them the probability of its letters.
+    on its own, one added to its count) and `score`.  For the base score all words that training
+    never showed are one unknown word; `score` gives each of them the probability of its letters.
     """
-    checkpoint_dir(docs.sparkSession)
+    spark = docs.sparkSession
+    folder = new_run_folder(spark, "language_model")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    learn = F.coalesce(learn, F.lit(False))
-    spelled = letter_model(_count_letters(docs.where(learn)), seed)
-    log_letters = np.log(spelled).astype(np.float32).ravel()
-    batches = docs.select("doc_id", "text", learn.alias("learn"),
-                          F.pmod(F.xxhash64("doc_id", "text"), F.lit(total // BATCH_BYTES + 1)).alias("batch"))
-
-    def ask(key: tuple, table: pa.Table) -> pa.Table:
-        found = []
-        for part in _parts(table):
-            hashes, owners, spans = _tokens(part)
-            learned = part["learn"].to_numpy(zero_copy_only=False)[owners]
-            distinct, place = np.unique(hashes, return_inverse=True)
-            own, first = np.unique(hash_spans(spans).hashes, return_index=True)
-            cells, word = _letters(spans, first)
-            spelling = np.full(len(distinct), log_letters[0], np.float64)
-            spelling[np.searchsorted(distinct, own)] = np.bincount(word, log_letters[cells], len(first))
-            found.append((distinct, np.bincount(place, learned, len(distinct)), spelling))
-        words, n, spelling = (np.concatenate(x) for x in zip(*found))
-        distinct, first, place = np.unique(words, return_index=True, return_inverse=True)
-        return pa.table({
-            "batch": np.full(len(distinct), key[0].as_py(), np.int64), "word": distinct.view(np.int64),
-            "n": np.bincount(place, n, len(distinct)).astype(np.int64), "spelling": spelling[first]})
-
-    def sit(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            n, words = batch.column("n").to_numpy(), batch.column("word").to_numpy()
-            rest = (STRENGTH + DISCOUNT * distinct_words) * np.exp(batch.column("spelling").to_numpy())
-            draw = np.random.default_rng([seed, int(np.bitwise_xor.reduce(words)) & 0xFFFFFFFF])
-            mean = np.mean([tables(n, rest, DISCOUNT, draw) for _ in range(SWEEPS - BURN_IN)], axis=0)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(c) for c in ("word", "n", "spelling", "batches")] + [pa.array(mean)],
-                ["word", "n", "spelling", "batches", "tables"])
-
-    asked = (
-        batches.groupBy("batch").applyInArrow(ask, "batch long, word long, n long, spelling double")
-        .groupBy("word").agg(F.sum("n").alias("n"), F.min("spelling").alias("spelling"), F.collect_list("batch").alias("batches"))
-        .checkpoint()
-    )
-    distinct_words = asked.where("n > 0").count()
-    seated = asked.mapInArrow(sit, "word long, n long, spelling double, batches array<long>, tables double").checkpoint()
-    tokens, all_tables = (x or 0 for x in seated.agg(F.sum("n"), F.sum("tables")).first())
-    spelled = F.exp(F.greatest("spelling", F.lit(-600.0)))
-    chance = (F.col("n") - DISCOUNT * F.col("tables") + (STRENGTH + DISCOUNT * all_tables) * spelled) / (STRENGTH + tokens)
-    answers = seated.select("word", "n", chance.alias("chance"), F.explode("batches").alias("batch"))
+    shares = total // BATCH_BYTES + 1
+    batches = docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learn"),
+                          F.pmod(F.xxhash64("doc_id", "text"), F.lit(shares)).alias("batch"))
+    words = stored(
+        batches.groupBy("batch").applyInArrow(_ask_words, "batch long, word long, n long, letters binary")
+        .groupBy("word").agg(F.sum("n").alias("n"), F.min("letters").alias("letters"), F.collect_list("batch").alias("batches")), "words")
+    pairs = stored(
+        batches.groupBy("batch").applyInArrow(
+            lambda key, table: _ask_pairs(key, table, shares),
+            "share long, batch long, before binary, word binary, n binary, shown binary")
+        .groupBy("share").applyInArrow(_join_pairs, "before long, word long, n long, batches array<long>"), "pairs")
+    tokens, distinct_words = (x or 0 for x in words.where("n > 0").agg(F.sum("n"), F.count("n")).first())
+
+    all_tables = distinct_words
+    spelled = words.where("n > 0").select("letters", F.lit(1).cast("long").alias("tables"))
+    seated = pairs.select("before", "word", "n", F.lit(1).cast("long").alias("tables"), F.lit(DRAWS).cast("long").alias("seats"))
+    for sweep in range(CORPUS_SWEEPS + 1):
+        # Customers that joined a table of their pair are no customers of the corpus.
+        joined = seated.where("n > 1").select(F.explode(F.array(
+            F.struct("word", (F.col("n") - F.col("tables")).alias("above"), F.lit(0).cast("long").alias("after")),
+            F.struct(F.col("before").alias("word"), F.lit(0).cast("long").alias("above"), (DRAWS * F.col("n") - F.col("seats")).alias("after")),
+        )).alias("x")).groupBy("x.word").agg(F.sum("x.above").alias("above"), F.sum("x.after").alias("after"))
+        log_letters = np.log(letter_model(_count_letters(spelled), seed + sweep)).ravel()
+        customers = _spelling(words.select("word", "n", "letters"), log_letters).join(joined, "word", "left").select(
+            "word", "spelling", F.col("n").alias("shown"), (F.col("n") - F.coalesce("above", F.lit(0))).alias("n"),
+            (F.col("n") - F.coalesce("after", F.lit(0)) / DRAWS).alias("opened"),
+            ((STRENGTH + DISCOUNT * all_tables) * F.col("spelling")).alias("rest"))
+        corpus = stored(_seat(customers, DISCOUNT, seed + sweep), f"corpus-{sweep}")
+        all_customers, all_tables, seats = (x or 0 for x in corpus.agg(F.sum("n"), F.sum("tables"), F.sum("seats")).first())
+        chance = (F.col("n") - DISCOUNT * F.col("seats") / DRAWS
+                  + (STRENGTH + DISCOUNT * seats / DRAWS) * F.col("spelling")) / (STRENGTH + all_customers)
+        corpus = corpus.select("word", "shown", "opened", chance.alias("chance"))
+        if sweep == CORPUS_SWEEPS:
+            break
+        spelled = words.join(spark.read.parquet(f"{folder}/corpus-{sweep}").where("tables > 0").select("word", "tables"), "word")
+        seated = stored(_seat(
+            pairs.join(corpus.select("word", "chance"), "word")
+            .join(corpus.select(F.col("word").alias("before"), "opened"), "before")
+            .select("before", "word", "n", "batches", ((PAIR_STRENGTH + DISCOUNT * F.col("opened")) * F.col("chance")).alias("rest")),
+            DISCOUNT, seed + sweep), f"pairs-{sweep}")
+
+    none = F.lit(None)
+    answers = words.select("word", F.explode("batches").alias("batch")).join(corpus, "word").select(
+        "batch", none.cast("long").alias("before"), "word", F.col("shown").alias("n"), "opened", "chance"
+    ).unionByName(seated.select(
+        F.explode("batches").alias("batch"), "before", "word", "n", (F.col("seats") / DRAWS).alias("opened"), none.cast("double").alias("chance")))
 
     def score(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
-        words = answers["word"].to_numpy().view(np.uint64)
-        order = np.argsort(words)
-        counts, chances = answers["n"].to_numpy()[order], answers["chance"].to_numpy()[order]
-        return pa.Table.from_batches([_score(part, words[order], counts, chances) for part in _parts(table)])
-
-    def _score(table: pa.RecordBatch, words: np.ndarray, counts: np.ndarray, chances: np.ndarray) -> pa.RecordBatch:
-        hashes, owners, _ = _tokens(table)
-        place = np.searchsorted(words, hashes)
+        single = pc.is_null(answers["before"])
+        own, both = answers.filter(single), answers.filter(pc.invert(single))
+        words = own["word"].to_numpy().view(np.uint64)
+        keys = _pair_keys(both["before"].to_numpy().view(np.uint64), both["word"].to_numpy().view(np.uint64))
+        order, at = np.argsort(words), np.argsort(keys)
+        own = [words[order], *(own[c].to_numpy()[order] for c in ("n", "opened", "chance"))]
+        both = [np.append(keys[at], 0), *(np.append(both[c].to_numpy()[at], 0) for c in ("n", "opened"))]
+        return pa.Table.from_batches([_score(part, own, both) for part in _parts(table)])
+
+    def _score(table: pa.RecordBatch, own: list[np.ndarray], both: list[np.ndarray]) -> pa.RecordBatch:
+        words, counts, opened, chances = own
+        hashes, before, owners, _ = _tokens(table)
+        place, context = np.searchsorted(words, hashes), np.searchsorted(words, before)
         n = counts[place]
-        chance = chances[place]
+        pair = _pair_keys(before, hashes)
+        at = np.searchsorted(both[0][:-1], pair)
+        answered = (both[0][at] == pair) & (at < len(both[0]) - 1)
+        # A pair without an answer was learned only if this is its one place.
+        alone = table["learn"].to_numpy(zero_copy_only=False)[owners] & ~answered
+        after, seats = np.where(answered, both[1][at], alone), np.where(answered, both[2][at], alone)
+        known = counts[context] > 0
+        chance = (after - DISCOUNT * seats + (PAIR_STRENGTH + DISCOUNT * np.where(known, opened[context], 0)) * chances[place]) / (
+            PAIR_STRENGTH + counts[context])
         first = np.searchsorted(owners, np.arange(len(table)))
         # Earlier tokens of the text, those of them that are the same word, and its distinct words so far.
         earlier = np.arange(len(owners)) - first[owners]

@@ -120,6 +120,23 @@ def test_unseen_words_are_not_repeats_of_each_other(spark):
     assert max(found[i] for i in range(20)) < min(found[i] for i in range(20, 40)) - 80
 
 
+def test_word_order_counts(spark):
+    draw = random.Random(4)
+    after = {i: [draw.randrange(60) for _ in range(3)] for i in range(60)}
+
+    def speak():
+        said = [draw.randrange(60)]
+        while len(said) < 80:
+            said.append(draw.choice(after[said[-1]]))
+        return [f"word{i}" for i in said]
+
+    fluent = [speak() for _ in range(20)]
+    rows = fluent + [draw.sample(text, len(text)) for text in fluent] + [speak() for _ in range(200)]
+    docs = spark.createDataFrame([(i, " ".join(text), i >= 40) for i, text in enumerate(rows)], "doc_id long, text string, learn boolean")
+    found = {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("learn")).collect()}
+    assert sum(found[i] for i in range(20)) > sum(found[i] for i in range(20, 40)) + 0.3 * 20 * 81
+
+
 def test_toxicity_on_held_out_documents(spark, odd_documents):
     draw = random.Random(2)  # made-up insults
     plain = [f"word{i}" for i in range(300)]
