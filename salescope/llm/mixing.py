@@ -6,8 +6,8 @@ rounding settles the fractions in pairs: words move at random from one document
 without changing either expectation or the pair's total, until one of them is taken fully or not
 at all.  The other goes on to the next pair.  Blocks of a source are folded this way side by side,
 and the one undecided document that each block leaves enters the next level of the reduction tree.
-The one document that a source has left at the root is taken in part: its first words fill the
-target, so every source meets its target to the word.
+The one document that a source has left at the root gets a whole copy or none, at random by its
+remaining fraction, so every source ends within one document of its target and no text is cut.
 """
 
 from __future__ import annotations
@@ -105,9 +105,8 @@ def mix_sources(
 
     `docs` has `doc_id, text, source`; other columns are ignored.  Returns one row per input row:
     `doc_id, source, size, source_size, target, copies, taken`, where size counts the words of the
-    text, copies the whole copies to take, and taken all words to take: size times copies, and for
-    one document of a source the leading words of one more copy.  A null or empty text has size 0 and is never taken; a
-    null source is a source of its own; a null or repeated doc_id is a document like any other,
+    text, copies the copies to take, and taken all words to take, size times copies.  A null or
+    empty text has size 0 and is never taken; a null source is a source of its own; a null or repeated doc_id is a document like any other,
     and equal rows are interchangeable.  An empty table gives an empty result.  The same rows give
     the same mix, however they are partitioned.
     """
@@ -149,9 +148,11 @@ def mix_sources(
             .withColumn("folded", F.expr(_fold_expression(id_type)))
         )
     decided.append(tree.select(*own, F.explode("folded.done").alias("d")))
+    left = F.col("folded.left")
+    chance = F.pmod(F.xxhash64(left.key, F.lit("last")), F.lit(1000000007)) / F.lit(1000000007.0)
     last = F.struct(
-        F.col("folded.left.doc_id").alias("doc_id"), F.col("folded.left.size").alias("size"),
-        F.round("folded.left.mass").cast("long").alias("extra"),
+        left.doc_id.alias("doc_id"), left.size.alias("size"),
+        F.when(chance * left.size < left.mass, left.size).otherwise(F.lit(0).cast("long")).alias("extra"),
     )
     decided.append(tree.select(*own, last.alias("d")))
     empty = F.struct("doc_id", "size", F.lit(0).cast("long").alias("extra"))
@@ -169,25 +170,16 @@ def mix_sources(
 def take_mix(
     docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeats: int = 3, seed: int = 0
 ) -> DataFrame:
-    """The documents that `mix_sources` takes, as often as it takes them, with all their columns.
-
-    The one document that a source takes in part comes with its leading words.
-    """
+    """The documents that `mix_sources` takes, as often as it takes them, with all their columns."""
     same = ["doc_id", "source", "_size"]
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     own = docs.withColumn("_size", size).withColumn(
         "_nth", F.row_number().over(Window.partitionBy(*same).orderBy(F.xxhash64("text"))))
-    takes = mix_sources(docs, weights, max_repeats, seed).where("taken > 0").select(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_words"), "copies", "taken")
-    takes = takes.withColumn("_take", F.row_number().over(Window.partitionBy("_id", "_source", "_words").orderBy("taken")))
-    # A cut falls behind a word, so the pieces are words with the space before them.
-    lead = F.array_join(F.slice(F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"), 1, F.col("_part").cast("int")), "")
-    copies = F.when(F.col("copies") > 0, F.array_repeat(F.lit(0).cast("long"), F.col("copies"))).otherwise(F.array().cast("array<bigint>"))
-    rest = F.col("taken") - F.col("copies") * F.col("_size")
-    parts = F.concat(copies, F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<bigint>")))
+    takes = mix_sources(docs, weights, max_repeats, seed).where("copies > 0").select(
+        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_words"), F.col("copies").alias("_copies"))
+    takes = takes.withColumn("_take", F.row_number().over(Window.partitionBy("_id", "_source", "_words").orderBy("_copies")))
     return (
         own.join(takes, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
                  & (F.col("_size") == F.col("_words")) & (F.col("_nth") == F.col("_take")))
-        .withColumn("_part", F.explode(parts))
-        .withColumn("text", F.when(F.col("_part") > 0, lead).otherwise(F.col("text"))).select(docs.columns)
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
     )

@@ -58,19 +58,22 @@ def test_one_document_of_each_group_stays(odd_documents):
     assert sorted((r.doc_id for r in kept.collect()), key=str) == sorted([0, 3, 4, 5, 6, 8, 9, None], key=str)
 
 
-def test_mix_meets_targets_to_the_word(spark):
+def test_mix_takes_whole_copies_near_the_targets(spark):
     rows = [(i, "w " * (1 + i % 90), f"s{i % 4}" if i % 5 else None) for i in range(1500)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     mixed = mixing.mix_sources(docs).toPandas()
-    sums = mixed.groupby("source", dropna=False).agg({"taken": "sum", "target": "first", "source_size": "first", "size": "sum"})
+    sums = mixed.groupby("source", dropna=False).agg(
+        taken=("taken", "sum"), target=("target", "first"), source_size=("source_size", "first"), size=("size", "sum"), largest=("size", "max"))
     assert (sums["size"] == sums["source_size"]).all() and len(mixed) == 1500
-    assert ((sums["taken"] - sums["target"]).abs() <= 1).all()
+    assert ((sums["taken"] - sums["target"]).abs() <= sums["largest"]).all()
+    assert (mixed["taken"] == mixed["copies"] * mixed["size"]).all()
     assert (mixed["taken"] <= 3 * mixed["size"]).all()
     assert sums["target"].sum() == pytest.approx(sums["size"].sum())
     again = mixing.mix_sources(docs.repartition(7)).toPandas()
     assert mixed.sort_values("doc_id")["taken"].tolist() == again.sort_values("doc_id")["taken"].tolist()
     taken = mixing.take_mix(docs).select(F.sum(F.regexp_count("text", F.lit(mixing.WORD)))).first()[0]
     assert taken == mixed["taken"].sum()
+    assert mixing.take_mix(docs).join(docs, ["doc_id", "text"], "left_anti").count() == 0
 
 
 def test_targets_stop_at_the_cap(spark):
