@@ -29,7 +29,7 @@ TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|title|noscript|template|svg|iframe|object|canvas)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/<>]*+)((?:[^<>\"']|\"[^\"]*+\"|'[^']*+')*+)>|<[!?][^>]*+>|([^<]+|<)", re.S | re.I)
-ATTRIBUTE = re.compile(r"\b(class|id|role|style|hidden|aria-hidden)\b(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.I)
+ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
 
 # Elements that only style text; every other one ends a block.
 INLINE = frozenset(
@@ -49,7 +49,8 @@ BESIDE_WORDS = frozenset(
     "widget".split())
 MAIN_WORDS = frozenset("article article-body content entry entry-content main post post-content story".split())
 
-CLEAR = 6.0
+CLEAR = 3.0
+HIDDEN = -2
 TIE = 1.5
 FEATURES = 1 << 10
 TRAINING_PAGES = 5000
@@ -63,19 +64,21 @@ class Block(NamedTuple):
 
 
 def _side(tag: str, attributes: str, outer: int) -> int:
-    """Evidence of a container and those around it: 1 main text, -1 beside it, 0 unknown."""
+    """Evidence of a container and those around it: 1 main text, -1 beside it, 0 unknown, or `HIDDEN`."""
+    if outer == HIDDEN:
+        return HIDDEN
     words: set[str] = set()
     for name, value in ATTRIBUTE.findall(attributes) if attributes else ():
         name, value = name.lower(), value.strip("\"'").lower()
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and "display:none" in value.replace(" ", ""):
-            return -1
+            return HIDDEN
         if name in ("class", "id", "role"):
             for word in value.split():
                 words |= {word, *re.split(r"[^a-z]+", word)}
-    if outer < 0 or tag in BESIDE and not (tag == "header" and outer > 0):
-        return -1
     if tag in ("article", "main"):
         return -1 if words & {"comment", "comments", "reply", "related"} else 1
+    if outer < 0 or tag in BESIDE and not (tag == "header" and outer > 0):
+        return -1
     if words & BESIDE_WORDS:
         return -1
     return 1 if outer or words & MAIN_WORDS else 0
@@ -91,7 +94,7 @@ def blocks(html: str) -> list[Block]:
     def close() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(pieces)).split())
-        if text:
+        if text and stack[-1][2] != HIDDEN:
             words = text.count(" ") + 1
             share = min(4, 4 * linked // max(1, sum(map(len, pieces))))
             found.append(Block(text, tuple(x[1] for x in stack), stack[-1][2], (
@@ -122,7 +125,18 @@ def blocks(html: str) -> list[Block]:
                         while stack.pop()[0] != tag:
                             pass
     close()
-    return found
+    return _without_wrappers(found)
+
+
+def _without_wrappers(page: list[Block]) -> list[Block]:
+    """Drop the evidence against most of a page's text if nothing speaks for any other text.
+
+    A form or a class such as `has-sidebar` around everything says nothing about the text in it.
+    """
+    against = [b for b in page if b.side < 0]
+    if any(b.side > 0 for b in page) or 2 * sum(len(b.text) for b in against) <= sum(len(b.text) for b in page):
+        return page
+    return [b._replace(side=0) for b in page]
 
 
 def ties(page: list[Block]) -> dict[tuple[int, int], float]:

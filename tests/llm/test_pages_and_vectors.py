@@ -25,6 +25,18 @@ def test_page_text(spark):
     assert html_text.extract_text(pages.limit(0)).count() == 0
 
 
+def test_wrappers_do_not_hide_the_article(spark):
+    menu = '<nav><a href="/">Home</a></nav>'
+    body = "<h1>The old bridge</h1>" + "".join(f"<p>The bridge carried carts, people and cattle in the year {1700 + i}.</p>" for i in range(4))
+    wraps = [("<form>", "</form>"), ("<div class='has-sidebar'>", "</div>"), ("<form><article>", "</article></form>"),
+             ("<article data-title='The hidden city'>", "</article>")]
+    rows = [(i, "u", f"<body>{a}{menu}{body}{b}</body>") for i, (a, b) in enumerate(wraps)]
+    rows += [(i, "u", f"<body>{menu}<article>{body}</article><div hidden><article>Unseen</article></div></body>") for i in range(9, 40)]
+    found = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    for r in found:
+        assert r.text.startswith("The old bridge\n\nThe bridge carried") and r.text.endswith("1703."), r
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     draw = random.Random(0)
     for _ in range(200):
