@@ -2,7 +2,6 @@ import os
 import sys
 from pathlib import Path
 
-import duckdb
 import pytest
 
 ROOT = Path(__file__).resolve().parents[1]
@@ -11,8 +10,6 @@ if str(ROOT) not in sys.path:
 
 from salescope.session import local_session  # after the path setup above
 
-RAW = ("sales_orders", "customers", "reps", "products", "suppliers", "distributor_orders")
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -27,13 +24,6 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-def duck_over(base: Path):
-    con = duckdb.connect()
-    for t in RAW:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{base}/{t}.parquet'")
-    return con
-
-
 @pytest.fixture
 def scratch(tmp_path):
     return str(tmp_path)

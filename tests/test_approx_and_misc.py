@@ -6,7 +6,7 @@ import pytest
 from salescope import jobs
 from salescope.sources.tables import SalesTables
 
-from conftest import duck_over
+from reference_tables import duck_over
 
 
 @pytest.fixture(scope="module")

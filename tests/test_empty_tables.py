@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from salescope import jobs, schemas
 from salescope.compare import diff_rows
 
-from conftest import duck_over
+from reference_tables import duck_over
 from oracle_map import ORACLES
 
 JOB_NAMES = sorted(

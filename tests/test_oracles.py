@@ -5,7 +5,7 @@ import pytest
 from salescope import jobs
 from salescope.compare import diff_rows
 
-from conftest import duck_over
+from reference_tables import duck_over
 from oracle_map import ORACLES
 
 DATASETS = ("sf0.01", "odd")
