@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.llm import (
-    html_text, language_model, mixing, neighbours, ngram_join, resampling, secrets, sentencepiece_text, toxicity, vector_dedup,
+    byte_bpe, html_text, language_model, mixing, neighbours, ngram_join, resampling, secrets, sentencepiece_text, toxicity, vector_dedup,
 )
 
 
@@ -77,3 +77,12 @@ def score_document_language(spark: SparkSession, base: str) -> DataFrame:
     held_out = F.coalesce(remainder("doc_id", 7) == 2, F.lit(False))
     scored = language_model.score_texts(read(spark, base, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def encode_document_bytes(spark: SparkSession, base: str) -> DataFrame:
+    """Digests of every document's byte-level BPE ids and of the bytes they decode to; ranks as in TOKENIZER_DIR."""
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encoded = byte_bpe.encode_documents(read(spark, base, "documents"), ranks)
+    return byte_bpe.decode_documents(encoded, ranks).select(
+        "doc_id", "n_tokens", F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
