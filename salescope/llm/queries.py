@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.llm import (
-    byte_bpe, html_text, language_model, mixing, neighbours, ngram_join, resampling, secrets, sentencepiece_text, toxicity, vector_dedup,
+    byte_bpe, filter_audit, html_text, language_model, mixing, neighbours, ngram_join, resampling, secrets, sentencepiece_text, toxicity, vector_dedup,
 )
 
 
@@ -86,3 +86,8 @@ def encode_document_bytes(spark: SparkSession, base: str) -> DataFrame:
     return byte_bpe.decode_documents(encoded, ranks).select(
         "doc_id", "n_tokens", F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def audit_document_filters(spark: SparkSession, base: str) -> DataFrame:
+    """What five quality filters remove from the documents of each language, in every order."""
+    return filter_audit.audit_orders(filter_audit.filter_masks(read(spark, base, "documents")), read(spark, base, "labels"))
