@@ -20,7 +20,6 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
 
 from salescope.llm.textops import slices
 
@@ -114,7 +113,7 @@ def fold_merges(word: Column, pairs: Column) -> Column:
         return F.when(F.array_min(state) >= NO_RANK << 16, state).otherwise(
             F.transform(F.array(place), lambda at: join(state, at))[0])
 
-    start = F.transform(F.slice(word, 2, F.size(word)), lambda right, i: look_up(F.shiftleft(word[i], 16).bitwiseOR(right)))
+    start = F.transform(F.slice(word, 2, F.size(word)), lambda right, i: look_up(F.shiftleft(word[i].cast("bigint"), 16).bitwiseOR(right)))
     return F.aggregate(word, start, step, lambda state: F.transform(
         F.slice(state, 2, F.size(state) - 2), lambda x: x.bitwiseAND(0xFFFF).cast("int")))
 
@@ -178,7 +177,7 @@ def encode_documents(docs: DataFrame, ranks: Ranks) -> DataFrame:
                 padded = np.full(len(data) + 3 * len(coded.dictionary), END, np.int32)
                 padded[np.arange(len(data)) + 1 + 3 * np.repeat(np.arange(len(coded.dictionary)), np.diff(offsets))] = ranks.byte_ids[data]
                 first = (offsets + 3 * np.arange(len(offsets))).astype(np.int32)
-                words = pa.ListArray.from_arrays(first, pa.array(padded, pa.int64()))
+                words = pa.ListArray.from_arrays(first, pa.array(padded))
                 yield pa.RecordBatch.from_arrays([
                     _one(chunk.column("doc_id")), pa.array([np.concatenate([n for _, n in parts]).astype(np.int64).tobytes()]),
                     pa.array([coded.indices.to_numpy().astype(np.int32).tobytes()]), _one(words)], ["doc_ids", "counts", "places", "words"])
@@ -205,7 +204,7 @@ def encode_documents(docs: DataFrame, ranks: Ranks) -> DataFrame:
 
     pairs = F.from_json(F.lit(json.dumps(ranks.pairs)), "array<bigint>")
     chunks = docs.select("doc_id", "text").mapInArrow(
-        list_words, f"doc_ids array<{id_type}>, counts binary, places binary, words array<array<bigint>>")
+        list_words, f"doc_ids array<{id_type}>, counts binary, places binary, words array<array<int>>")
     folded = chunks.select("doc_ids", "counts", "places", F.transform("words", lambda w: fold_merges(w, pairs)).alias("ids"))
     return folded.mapInArrow(assemble, f"doc_id {id_type}, n_tokens long, ids array<int>")
 
@@ -217,15 +216,6 @@ def _one(values: pa.Array) -> pa.Array:
 
 def decode_documents(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     """`encoded` with the column `decoded`: the bytes of its `ids` in order; none for null or no ids."""
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = pa.array(ranks.pieces, pa.large_binary())
-        for batch in batches:
-            ids = batch.column("ids")
-            octets = pieces.take(ids.flatten())
-            ends = np.frombuffer(octets.buffers()[1], np.int64)[np.concatenate([[0], np.cumsum(pc.list_value_length(ids).fill_null(0))])]
-            data = octets.buffers()[2] or pa.py_buffer(b"")
-            decoded = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends), data]).cast(pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns, decoded], [*batch.schema.names, "decoded"])
-
-    return encoded.mapInArrow(decode, StructType([*encoded.schema.fields, StructField("decoded", BinaryType())]))
+    pieces = F.from_json(F.lit(json.dumps([piece.hex() for piece in ranks.pieces])), "array<string>")
+    ids = F.coalesce("ids", F.array().cast("array<int>"))
+    return encoded.withColumn("decoded", F.unhex(F.array_join(F.transform(ids, lambda i: pieces[i]), "")))
