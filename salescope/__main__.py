@@ -23,7 +23,7 @@ def job_names() -> list[str]:
         if name.startswith("_") or not fn.__module__.startswith(jobs.__name__ + "."):
             continue
         params = list(inspect.signature(fn).parameters)
-        if params == ["spark", "base"]:
+        if params[:2] == ["spark", "base"]:
             names.append(name)
     return sorted(names)
 

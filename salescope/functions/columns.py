@@ -89,6 +89,11 @@ def month_start(d: str | Column) -> Column:
     return F.trunc(col_(d), "month")
 
 
+def utc_day(ts: str | Column) -> Column:
+    """The UTC day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col_(ts)) / 86400).cast("int"))
+
+
 def year_start(d: str | Column) -> Column:
     return F.trunc(col_(d), "year")
 

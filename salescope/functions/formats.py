@@ -25,3 +25,9 @@ def count_text(value: Column) -> Column:
 def percent_text(value: Column, places: int = 1) -> Column:
     """'12.3%' from an already rounded percent."""
     return F.concat(F.format_number(value.cast("double"), places), F.lit("%"))
+
+
+def millions_text(value: Column, places: int = 1) -> Column:
+    """'$1.2M' without thousands separators; a minus sign precedes the '$' unless the number rounds to 0."""
+    rounded = F.round(value.cast("decimal(38,8)") / 1_000_000, places).cast(f"decimal(32,{places})")
+    return F.concat(F.when(rounded < 0, F.lit("-$")).otherwise(F.lit("$")), F.abs(rounded).cast("string"), F.lit("M"))

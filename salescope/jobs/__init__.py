@@ -7,284 +7,8 @@ defaults of the analyses they run.  The jobs live in modules by area and
 are all available from this package.
 """
 
-from __future__ import annotations
-
-from salescope.jobs.models import (
-    load_sales_sources,
-    stage_sales_orders,
-    stage_reps,
-    stage_products,
-    build_fct_sales,
-    build_rep_performance_mart,
-    REVENUE_BY_REGION_AND_YEAR,
-    run_sql_query,
-)
-from salescope.jobs.analyses import (
-    order_detail,
-    tier_orders_by_rep,
-    rep_order_value,
-    rep_region_summary,
-    cancellation_by_region,
-    reps_above_revenue,
-    rep_vs_company,
-    rep_region_rank,
-    product_category_share,
-    monthly_completed_revenue,
-    monthly_growth,
-    growth_months_by_year,
-    top_customers_by_region,
-    rep_performance,
-    product_mix,
-    reps_above_average_order,
-    best_month_by_region,
-    frequent_customers,
-    tier_summary,
-    supplier_performance,
-    executive_summary,
-    rep_monthly_growth,
-    quota_pacing,
-    quota_attainment,
-    customer_quartiles,
-    completed_orders_between,
-    customers_without_orders,
-    product_best_month,
-    revenue_drop_alerts,
-    top_customers_by_rep,
-    region_moving_average,
-    supplier_risk,
-    customer_loyalty,
-    rep_scorecard,
-    second_by_position,
-    second_highest_salary,
-)
-from salescope.jobs.quality import (
-    log,
-    unique_check,
-    not_null_check,
-    accepted_values_check,
-    relationships_check,
-    run_model_tests,
-    validate_order_feed,
-    DISTRIBUTOR_TEXT_COLUMNS,
-    ORDER_FILLS,
-    clean_column_names,
-    clean_text_column,
-    fix_currency_column,
-    fix_percentage_column,
-    fix_date_column,
-    extract_date_parts,
-    fill_nulls,
-    drop_nulls_in,
-    remove_duplicates,
-    flag_outliers_iqr,
-    flag_outliers_zscore,
-    DISTRIBUTOR_PIPELINE,
-    clean_distributor_orders,
-    explore_sales_orders,
-    missing_values,
-    duplicate_count,
-    numeric_summary,
-    categorical_summary,
-    value_counts,
-    CARDINALITY_COLUMNS,
-    cardinality,
-    date_range,
-    amount_sanity,
-    join_audit,
-    CLEAN_TEXT_COLUMN_SQL,
-    FIX_CURRENCY_COLUMN_SQL,
-    FIX_PERCENTAGE_COLUMN_SQL,
-    FIX_DATE_COLUMN_SQL,
-    EXTRACT_DATE_PARTS_SQL,
-    FILL_NULLS_SQL,
-    DROP_NULLS_IN_SQL,
-    REMOVE_DUPLICATES_SQL,
-    FLAG_OUTLIERS_IQR_SQL,
-    FLAG_OUTLIERS_ZSCORE_SQL,
-    CLEAN_DISTRIBUTOR_ORDERS_SQL,
-    EXPLORE_SALES_ORDERS_SQL,
-    MISSING_VALUES_SQL,
-    DUPLICATE_COUNT_SQL,
-    NUMERIC_SUMMARY_SQL,
-    CATEGORICAL_SUMMARY_SQL,
-    VALUE_COUNTS_SQL,
-    CARDINALITY_SQL,
-    DATE_RANGE_SQL,
-    AMOUNT_SANITY_SQL,
-    JOIN_AUDIT_SQL,
-)
-from salescope.jobs.reporting import (
-    log,
-    enrich_orders,
-    company_kpis,
-    rep_summary,
-    product_summary,
-    kpi_cards_by_region,
-    rep_overview,
-    rep_overview_text,
-    monthly_trend,
-    group_summary,
-    revenue_concentration,
-    weekly_sales_report,
-    generic_report,
-    dashboard_tables,
-    bar_data,
-    line_data,
-    scatter_trend,
-    histogram_data,
-    pivot_matrix,
-    correlation_matrix,
-    box_stats,
-    approx_outlier_fences,
-    approx_distinct_customers_by_month,
-    approx_median_order_by_region,
-    DASHBOARD_TABLES_SQL,
-)
-from salescope.jobs.feeds import (
-    upsert_current_orders,
-    stream_fct_sales,
-    stream_monthly_completed_revenue,
-    feed_arrival_lag,
-    order_status_transitions,
-    distributor_sales_by_month,
-    STREAM_FCT_SALES_SQL,
-    UPSERT_CURRENT_ORDERS_SQL,
-    STREAM_MONTHLY_COMPLETED_REVENUE_SQL,
-    DISTRIBUTOR_SALES_BY_MONTH_SQL,
-)
-
-__all__ = [
-    "load_sales_sources",
-    "stage_sales_orders",
-    "stage_reps",
-    "stage_products",
-    "build_fct_sales",
-    "build_rep_performance_mart",
-    "REVENUE_BY_REGION_AND_YEAR",
-    "run_sql_query",
-    "order_detail",
-    "tier_orders_by_rep",
-    "rep_order_value",
-    "rep_region_summary",
-    "cancellation_by_region",
-    "reps_above_revenue",
-    "rep_vs_company",
-    "rep_region_rank",
-    "product_category_share",
-    "monthly_completed_revenue",
-    "monthly_growth",
-    "growth_months_by_year",
-    "top_customers_by_region",
-    "rep_performance",
-    "product_mix",
-    "reps_above_average_order",
-    "best_month_by_region",
-    "frequent_customers",
-    "tier_summary",
-    "supplier_performance",
-    "executive_summary",
-    "rep_monthly_growth",
-    "quota_pacing",
-    "quota_attainment",
-    "customer_quartiles",
-    "completed_orders_between",
-    "customers_without_orders",
-    "product_best_month",
-    "revenue_drop_alerts",
-    "top_customers_by_rep",
-    "region_moving_average",
-    "supplier_risk",
-    "customer_loyalty",
-    "rep_scorecard",
-    "second_by_position",
-    "second_highest_salary",
-    "log",
-    "unique_check",
-    "not_null_check",
-    "accepted_values_check",
-    "relationships_check",
-    "run_model_tests",
-    "validate_order_feed",
-    "DISTRIBUTOR_TEXT_COLUMNS",
-    "ORDER_FILLS",
-    "clean_column_names",
-    "clean_text_column",
-    "fix_currency_column",
-    "fix_percentage_column",
-    "fix_date_column",
-    "extract_date_parts",
-    "fill_nulls",
-    "drop_nulls_in",
-    "remove_duplicates",
-    "flag_outliers_iqr",
-    "flag_outliers_zscore",
-    "DISTRIBUTOR_PIPELINE",
-    "clean_distributor_orders",
-    "explore_sales_orders",
-    "missing_values",
-    "duplicate_count",
-    "numeric_summary",
-    "categorical_summary",
-    "value_counts",
-    "CARDINALITY_COLUMNS",
-    "cardinality",
-    "date_range",
-    "amount_sanity",
-    "join_audit",
-    "CLEAN_TEXT_COLUMN_SQL",
-    "FIX_CURRENCY_COLUMN_SQL",
-    "FIX_PERCENTAGE_COLUMN_SQL",
-    "FIX_DATE_COLUMN_SQL",
-    "EXTRACT_DATE_PARTS_SQL",
-    "FILL_NULLS_SQL",
-    "DROP_NULLS_IN_SQL",
-    "REMOVE_DUPLICATES_SQL",
-    "FLAG_OUTLIERS_IQR_SQL",
-    "FLAG_OUTLIERS_ZSCORE_SQL",
-    "CLEAN_DISTRIBUTOR_ORDERS_SQL",
-    "EXPLORE_SALES_ORDERS_SQL",
-    "MISSING_VALUES_SQL",
-    "DUPLICATE_COUNT_SQL",
-    "NUMERIC_SUMMARY_SQL",
-    "CATEGORICAL_SUMMARY_SQL",
-    "VALUE_COUNTS_SQL",
-    "CARDINALITY_SQL",
-    "DATE_RANGE_SQL",
-    "AMOUNT_SANITY_SQL",
-    "JOIN_AUDIT_SQL",
-    "log",
-    "enrich_orders",
-    "company_kpis",
-    "rep_summary",
-    "product_summary",
-    "kpi_cards_by_region",
-    "rep_overview",
-    "rep_overview_text",
-    "monthly_trend",
-    "group_summary",
-    "revenue_concentration",
-    "weekly_sales_report",
-    "generic_report",
-    "dashboard_tables",
-    "bar_data",
-    "line_data",
-    "scatter_trend",
-    "histogram_data",
-    "pivot_matrix",
-    "correlation_matrix",
-    "box_stats",
-    "approx_outlier_fences",
-    "approx_distinct_customers_by_month",
-    "approx_median_order_by_region",
-    "DASHBOARD_TABLES_SQL",
-    "upsert_current_orders",
-    "stream_fct_sales",
-    "stream_monthly_completed_revenue",
-    "feed_arrival_lag",
-    "order_status_transitions",
-    "distributor_sales_by_month",
-    "STREAM_FCT_SALES_SQL",
-    "UPSERT_CURRENT_ORDERS_SQL",
-    "STREAM_MONTHLY_COMPLETED_REVENUE_SQL",
-    "DISTRIBUTOR_SALES_BY_MONTH_SQL",
-]
+from salescope.jobs.analyses import *
+from salescope.jobs.feeds import *
+from salescope.jobs.models import *
+from salescope.jobs.quality import *
+from salescope.jobs.reporting import *

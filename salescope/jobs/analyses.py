@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salescope.plans import customer_analyses as CA
+from salescope.plans import feed_analyses as FA
+from salescope.plans import forecasts as FC
 from salescope.plans import product_analyses as PA
 from salescope.plans import rep_analyses as RA
 from salescope.plans import trend_analyses as TA
@@ -227,3 +229,25 @@ def second_highest_salary(spark: SparkSession, base: str) -> DataFrame:
 def second_by_position(spark: SparkSession, base: str) -> DataFrame:
     """The salary in second place from highest to lowest; a tied maximum is returned."""
     return RA.value_at_position(SalesTables(spark, base).reps, "base_salary", 2, "second_highest_salary")
+
+
+def products_bought_together(spark: SparkSession, base: str) -> DataFrame:
+    """How many customers bought both of two products, against chance."""
+    t = SalesTables(spark, base)
+    return PA.products_bought_together(_cur(t), t.products)
+
+
+def customer_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Customers of each first month who order again in later months, and what they spend."""
+    return CA.customer_retention(_cur(SalesTables(spark, base)))
+
+
+def forecast_product_revenue(spark: SparkSession, base: str) -> DataFrame:
+    """Each product's completed revenue in the next twelve months, from its trend and season."""
+    t = SalesTables(spark, base)
+    return FC.forecast_product_revenue(_cur(t), t.products)
+
+
+def revenue_restatements(spark: SparkSession, base: str) -> DataFrame:
+    """Completed revenue per order month as it was known at the end of each reporting month."""
+    return FA.revenue_restatements(SalesTables(spark, base).sales_orders)

@@ -4,26 +4,37 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salescope import schemas
 from salescope.functions import sqltext as S
 from salescope.jobs.quality import _DIST_CLEAN
 from salescope.plans import feed_analyses as FA
 from salescope.plans import models as M
+from salescope.plans import order_tables as OT
 from salescope.session import lasting_folder
 from salescope.sources.tables import SalesTables, table_path
 from salescope.streaming import order_streams as ST
 from salescope.streaming import storage
-from salescope.streaming.upsert import KeyedLatestTable, feed_batches_by_year
 
 
 # ------------------------------------------------------------------ incremental loads and streams
 
 
 def upsert_current_orders(spark: SparkSession, base: str) -> DataFrame:
-    """Merge the order feed, one loaded_at year at a time, into a persistent current-orders table."""
-    t = SalesTables(spark, base)
-    table = KeyedLatestTable(spark, lasting_folder(spark, "upsert_current_orders", base), schemas.SALES_ORDERS)
-    return table.merge_all(feed_batches_by_year(t.sales_orders))
+    """Merge what is new in the order feed into a persistent table of current orders."""
+    folder = lasting_folder(spark, "upsert_current_orders", base)
+    return OT.update_current_orders(spark, folder, table_path(base, "sales_orders"))
+
+
+def current_orders_table(spark: SparkSession, base: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """The same table, brought up to date and read back whole or for a range of order dates."""
+    folder = lasting_folder(spark, "current_orders_table", base)
+    OT.update_current_orders(spark, folder, table_path(base, "sales_orders"))
+    return OT.orders_dated(OT.current_orders_table(spark, folder).rows(), start, end)
+
+
+def snapshot_order_history(spark: SparkSession, base: str) -> DataFrame:
+    """Bring the history of all orders up to date: each version with the time span in which it held."""
+    folder = lasting_folder(spark, "snapshot_order_history", base)
+    return OT.update_order_history(spark, folder, table_path(base, "sales_orders"))
 
 
 def _order_feed(spark: SparkSession, base: str) -> DataFrame:

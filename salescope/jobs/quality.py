@@ -12,6 +12,7 @@ from salescope.functions import sqltext as S
 from salescope.operators import cleaning as CL
 from salescope.operators import profiling as PR
 from salescope.plans import checks as CK
+from salescope.plans import distributor_sales as DS
 from salescope.plans import models as M
 from salescope.session import new_run_folder
 from salescope.sources.sinks import observed, write_and_report, write_counts, write_parquet
@@ -98,6 +99,23 @@ def fix_date_column(spark: SparkSession, base: str) -> DataFrame:
     return out
 
 
+def infer_date_column(spark: SparkSession, base: str) -> DataFrame:
+    """Order dates of the distributor export read in any usual form; counts the failures."""
+    d = SalesTables(spark, base).distributor_orders.select("order_ref", "order_date")
+    obs = Observation("uninferred_order_date")
+    parsed = CL.fix_date_column(d, "order_date", None, obs)
+    out, _ = write_and_report(parsed, f"{new_run_folder(spark, 'infer_date_column')}/parsed", {"order_date": obs}, "infer_date_column")
+    return out
+
+
+def load_distributor_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Give distributor orders their keys by name; matched orders and those to review become two tables."""
+    t = SalesTables(spark, base)
+    found = DS.match_distributor_orders(t.distributor_orders, t.customers, t.reps, t.products)
+    matched, review = DS.store_by_outcome(found, f"{new_run_folder(spark, 'load_distributor_sales')}/orders")
+    return matched.unionByName(review)
+
+
 def extract_date_parts(spark: SparkSession, base: str) -> DataFrame:
     """Calendar parts (year, month, names, quarter, period) of every order date."""
     o = SalesTables(spark, base).sales_orders.select("order_id", "order_date")

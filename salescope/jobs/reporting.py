@@ -107,9 +107,26 @@ def kpi_cards_by_region(spark: SparkSession, base: str) -> DataFrame:
     return RP.kpi_cards_by_region(fct)
 
 
+def report_chart_data(spark: SparkSession, base: str) -> DataFrame:
+    """2024 revenue per rep with a label in millions, for the weekly report's chart."""
+    t = SalesTables(spark, base)
+    return RP.report_chart_data(_cur(t), t.reps)
+
+
 # ------------------------------------------------------------------ chart data
 
 
+def scatter_points(spark: SparkSession, base: str) -> DataFrame:
+    """Units and revenue of every order by region, with the trend line's value."""
+    return CH.scatter_points(_cur(SalesTables(spark, base)))
+
+
+def box_outlier_points(spark: SparkSession, base: str) -> DataFrame:
+    """Orders beyond the whiskers of their category's box."""
+    t = SalesTables(spark, base)
+    return CH.category_revenue_outliers(_cur(t), t.products)
+
+
 def bar_data(spark: SparkSession, base: str) -> DataFrame:
     """Revenue per category with a dollar label, for a bar chart."""
     t = SalesTables(spark, base)

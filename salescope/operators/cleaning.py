@@ -104,19 +104,35 @@ def strftime_to_spark(fmt: str) -> tuple[str, str]:
     return pattern, regex + "$"
 
 
-# Formats tried in order when no format is given: ISO, month-first, day-first.
-DEFAULT_DATE_FORMATS = ("%Y-%m-%d", "%m/%d/%Y", "%d/%m/%Y", "%d-%m-%Y")
+_TIME = r"([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?"
+# What is read without a format: the shape of the text, the part that holds the date, and its pattern.
+# The day comes before the month whenever the year is last.
+USUAL_DATES = (
+    (rf"^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}([ T]{_TIME})?\z", "yyyy-M-d"),
+    (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z", "d/M/yyyy"),
+    (r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}\z", "d-M-yyyy"),
+)
+
+
+def infer_date(c: str | Column) -> Column:
+    """The date in a text of any usual form, outer white space ignored; all else is NULL.
+
+    Forms: day/month/year, day-month-year, year-month-day, the last also with a
+    time (hour:minute or hour:minute:second, after a space or 'T'), which is dropped.
+    """
+    text = F.regexp_replace(F.col(c) if isinstance(c, str) else c, r"(?U)^\s+|\s+\z", "")
+    day = F.regexp_extract(text, r"^[0-9/-]+", 0)
+    return F.coalesce(*[
+        F.when(text.rlike(shape), F.try_to_timestamp(day, F.lit(pattern)).cast("date")) for shape, pattern in USUAL_DATES])
 
 
 def parse_date(c: str | Column, fmt: str | None = None) -> Column:
-    """Parse text to a date with a strftime format (or the default list); failures are NULL."""
+    """Parse text to a date with a strftime format, or by its form without one; failures are NULL."""
+    if fmt is None:
+        return infer_date(c)
     raw = F.col(c) if isinstance(c, str) else c
-    formats = [fmt] if fmt else list(DEFAULT_DATE_FORMATS)
-    parsed = []
-    for f in formats:
-        pattern, regex = strftime_to_spark(f)
-        parsed.append(F.when(raw.rlike(regex), F.try_to_timestamp(raw, F.lit(pattern)).cast("date")))
-    return F.coalesce(*parsed) if len(parsed) > 1 else parsed[0]
+    pattern, regex = strftime_to_spark(fmt)
+    return F.when(raw.rlike(regex), F.try_to_timestamp(raw, F.lit(pattern)).cast("date"))
 
 
 def date_parts(d: str | Column) -> dict[str, Column]:

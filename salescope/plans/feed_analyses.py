@@ -8,7 +8,7 @@ up to once their text is parsed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.functions import columns as C
@@ -23,8 +23,7 @@ def feed_arrival_lag(orders: DataFrame, late_days: int = 30) -> DataFrame:
     Every stored row counts, repeats included; rows without an order date
     count as loaded but never as late.
     """
-    # The UTC day of the load, whatever the session time zone.
-    load_day = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int"))
+    load_day = C.utc_day("loaded_at")
     delay = F.datediff(load_day, F.col("order_date"))
     n = F.count(F.lit(1))
     late = F.count_if(delay >= late_days)
@@ -131,3 +130,52 @@ def distributor_sales_by_month(export: DataFrame) -> DataFrame:
         )
         .orderBy("period", "ship_status")
     )
+
+
+def revenue_restatements(feed: DataFrame) -> DataFrame:
+    """Completed revenue per order month as known at the end of each reporting month.
+
+    Reporting months are the UTC months in which feed rows were loaded.  Every
+    order version adds its revenue in the month it was loaded and takes it
+    back in the month the next version was, so two versions of one month
+    cancel out.  Those changes are summed per (reporting month, order month),
+    and running totals over this small table give every month's view: the
+    feed is read and shuffled once, whatever the number of months.
+    """
+    months = feed.select(C.month_start(C.utc_day("loaded_at")).alias("report_month")).distinct()
+    counted = C.is_status("status", C.COMPLETED) & F.col("order_date").isNotNull()
+    loaded = C.month_start(C.utc_day("loaded_at"))
+    versions = feed.where(F.col("order_id").isNotNull()).select(
+        "order_id", "loaded_at", loaded.alias("added"), counted.alias("counted"), C.month_start("order_date").alias("order_month"), "revenue")
+    until = F.lead("added").over(Window.partitionBy("order_id").orderBy("loaded_at"))
+    changes = (
+        versions.withColumn("taken_back", until).where("counted")
+        .select("order_month", "revenue", F.explode(F.array(
+            F.struct(F.col("added").alias("month"), F.lit(1).alias("sign")),
+            F.struct(F.col("taken_back").alias("month"), F.lit(-1).alias("sign")))).alias("change"))
+        .where("change.month is not null")
+        .groupBy("order_month", F.col("change.month").alias("report_month"))
+        .agg(F.sum("change.sign").alias("orders"), F.sum(F.col("revenue") * F.col("change.sign")).alias("revenue"),
+             F.sum(F.when(F.col("revenue").isNotNull(), F.col("change.sign"))).alias("priced"))
+    )
+    # Two lists of calendar months: a small grid.
+    grid = months.crossJoin(changes.select("order_month").distinct()).join(changes, ["report_month", "order_month"], "left")
+    so_far = Window.partitionBy("order_month").orderBy("report_month").rowsBetween(Window.unboundedPreceding, 0)
+    total = {c: F.coalesce(F.sum(c).over(so_far), F.lit(0)) for c in ("orders", "revenue", "priced")}
+    return (
+        grid.select("report_month", "order_month", total["orders"].alias("completed_orders"),
+                    F.when(total["priced"] > 0, total["revenue"]).cast(C.MONEY_TOTAL).alias("completed_revenue"))
+        .where("completed_orders > 0").orderBy("report_month", "order_month")
+    )
+
+
+REVENUE_RESTATEMENTS_SQL = f"""
+WITH months AS (SELECT DISTINCT CAST(date_trunc('month', timezone('UTC', loaded_at)) AS DATE) AS report_month FROM sales_orders),
+known AS (
+    SELECT m.report_month, o.*, row_number() OVER (PARTITION BY m.report_month, order_id ORDER BY loaded_at DESC) AS rn
+    FROM months m JOIN sales_orders o
+      ON o.order_id IS NOT NULL AND timezone('UTC', o.loaded_at) < m.report_month + INTERVAL 1 MONTH
+)
+SELECT report_month, CAST(date_trunc('month', order_date) AS DATE) AS order_month, count(*) AS completed_orders,
+       CAST(sum(revenue) AS DECIMAL(22,2)) AS completed_revenue
+FROM known WHERE rn = 1 AND {S.status_key()} = 'COMPLETED' AND order_date IS NOT NULL GROUP BY ALL"""

@@ -227,3 +227,48 @@ SELECT t.product_name,
        CAST(CASE WHEN t.product_name IS NOT NULL THEN s END AS DECIMAL(22,2)) AS all_time_revenue,
        best_month, best_month_revenue
 FROM t LEFT JOIN b ON t.product_name IS NOT DISTINCT FROM b.product_name""")
+
+
+# --------------------------------------------------------------- products_bought_together
+
+
+def products_bought_together(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """For every two product names: customers of each, of both, and how far both exceed chance.
+
+    Only completed orders with a customer and a product name count, and repeated
+    purchases count once.  Customers with the same assortment are counted
+    together before it is taken apart into pairs, so the pairs made depend on the
+    number of different assortments, not of customers.
+    """
+    bought = (
+        with_product(orders.where(_completed() & F.col("customer_id").isNotNull()), products, "product_name")
+        .select("customer_id", F.trim("product_name").alias("product")).where("product is not null")
+        .groupBy("customer_id").agg(F.sort_array(F.collect_set("product")).alias("basket"))
+        .groupBy("basket").agg(F.count(F.lit(1)).alias("customers"))
+    )
+    single = bought.select(F.explode("basket").alias("product"), "customers").groupBy("product").agg(F.sum("customers").alias("n"))
+    first = bought.select("customers", "basket", F.posexplode("basket").alias("place", "product_a"))
+    both = (
+        first.select("customers", "product_a", F.explode(F.slice("basket", F.col("place") + 2, F.size("basket"))).alias("product_b"))
+        .groupBy("product_a", "product_b").agg(F.sum("customers").alias("customers_both"))
+    )
+    everyone = bought.agg(F.sum("customers").alias("everyone"))
+    a = single.select(F.col("product").alias("product_a"), F.col("n").alias("customers_a"))
+    b = single.select(F.col("product").alias("product_b"), F.col("n").alias("customers_b"))
+    return both.join(a, "product_a").join(b, "product_b").crossJoin(F.broadcast(everyone)).select(
+        "product_a", "product_b", "customers_a", "customers_b", "customers_both",
+        ((F.col("customers_both") * F.col("everyone")).cast("double") / (F.col("customers_a") * F.col("customers_b"))).alias("lift"),
+    ).orderBy(F.col("customers_both").desc(), "product_a", "product_b")
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = S.with_current(f"""
+WITH b AS (
+    SELECT DISTINCT o.customer_id, trim(p.product_name, ' ') AS product
+    FROM current_orders o JOIN products p ON o.product_id = p.product_id
+    WHERE {_SK} = 'COMPLETED' AND o.customer_id IS NOT NULL AND p.product_name IS NOT NULL
+), n AS (SELECT product, count(*) AS n FROM b GROUP BY product)
+SELECT x.product AS product_a, y.product AS product_b, any_value(a.n) AS customers_a, any_value(c.n) AS customers_b,
+       count(*) AS customers_both,
+       CAST(count(*) * (SELECT count(DISTINCT customer_id) FROM b) AS DOUBLE) / (any_value(a.n) * any_value(c.n)) AS lift
+FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.product < y.product
+JOIN n a ON a.product = x.product JOIN n c ON c.product = y.product GROUP BY x.product, y.product""")

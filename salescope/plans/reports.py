@@ -239,6 +239,23 @@ FROM current_orders o JOIN reps r ON o.rep_id = r.rep_id WHERE r.rep_name IS NOT
 GROUP BY r.rep_name""")
 
 
+def report_chart_data(orders: DataFrame, reps: DataFrame, year: int = 2024) -> DataFrame:
+    """The weekly report's bars: revenue per rep name in one year, with a label in millions."""
+    named = with_rep(orders.where(C.in_year("order_date", year)), reps, "rep_name").where(F.col("rep_name").isNotNull())
+    agg = named.groupBy("rep_name").agg(_sum0("revenue").alias("total_revenue"))
+    return agg.withColumn("label", FM.millions_text(F.col("total_revenue"))).orderBy(F.col("total_revenue").desc())
+
+
+REPORT_CHART_DATA_SQL = S.with_current("""
+WITH t AS (SELECT r.rep_name, CAST(coalesce(sum(o.revenue), 0) AS DECIMAL(22,2)) AS total_revenue
+           FROM current_orders o JOIN reps r ON o.rep_id = r.rep_id
+           WHERE r.rep_name IS NOT NULL AND o.order_date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31' GROUP BY 1),
+m AS (SELECT *, (CAST(abs(total_revenue) * 100 AS HUGEINT) + 5000000) // 10000000 AS tenths FROM t)
+SELECT rep_name, total_revenue,
+       CASE WHEN total_revenue < 0 AND tenths > 0 THEN '-' ELSE '' END || '$' || tenths // 10 || '.' || tenths % 10 || 'M' AS label
+FROM m""")
+
+
 def monthly_trend(orders: DataFrame) -> DataFrame:
     """Revenue and order count per (year, month) with a 'yyyy-MM' period, all statuses."""
     dated = orders.where(F.col("order_date").isNotNull())

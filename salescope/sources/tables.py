@@ -41,22 +41,18 @@ def read_stored(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-CURRENT_ORDERS_CONF = "spark.salescope.currentOrdersPath"
-
-
 class SalesTables:
     """Lazy handles on the raw tables under one base location.
 
-    ``current_orders`` is the current version of every order.  When the
-    session names a maintained current-orders table in
-    ``spark.salescope.currentOrdersPath`` (the root of a ``KeyedLatestTable``
-    kept up to date by the upsert job), it is read from there instead of
-    being derived from the whole feed again.
+    ``current_orders`` is the current version of every order, derived from the
+    feed.  A table of current orders that is kept up to date can be given
+    instead (see ``plans.order_tables``); date ranges then reach its scan.
     """
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, current: DataFrame | None = None):
         self.spark = spark
         self.base = base
+        self.current = current
 
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base, name)
@@ -87,11 +83,8 @@ class SalesTables:
 
     @cached_property
     def current_orders(self) -> DataFrame:
-        path = self.spark.conf.get(CURRENT_ORDERS_CONF, None)
-        if path:
-            from salescope.streaming.upsert import KeyedLatestTable
-
-            return KeyedLatestTable(self.spark, path, schemas.SALES_ORDERS).current()
+        if self.current is not None:
+            return self.current
         return current_orders(self.sales_orders)
 
 

@@ -1,12 +1,11 @@
 """Structured Streaming jobs over the order feed.
 
-``start_fct_sales_stream`` keeps the sales fact table current.  A streaming
-aggregation keyed by order_id keeps the latest version of every order in the
-state store (``max_by`` on ``loaded_at``) and, in update mode, emits only the
-orders a micro-batch changed.  Each micro-batch is staged, joined to the
-fixed rep and product lookups and merged into a keyed latest-row table under
-its batch id, so a late row or a newer version replaces the earlier one and a
-replayed batch repeats nothing.
+``start_fct_sales_stream`` keeps the sales fact table current without any
+streaming state: each micro-batch is staged, joined to the fixed rep and
+product lookups and merged with the stored table, the latest version per order
+winning, so late rows and newer versions find their place.  The result is the
+table's next version under the micro-batch's id, and a replayed micro-batch is
+skipped.
 
 ``start_monthly_completed_stream`` maintains monthly completed revenue.  It
 needs retractions (an order completed later moves from nothing to its month;
@@ -18,9 +17,9 @@ built-in array functions.  Each micro-batch folds its deltas into a new
 version of the small monthly table, named by batch id; a batch whose version
 already exists is skipped, which makes a replay after a restart exactly-once.
 
-No watermark is used: late rows must never be dropped, so the per-order
-state lives as long as the table does (use the RocksDB state store provider
-for large feeds).
+The monthly stream uses no watermark: late rows must never be dropped, so its
+per-order state lives as long as the table does (use the RocksDB state store
+provider for large feeds).
 """
 
 from __future__ import annotations
@@ -31,9 +30,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salescope import schemas
 from salescope.functions import columns as C
+from salescope.operators.versions import latest_per_key
 from salescope.plans import models as M
+from salescope.sources.versioned import VersionedTable
 from salescope.streaming import storage
-from salescope.streaming.upsert import KeyedLatestTable
 
 
 def order_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -51,26 +51,15 @@ def _with_trigger(writer, available_now: bool, every: str | None):
     return writer.trigger(processingTime=every) if every else writer
 
 
-def latest_versions(feed: DataFrame) -> DataFrame:
-    """Streaming aggregate: the latest-loaded row of every non-null order_id."""
-    cols = schemas.ORDER_COLUMNS
-    return (
-        feed.where(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(F.max_by(F.struct(*cols), F.col("loaded_at")).alias("_v"))
-        .select("_v.*")
-    )
-
-
 # --------------------------------------------------------------- fact table
 
 
-def fct_sales_sink(spark: SparkSession, sink: str, reps: DataFrame, products: DataFrame) -> KeyedLatestTable:
+def fct_sales_sink(spark: SparkSession, sink: str, reps: DataFrame, products: DataFrame) -> VersionedTable:
     """The fact stream's sink: fact rows plus ``loaded_at``, latest per order."""
     empty = spark.createDataFrame([], schemas.SALES_ORDERS)
     staged = M.staged_order_rows(empty, keep=("loaded_at",))
     schema = M.fct_sales(staged, M.stage_reps(reps), M.stage_products(products), keep=("loaded_at",)).schema
-    return KeyedLatestTable(spark, sink, schema)
+    return VersionedTable(spark, sink, schema)
 
 
 def start_fct_sales_stream(
@@ -84,9 +73,8 @@ def start_fct_sales_stream(
 ) -> StreamingQuery:
     """Start the stream that keeps ``sink`` holding fact rows of the latest order versions.
 
-    Each micro-batch is merged into a ``KeyedLatestTable`` under its batch id,
-    so a batch replayed after a restart is recognised and skipped, and the
-    sink compacts itself as batches accumulate.
+    Each micro-batch makes the sink's next version; one replayed after a
+    restart is recognised by its id and skipped.
     """
     spark = feed.sparkSession
     stg_reps = M.stage_reps(reps)
@@ -94,14 +82,14 @@ def start_fct_sales_stream(
     table = fct_sales_sink(spark, sink, reps, products)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        staged = M.staged_order_rows(batch, keep=("loaded_at",))
+        if any(int(row.input) >= batch_id for row in table.applied().collect()):
+            return
+        staged = M.staged_order_rows(batch.where(F.col("order_id").isNotNull()), keep=("loaded_at",))
         rows = M.fct_sales(staged, stg_reps, stg_products, keep=("loaded_at",))
-        table.merge(rows, str(batch_id))
+        table.write(latest_per_key(table.rows().unionByName(rows), ["order_id"], "loaded_at"), [str(batch_id)])
 
     writer = (
-        latest_versions(feed)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
+        feed.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(write_batch)
     )
     writer = _with_trigger(writer, available_now, every)
@@ -110,7 +98,7 @@ def start_fct_sales_stream(
 
 def read_fct_sales_sink(spark: SparkSession, sink: str, reps: DataFrame, products: DataFrame) -> DataFrame:
     """Current fact rows: the latest-loaded row per order."""
-    return fct_sales_sink(spark, sink, reps, products).current().select(*M.FCT_COLUMNS)
+    return fct_sales_sink(spark, sink, reps, products).rows().select(*M.FCT_COLUMNS)
 
 
 # --------------------------------------------------------------- monthly completed revenue

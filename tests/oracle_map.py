@@ -7,7 +7,9 @@ from salescope.plans import reports as RP
 from salescope.plans import models as M
 from salescope.plans import rep_analyses as RA
 from salescope.plans import customer_analyses as CA
+from salescope.plans import distributor_sales as DS
 from salescope.plans import feed_analyses as FA
+from salescope.plans import order_tables as OT
 from salescope.plans import product_analyses as PA
 from salescope.plans import trend_analyses as TA
 
@@ -101,4 +103,14 @@ ORACLES = {
     "feed_arrival_lag": FA.FEED_ARRIVAL_LAG_SQL,
     "order_status_transitions": FA.ORDER_STATUS_TRANSITIONS_SQL,
     "distributor_sales_by_month": J.DISTRIBUTOR_SALES_BY_MONTH_SQL,
+    "snapshot_order_history": OT.ORDER_HISTORY_SQL,
+    "current_orders_table": OT.CURRENT_ORDERS_TABLE_SQL,
+    "revenue_restatements": FA.REVENUE_RESTATEMENTS_SQL,
+    "products_bought_together": PA.PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "load_distributor_sales": DS.LOAD_DISTRIBUTOR_SALES_SQL,
+    "customer_retention": CA.CUSTOMER_RETENTION_SQL,
+    "infer_date_column": DS.INFER_DATE_COLUMN_SQL,
+    "box_outlier_points": CH.BOX_OUTLIER_POINTS_SQL,
+    "scatter_points": CH.SCATTER_POINTS_SQL,
+    "report_chart_data": RP.REPORT_CHART_DATA_SQL,
 }

@@ -14,7 +14,7 @@ from oracle_map import ORACLES
 
 JOB_NAMES = sorted(
     n for n, f in inspect.getmembers(jobs, inspect.isfunction)
-    if f.__module__.startswith(jobs.__name__ + ".") and not n.startswith("_") and list(inspect.signature(f).parameters) == ["spark", "base"]
+    if f.__module__.startswith(jobs.__name__ + ".") and not n.startswith("_") and list(inspect.signature(f).parameters)[:2] == ["spark", "base"]
 )
 
 # Columns the tables promise are never NULL.

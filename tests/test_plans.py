@@ -5,9 +5,8 @@ import re
 import pytest
 
 from salescope import jobs
-from salescope.sources.tables import CURRENT_ORDERS_CONF, SalesTables
-from salescope.streaming.upsert import KeyedLatestTable, feed_batches_by_year
-from salescope import schemas
+from salescope.plans import order_tables, rep_analyses
+from salescope.sources.tables import SalesTables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 WRITING_JOBS = {
@@ -15,7 +14,8 @@ WRITING_JOBS = {
     "run_model_tests", "validate_order_feed", "fix_date_column", "drop_nulls_in", "remove_duplicates",
     "flag_outliers_iqr", "flag_outliers_zscore", "clean_distributor_orders", "explore_sales_orders",
     "weekly_sales_report", "generic_report", "upsert_current_orders", "stream_fct_sales",
-    "stream_monthly_completed_revenue", "customer_quartiles", "numeric_summary", "histogram_data", "box_stats",
+    "stream_monthly_completed_revenue", "current_orders_table", "snapshot_order_history", "infer_date_column",
+    "load_distributor_sales", "box_outlier_points", "customer_quartiles", "numeric_summary", "histogram_data", "box_stats",
 }
 
 
@@ -55,15 +55,16 @@ def test_current_version_is_prelimited_before_its_shuffle(spark, base):
     assert text.count("WindowGroupLimit") >= 2
 
 
-def test_year_filter_reaches_the_scan_of_a_maintained_table(spark, base, scratch):
-    table = KeyedLatestTable(spark, f"{scratch}/current", schemas.SALES_ORDERS)
-    table.merge_all(feed_batches_by_year(SalesTables(spark, base).sales_orders))
-    spark.conf.set(CURRENT_ORDERS_CONF, f"{scratch}/current")
-    try:
-        df = jobs.quota_attainment(spark, base)
-        formatted = df._jdf.queryExecution().explainString(
-            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
-    finally:
-        spark.conf.unset(CURRENT_ORDERS_CONF)
-    pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", formatted)
+def formatted(df) -> str:
+    return df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+
+
+def test_date_ranges_read_only_their_months_of_a_lasting_table(spark, base, scratch):
+    current = order_tables.update_current_orders(spark, f"{scratch}/current", f"{base}/sales_orders.parquet")
+    rows = order_tables.current_orders_table(spark, f"{scratch}/current").rows()
+    text = formatted(order_tables.orders_dated(rows, "2024-02-10", "2024-03-09"))
+    partitions = re.findall(r"PartitionFilters: \[([^\n]*)\]", text)[0]
+    assert "order_month" in partitions and "2024-02-01" in partitions and "2024-03-09" in partitions
+    t = SalesTables(spark, base, current)
+    pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", formatted(rep_analyses.quota_attainment(t.current_orders, t.reps)))
     assert any("GreaterThanOrEqual(order_date" in p and "LessThan(order_date" in p for p in pushed)

@@ -1,4 +1,4 @@
-"""Streams and the upsert table: late rows, status changes, restarts and replays.
+"""Streams over the order feed: late rows, status changes, restarts and replays.
 
 The feed rows are made up for the tests."""
 
@@ -11,7 +11,6 @@ from salescope.operators.versions import current_orders
 from salescope.plans import models as M
 from salescope.plans import trend_analyses as TA
 from salescope.streaming import order_streams as ST
-from salescope.streaming.upsert import KeyedLatestTable
 
 import sales_fixture
 
@@ -76,65 +75,6 @@ def test_monthly_stream_retracts_and_counts_late_rows_once(spark, scratch):
     assert got == [(dt.date(2023, 11, 1), Decimal("70.00")), (dt.date(2024, 1, 1), Decimal("100.00")), (dt.date(2024, 2, 1), Decimal("30.00"))]
 
 
-def test_upsert_is_idempotent_and_survives_restart(spark, scratch):
-    root = f"{scratch}/current"
-    batches = [("b1", FILE_1), ("b2", FILE_2), ("b3", FILE_3)]
-    table = KeyedLatestTable(spark, root, schemas.SALES_ORDERS)
-    table.merge(spark.createDataFrame(FILE_1, schemas.SALES_ORDERS), "b1")
-    table.merge(spark.createDataFrame(FILE_1, schemas.SALES_ORDERS), "b1")  # applied again: no change
-    restarted = KeyedLatestTable(spark, root, schemas.SALES_ORDERS)
-    for batch_id, rows in batches:
-        restarted.merge(spark.createDataFrame(rows, schemas.SALES_ORDERS), batch_id)
-    assert restarted.applied_batches() == {"b1", "b2", "b3"}
-    got = [tuple(r) for r in restarted.current().collect()]
-    everything = spark.createDataFrame(FILE_1 + FILE_2 + FILE_3, schemas.SALES_ORDERS)
-    want = [tuple(r) for r in current_orders(everything).collect()]
-    assert not diff_rows(got, want)
-    # Re-merging an old batch under a new id cannot bring back an older version.
-    restarted.merge(spark.createDataFrame(FILE_1, schemas.SALES_ORDERS), "b1-again")
-    assert not diff_rows([tuple(r) for r in restarted.current().collect()], want)
-
-
-def test_jobs_read_a_maintained_current_orders_table(spark, data_root, scratch):
-    from salescope import jobs
-    from salescope.sources.tables import CURRENT_ORDERS_CONF, SalesTables
-    from salescope.streaming.upsert import feed_batches_by_year
-
-    base = str(data_root / "sf0.001")
-    table = KeyedLatestTable(spark, f"{scratch}/current", schemas.SALES_ORDERS)
-    table.merge_all(feed_batches_by_year(SalesTables(spark, base).sales_orders))
-    derived = [tuple(r) for r in jobs.rep_scorecard(spark, base).collect()]
-    spark.conf.set(CURRENT_ORDERS_CONF, f"{scratch}/current")
-    try:
-        maintained = [tuple(r) for r in jobs.rep_scorecard(spark, base).collect()]
-    finally:
-        spark.conf.unset(CURRENT_ORDERS_CONF)
-    assert derived and not diff_rows(derived, maintained)
-
-
-def test_upsert_compacts_without_changing_the_result(spark, scratch):
-    rows = FILE_1 + FILE_2 + FILE_3
-    table = KeyedLatestTable(spark, f"{scratch}/current", schemas.SALES_ORDERS, compact_every=2)
-    for i, r in enumerate(rows):
-        table.merge(spark.createDataFrame([r], schemas.SALES_ORDERS), f"row{i}")
-    want = [tuple(r) for r in current_orders(spark.createDataFrame(rows, schemas.SALES_ORDERS)).collect()]
-    assert not diff_rows([tuple(r) for r in table.current().collect()], want)
-    compacted = table.compact()
-    assert not diff_rows([tuple(r) for r in compacted.collect()], want)
-    assert "Exchange" not in compacted._jdf.queryExecution().executedPlan().toString()
-
-
-def test_small_deltas_wait_for_compaction_until_they_matter(spark, scratch):
-    big = [row(f"O{i}", "2024-03-01", "Completed", str(i % 997), i) for i in range(20_000)]
-    table = KeyedLatestTable(spark, f"{scratch}/current", schemas.SALES_ORDERS, compact_every=1, compact_ratio=0.5)
-    table.merge(spark.createDataFrame(big, schemas.SALES_ORDERS), "bulk")
-    assert table._layout()[2] == []  # the first batch became the base
-    table.merge(spark.createDataFrame([row("O1", "2024-03-01", "Cancelled", "10", 999)], schemas.SALES_ORDERS), "fix")
-    assert len(table._layout()[2]) == 1  # a one-row correction stays a delta
-    current = {r.order_id: r.status for r in table.current().collect()}
-    assert len(current) == 20_000 and current["O1"] == "Cancelled"
-
-
 def test_monthly_stream_in_continuous_mode(spark, scratch):
     feed_dir, out = f"{scratch}/feed", f"{scratch}/out"
     write_file(spark, feed_dir, "f1", FILE_1 + FILE_2)
