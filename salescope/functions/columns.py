@@ -50,6 +50,13 @@ def ratio_half_up(num: Column, den: Column, places: int) -> Column:
     return F.round(q, places)
 
 
+def cents_ratio(cents: Column, divisor: Column) -> Column:
+    """`cents / divisor` rounded to whole cents, halves away from zero, as an amount; whole numbers only."""
+    doubled, double = (F.abs(cents) * 2 + divisor).cast("decimal(38,0)"), (divisor * 2).cast("decimal(38,0)")
+    whole = ((doubled - doubled % double) / double).cast("double")
+    return F.when(cents < 0, -whole).otherwise(whole) / 100
+
+
 def pct_half_up(num: Column, den: Column, places: int) -> Column:
     """``num × 100 / den`` rounded half-up, as a double."""
     return ratio_half_up(num * F.lit(100), den, places).cast("double")

@@ -23,8 +23,8 @@ def half_up(num: str, den: str, places: int, scale: int = 2) -> str:
     )
 
 
-def half_up_double(num: str, den: str, places: int) -> str:
-    return f"(CAST({half_up(num, den, places)} AS DOUBLE) / {10**places})"
+def half_up_double(num: str, den: str, places: int, scale: int = 2) -> str:
+    return f"(CAST({half_up(num, den, places, scale)} AS DOUBLE) / {10**places})"
 
 
 def half_up_decimal(num: str, den: str, places: int, dtype: str = "DECIMAL(22,2)", scale: int = 2) -> str:

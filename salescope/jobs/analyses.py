@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from salescope.plans import customer_analyses as CA
 from salescope.plans import feed_analyses as FA
 from salescope.plans import forecasts as FC
+from salescope.plans import growth_analyses as GA
 from salescope.plans import product_analyses as PA
 from salescope.plans import rep_analyses as RA
 from salescope.plans import trend_analyses as TA
+from salescope.session import new_run_folder
 from salescope.sources.tables import SalesTables
 
 
@@ -251,3 +253,27 @@ def forecast_product_revenue(spark: SparkSession, base: str) -> DataFrame:
 def revenue_restatements(spark: SparkSession, base: str) -> DataFrame:
     """Completed revenue per order month as it was known at the end of each reporting month."""
     return FA.revenue_restatements(SalesTables(spark, base).sales_orders)
+
+
+def explain_revenue_change(spark: SparkSession, base: str) -> DataFrame:
+    """Why completed revenue changed from 2023 to 2024, product by product."""
+    t = SalesTables(spark, base)
+    return GA.explain_revenue_change(_cur(t), t.products)
+
+
+def recommend_products(spark: SparkSession, base: str) -> DataFrame:
+    """Five products for every customer that customers with similar purchases buy most."""
+    t = SalesTables(spark, base)
+    return GA.recommend_products(_cur(t), t.products)
+
+
+def pending_order_risk(spark: SparkSession, base: str) -> DataFrame:
+    """How likely each pending order is to be cancelled."""
+    t = SalesTables(spark, base)
+    return GA.pending_order_risk(_cur(t), t.products, t.customers)
+
+
+def segment_customers(spark: SparkSession, base: str) -> DataFrame:
+    """Customers in three groups by how recently, how often and for how much they buy."""
+    t = SalesTables(spark, base)
+    return GA.segment_customers(_cur(t), t.customers, f"{new_run_folder(spark, 'segment_customers')}/measures")

@@ -9,7 +9,7 @@ need no rows, and with integers throughout the result does not depend on how row
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescope.functions import columns as C
@@ -61,11 +61,4 @@ def forecast_product_revenue(orders: DataFrame, products: DataFrame, horizon: in
     above = F.col("levels")[place.cast("int")] * scale + F.col("pull") * (times * t - total).cast("decimal(18,0)")
     return ahead.select(
         "product_name", F.add_months("last", F.col("ahead")).alias("month"),
-        _half_up(above.cast("decimal(38,0)"), (times.cast("decimal(18,0)") * scale).cast("decimal(38,0)")).alias("forecast_revenue"))
-
-
-def _half_up(cents: Column, divisor: Column) -> Column:
-    """`cents / divisor` rounded to whole cents, halves away from zero, as an amount; whole numbers only."""
-    doubled, double = (F.abs(cents) * 2 + divisor).cast("decimal(38,0)"), (divisor * 2).cast("decimal(38,0)")
-    whole = ((doubled - doubled % double) / double).cast("double")
-    return F.when(cents < 0, -whole).otherwise(whole) / 100
+        C.cents_ratio(above.cast("decimal(38,0)"), (times.cast("decimal(18,0)") * scale).cast("decimal(38,0)")).alias("forecast_revenue"))

@@ -9,6 +9,7 @@ from salescope.plans import rep_analyses as RA
 from salescope.plans import customer_analyses as CA
 from salescope.plans import distributor_sales as DS
 from salescope.plans import feed_analyses as FA
+from salescope.plans import growth_analyses as GA
 from salescope.plans import order_tables as OT
 from salescope.plans import product_analyses as PA
 from salescope.plans import trend_analyses as TA
@@ -113,4 +114,6 @@ ORACLES = {
     "box_outlier_points": CH.BOX_OUTLIER_POINTS_SQL,
     "scatter_points": CH.SCATTER_POINTS_SQL,
     "report_chart_data": RP.REPORT_CHART_DATA_SQL,
+    "explain_revenue_change": GA.EXPLAIN_REVENUE_CHANGE_SQL,
+    "recommend_products": GA.RECOMMEND_PRODUCTS_SQL,
 }

@@ -9,11 +9,12 @@ from collections import Counter
 from decimal import Decimal
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from salescope import schemas
 from salescope.operators import cleaning as CL
 from salescope.operators.versions import current_orders
-from salescope.plans import customer_analyses, distributor_sales, feed_analyses, forecasts, product_analyses, trend_analyses
+from salescope.plans import customer_analyses, distributor_sales, feed_analyses, forecasts, growth_analyses, product_analyses, trend_analyses
 
 PRODUCTS = [(i, name, "x", None, 1, None, True) for i, name in enumerate(["Mouse ", "Mouse", "Cable", "laptop", None])]
 
@@ -121,3 +122,49 @@ def test_names_find_their_keys_only_when_unique(spark, scratch):
     assert sorted((r.order_ref, r.customer_id, r.rep_id, r.product_id, r.net_total) for r in matched.collect()) == [
         ("0", 1, 7, 9, 1234.5), ("1", 1, 7, 9, 1234.5), ("2", 2, 7, 9, 1234.5), ("3", 3, 7, 9, 1234.5)]
     assert sorted((r.order_ref, r.customer_id) for r in review.collect()) == [(str(i), None) for i in range(4, 8)]
+
+
+def test_cancellation_risk_minimises_the_penalised_loss():
+    pick = np.random.default_rng(5)
+    traits = np.stack([pick.integers(0, 3, 60), pick.integers(3, 9, 60)], axis=1)
+    finished = pick.integers(1, 50, 60).astype(float)
+    cancelled = np.floor(finished * pick.random(60) * 0.3)
+    effects = growth_analyses.fit_log_odds(traits, cancelled, finished)
+
+    def loss(e):
+        odds = e[traits].sum(axis=1) + e[-1]
+        return np.sum(finished * np.log1p(np.exp(odds)) - cancelled * odds) + 0.5 * np.sum(e[:-1] ** 2)
+
+    for i in range(len(effects)):
+        for nudge in (-1e-3, 1e-3):
+            moved = effects.copy()
+            moved[i] += nudge
+            assert loss(moved) > loss(effects)
+
+
+def test_risks_of_finished_orders_add_up_to_the_cancelled(spark):
+    orders = current_orders(feed(spark))
+    products, customers = spark.createDataFrame(PRODUCTS, schemas.PRODUCTS), spark.createDataFrame([(1, "A", "VIP ", None), (2, "B", "vip", None)], schemas.CUSTOMERS)
+    finished = orders.where("upper(trim(status)) in ('COMPLETED', 'CANCELLED')")
+    again = finished.withColumn("status", F.lit("Pending")).withColumn("order_id", F.concat(F.lit("P"), "order_id"))
+    risk = growth_analyses.pending_order_risk(finished.unionByName(again), products, customers)
+    assert abs(risk.agg(F.sum("cancel_probability")).first()[0] - finished.where("upper(trim(status)) = 'CANCELLED'").count()) < 1e-6
+    assert growth_analyses.pending_order_risk(orders.where("upper(trim(status)) <> 'CANCELLED'"), products, customers).count() == 0
+
+
+def test_segments_are_as_tight_as_the_best_of_many_tries(spark, scratch):
+    rows = growth_analyses.segment_customers(current_orders(feed(spark, 400)), spark.createDataFrame([], schemas.CUSTOMERS), f"{scratch}/m").collect()
+    x = np.log1p(np.maximum(np.array([[r.days_since, r.orders, float(r.revenue)] for r in rows]), 0))
+    x = (x - x.mean(axis=0)) / x.std(axis=0)
+    cost = lambda labels: sum(((x[labels == g] - x[labels == g].mean(axis=0)) ** 2).sum() for g in set(labels))
+    pick, best = np.random.default_rng(0), np.inf
+    for _ in range(300):
+        centres = x[pick.choice(len(x), 3, replace=False)]
+        for _ in range(30):
+            labels = ((x[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+            centres = np.array([x[labels == g].mean(axis=0) if (labels == g).any() else centres[g] for g in range(3)])
+        best = min(best, cost(labels))
+    labels = np.array([r.segment for r in rows])
+    assert cost(labels) <= 1.02 * best
+    means = [np.mean([float(r.revenue) for r in rows if r.segment == s]) for s in (1, 2, 3)]
+    assert means == sorted(means, reverse=True)

@@ -15,7 +15,7 @@ WRITING_JOBS = {
     "flag_outliers_iqr", "flag_outliers_zscore", "clean_distributor_orders", "explore_sales_orders",
     "weekly_sales_report", "generic_report", "upsert_current_orders", "stream_fct_sales",
     "stream_monthly_completed_revenue", "current_orders_table", "snapshot_order_history", "infer_date_column",
-    "load_distributor_sales", "box_outlier_points", "customer_quartiles", "numeric_summary", "histogram_data", "box_stats",
+    "load_distributor_sales", "box_outlier_points", "segment_customers", "pending_order_risk", "customer_quartiles", "numeric_summary", "histogram_data", "box_stats",
 }
 
 
