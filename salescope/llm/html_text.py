@@ -51,6 +51,8 @@ MAIN_WORDS = frozenset("article article-body content entry entry-content main po
 
 CLEAR = 3.0
 HIDDEN = -2
+#: An article within a container beside the main text: a comment or teaser, unless the page has no other main text.
+NESTED = 2
 TIE = 1.5
 FEATURES = 1 << 10
 TRAINING_PAGES = 5000
@@ -64,24 +66,25 @@ class Block(NamedTuple):
 
 
 def _side(tag: str, attributes: str, outer: int) -> int:
-    """Evidence of a container and those around it: 1 main text, -1 beside it, 0 unknown, or `HIDDEN`."""
+    """Evidence of a container and those around it: 1 main text, -1 beside it, 0 unknown, `NESTED` or `HIDDEN`."""
     if outer == HIDDEN:
         return HIDDEN
-    words: set[str] = set()
+    names: set[str] = set()
     for name, value in ATTRIBUTE.findall(attributes) if attributes else ():
         name, value = name.lower(), value.strip("\"'").lower()
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and "display:none" in value.replace(" ", ""):
             return HIDDEN
         if name in ("class", "id", "role"):
-            for word in value.split():
-                words |= {word, *re.split(r"[^a-z]+", word)}
+            names |= set(value.split())
+    parts = names | {part for name in names for part in re.split(r"[^a-z]+", name)}
     if tag in ("article", "main"):
-        return -1 if words & {"comment", "comments", "reply", "related"} else 1
+        return -1 if parts & {"comment", "comments", "reply", "related"} else NESTED if outer in (-1, NESTED) else 1
     if outer < 0 or tag in BESIDE and not (tag == "header" and outer > 0):
         return -1
-    if words & BESIDE_WORDS:
+    # A part such as `form` in `form-2` says little next to a whole name such as `article-body`.
+    if parts & BESIDE_WORDS and not names & MAIN_WORDS:
         return -1
-    return 1 if outer or words & MAIN_WORDS else 0
+    return outer or int(bool(names & MAIN_WORDS))
 
 
 def blocks(html: str) -> list[Block]:
@@ -125,7 +128,8 @@ def blocks(html: str) -> list[Block]:
                         while stack.pop()[0] != tag:
                             pass
     close()
-    return _without_wrappers(found)
+    main = any(b.side == 1 for b in found)
+    return _without_wrappers([b._replace(side=-1 if main else 1) if b.side == NESTED else b for b in found])
 
 
 def _without_wrappers(page: list[Block]) -> list[Block]:

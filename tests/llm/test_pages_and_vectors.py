@@ -37,6 +37,17 @@ def test_wrappers_do_not_hide_the_article(spark):
         assert r.text.startswith("The old bridge\n\nThe bridge carried") and r.text.endswith("1703."), r
 
 
+def test_articles_beside_the_article_are_left_out(spark):
+    body = "".join(f"<p>The bridge carried carts, people and cattle in the year {1700 + i}.</p>" for i in range(4))
+    other = "<p>Another story that has a full sentence, too.</p></article>"
+    beside = [f'<section class="related"><article class="card">{other}</section>', f'<aside><article class="teaser">{other}</aside>',
+              f'<section id="comments"><article class="media">{other}</section>']
+    rows = [(i, "u", f"<body><article>{body}</article>{part}</body>") for i, part in enumerate(beside * 5)]
+    rows += [(99, "u", f'<body><article><div class="article-body form-2">{body}</div></article></body>')]
+    for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect():
+        assert r.text.count("The bridge") == 4 and "Another story" not in r.text, r
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     draw = random.Random(0)
     for _ in range(200):
