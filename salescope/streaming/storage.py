@@ -62,3 +62,9 @@ def size_of(spark: SparkSession, path: str) -> int:
     if not fs.exists(p):
         return 0
     return int(fs.getContentSummary(p).getLength())
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself made in this run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
