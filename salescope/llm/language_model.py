@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from salescope.llm.textops import Spans, chain, hash_spans, slices, word_spans
 from salescope.session import new_run_folder
+from salescope.streaming import storage
 
 BATCH_BYTES = 24 << 20
 END = np.uint64(0x5851F42D4C957F2D)
@@ -284,6 +285,7 @@ def score_texts(docs: DataFrame, learn: Column, seed: int = 0) -> DataFrame:
             (F.col("n") - F.coalesce("after", F.lit(0)) / DRAWS).alias("opened"),
             ((STRENGTH + DISCOUNT * all_tables) * F.col("spelling")).alias("rest"))
         corpus = stored(_seat(customers, DISCOUNT, seed + sweep), f"corpus-{sweep}")
+        storage.remove(spark, f"{folder}/corpus-{sweep - 1}")
         all_customers, all_tables, seats = (x or 0 for x in corpus.agg(F.sum("n"), F.sum("tables"), F.sum("seats")).first())
         chance = (F.col("n") - DISCOUNT * F.col("seats") / DRAWS
                   + (STRENGTH + DISCOUNT * seats / DRAWS) * F.col("spelling")) / (STRENGTH + all_customers)
@@ -292,15 +294,16 @@ def score_texts(docs: DataFrame, learn: Column, seed: int = 0) -> DataFrame:
             break
         spelled = words.join(spark.read.parquet(f"{folder}/corpus-{sweep}").where("tables > 0").select("word", "tables"), "word")
         seated = stored(_seat(
-            pairs.join(corpus.select("word", "chance"), "word")
+            pairs.select("before", "word", "n").join(corpus.select("word", "chance"), "word")
             .join(corpus.select(F.col("word").alias("before"), "opened"), "before")
-            .select("before", "word", "n", "batches", ((PAIR_STRENGTH + DISCOUNT * F.col("opened")) * F.col("chance")).alias("rest")),
+            .select("before", "word", "n", ((PAIR_STRENGTH + DISCOUNT * F.col("opened")) * F.col("chance")).alias("rest")),
             DISCOUNT, seed + sweep), f"pairs-{sweep}")
+        storage.remove(spark, f"{folder}/pairs-{sweep - 1}")
 
     none = F.lit(None)
     answers = words.select("word", F.explode("batches").alias("batch")).join(corpus, "word").select(
         "batch", none.cast("long").alias("before"), "word", F.col("shown").alias("n"), "opened", "chance"
-    ).unionByName(seated.select(
+    ).unionByName(seated.join(pairs.select("before", "word", "batches"), ["before", "word"]).select(
         F.explode("batches").alias("batch"), "before", "word", "n", (F.col("seats") / DRAWS).alias("opened"), none.cast("double").alias("chance")))
 
     def score(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
