@@ -25,7 +25,7 @@ from salescope.llm.textops import slices
 
 #: The pattern that the rank files are made for; `split_words` finds the same words array-wise.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CHUNK_BYTES = 24 << 20
+CHUNK_BYTES = 16 << 20
 OTHER, LETTER, NUMBER, SPACE = range(4)
 
 # Pairs lie in one table at either of two places; ids have 16 bits, the last one marks word ends.
@@ -114,7 +114,8 @@ def fold_merges(word: Column, pairs: Column) -> Column:
             F.transform(F.array(place), lambda at: join(state, at))[0])
 
     start = F.transform(F.slice(word, 2, F.size(word)), lambda right, i: look_up(F.shiftleft(word[i].cast("bigint"), 16).bitwiseOR(right)))
-    return F.aggregate(word, start, step, lambda state: F.transform(
+    # A word of n bytes has at most n - 1 merges.
+    return F.aggregate(F.slice(word, 5, F.size(word)), start, step, lambda state: F.transform(
         F.slice(state, 2, F.size(state) - 2), lambda x: x.bitwiseAND(0xFFFF).cast("int")))
 
 
