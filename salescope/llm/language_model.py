@@ -254,8 +254,6 @@ def score_texts(docs: DataFrame, learn: Column, seed: int = 0) -> DataFrame:
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
         rows.write.parquet(f"{folder}/{name}")
-        # Spark deletes the shuffle files of finished queries when the driver collects its garbage.
-        spark.sparkContext._jvm.System.gc()
         return spark.read.parquet(f"{folder}/{name}")
 
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
