@@ -25,7 +25,7 @@ from salescope.llm.textops import slices
 
 #: The pattern that the rank files are made for; `split_words` finds the same words array-wise.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 24 << 20
 OTHER, LETTER, NUMBER, SPACE = range(4)
 
 # Pairs lie in one table at either of two places; ids have 16 bits, the last one marks word ends.
@@ -173,41 +173,22 @@ def encode_documents(docs: DataFrame, ranks: Ranks) -> DataFrame:
             for chunk in slices(batch, limit=CHUNK_BYTES):
                 parts = [split_words(part.column("text"), ranks) for part in slices(chunk)]
                 coded = pa.chunked_array([words for words, _ in parts]).combine_chunks().dictionary_encode()
-                offsets = np.frombuffer(coded.dictionary.buffers()[1], np.int64)[: len(coded.dictionary) + 1]
-                data = np.frombuffer(coded.dictionary.buffers()[2] or b"", np.uint8)[: offsets[-1]]
-                padded = np.full(len(data) + 3 * len(coded.dictionary), END, np.int32)
-                padded[np.arange(len(data)) + 1 + 3 * np.repeat(np.arange(len(coded.dictionary)), np.diff(offsets))] = ranks.byte_ids[data]
-                first = (offsets + 3 * np.arange(len(offsets))).astype(np.int32)
-                words = pa.ListArray.from_arrays(first, pa.array(padded))
-                yield pa.RecordBatch.from_arrays([
-                    _one(chunk.column("doc_id")), pa.array([np.concatenate([n for _, n in parts]).astype(np.int64).tobytes()]),
-                    pa.array([coded.indices.to_numpy().astype(np.int32).tobytes()]), _one(words)], ["doc_ids", "counts", "places", "words"])
-
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                doc_ids, ids = batch.column("doc_ids")[row].values, batch.column("ids")[row].values
-                counts, places = (np.frombuffer(batch.column(c)[row].as_py(), t) for c, t in (("counts", np.int64), ("places", np.int32)))
-                first = ids.offsets.to_numpy()
-                flat, length = ids.values.to_numpy(), np.diff(first)
-                ends = np.concatenate([[0], np.cumsum(counts)])
-                size = np.add.reduceat(np.append(length[places], 0), np.minimum(ends[:-1], len(places))) * (counts > 0)
-                run = np.cumsum(size) // (1 << 21)
-                cuts = [0, *np.flatnonzero(np.diff(run)) + 1, len(counts)]
-                for a, b in zip(cuts, cuts[1:]):
-                    here = places[ends[a] : ends[b]]
-                    n = length[here]
-                    found = flat[np.repeat(first[here] - np.cumsum(n) + n, n) + np.arange(n.sum())]
-                    offsets = np.concatenate([[0], np.cumsum(size[a:b])]).astype(np.int32)
-                    yield pa.RecordBatch.from_arrays(
-                        [doc_ids[a:b], pa.array(size[a:b], pa.int64()), pa.ListArray.from_arrays(offsets, pa.array(found, pa.int32()))],
-                        ["doc_id", "n_tokens", "ids"])
+                counts = np.concatenate([[0], *(n for _, n in parts)])
+                places = pa.ListArray.from_arrays(np.cumsum(counts).astype(np.int32), coded.indices)
+                docs = pa.StructArray.from_arrays([chunk.column("doc_id"), places], ["doc_id", "places"])
+                yield pa.RecordBatch.from_arrays([_one(docs), _one(_byte_ids(coded.dictionary, ranks.byte_ids))], ["docs", "words"])
 
     pairs = F.from_json(F.lit(json.dumps(ranks.pairs)), "array<bigint>")
     chunks = docs.select("doc_id", "text").mapInArrow(
-        list_words, f"doc_ids array<{id_type}>, counts binary, places binary, words array<array<int>>")
-    folded = chunks.select("doc_ids", "counts", "places", F.transform("words", lambda w: fold_merges(w, pairs)).alias("ids"))
-    return folded.mapInArrow(assemble, f"doc_id {id_type}, n_tokens long, ids array<int>")
+        list_words, f"docs array<struct<doc_id: {id_type}, places: array<int>>>, words array<array<int>>")
+
+    def assemble(ids: Column) -> Column:
+        whole = lambda places: F.flatten(F.transform(places, lambda place: ids[place]))
+        return F.transform("docs", lambda doc: F.struct(doc["doc_id"].alias("doc_id"), whole(doc["places"]).alias("ids")))
+
+    # As the argument of a function, the words' ids are made once a chunk.
+    folded = F.array(F.transform("words", lambda word: fold_merges(word, pairs)))
+    return chunks.select(F.inline(F.transform(folded, assemble)[0])).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
 
 
 def _one(values: pa.Array) -> pa.Array:
@@ -215,6 +196,15 @@ def _one(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
+def _byte_ids(words: pa.Array, ids: np.ndarray) -> pa.Array:
+    """Each word as its bytes' ids with one END before and two after it."""
+    offsets = np.frombuffer(words.buffers()[1], np.int64)[: len(words) + 1]
+    data = np.frombuffer(words.buffers()[2] or b"", np.uint8)[: offsets[-1]]
+    padded = np.full(len(data) + 3 * len(words), END, np.int32)
+    padded[np.arange(len(data)) + 1 + 3 * np.repeat(np.arange(len(words)), np.diff(offsets))] = ids[data]
+    return pa.ListArray.from_arrays((offsets + 3 * np.arange(len(offsets))).astype(np.int32), pa.array(padded))
+
+
 def decode_documents(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     """`encoded` with the column `decoded`: the bytes of its `ids` in order; none for null or no ids."""
     pieces = F.from_json(F.lit(json.dumps([piece.hex() for piece in ranks.pieces])), "array<string>")
