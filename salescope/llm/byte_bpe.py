@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import base64
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -186,9 +186,13 @@ def encode_documents(docs: DataFrame, ranks: Ranks) -> DataFrame:
         whole = lambda places: F.flatten(F.transform(places, lambda place: ids[place]))
         return F.transform("docs", lambda doc: F.struct(doc["doc_id"].alias("doc_id"), whole(doc["places"]).alias("ids")))
 
-    # As the argument of a function, the words' ids are made once a chunk.
-    folded = F.array(F.transform("words", lambda word: fold_merges(word, pairs)))
-    return chunks.select(F.inline(F.transform(folded, assemble)[0])).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    folded = _let(pairs, lambda table: F.transform("words", lambda word: fold_merges(word, table)))
+    return chunks.select(F.inline(_let(folded, assemble))).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with the value made once a row, and a long literal written once in the query's plan."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _one(values: pa.Array) -> pa.Array:
@@ -209,4 +213,4 @@ def decode_documents(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     """`encoded` with the column `decoded`: the bytes of its `ids` in order; none for null or no ids."""
     pieces = F.from_json(F.lit(json.dumps([piece.hex() for piece in ranks.pieces])), "array<string>")
     ids = F.coalesce("ids", F.array().cast("array<int>"))
-    return encoded.withColumn("decoded", F.unhex(F.array_join(F.transform(ids, lambda i: pieces[i]), "")))
+    return encoded.withColumn("decoded", F.unhex(F.array_join(_let(pieces, lambda table: F.transform(ids, lambda i: table[i])), "")))
