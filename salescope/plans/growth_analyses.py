@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from salescope.functions import columns as C
 from salescope.functions import sqltext as S
+from salescope.operators.baskets import best_additions, number_names
 from salescope.operators.lookups import with_customer, with_product
-from salescope.plans.product_analyses import baskets, customers_of_both
+from salescope.plans.product_analyses import baskets
 
 
 def _completed() -> Column:
@@ -82,23 +83,12 @@ def recommend_products(orders: DataFrame, products: DataFrame, n: int = 5) -> Da
 
     Two products are as alike as the number of customers who bought both over the
     root of their buyers' numbers multiplied; a product's score is the sum over the
-    customer's products.  Customers with the same assortment get the same list, so
-    scores are made once per assortment and then joined to its customers.
+    customer's products.
     """
-    per_customer = baskets(orders, products)
-    counted = per_customer.groupBy("basket").agg(F.count(F.lit(1)).alias("customers"))
-    pairs = customers_of_both(counted)
-    likeness = (F.col("customers_both") / F.sqrt(F.col("customers_a") * F.col("customers_b"))).cast("decimal(30,18)")
-    one_way = pairs.select("product_a", "product_b", likeness.alias("likeness"))
-    alike = one_way.unionByName(one_way.select(F.col("product_b").alias("product_a"), F.col("product_a").alias("product_b"), "likeness"))
-    scored = (
-        counted.select("basket", F.explode("basket").alias("product_a")).join(alike, "product_a")
-        .where(~F.array_contains("basket", F.col("product_b")))
-        .groupBy("basket", F.col("product_b").alias("product_name")).agg(F.round(F.sum("likeness"), 6).alias("score")).where("score > 0")
-    )
-    best = Window.partitionBy("basket").orderBy(F.col("score").desc(), "product_name")
-    lists = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
-    return per_customer.join(lists, "basket").select("customer_id", "rank", "product_name", F.col("score").cast("double").alias("score"))
+    names = number_names(products)
+    found = best_additions(baskets(orders, products, names), max(1, names.count()), n)
+    # One row per product name.
+    return found.join(F.broadcast(names), "number").select("customer_id", "rank", F.col("product").alias("product_name"), "score")
 
 
 RECOMMEND_PRODUCTS_SQL = S.with_current(f"""

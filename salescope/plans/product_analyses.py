@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from salescope.functions import columns as C
 from salescope.functions import sqltext as S
+from salescope.operators.baskets import bought_with_each, buyers, number_names, numbered_baskets
 from salescope.operators.lookups import with_product, with_supplier
 from salescope.operators.ranking import desc_first
 
@@ -232,41 +233,29 @@ FROM t LEFT JOIN b ON t.product_name IS NOT DISTINCT FROM b.product_name""")
 # --------------------------------------------------------------- products_bought_together
 
 
-def baskets(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """`customer_id, basket`: the sorted product names that each customer bought in completed orders."""
-    return (
-        with_product(orders.where(_completed() & F.col("customer_id").isNotNull()), products, "product_name")
-        .select("customer_id", F.trim("product_name").alias("product")).where("product is not null")
-        .groupBy("customer_id").agg(F.sort_array(F.collect_set("product")).alias("basket"))
-    )
-
-
-def customers_of_both(counted: DataFrame) -> DataFrame:
-    """For every two products: `customers_a`, `customers_b` and `customers_both`, from `basket, customers`."""
-    single = counted.select(F.explode("basket").alias("product"), "customers").groupBy("product").agg(F.sum("customers").alias("n"))
-    first = counted.select("customers", "basket", F.posexplode("basket").alias("place", "product_a"))
-    both = (
-        first.select("customers", "product_a", F.explode(F.slice("basket", F.col("place") + 2, F.size("basket"))).alias("product_b"))
-        .groupBy("product_a", "product_b").agg(F.sum("customers").alias("customers_both"))
-    )
-    a = single.select(F.col("product").alias("product_a"), F.col("n").alias("customers_a"))
-    b = single.select(F.col("product").alias("product_b"), F.col("n").alias("customers_b"))
-    return both.join(a, "product_a").join(b, "product_b")
+def baskets(orders: DataFrame, products: DataFrame, names: DataFrame) -> DataFrame:
+    """`customer_id, basket`: the numbers in `names` of what each customer bought in completed orders."""
+    bought = orders.where(_completed() & F.col("customer_id").isNotNull()).select("customer_id", "product_id")
+    return numbered_baskets(bought, products, names)
 
 
 def products_bought_together(orders: DataFrame, products: DataFrame) -> DataFrame:
     """For every two product names: customers of each, of both, and how far both exceed chance.
 
     Only completed orders with a customer and a product name count, and repeated
-    purchases count once.  Customers with the same assortment are counted
-    together before it is taken apart into pairs, so the pairs made depend on the
-    number of different assortments, not of customers.
+    purchases count once.
     """
-    counted = baskets(orders, products).groupBy("basket").agg(F.count(F.lit(1)).alias("customers"))
+    names = number_names(products)
+    bought = baskets(orders, products, names)
+    both = bought_with_each(bought, max(1, names.count())).select(
+        F.col("number").alias("_a"), F.posexplode("together").alias("_b", "customers_both")).where("_a < _b and customers_both > 0")
+    # One row per product name.
+    named = names.join(buyers(bought), "number")
+    a, b = (F.broadcast(named.select(F.col("number").alias(f"_{x}"), F.col("product").alias(f"product_{x}"), F.col("n").alias(f"customers_{x}"))) for x in "ab")
     # One row: a proven size bound for the broadcast.
-    everyone = counted.agg(F.sum("customers").alias("everyone"))
-    return customers_of_both(counted).crossJoin(F.broadcast(everyone)).select(
-        "product_a", "product_b", "customers_a", "customers_b", "customers_both",
+    everyone = bought.agg(F.count(F.lit(1)).alias("everyone"))
+    return both.join(a, "_a").join(b, "_b").crossJoin(F.broadcast(everyone)).select(
+        "product_a", "product_b", "customers_a", "customers_b", F.col("customers_both").cast("long").alias("customers_both"),
         ((F.col("customers_both") * F.col("everyone")).cast("double") / (F.col("customers_a") * F.col("customers_b"))).alias("lift"),
     ).orderBy(F.col("customers_both").desc(), "product_a", "product_b")
 

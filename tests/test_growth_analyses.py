@@ -7,11 +7,13 @@ import itertools
 import random
 from collections import Counter
 from decimal import Decimal
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from salescope import schemas
+from salescope.operators import baskets
 from salescope.operators import cleaning as CL
 from salescope.operators.versions import current_orders
 from salescope.plans import customer_analyses, distributor_sales, feed_analyses, forecasts, growth_analyses, product_analyses, trend_analyses
@@ -89,6 +91,38 @@ def test_baskets_equal_counting_every_customer(spark):
     assert {tuple(r) for r in product_analyses.products_bought_together(again, products).collect()} == want
 
 
+def wide_baskets(spark, customers, size=300, each=40):
+    """Made-up completed orders of `each` of `size` products per customer, and the products."""
+    pick, day = random.Random(7), dt.date(2024, 1, 1)
+    rows = [(f"{c}-{p}", day, c, 1, p, "Completed", 1, None, None, None, None, None, "N", dt.datetime(2024, 1, 1))
+            for c in range(customers) for p in pick.sample(range(size), pick.randrange(1, 2 * each))]
+    products = [(i, f"product {i:03}", "x", None, 1, None, True) for i in range(size)]
+    return spark.createDataFrame(rows, schemas.SALES_ORDERS), spark.createDataFrame(products, schemas.PRODUCTS)
+
+
+def shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    return {path: path.stat().st_size for folder in disk.localDirsString() for path in Path(folder).rglob("shuffle_*.data")}
+
+
+def test_recommendations_store_no_row_per_customer_and_product(spark):
+    orders, products = wide_baskets(spark, 1000)
+    before = shuffle_files(spark)
+    assert len(growth_analyses.recommend_products(orders, products).collect()) == 5000
+    assert sum(size for path, size in shuffle_files(spark).items() if path not in before) < 10e6
+
+
+def test_recommendations_do_not_depend_on_how_products_are_divided(spark, monkeypatch):
+    orders, products = wide_baskets(spark, 60, 50, 10)
+    whole = growth_analyses.recommend_products(orders, products).collect()
+    pairs = product_analyses.products_bought_together(orders, products).collect()
+    monkeypatch.setattr(baskets, "CELLS", 350)
+    monkeypatch.setattr(baskets, "PAIRS_AT_ONCE", 30)
+    monkeypatch.setattr(baskets, "SCORES_AT_ONCE", 20)
+    assert len(whole) == 300 and set(growth_analyses.recommend_products(orders, products).collect()) == set(whole)
+    assert product_analyses.products_bought_together(orders, products).collect() == pairs
+
+
 def test_retention_starts_whole_and_covers_all_customers(spark):
     orders = current_orders(feed(spark))
     rows = customer_analyses.customer_retention(orders).collect()
