@@ -180,15 +180,56 @@ def pending_order_risk(orders: DataFrame, products: DataFrame, customers: DataFr
 # --------------------------------------------------------------- customer segments
 
 MEASURES = ("days_since", "orders", "revenue")
+# Edges of the cells in which customers are merged, in standard deviations; 0 merges equal customers only.
+CELL_EDGES = (0.1, 0.02, 0.004, 0.0)
+ENOUGH_CELLS = 2000
+CELLS_PER_TASK = 50000
+MOST_PASSES = 100
+TOLERANCE = 1e-6
+
+
+def merge_similar(scaled: DataFrame, marks: list[str]) -> DataFrame:
+    """Customers merged into cells, stored in memory: their mean `marks` and `_weight`, the number of customers.
+
+    Cells have the widest edges that still leave `ENOUGH_CELLS`, so their number depends on
+    how different customers are and hardly on how many there are.
+    """
+    for edge in CELL_EDGES:
+        cell = [F.floor(F.col(m) / edge).alias(f"_cell{m}") if edge else F.col(m).alias(f"_cell{m}") for m in marks]
+        cells = scaled.groupBy(*cell).agg(*[F.avg(m).alias(m) for m in marks], F.count(F.lit(1)).cast("double").alias("_weight")).persist()
+        if not edge or cells.count() >= ENOUGH_CELLS:
+            return cells
+        cells.unpersist()
+
+
+def nearest_centre(marks: list[str], centres: list[list[float]]) -> Column:
+    """The place in the list of the centre nearest to a customer."""
+    return F.array_min(F.array(*[
+        F.struct(sum(((F.col(m) - float(x)) * (F.col(m) - float(x)) for m, x in zip(marks, centre)), F.lit(0.0)), F.lit(i).alias("group"))
+        for i, centre in enumerate(centres)]))["group"]
+
+
+def settle_centres(scaled: DataFrame, marks: list[str], centres: list[list[float]]) -> list[list[float]]:
+    """Move each centre to the mean of its customers until none moves any more, as K-means does."""
+    for _ in range(MOST_PASSES):
+        # One row per centre.
+        groups = scaled.groupBy(nearest_centre(marks, centres).alias("group")).agg(*[F.avg(m).alias(m) for m in marks]).collect()
+        means = {g["group"]: [g[m] for m in marks] for g in groups}
+        moved = [means.get(i, centre) for i, centre in enumerate(centres)]
+        far = np.linalg.norm(np.subtract(moved, centres), axis=1).max()
+        centres = moved
+        if far <= TOLERANCE:
+            break
+    return centres
 
 
 def segment_customers(orders: DataFrame, customers: DataFrame, folder: str, k: int = 3, starts: int = 6) -> DataFrame:
     """Customers in `k` groups by how recently, how often and for how much they buy; 1 spends most on average.
 
-    The measures are taken as ln(1 + x) and scaled alike.  Equal customers are
-    weighted as one, so they always share a group.  K-means runs from several
-    `starts`, and the tightest grouping is kept.  `folder` is a new one for the
-    customers' measures, which every pass reads again.
+    The measures are taken as ln(1 + x) and scaled alike.  K-means runs from several
+    `starts` over cells of similar customers, and the centres of the tightest grouping
+    are then settled over all customers.  Equal customers always share a group.
+    `folder` is a new one for the customers' measures, which every pass reads again.
     """
     dated = orders.where(_completed() & F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
     per_customer = dated.groupBy("customer_id").agg(
@@ -205,19 +246,21 @@ def segment_customers(orders: DataFrame, customers: DataFrame, folder: str, k: i
     spread = measured.agg(*[F.stddev_pop(m).alias(m) for m in marks], *[F.avg(m).alias(f"{m}_mean") for m in marks]).first()
     varied = [m for m in marks if spread[m] and spread[m] > 1e-12]
     scaled = measured.withColumns({m: (F.col(m) - spread[f"{m}_mean"]) / spread[m] for m in varied})
-    different = scaled.groupBy(*marks).agg(F.count(F.lit(1)).cast("double").alias("_weight"))
     if not varied:
         grouped = scaled.withColumn("_group", F.lit(0))
     else:
-        points = VectorAssembler(inputCols=varied, outputCol="_point")
-        weighted = points.transform(different).select("_point", "_weight").persist()
+        cells = merge_similar(scaled, varied)
         try:
-            models = [KMeans(k=k, seed=seed, featuresCol="_point", weightCol="_weight", predictionCol="_group", maxIter=100, tol=1e-6).fit(weighted)
+            # K-means runs a job per pass, which takes longer to deal out than to compute over few cells.
+            few = cells.coalesce(1 + cells.count() // CELLS_PER_TASK)
+            points = VectorAssembler(inputCols=varied, outputCol="_point").transform(few)
+            models = [KMeans(k=k, seed=seed, featuresCol="_point", weightCol="_weight", predictionCol="_group", maxIter=MOST_PASSES, tol=TOLERANCE).fit(points)
                       for seed in range(starts)]
         finally:
-            weighted.unpersist()
+            cells.unpersist()
         best: KMeansModel = min(models, key=lambda m: m.summary.trainingCost)
-        grouped = best.transform(points.transform(scaled))
+        centres = settle_centres(scaled, varied, [list(c) for c in best.clusterCenters()])
+        grouped = scaled.withColumn("_group", nearest_centre(varied, centres))
     # At most k rows.
     means = grouped.groupBy("_group").agg(F.avg("revenue").alias("_mean"))
     numbers = means.select("_group", F.row_number().over(Window.orderBy(F.col("_mean").desc(), "_group")).alias("segment"))

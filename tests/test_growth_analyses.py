@@ -202,3 +202,22 @@ def test_segments_are_as_tight_as_the_best_of_many_tries(spark, scratch):
     assert cost(labels) <= 1.02 * best
     means = [np.mean([float(r.revenue) for r in rows if r.segment == s]) for s in (1, 2, 3)]
     assert means == sorted(means, reverse=True)
+
+
+def test_groups_are_sought_among_merged_customers(spark, scratch, monkeypatch):
+    orders = spark.range(40000).select(  # made-up customers with one order each, all different
+        F.col("id").alias("customer_id"), F.lit("Completed").alias("status"), F.date_add(F.lit("2024-01-01"), (F.col("id") * 7919 % 700).cast("int")).alias("order_date"),
+        (F.exp(F.col("id") * 104729 % 40000 / 5000) + F.col("id") / 100).cast("decimal(18,2)").alias("revenue"))
+    seen, fit = [], growth_analyses.KMeans.fit
+    monkeypatch.setattr(growth_analyses.KMeans, "fit", lambda self, points: seen.append(points.count()) or fit(self, points))
+    rows = growth_analyses.segment_customers(orders, spark.createDataFrame([], schemas.CUSTOMERS), f"{scratch}/m", starts=1)
+    assert rows.count() == 40000 and {r.segment for r in rows.select("segment").distinct().collect()} == {1, 2, 3}
+    assert seen and max(seen) < 10000
+
+
+def test_customers_who_hardly_differ_still_fill_all_groups(spark, scratch):
+    orders = spark.createDataFrame(  # made up
+        [(i, "Completed", dt.date(2024, 1, 1), Decimal(revenue)) for i, revenue in enumerate(["10.00", "10.01", "90000.00", "10.01"])],
+        "customer_id long, status string, order_date date, revenue decimal(18,2)")
+    rows = growth_analyses.segment_customers(orders, spark.createDataFrame([], schemas.CUSTOMERS), f"{scratch}/m").collect()
+    assert {r.customer_id: r.segment for r in rows} == {0: 3, 1: 2, 2: 1, 3: 2}
