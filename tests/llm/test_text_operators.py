@@ -93,6 +93,19 @@ def test_piece_ids_equal_the_library_and_decode_back(spark, odd_documents, piece
     assert Counter(map(tuple, decoded)) == Counter(texts)
 
 
+def test_words_are_shuffled_in_blocks(spark, pieces):
+    texts = ["one two\n\nthree  four", None, "", "\n", "two " * 300, "\x1f\t a"]
+    docs = spark.createDataFrame(list(enumerate(texts)) * 2, "doc_id int, text string").repartition(3)
+    encoded = sentencepiece_text.encode_documents(docs, pieces)
+    plan = encoded._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(share" in plan and "hashpartitioning(word" not in plan
+    library = SentencePieceProcessor(model_proto=pieces.model)
+    assert Counter((r.doc_id, tuple(r.ids)) for r in encoded.collect()) == Counter(
+        (i, tuple(library.encode(t or ""))) for i, t in list(enumerate(texts)) * 2)
+    unasked = sentencepiece_text.encode_documents(spark.createDataFrame([(1, "x" * 100)], "doc_id int, text string"), pieces)
+    assert unasked.first().ids == library.encode("x" * 100)
+
+
 def test_base_scores_and_held_out_gain(spark):
     draw = random.Random(1)
     speak = lambda own: " ".join(draw.choice(own) for _ in range(60))
