@@ -3,8 +3,10 @@
 import math
 import random
 import re
+import sys
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -93,6 +95,22 @@ def test_piece_ids_equal_the_library_and_decode_back(spark, odd_documents, piece
     assert Counter(map(tuple, decoded)) == Counter(texts)
 
 
+def test_words_are_split_as_the_pattern_does_without_an_object_for_each():
+    # Made-up strings, dense in the pattern's special cases.
+    pick = random.Random(3)
+    parts = ["'s", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\u3000", "▁", "a", "the", "Straße", "1", "²", "½", "٣", "_", "—", "日本語", "🎉", "\x00", "e\u0301", "ª"]
+    texts = [None, "", *("".join(pick.choices(parts, k=pick.randrange(30))) for _ in range(2000)), None]
+    kinds = sentencepiece_text.character_kinds()
+    words, counts = sentencepiece_text.split_words(pa.array(texts), kinds)
+    expected = [sentencepiece_text.WORD.findall("▁" + t.replace(" ", "▁")) if t else [] for t in texts]
+    assert words.to_pylist() == [w for own in expected for w in own]
+    assert counts.tolist() == [len(own) for own in expected]
+    many = pa.array([" ".join(f"{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676 % 26)}" for i in range(200_000))])
+    before = sys.getallocatedblocks()
+    kept = sentencepiece_text.split_words(many, kinds)
+    assert len(kept[0]) == 200_000 and sys.getallocatedblocks() - before < 1000
+
+
 def test_words_are_shuffled_in_blocks(spark, pieces):
     texts = ["one two\n\nthree  four", None, "", "\n", "two " * 300, "\x1f\t a"]
     docs = spark.createDataFrame(list(enumerate(texts)) * 2, "doc_id int, text string").repartition(3)
