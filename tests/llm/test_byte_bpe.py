@@ -41,6 +41,16 @@ def test_words_are_those_of_the_pattern(ranks):
     assert at == len(words)
 
 
+def test_words_start_with_the_ranks_of_their_byte_pairs(ranks):
+    rank = {piece: i for i, piece in enumerate(ranks.pieces)}
+    words = [b"the", b"\xff", b" a", b"=="]
+    states = byte_bpe._first_states(pa.array(words, pa.large_binary()), ranks.starts).to_pylist()
+    for word, state in zip(words, states, strict=True):
+        pairs = [byte_bpe.NO_RANK, *(rank.get(word[i : i + 2], byte_bpe.NO_RANK) for i in range(len(word) - 1)), byte_bpe.NO_RANK, byte_bpe.NO_RANK]
+        ids = [byte_bpe.END, *(rank[bytes([b])] for b in word), byte_bpe.END]
+        assert [divmod(x % (1 << 32), 1 << 16) for x in state] == list(zip(pairs, ids, strict=True))
+
+
 def test_ids_equal_the_library_and_decode_to_the_text(spark, ranks, library):
     texts = [None, "", "x" * 3000, "=" * 999 + "\n" * 70, *made_up_texts(400), "naïve coöperation " * 5000]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, ids int")
