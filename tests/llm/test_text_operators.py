@@ -6,6 +6,7 @@ import re
 import sys
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -124,6 +125,18 @@ def test_words_are_shuffled_in_blocks(spark, pieces):
     assert unasked.first().ids == library.encode("x" * 100)
 
 
+def test_piece_ids_are_handed_over_in_small_batches():
+    texts = pa.RecordBatch.from_pydict({"doc_id": list(range(60)), "text": [f"some words of text {i} " * 2000 for i in range(60)]})
+    packed = sentencepiece_text._pack(texts, sentencepiece_text.character_kinds())
+    words = sentencepiece_text._unpack(packed["words"][0])["words"][0].as_py().split("\n")
+    one, seen = np.ones(len(words), np.int32), []
+    docs, first = sentencepiece_text._unpack(packed["docs"][0]), np.arange(len(words), dtype=np.int32)
+    for batch in sentencepiece_text._look_up(docs, first, one, first):
+        assert batch["n_pieces"].to_numpy().sum() < 2 * sentencepiece_text.BATCH_WORDS
+        seen += ["".join(words[i] for i in ids.as_py()) for ids in batch["ids"]]
+    assert seen == ["▁" + text.replace(" ", "▁") for text in texts["text"].to_pylist()]
+
+
 def test_base_scores_and_held_out_gain(spark):
     draw = random.Random(1)
     speak = lambda own: " ".join(draw.choice(own) for _ in range(60))
