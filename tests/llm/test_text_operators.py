@@ -157,6 +157,20 @@ def test_base_scores_and_held_out_gain(spark):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_word_pairs_travel_in_few_bytes():
+    draw = np.random.default_rng(3)
+    texts = [" ".join(f"word{i}" for i in draw.integers(0, 3000, 500)) for _ in range(200)]
+    part = pa.RecordBatch.from_pydict({"doc_id": list(range(200)), "text": texts, "learn": [True] * 200})
+    chunk = pa.RecordBatch.from_pydict(language_model._pack([part], 1)).to_pylist()[0]
+    places = language_model._squeeze(np.arange(len(chunk["words"].split("\n"))))
+    pairs, _, place = language_model._pairs(chunk, [{"share": 0, "places": places}], 1, 3001)
+    tokens = [t for text in texts for t in [*words(text), None]]
+    assert len(pairs) == len(set(zip([None, *tokens], tokens))) and len(place) == len(tokens)
+    sent = language_model._squeeze_rising(pairs)
+    assert len(sent) < 4 * len(pairs)
+    assert (language_model._restore_rising(sent, np.uint64) == pairs).all()
+
+
 def test_unseen_words_are_not_repeats_of_each_other(spark):
     draw = random.Random(4)
     plain = [" ".join(f"word{draw.randrange(60)}" for _ in range(80)) for _ in range(120)]
