explore_sales_orders: group each column by itself when counting distinct values

Symptom: the column profile spilled to disk, as every task kept the distinct values of all columns in one hash table.
Evidence: 24 million order rows in splits of 32 MB (0.95 GB, 6 cores, 5.4 GB heap; event log): 802 MB spilled, the largest task held 785 MB, 950 of 1235 CPU seconds in that one aggregation. the profiler's input of 0.08 GB is too small to spill; there the task held 386 MB.
Fix: column_profile reads and groups one column at a time, so a task holds one column's values and rows are as narrow as that column. The order columns are scanned once each instead of all together, which reads the same Parquet columns in more tasks.
Effect: at 1 GB of input CPU 1049 -> 594 s, shuffle 2.58 -> 2.53 GB, spill 1.29 -> 0.00 GB, read 1.76 -> 1.76 GB, longest task 57 -> 18 s, peak JVM execution memory of a task 1544 -> 436 MB; at 6 GB of input CPU 6674 -> 2263 s, shuffle 15.37 -> 15.16 GB, spill 7.65 -> 0.00 GB, read 10.57 -> 10.60 GB, longest task 120 -> 22 s, peak JVM execution memory of a task 1191 -> 738 MB; with hot keys, at 1 GB of input CPU 1290 -> 589 s, shuffle 2.57 -> 2.52 GB, spill 1.29 -> 0.00 GB, read 1.75 -> 1.75 GB, longest task 69 -> 16 s, peak JVM execution memory of a task 1544 -> 436 MB.

@@ -2,7 +2,8 @@
 
 Per-column results are long tables (one row per column).  Wide single-pass
 aggregates compute all columns at once, and ``unpivot`` turns them into
-rows, so the number of scans does not grow with the number of columns.
+rows, so the number of scans does not grow with the number of columns.  Only
+``column_profile`` reads column by column, as distinct values take much memory.
 """
 
 from __future__ import annotations
@@ -29,27 +30,26 @@ def _long(wide: DataFrame, names: Sequence[str], value: str, prefix: str) -> Dat
 
 
 def column_profile(df: DataFrame) -> DataFrame:
-    """Per column: declared type, NULL count and percent (2 places) and distinct non-null values."""
-    names = df.columns
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(names):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"_m{i}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"_d{i}"))
-    wide = df.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
+    """Per column: declared type, NULL count and percent (2 places) and distinct non-null values.
+
+    Each column is read and grouped by itself, so a task holds the values of one
+    column at a time.  Store a table that is costly to compute before profiling it.
+    """
+    profiles = []
+    for i, c in enumerate(df.columns):
+        values = df.groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        missing = F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0))
+        profiles.append(
+            values.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("_rows"), missing.alias("missing"), F.count("value").alias("distinct_values")).select(
                 F.lit(i).alias("position"),
                 F.lit(c).alias("column_name"),
                 F.lit(df.schema[c].dataType.simpleString()).alias("data_type"),
-                F.col(f"_m{i}").alias("missing"),
-                C.rate_pct(F.col(f"_m{i}"), F.col("_rows"), 2).alias("missing_pct"),
-                F.col(f"_d{i}").alias("distinct_values"),
+                "missing",
+                C.rate_pct(F.col("missing"), F.col("_rows"), 2).alias("missing_pct"),
+                "distinct_values",
             )
-            for i, c in enumerate(names)
-        ]
-    )
-    return wide.select(F.inline(rows)).orderBy("position").drop("position")
+        )
+    return reduce(DataFrame.unionByName, profiles).orderBy("position").drop("position")
 
 
 def missing_values(df: DataFrame) -> DataFrame:

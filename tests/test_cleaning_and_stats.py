@@ -173,6 +173,19 @@ def test_chart_operators_on_empty_single_and_constant_input(spark):
     assert CH.scatter_trend(same).first().slope == 0.0
 
 
+def test_column_profile_holds_one_column_at_a_time(spark):
+    from salescope.operators.profiling import column_profile
+
+    rows = [(None, 0.0, "a"), (None, -0.0, " a"), (1, float("nan"), ""), (1, float("nan"), None), (1, float("nan"), None), (2, None, "a")]
+    df = spark.createDataFrame(rows, "n int, x double, s string")
+    want = [("n", "int", 2, 33.33, 2), ("x", "double", 1, 16.67, 2), ("s", "string", 2, 33.33, 3)]
+    assert [tuple(r) for r in column_profile(df).collect()] == want
+    assert [tuple(r) for r in column_profile(df.unionByName(df)).collect()] == [(c, t, 2 * m, p, d) for c, t, m, p, d in want]
+    assert [tuple(r)[2:] for r in column_profile(df.limit(0)).collect()] == [(0, None, 0)] * 3
+    # An Expand would put the values of all columns into one hash table per task.
+    assert "Expand" not in column_profile(df)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_profile_returns_named_tables(spark):
     from salescope.operators.profiling import profile
 
