@@ -108,31 +108,34 @@ def order_version_lists(feed: DataFrame) -> DataFrame:
     """Streaming aggregate: every version seen of each order, tagged with its micro-batch.
 
     In a streaming query ``current_timestamp()`` is the micro-batch's
-    timestamp, so ``arrived`` tells which versions came in which micro-batch.
-    Each version carries only what monthly completed revenue needs; exact
-    copies arriving in one micro-batch are kept once.
+    timestamp, so ``arrived`` tells which versions came in which micro-batch,
+    and ``arrival`` is the micro-batch at hand.  Each version carries only what
+    monthly completed revenue needs; exact copies arriving in one micro-batch
+    are kept once.
     """
+    arrival = F.unix_micros(F.current_timestamp())
     completed = C.is_status("status", C.COMPLETED) & F.col("order_date").isNotNull()
     version = F.struct(
         F.unix_micros("loaded_at").alias("ts"),
-        F.unix_micros(F.current_timestamp()).alias("arrived"),
+        arrival.alias("arrived"),
         C.month_start("order_date").alias("month"),
         completed.alias("counted"),
         (F.col("revenue") * 100).cast("long").alias("cents"),
     )
     tagged = feed.where(F.col("order_id").isNotNull()).select("order_id", version.alias("_version"))
-    return tagged.groupBy("order_id").agg(F.collect_set("_version").alias("versions"))
+    return tagged.groupBy("order_id").agg(F.collect_set("_version").alias("versions")).withColumn("arrival", arrival)
 
 
-def contribution_deltas(changed: DataFrame, batch_arrival: int) -> DataFrame:
-    """(month, cents, priced, orders) deltas of the orders a micro-batch changed.
+def contribution_deltas(changed: DataFrame) -> DataFrame:
+    """(arrival, month, d_cents, d_priced, d_orders) deltas of the orders a micro-batch changed.
 
     The newest version overall replaces the newest version seen before this
     micro-batch: its contribution is retracted and the new one added.  A
-    version older than what was already seen changes nothing.
+    version older than what was already seen changes nothing.  An order that
+    changes no month gives a row without a month, so the arrival is never lost.
     """
     new = F.array_max("versions")
-    old = F.array_max(F.filter("versions", lambda v: v["arrived"] != F.lit(batch_arrival)))
+    old = F.array_max(F.filter("versions", lambda v: v["arrived"] != F.col("arrival")))
     moved = old.isNull() | (new["ts"] > old["ts"])
 
     def part(v, sign):
@@ -145,7 +148,7 @@ def contribution_deltas(changed: DataFrame, batch_arrival: int) -> DataFrame:
 
     retract = F.when(moved & old.isNotNull() & old["counted"], part(old, -1))
     add = F.when(moved & new["counted"], part(new, 1))
-    return changed.select(F.explode(F.array(retract, add)).alias("d")).where(F.col("d").isNotNull()).select("d.*")
+    return changed.select("arrival", F.explode_outer(F.array_compact(F.array(retract, add))).alias("d")).select("arrival", "d.*")
 
 
 def _committed_versions(spark: SparkSession, sink: str) -> list[tuple[int, int, str]]:
@@ -165,8 +168,8 @@ def start_monthly_completed_stream(
 
     Each micro-batch writes ``v=<batch id>-t=<batch arrival>``: the previous
     version plus this batch's deltas.  The folder names record which
-    arrivals are already counted, so this batch's own arrival is the one value
-    not yet recorded; a replayed batch whose version exists is skipped.
+    arrivals are already counted, so two micro-batches with one arrival are
+    noticed; a replayed batch whose version exists is skipped.
     """
     spark = feed.sparkSession
 
@@ -174,23 +177,26 @@ def start_monthly_completed_stream(
         versions = _committed_versions(spark, sink)
         if any(b == batch_id for b, _, _ in versions):
             return
-        seen = {a for _, a, _ in versions}
-        arrivals = {r[0] for r in changed.select(F.explode(F.col("versions.arrived"))).distinct().collect()}
-        new = arrivals - seen
-        if not arrivals:
-            return
-        if len(new) != 1:
-            raise RuntimeError(f"micro-batch {batch_id}: cannot tell its arrival among {sorted(new)}")
-        arrival = new.pop()
-        deltas = contribution_deltas(changed, arrival).groupBy("month").agg(
+        # One row per month.  Kept, as every action on `changed` would merge the orders' state again.
+        kept = contribution_deltas(changed).groupBy("arrival", "month").agg(
             F.sum("d_cents").alias("cents"), F.sum("d_priced").alias("priced"), F.sum("d_orders").alias("orders")
-        )
-        if versions:
-            previous = spark.read.parquet(f"{sink}/{versions[-1][2]}")
-            deltas = previous.unionByName(deltas).groupBy("month").agg(
-                F.sum("cents").alias("cents"), F.sum("priced").alias("priced"), F.sum("orders").alias("orders")
-            )
-        deltas.coalesce(1).write.mode("errorifexists").parquet(f"{sink}/v={batch_id:012d}-t={arrival}")
+        ).persist()
+        try:
+            row = kept.select("arrival").first()
+            if row is None:
+                return
+            arrival = row.arrival
+            if any(a == arrival for _, a, _ in versions):
+                raise RuntimeError(f"micro-batch {batch_id}: an earlier one has the same arrival {arrival}")
+            deltas = kept.where(F.col("month").isNotNull()).drop("arrival")
+            if versions:
+                previous = spark.read.parquet(f"{sink}/{versions[-1][2]}")
+                deltas = previous.unionByName(deltas).groupBy("month").agg(
+                    F.sum("cents").alias("cents"), F.sum("priced").alias("priced"), F.sum("orders").alias("orders")
+                )
+            deltas.coalesce(1).write.mode("errorifexists").parquet(f"{sink}/v={batch_id:012d}-t={arrival}")
+        finally:
+            kept.unpersist()
 
     writer = (
         order_version_lists(feed)

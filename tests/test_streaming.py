@@ -89,3 +89,17 @@ def test_monthly_stream_in_continuous_mode(spark, scratch):
         query.stop()
     got = [tuple(r) for r in ST.read_monthly_completed(spark, f"{out}/sink").collect()]
     assert got == [(dt.date(2023, 11, 1), Decimal("70.00")), (dt.date(2024, 1, 1), Decimal("100.00")), (dt.date(2024, 2, 1), Decimal("30.00"))]
+
+
+def test_monthly_stream_merges_the_state_once_per_micro_batch(spark, scratch):
+    feed_dir, out = f"{scratch}/feed", f"{scratch}/out"
+    run = lambda: ST.start_monthly_completed_stream(ST.order_feed_stream(spark, f"{feed_dir}/*"), f"{out}/sink", f"{out}/ck")
+    months = lambda: [tuple(r) for r in ST.read_monthly_completed(spark, f"{out}/sink").collect()]
+    # Neither micro-batch has an order that counts in a month; the second has no order number at all.
+    files = {"f1": [row("A", "2024-01-10", "Pending", "100", 1), row("B", "2024-02-03", None, "50", 2)], "f2": [row(None, "2024-02-04", "Completed", "9", 3)]}
+    for (name, rows), updated in zip((files | {"f3": FILE_2}).items(), (2, 0, 3)):
+        write_file(spark, feed_dir, name, rows)
+        query = run()
+        query.awaitTermination()
+        assert sum(p.stateOperators[0].numRowsUpdated for p in query.recentProgress if p.stateOperators) == updated
+        assert months() == ([] if name != "f3" else [(dt.date(2024, 1, 1), Decimal("100.00")), (dt.date(2024, 2, 1), None)])
