@@ -1,9 +1,10 @@
 """Which products customers buy together, counted over numbered baskets.
 
 Products are numbered in the order of their names.  Every customer is one row with the numbers it
-bought, and every product is one row with how many customers bought it together with each other
-product.  So what is stored and shuffled grows with the customers and with the square of the
-product list, but not with their product nor with the square of a basket.
+bought, and every product is one row with how many customers bought it together with each product
+from itself on, so every pair is counted once.  So what is stored and shuffled grows with the
+customers and with the square of the product list, but not with their product nor with the square
+of a basket.
 
 Tasks read their rows as a stream and hold `CELLS` numbers of a table of products by products.
 """
@@ -58,7 +59,7 @@ def _flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def bought_with_each(baskets: DataFrame, size: int) -> DataFrame:
-    """`number, together`: how many customers bought the product and each of the `size` products, itself included."""
+    """`number, together`: how many customers bought the product and each of the `size` products from itself on."""
     width = max(1, min(-(-size // _parallel(baskets.sparkSession)), CELLS // size))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,7 +67,10 @@ def bought_with_each(baskets: DataFrame, size: int) -> DataFrame:
 
         def rows() -> pa.RecordBatch:
             numbers = np.arange(at * width, min(size, (at + 1) * width), dtype=np.int32)
-            lists = pa.ListArray.from_arrays(np.arange(len(numbers) + 1, dtype=np.int32) * size, counts[:len(numbers) * size])
+            ends = np.cumsum([0, *(size - numbers)], dtype=np.int32)
+            for i, number in enumerate(numbers):  # moved up within the table, which takes no second one
+                counts[ends[i]:ends[i + 1]] = counts[i * size + number:(i + 1) * size]
+            lists = pa.ListArray.from_arrays(ends, counts[:ends[-1]])
             return pa.RecordBatch.from_arrays([pa.array(numbers), lists], ["number", "together"])
 
         for batch in batches:
@@ -82,17 +86,18 @@ def bought_with_each(baskets: DataFrame, size: int) -> DataFrame:
                 products, offsets = _flat(batch["basket"].slice(start, end - start))
                 own = np.flatnonzero(products // width == at)
                 basket = np.searchsorted(offsets, own, side="right") - 1
-                length = np.diff(offsets)[basket]
+                length = offsets[basket + 1] - own
                 done = np.cumsum(length)
                 for part in np.split(np.arange(len(own)), np.flatnonzero(np.diff(done // PAIRS_AT_ONCE)) + 1):
                     n = length[part]
-                    other = np.repeat(offsets[basket[part]] - np.cumsum(n) + n, n) + np.arange(n.sum())
+                    other = np.repeat(own[part] - np.cumsum(n) + n, n) + np.arange(n.sum())
                     np.add.at(counts, np.repeat((products[own[part]] - at * width) * size, n) + products[other], 1)
         if at is not None:
             yield rows()
 
     touched = F.array_distinct(F.transform("basket", lambda number: F.floor(number / width).cast("int")))
-    shares = baskets.select(F.explode(touched).alias("share"), "basket")
+    later = F.filter("basket", lambda number: number >= F.col("share") * width)
+    shares = baskets.select(F.explode(touched).alias("share"), "basket").select("share", later.alias("basket"))
     return shares.repartition(-(-size // width), "share").sortWithinPartitions("share").mapInArrow(count, "number int, together array<int>")
 
 
@@ -125,9 +130,13 @@ def best_additions(baskets: DataFrame, size: int, n: int) -> DataFrame:
                     customers[values[::2]] = values[1::2]
                 elif kind == 1:
                     for i, number in enumerate(ids.to_numpy()):
-                        column = alike[:, number - first]
                         together = values[offsets[i]:offsets[i + 1]]
-                        column += np.rint(together / np.sqrt(customers * customers[number]) * UNIT).astype(np.int64)
+                        begin = max(number, first)
+                        likeness = np.rint(together / np.sqrt(customers[begin:begin + len(together)] * customers[number]) * UNIT).astype(np.int64)
+                        row = alike[number, begin - first:]
+                        row[:] = likeness[:len(row)]
+                        if number >= first:
+                            alike[number:, number - first] = likeness
                 else:
                     yield from best(ids, values, offsets, alike, first)
 
@@ -164,9 +173,13 @@ def best_additions(baskets: DataFrame, size: int, n: int) -> DataFrame:
     totals = buyers(baskets).agg(F.flatten(F.collect_list(F.array("number", F.col("n").cast("int")))).alias("numbers")).withColumn("id", F.lit(0))
     pairs = bought_with_each(baskets, size).select(F.col("number").alias("id"), F.col("together").alias("numbers"))
     customers = baskets.select(F.col("customer_id").alias("id"), F.col("basket").alias("numbers"))
+    # A product's row goes whole to the block that the product is in; each later block gets the part about its own products.
+    own = F.floor(F.col("id") / width).cast("int")
+    later = pairs.select("id", F.explode(F.sequence(own, F.lit(blocks - 1))).alias("block"), "numbers").withColumn(
+        "numbers", F.when(F.col("block") == own, F.col("numbers")).otherwise(F.slice("numbers", F.col("block") * width - F.col("id") + 1, F.lit(width))))
     rows = (
         dealt(totals, 0, every(blocks * parts, F.lit(0)))
-        .unionByName(dealt(pairs, 1, every(parts, F.floor(F.col("id") / width) * parts)))
+        .unionByName(dealt(later, 1, every(parts, F.col("block") * parts)))
         .unionByName(dealt(customers, 2, every(blocks, F.pmod(F.hash("id"), F.lit(parts)), parts)))
     )
     lists = rows.repartition(blocks * parts, "share").sortWithinPartitions("share", "kind").mapInArrow(score, "customer_id long, best array<long>")

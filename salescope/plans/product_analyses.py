@@ -248,7 +248,8 @@ def products_bought_together(orders: DataFrame, products: DataFrame) -> DataFram
     names = number_names(products)
     bought = baskets(orders, products, names)
     both = bought_with_each(bought, max(1, names.count())).select(
-        F.col("number").alias("_a"), F.posexplode("together").alias("_b", "customers_both")).where("_a < _b and customers_both > 0")
+        F.col("number").alias("_a"), F.posexplode("together").alias("_later", "customers_both")).where("_later > 0 and customers_both > 0").select(
+        "_a", (F.col("_a") + F.col("_later")).alias("_b"), "customers_both")
     # One row per product name.
     named = names.join(buyers(bought), "number")
     a, b = (F.broadcast(named.select(F.col("number").alias(f"_{x}"), F.col("product").alias(f"product_{x}"), F.col("n").alias(f"customers_{x}"))) for x in "ab")

@@ -123,6 +123,17 @@ def test_recommendations_do_not_depend_on_how_products_are_divided(spark, monkey
     assert product_analyses.products_bought_together(orders, products).collect() == pairs
 
 
+def test_every_pair_of_products_is_counted_once(spark, monkeypatch):
+    pick = random.Random(3)
+    bought = [(c, sorted(pick.sample(range(30), pick.randrange(1, 12)))) for c in range(80)] + [(80, []), (81, [29]), (82, [29])]
+    frame = spark.createDataFrame(bought, "customer_id long, basket array<int>")
+    both = Counter(pair for _, b in bought for pair in itertools.combinations_with_replacement(b, 2))
+    want = {a: [both[a, b] for b in range(a, 30)] for a in range(30)}
+    for cells in (baskets.CELLS, 70):
+        monkeypatch.setattr(baskets, "CELLS", cells)
+        assert {r.number: r.together for r in baskets.bought_with_each(frame, 30).collect()} == want
+
+
 def test_retention_starts_whole_and_covers_all_customers(spark):
     orders = current_orders(feed(spark))
     rows = customer_analyses.customer_retention(orders).collect()
